@@ -1,0 +1,64 @@
+"""Where the warehouse keeps its tables, and the switches that change what goes into them."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chainring.entities import Entity
+from chainring.functions.money import DiscountMode
+from chainring.sources.scratch import scratch_folder
+from chainring.sources.tables import Table
+
+
+@dataclass(frozen=True)
+class Corrections:
+    """Departures from the established figures. Each is off by default, as it changes results.
+
+    Attributes:
+        keep_required_date: Keep the promised day in clean orders, not a copy of the shipping day.
+        discount_mode: Read discounts one way in all revenue reports, not each report's own way.
+        null_discount_as_zero: Count lines without a discount at full price, not as nothing.
+    """
+
+    keep_required_date: bool = False
+    discount_mode: DiscountMode | None = None
+    null_discount_as_zero: bool = False
+
+
+NO_CORRECTIONS = Corrections()
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """The output folder. ``format`` is that of the clean, quarantine and report tables."""
+
+    spark: SparkSession
+    root: str
+    format: str = "parquet"
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
+        """The warehouse in ``root``, or else a new one that lasts as long as the application."""
+        return cls(spark, root or scratch_folder(spark))
+
+    def folder(self, *names: str) -> str:
+        return "/".join([self.root, *names])
+
+    def silver(self, entity: Entity) -> Table:
+        return Table(self.spark, self.folder("silver"), entity.name, self.format)
+
+    def quarantine(self, entity: Entity) -> Table:
+        return Table(self.spark, self.folder("quarantine"), entity.name, self.format)
+
+    def gold(self, name: str) -> Table:
+        return Table(self.spark, self.folder("gold"), name, self.format)
+
+    def gold_copy(self, name: str) -> Table:
+        """A report as plain Parquet, for readers that do not speak the table format."""
+        return Table(self.spark, self.folder("gold_parquet"), name, "parquet")
+
+    def clean(self, *entities: Entity) -> list[DataFrame]:
+        """The stored clean rows of each entity."""
+        return [self.silver(entity).read() for entity in entities]
