@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from chainring.entities import ENTITIES
-
-TABLES = [entity.raw_name for entity in ENTITIES] + ["order_feed", "csv_lines"]
+from chainring.definitions import over_clean_tables
+from tests.shops import SCHEMAS
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -21,16 +24,56 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def data_files(folder: Path) -> set[Path]:
+    """The data files below a folder. Spark never writes the same file name twice."""
+    files = set(folder.rglob("part-*"))
+    assert files, f"no data in {folder}"
+    return files
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows. Going through Arrow spares the start of Python workers."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def hour(number: float) -> datetime:
+    return datetime(2025, 1, 1) + timedelta(hours=number)
+
+
+def change(change_id: int, order_id: int | None, at: float, **columns) -> tuple:
+    """A change record made at ``hour(at)``: of a clean shipped order, unless ``columns`` differ."""
+    record = {
+        "customer_id": 1,
+        "order_status": 4,
+        "order_date": "2025-01-01",
+        "required_date": "2025-01-05",
+        "shipped_date": "2025-01-03",
+        "store_id": 1,
+        "staff_id": 1,
+        "updated_at": hour(at),
+        "landed_at": hour(at),
+    }
+    return change_id, order_id, *(record | columns).values()
+
+
 def sql_database(folder: str):
     """An in-process DuckDB with a view for each raw table in the folder."""
     database = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         path = Path(folder) / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """DuckDB's answer to a statement over the clean tables of a folder."""
+    with sql_database(folder) as database:
+        return database.sql(over_clean_tables(statement)).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
@@ -60,4 +103,6 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
         columns = database.sql(f"DESCRIBE {statement}").fetchall()
         expected = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns]
         assert result.dtypes == expected, f"{result.dtypes} != {expected}"
-        assert_same_rows(result, database.sql(statement).fetchall())
+        rows = database.sql(statement).fetchall()
+    assert rows, "an empty answer proves nothing"
+    assert_same_rows(result, rows)
