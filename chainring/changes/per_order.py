@@ -42,9 +42,8 @@ class PerOrderTable:
         Merging a batch again changes nothing, which is also how an interrupted merge is finished.
         """
         batch = with_order_id(batch)
-        touched = self.rows.partitioning.values_in(batch)
+        touched = self._log.append(batch)
         if touched:
-            self._log.append(batch)
             changed = batch.select("order_id").distinct()
             records = spread_join(self._log.read(touched), changed, "order_id", "left_semi")
             unchanged = spread_join(self.rows.read(touched), changed, "order_id", "left_anti")

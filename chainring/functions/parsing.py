@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts accept padding, times after a day and more, so the form is checked first.
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Spark's cast would also accept padding, missing zeros and a time after the day.
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _BELOW_ANY_DECIMAL = 1e-40
 
 
+def _is_bare_numeral(text: Column) -> Column:
+    """Rule out what Spark's numeric casts let through: padding and the digits of other scripts.
+
+    The signs, the point and the digits are neighbours in ASCII. Comparing with them costs a
+    fraction of a regular expression, and this runs on nearly every cell of every extract.
+    """
+    starts_well = (text >= "+") & (text < ":")
+    ends_well = F.substring(text, -1, 1).between(".", "9")
+    return starts_well & ends_well & (F.octet_length(text) == F.length(text))
+
+
 def parse_text(text: Column) -> Column:
     """The text unchanged, except that empty text is null."""
     return F.when(text != "", text)
@@ -20,7 +29,7 @@ def parse_text(text: Column) -> Column:
 
 def parse_integer(text: Column, sql_type: str = "bigint") -> Column:
     """Unpadded ASCII digits with an optional sign, if they fit ``sql_type``."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
+    return F.when(_is_bare_numeral(text), text.try_cast(sql_type))
 
 
 def parse_amount(text: Column, sql_type: str) -> Column:
@@ -28,7 +37,7 @@ def parse_amount(text: Column, sql_type: str) -> Column:
     # Even try_cast raises on 1e-999999999, because it expands the power of ten.
     has_exponent = text.contains("e") | text.contains("E")
     vanishes = has_exponent & (F.abs(text.try_cast("double")) < _BELOW_ANY_DECIMAL)
-    return F.when(text.rlike(_NUMBER), F.when(vanishes, "0").otherwise(text).try_cast(sql_type))
+    return F.when(_is_bare_numeral(text), F.when(vanishes, "0").otherwise(text).try_cast(sql_type))
 
 
 def parse_day(text: Column) -> Column:

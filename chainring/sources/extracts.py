@@ -29,8 +29,10 @@ def _scan(
     return reader.schema(text_cells).options(**{"header": True, **(options or {})}).csv(path)
 
 
-def _typed_cells(entity: Entity) -> list[Column]:
-    return [parse_cell(F.col(name), kind).alias(name) for name, kind in entity.columns.items()]
+def _typed_cells(entity: Entity) -> Column:
+    cells = [parse_cell(F.col(name), kind).alias(name) for name, kind in entity.columns.items()]
+    # Spark pushes filters through a plain projection, and would then convert each cell twice.
+    return F.inline(F.array(F.struct(*cells)))
 
 
 def read_extract(
@@ -45,14 +47,14 @@ def read_extract(
     ``options`` go to Spark's CSV reader. ``with_file_path`` adds the file that a row came from.
     """
     origin = [F.col("_metadata.file_path")] if with_file_path else []
-    return _scan(spark.read, path, entity, options).select(*origin, *_typed_cells(entity))
+    return _scan(spark.read, path, entity, options).select(*origin, _typed_cells(entity))
 
 
 def watch_extracts(
     spark: SparkSession, folder: str, entity: Entity, options: Options | None = None
 ) -> DataFrame:
     """The rows of the CSV files that appear in ``folder``, as a stream."""
-    return _scan(spark.readStream, folder, entity, options).select(*_typed_cells(entity))
+    return _scan(spark.readStream, folder, entity, options).select(_typed_cells(entity))
 
 
 def write_extract(rows: DataFrame, path: str, entity: Entity) -> Options:

@@ -7,7 +7,7 @@ may read the rows it replaces. The swap is not a transaction: a table takes one
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,17 +23,28 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def _swap_partitions(
-    rows: DataFrame, folder: str, column: str, values: Collection, file_format: str = "parquet"
-) -> None:
-    """Replace the partitions that ``rows`` fall into, and empty the others among ``values``."""
+def write_partitions(
+    rows: DataFrame, folder: str, columns: Sequence[str], mode: str, file_format: str = "parquet"
+) -> list:
+    """Append to, or overwrite, just the partitions that ``rows`` fall into.
+
+    Returns the values that the first partition column took.
+    """
     written = Observation()
     (
-        rows.observe(written, F.collect_set(column).alias("values"))
+        rows.observe(written, F.collect_set(columns[0]).alias("values"))
         .write.option("partitionOverwriteMode", "dynamic")
-        .save(folder, file_format, "overwrite", partitionBy=column)
+        .save(folder, file_format, mode, partitionBy=list(columns))
     )
-    for value in set(values) - set(written.get["values"]):
+    return list(written.get["values"])
+
+
+def _swap_partitions(
+    rows: DataFrame, folder: str, column: str, values: Collection, file_format: str = "parquet"
+) -> None:
+    """Replace the partitions that ``rows`` fall into, and empty the others among ``values``."""
+    written = write_partitions(rows, folder, [column], "overwrite", file_format)
+    for value in set(values) - set(written):
         nothing = _no_rows(rows.sparkSession, rows.drop(column).schema)
         nothing.write.save(f"{folder}/{column}={value}", file_format, "overwrite")
 
@@ -137,8 +148,9 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        self.arranged(rows).write.parquet(self.path, "append", self.partitioning.column)
+    def append(self, rows: DataFrame) -> list:
+        """Add rows, and return the partitions that they went to."""
+        return write_partitions(self.arranged(rows), self.path, [self.partitioning.column], "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Clear the table and fill it with ``rows``, which must not be read from it."""

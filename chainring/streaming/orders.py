@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainring.changes.feed import RECORD_ORDER, newest
 from chainring.changes.per_order import PerOrderTable
@@ -25,6 +26,10 @@ ACTIVITY_SCHEMA = """
     changes bigint, placed bigint, rejected bigint, shipped bigint
 """
 ALERT_SCHEMA = "order_id bigint, store_id bigint, deadline timestamp_ntz, closed_at timestamp_ntz"
+_COUNTED_SCHEMA = """
+    change_id bigint, store_id bigint, order_status int,
+    updated_at timestamp_ntz, landed_at timestamp_ntz
+"""
 
 
 def order_states(records: DataFrame) -> DataFrame:
@@ -66,10 +71,7 @@ class StoreActivity(BatchwiseJob):
     ):
         super().__init__(spark, folder)
         self._window = F.window("updated_at", length, slide)
-        counted = "change_id bigint, store_id bigint, order_status int, updated_at timestamp_ntz"
-        self._seen = BatchLog(
-            spark, f"{folder}/seen", f"{counted}, landed_at timestamp_ntz", by_week("landed_at")
-        )
+        self._seen = BatchLog(spark, f"{folder}/seen", _COUNTED_SCHEMA, by_week("landed_at"))
         self._counts = RunningTotals(
             spark,
             f"{folder}/rows",
@@ -79,7 +81,7 @@ class StoreActivity(BatchwiseJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.where(F.col("store_id").isNotNull())
+        records = batch.to(StructType.fromDDL(_COUNTED_SCHEMA)).where(F.col("store_id").isNotNull())
         touched = log_first_deliveries(self._seen, records, batch_id)
         status = F.col("order_status")
         increments = (

@@ -92,10 +92,9 @@ class SalesJoin(BatchwiseJob):
         self._sales = BatchLog(spark, f"{folder}/rows", sales, layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._arrivals.before(batch_id, self._arrivals.partitioning.values_in(batch))
+        earlier = self._arrivals.before(batch_id, self._arrivals.write(batch, batch_id))
         of_new_headers = _matches(batch, earlier.unionByName(batch))
         self._sales.write(of_new_headers.unionByName(_matches(earlier, batch)), batch_id)
-        self._arrivals.write(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._sales.read()

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainring.operators.joins import spread_join
 from chainring.sources.scratch import materialize_measured
-from chainring.sources.tables import PartitionedTable, Partitioning
+from chainring.sources.tables import PartitionedTable, Partitioning, write_partitions
 
 
 def _stamped_table(
@@ -26,10 +27,11 @@ class BatchLog:
         self._table = _stamped_table(spark, path, schema, partitioning)
         self.partitioning = partitioning
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> list:
+        """File a batch's rows, and return the partitions that they went to."""
         stamped = self._table.arranged(rows.withColumn("batch_id", F.lit(batch_id)))
-        writer = stamped.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._table.path, "overwrite", [self.partitioning.column, "batch_id"])
+        folders = [self.partitioning.column, "batch_id"]
+        return write_partitions(stamped, self._table.path, folders, "overwrite")
 
     def before(self, batch_id: int, partitions: Collection) -> DataFrame:
         """What earlier batches wrote to the given partitions."""
@@ -48,10 +50,9 @@ def log_first_deliveries(log: BatchLog, records: DataFrame, batch_id: int) -> li
 
     A redelivery equals its original in every column, so only its own partition is searched.
     """
-    touched = log.partitioning.values_in(records)
-    known = log.before(batch_id, touched)
-    log.write(records.dropDuplicates(["change_id"]).join(known, "change_id", "left_anti"), batch_id)
-    return touched
+    known = log.before(batch_id, log.partitioning.values_in(records))
+    unknown = spread_join(records, known, "change_id", "left_anti")
+    return log.write(unknown.distinct(), batch_id)
 
 
 class RunningTotals:

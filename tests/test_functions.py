@@ -1,5 +1,7 @@
+import re
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +50,19 @@ def test_cells_parse_strictly(spark, configure, sql_type, ansi):
     assert dict(rows_of(parsed)) == CELLS[sql_type]
 
 
+def test_numbers_follow_their_grammar_for_all_short_texts(spark):
+    alphabet = "07+-.,/eEdx \t\x7f٣"
+    texts = ["".join(chars) for size in range(1, 5) for chars in product(alphabet, repeat=size)]
+    cells = frame(spark, "text string", [(text,) for text in texts]).repartition(8)
+    parsed = [parse_cell(F.col("text"), sql_type) for sql_type in ("bigint", "decimal(18,2)")]
+    for text, integer, amount in cells.select("text", *parsed).collect():
+        assert integer == (int(text) if re.fullmatch("[+-]?[0-9]+", text) else None), repr(text)
+        is_number = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
+        fits = is_number and abs(Decimal(text)) < 10**16
+        expected = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP) if fits else None
+        assert amount == expected, repr(text)
+
+
 def test_unknown_cell_type_is_refused(spark):
     with pytest.raises(ValueError, match="boolean"):
         parse_cell(F.col("text"), "boolean")
