@@ -45,12 +45,11 @@ def order_value_quantiles(
     orders: DataFrame, items: DataFrame, rank_error: float = 0.001
 ) -> DataFrame:
     """The median and tail of order values per store and year, each within ``rank_error``."""
-    year = F.year("order_date").alias("year")
     quantiles = F.percentile_approx(
         F.col("revenue").cast("double"), list(QUANTILES.values()), math.ceil(1 / rank_error)
     )
     return (
-        order_sales(dated(orders), valued(items), "store_id", year)
+        order_sales(dated(orders), valued(items), "store_id", "year")
         .groupBy("store_id", "year")
         .agg(
             F.count("*").alias("order_count"),

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from chainring.functions.measures import amounts_as_double, ratio, sum_where, sums
 from chainring.functions.money import DiscountMode, line_value
-from chainring.functions.periods import month_number
 from chainring.operators.joins import least_per_key
-from chainring.operators.sales import catalogue, dated, line_sales, valued, with_category
+from chainring.operators.sales import catalogue, dated, line_sales, sales_by, valued, with_category
 from chainring.operators.windows import ranked
 from chainring.plans.gold import sales_by_category
 
@@ -30,9 +29,7 @@ def _product_revenue() -> Column:
 
 
 def _yearly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
-    year = F.year("order_date").alias("year")
-    sales = line_sales(orders, valued(items), year, revenue=_product_revenue())
-    return sales.groupBy("product_id", "year").agg(*sums("revenue"))
+    return sales_by(orders, valued(items), "product_id", "year", revenue=_product_revenue())
 
 
 def custom_categories(
@@ -71,9 +68,9 @@ def category_sales_by_month(
     orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """The published category report, broken down by month."""
-    return amounts_as_double(
-        sales_by_category(orders, items, products, categories, _product_revenue(), by_month=True)
-    )
+    period = ("year", "month")
+    sales = sales_by(orders, items, "product_id", *period, revenue=_product_revenue())
+    return amounts_as_double(sales_by_category(sales, products, categories, period))
 
 
 def top_products(
@@ -110,12 +107,8 @@ def abc_classes(
     orders: DataFrame, items: DataFrame, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
     """Rank the products of positive revenue, and class each by the share of those before it."""
-    earners = (
-        line_sales(orders, valued(items), revenue=_product_revenue())
-        .groupBy("product_id")
-        .agg(*sums("revenue"))
-        .where(F.col("revenue") > 0)
-    )
+    sales = sales_by(orders, valued(items), "product_id", revenue=_product_revenue())
+    earners = sales.select("product_id", "revenue").where(F.col("revenue") > 0)
     before, total = (F.col("running") - F.col("revenue")) * 100, F.col("total")
     abc_class = F.when(before < total * a_percent, "A").when(before < total * b_percent, "B")
     return amounts_as_double(
@@ -131,9 +124,7 @@ def abc_classes(
 
 def seasonality(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Units per category and year in twelve month columns, with the earliest peak month."""
-    period = [F.year("order_date").alias("year"), F.month("order_date").alias("month")]
-    sales = line_sales(dated(orders), items, *period)
-    monthly = sales.groupBy("product_id", "year", "month").agg(*sums("units"))
+    monthly = sales_by(dated(orders), items, "product_id", "year", "month")
     months = {f"m{month:02}": F.col("month") == month for month in range(1, 13)}
     columns = [sum_where(within, F.col("units")).alias(name) for name, within in months.items()]
     peak = F.greatest(*months)
@@ -187,7 +178,7 @@ def price_elasticity(orders: DataFrame, items: DataFrame, products: DataFrame) -
     log_price = F.log(ratio(F.sum("gross_value") * 100, F.sum("units")))
     points, price_moved = F.count("*"), F.min("x") < F.max("x")
     per_product = (
-        line_sales(dated(orders), items, month_number("order_date").alias("month_no"))
+        line_sales(dated(orders), items, "month_no")
         .groupBy("product_id", "month_no")
         .agg(log_price.alias("x"), F.log(F.sum("units")).alias("y"))
         .groupBy("product_id")

@@ -1,7 +1,7 @@
 """What customers buy after what.
 
-Purchases are reduced to one row per customer, day and category or product first. Whatever is then
-gathered for one customer is bounded by the calendar and the number of categories.
+Only distinct days and categories are gathered for a customer, and each task gathers its own before
+the shuffle. However much one account buys, the calendar and the category list bound its share.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from chainring.functions.measures import ratio, sum_where
 from chainring.operators.sales import dated, line_sales, with_category
 from chainring.operators.windows import holds_median
-from chainring.sources.scratch import materialize_measured
+from chainring.sources.scratch import materialize
 
 
-def _category_purchases(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    sales = line_sales(dated(orders), with_category(items, products), "customer_id", "order_date")
-    return sales.select("customer_id", "order_date", "category_id").distinct()
+def _category_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    return line_sales(dated(orders), with_category(items, products), "customer_id", "order_date")
 
 
 def next_purchase(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -25,10 +24,9 @@ def next_purchase(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
     days = Window.partitionBy("customer_id").orderBy("order_date")
     moves_from_category = F.sum("moves").over(Window.partitionBy("from_category"))
     return (
-        _category_purchases(orders, items, products)
-        .repartition("customer_id")
+        _category_sales(orders, items, products)
         .groupBy("customer_id", "order_date")
-        .agg(F.collect_list("category_id").alias("bought"))
+        .agg(F.collect_set("category_id").alias("bought"))
         .select(
             "bought",
             F.lead("bought").over(days).alias("bought_next"),
@@ -48,38 +46,39 @@ def sequence_patterns(
     """The sequences of two or three categories that enough customers buy on increasing days.
 
     A customer follows a sequence exactly if its earliest possible steps work out: the first day
-    of the first category, the next day of the second, and any later day of the third. So each
-    customer is counted once per sequence, without pairing their purchases.
+    of the first category, the next day of the second, and any later day of the third. Only the
+    purchase that is this second step reports the sequence, so a customer reports it just once.
     """
-    histories, customers = materialize_measured(
-        _category_purchases(orders, items, products)
-        .repartition("customer_id")
+    habits = materialize(
+        _category_sales(orders, items, products)
         .groupBy("customer_id", "category_id")
-        .agg(F.sort_array(F.collect_list("order_date")).alias("days"))
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("category_id", "days")).alias("history")),
-        F.count("*"),
+        .agg(F.sort_array(F.collect_set("order_date")).alias("days"))
     )
-    second_day = F.get(F.filter("second.days", lambda day: day > F.col("first.days")[0]), 0)
-    bought_later = F.filter(
-        "history", lambda third: F.element_at(third["days"], -1) > F.col("second_day")
+    customers = habits.agg(F.count_distinct("customer_id")).scalar()
+    span = F.struct(
+        "category_id", F.array_min("days").alias("first"), F.array_max("days").alias("last")
     )
+    day, day_before = F.col("day"), F.get("days", F.col("position") - 1)
+    newly_begun = F.filter(
+        "spans", lambda s: (s["first"] < day) & (day_before.isNull() | (s["first"] >= day_before))
+    )
+    bought_later = F.filter("spans", lambda s: s["last"] > day)
     # The null stands for the sequence that ends after two categories.
     thirds = F.array_append(bought_later["category_id"], F.lit(None).cast("bigint"))
     return (
-        histories.withColumn("first", F.explode("history"))
-        .withColumn("second", F.explode("history"))
-        .withColumn("second_day", second_day)
-        .where(F.element_at("second.days", -1) > F.col("first.days")[0])
+        habits.withColumn("spans", F.collect_list(span).over(Window.partitionBy("customer_id")))
+        .select("*", F.posexplode("days").alias("position", "day"))
         .select(
-            F.col("first.category_id").alias("first_category"),
-            F.col("second.category_id").alias("second_category"),
-            F.explode(thirds).alias("third_category"),
+            newly_begun["category_id"].alias("firsts"),
+            F.col("category_id").alias("second_category"),
+            thirds.alias("thirds"),
         )
+        .withColumn("first_category", F.explode("firsts"))
+        .withColumn("third_category", F.explode("thirds"))
         .groupBy("first_category", "second_category", "third_category")
         .agg(F.count("*").alias("customers"))
-        .where(F.col("customers") * 100 >= min_percent * customers)
-        .withColumn("support", ratio("customers", F.lit(customers)))
+        .where(F.col("customers") * 100 >= customers * min_percent)
+        .withColumn("support", ratio("customers", customers))
     )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.measures import amounts_as_double, or_zero, sum_where, sums
-from chainring.functions.periods import label_of_month, month_number
+from chainring.functions.periods import label_of_month
 from chainring.operators.graphs import shortest_paths
 from chainring.operators.joins import spread_join
-from chainring.operators.sales import dated, order_sales, valued
+from chainring.operators.sales import dated, order_sales, sales_by, valued
 
 
 def monthly_ranking(orders: DataFrame, items: DataFrame, raw_staffs: DataFrame) -> DataFrame:
@@ -23,10 +23,9 @@ def monthly_ranking(orders: DataFrame, items: DataFrame, raw_staffs: DataFrame)
         .when(~F.col("employed"), "former")
         .otherwise("unknown")
     )
-    month_no = month_number("order_date").alias("month_no")
     best_first = Window.partitionBy("store_id", "month_no").orderBy(F.desc("revenue"))
     return amounts_as_double(
-        order_sales(dated(orders), valued(items), "store_id", "staff_id", month_no)
+        order_sales(dated(orders), valued(items), "store_id", "staff_id", "month_no")
         .groupBy("store_id", "staff_id", "month_no")
         .agg(F.count("*").alias("order_count"), *sums("revenue"))
         .join(employed, "staff_id", "left")
@@ -51,11 +50,7 @@ def team_revenue(orders: DataFrame, items: DataFrame, raw_staffs: DataFrame) ->
     links = people.select(F.col("staff_id").alias("source"), F.col("manager_id").alias("target"))
     selves = links.select("source", F.col("source").alias("target"), F.lit(0).alias("distance"))
     members = shortest_paths(links).unionByName(selves.distinct())
-    sold = (
-        order_sales(orders, items, "staff_id")
-        .groupBy(F.col("staff_id").alias("source"))
-        .agg(*sums("revenue"))
-    )
+    sold = sales_by(orders, items, "staff_id").withColumnRenamed("staff_id", "source")
     return amounts_as_double(
         spread_join(members, sold, "source", "left")
         .groupBy(F.col("target").alias("staff_id"))

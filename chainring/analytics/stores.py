@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chainring.functions.measures import amounts_as_double, or_zero, ratio, sums
 from chainring.functions.money import gross_value, line_value
-from chainring.functions.periods import label_of_month, month_number
-from chainring.operators.sales import dated, order_sales, valued
+from chainring.functions.periods import label_of_month
+from chainring.operators.sales import dated, order_sales, sales_by, valued
 
 
 def order_totals(items: DataFrame) -> DataFrame:
@@ -59,12 +59,8 @@ def monthly_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
         then = F.sum("revenue").over(months.rangeBetween(-months_back, -months_back))
         return ratio("revenue", then)
 
-    month_no = month_number("order_date").alias("month_no")
     return amounts_as_double(
-        order_sales(dated(orders), valued(items), "store_id", month_no)
-        .groupBy("store_id", "month_no")
-        .agg(*sums("revenue"))
-        .select(
+        sales_by(dated(orders), valued(items), "store_id", "month_no").select(
             "store_id",
             label_of_month(F.col("month_no")).alias("month"),
             "revenue",
@@ -87,14 +83,11 @@ def daily_spikes(orders: DataFrame, items: DataFrame, baseline_days: int = 28) -
     total = or_zero(F.sum(units).over(baseline))
     squares = or_zero(F.sum(units * units).over(baseline))
     spread = F.sqrt(baseline_days * squares - total * total)
-    return (
-        order_sales(dated(orders), items, "store_id", "order_date")
-        .groupBy("store_id", "order_date")
-        .agg(*sums("units"))
-        .select(
-            "*",
-            F.sum("units").over(days.rangeBetween(-6, 0)).alias("units_7d"),
-            ratio(total, F.lit(baseline_days)).alias("baseline_mean"),
-            ratio(baseline_days * units - total, spread).alias("spike_score"),
-        )
+    return sales_by(dated(orders), items, "store_id", "order_date").select(
+        "store_id",
+        "order_date",
+        "units",
+        F.sum("units").over(days.rangeBetween(-6, 0)).alias("units_7d"),
+        ratio(total, F.lit(baseline_days)).alias("baseline_mean"),
+        ratio(baseline_days * units - total, spread).alias("spike_score"),
     )

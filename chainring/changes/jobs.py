@@ -70,7 +70,7 @@ def store_month_incremental_refresh(
     source = Source(spark, source_dir)
     orders, items, stores = source.clean(ORDERS, ORDER_ITEMS, STORES)
     path = Warehouse.at(spark, output_dir).folder("changes", "monthly_units")
-    report = MonthlyUnits(spark, path, items, stores)
-    report.rebuild(orders)
-    report.update(orders, source.feed())
-    return report.table.read()
+    report = MonthlyUnits(spark, path, stores)
+    report.rebuild(orders, items)
+    report.apply_changes(orders, items, source.feed(), batch_id=0)
+    return report.read()

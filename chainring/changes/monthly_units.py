@@ -4,52 +4,79 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chainring.changes.feed import newest_records
+from chainring.changes.totals import RunningTotals
 from chainring.entities import ORDERS
 from chainring.operators.cleaning import clean
 from chainring.operators.joins import spread_join
-from chainring.plans.gold import units_by_store_month
+from chainring.operators.sales import sales_by
+from chainring.plans.gold import UNITS_BY_STORE_MONTH
 from chainring.sources.scratch import materialize
-from chainring.sources.tables import PartitionedTable, by_month
+from chainring.sources.tables import Partitioning, by_month
 
-SCHEMA = "total_venda_mes bigint, ano_mes_venda string, loja_codigo bigint, Loja string"
+_GRAIN = UNITS_BY_STORE_MONTH.grain
 
-# All that the report reads of an order.
-_PLACEMENT = ("order_id", "store_id", "order_compet")
+
+def _moves(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """The clean ``rows`` that each order gains or loses in a store and month through the records."""
+    changes = materialize(newest_records(records))
+    leaving = spread_join(orders, changes, "order_id", "left_semi")
+    return (
+        leaving.select("order_id", *_GRAIN, F.lit(-1).alias("rows"))
+        .unionByName(clean(changes, ORDERS).select("order_id", *_GRAIN, F.lit(1).alias("rows")))
+        .groupBy("order_id", *_GRAIN)
+        .agg(F.sum("rows").alias("rows"))
+        .where(F.col("rows") != 0)
+    )
 
 
 class MonthlyUnits:
-    """Units sold per store and month, from the given clean order lines and stores."""
+    """The units sold per clean store and month, kept current without summing all sales again.
+
+    Each update has a ``batch_id``, greater than the one before. Repeating it changes nothing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        stores: DataFrame,
+        partitioning: Partitioning | None = None,
+    ):
+        self._stores = stores
+        self._totals = RunningTotals(
+            spark,
+            path,
+            "total_venda_mes bigint, ano_mes_venda string, loja_codigo bigint, Loja string",
+            keys=["ano_mes_venda", "loja_codigo", "Loja"],
+            partitioning=partitioning or by_month("ano_mes_venda"),
+        )
 
-    def __init__(self, spark: SparkSession, path: str, items: DataFrame, stores: DataFrame):
-        schema = StructType.fromDDL(SCHEMA)
-        self.table = PartitionedTable(spark, path, schema, by_month("ano_mes_venda"))
-        self._items, self._stores = items, stores
+    def rebuild(self, orders: DataFrame, items: DataFrame) -> None:
+        self._totals.reset(self._report(sales_by(orders, items, *_GRAIN)))
 
-    def rebuild(self, orders: DataFrame) -> None:
-        self.table.overwrite(units_by_store_month(orders, self._items, self._stores))
+    def add_lines(self, orders: DataFrame, new_items: DataFrame, batch_id: int) -> list:
+        """Count further clean lines, and return the partitions that were rewritten."""
+        return self._totals.add(self._report(sales_by(orders, new_items, *_GRAIN)), batch_id)
 
-    def update(self, orders: DataFrame, records: DataFrame) -> list[int]:
-        """Apply change records, and return the months that were rewritten.
+    def apply_changes(
+        self, orders: DataFrame, items: DataFrame, records: DataFrame, batch_id: int
+    ) -> list:
+        """Let each order's newest record replace its rows; return the partitions rewritten.
 
-        ``orders`` are the clean orders that the stored report reflects. The months that an order
-        leaves or enters are recomputed rather than adjusted, so an update is safe to repeat.
+        ``orders`` and ``items`` are the clean rows that the stored report reflects. Only the lines
+        of orders that leave or enter a store's month are summed.
         """
-        changes = materialize(newest_records(records))
-        orders, entering = orders.select(*_PLACEMENT), clean(changes, ORDERS).select(*_PLACEMENT)
-        leaving = spread_join(orders, changes, "order_id", "left_semi")
-        moves = (
-            leaving.withColumn("rows", F.lit(-1))
-            .unionByName(entering.withColumn("rows", F.lit(1)))
-            .groupBy(*_PLACEMENT)
-            .agg(F.sum("rows").alias("rows"))
-            .where(F.col("rows") != 0)
+        shifted = (
+            spread_join(items, materialize(_moves(orders, records)), "order_id")
+            .groupBy(*_GRAIN)
+            .agg(F.sum(F.col("quantity") * F.col("rows")).alias("units"))
         )
-        month = by_month("order_compet")
-        touched = month.values_in(moves)
-        current = spread_join(orders, changes, "order_id", "left_anti").unionByName(entering)
-        affected = current.where(month.value.isin(touched))
-        self.table.replace(touched, units_by_store_month(affected, self._items, self._stores))
-        return touched
+        return self._totals.add(self._report(shifted), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._totals.read()
+
+    def _report(self, sales: DataFrame) -> DataFrame:
+        return UNITS_BY_STORE_MONTH.build(sales, self._stores)

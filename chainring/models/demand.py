@@ -48,10 +48,10 @@ def store_forecast(orders: DataFrame, items: DataFrame, start: date, horizon: in
     totals, which are all that is collected. ``actual_units`` says what was really sold.
     """
     first_month = month_number(F.lit(start))
-    month, is_past = F.col("month_no"), F.col("month_no") < 0
-    offset = (month_number("order_date") - first_month).alias("month_no")
-    sales = order_sales(dated(orders), items, "store_id", offset)
-    sizes = materialize(sales.groupBy("store_id", "month_no", "units").count())
+    month, is_past = F.col("months_ahead"), F.col("months_ahead") < 0
+    sales = order_sales(dated(orders), items, "store_id", "month_no")
+    months_ahead = (F.col("month_no") - first_month).alias("months_ahead")
+    sizes = materialize(sales.groupBy("store_id", months_ahead, "units").count())
     usual = sizes.where(is_past).agg(F.percentile("units", _USUAL_ORDERS, F.col("count"))).first()[0]
     fitted = month.between(-FITTED_MONTHS, -1)
     taught = F.least("units", F.lit(usual).cast("double")) * F.col("count")

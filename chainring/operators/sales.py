@@ -19,13 +19,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainring.functions.measures import sums
 from chainring.functions.money import gross_value, line_value
+from chainring.functions.periods import month_number
 from chainring.operators.joins import least_per_key, spread_join
 
+# Periods of order_date that can be named like the columns of a header.
+PERIODS = {"year": F.year, "month": F.month, "month_no": month_number}
 
-def counted_headers(orders: DataFrame, *header: str | Column) -> DataFrame:
+
+def _counted_headers(orders: DataFrame, header: Sequence[str]) -> DataFrame:
     """The distinct values of order_id and the ``header`` columns, with their ``copies``."""
-    return orders.groupBy("order_id", *header).agg(F.count("*").alias("copies"))
+    periods = {name: period("order_date") for name, period in PERIODS.items() if name in header}
+    return orders.withColumns(periods).groupBy("order_id", *header).agg(F.count("*").alias("copies"))
 
 
 def _line_measures(revenue: Column | None) -> dict[str, Column]:
@@ -39,22 +45,19 @@ def _line_measures(revenue: Column | None) -> dict[str, Column]:
 
 
 def line_sales(
-    orders: DataFrame, items: DataFrame, *header: str | Column, revenue: Column | None = None
+    orders: DataFrame, items: DataFrame, *header: str, revenue: Column | None = None
 ) -> DataFrame:
     """Each sold line with the ``header`` columns of its order and the weighted measures.
 
     ``revenue`` values one line; by default the discount comes off once per line.
     """
-    sales = spread_join(items, counted_headers(orders, *header), "order_id")
+    sales = spread_join(items, _counted_headers(orders, header), "order_id")
     weighted = {name: value * F.col("copies") for name, value in _line_measures(revenue).items()}
     return sales.withColumns(weighted).drop("copies")
 
 
 def sums_per_order(
-    orders: DataFrame,
-    items: DataFrame,
-    header: Sequence[str | Column],
-    measures: Mapping[str, Column],
+    orders: DataFrame, items: DataFrame, header: Sequence[str], measures: Mapping[str, Column]
 ) -> DataFrame:
     """Expressions over a line, summed over the sales of each distinct order_id and ``header``.
 
@@ -62,18 +65,28 @@ def sums_per_order(
     """
     totals = [F.sum(value).alias(name) for name, value in measures.items()]
     per_order = items.groupBy("order_id").agg(*totals)
-    sales = counted_headers(orders, *header).join(per_order, "order_id")
+    sales = _counted_headers(orders, header).join(per_order, "order_id")
     weighted = {name: F.col(name) * F.col("copies") for name in measures}
     return sales.withColumns(weighted).drop("copies")
 
 
 def order_sales(
-    orders: DataFrame, items: DataFrame, *header: str | Column, revenue: Column | None = None
+    orders: DataFrame, items: DataFrame, *header: str, revenue: Column | None = None
 ) -> DataFrame:
     """The measures per distinct order_id and ``header`` values, for reports that need no product."""
     return sums_per_order(orders, items, header, _line_measures(revenue))
 
 
+def sales_by(
+    orders: DataFrame, items: DataFrame, *grain: str, revenue: Column | None = None
+) -> DataFrame:
+    """The measures summed by any of the header columns, the ``PERIODS`` and product_id."""
+    header = [name for name in grain if name != "product_id"]
+    sales_of = line_sales if "product_id" in grain else order_sales
+    sales = sales_of(orders, items, *header, revenue=revenue)
+    return sales.groupBy(*grain).agg(*sums(*_line_measures(revenue)))
+
+
 def valued(items: DataFrame) -> DataFrame:
     """The lines that have a value, which takes a known discount."""
     return items.where(F.col("discount").isNotNull())

@@ -1,14 +1,15 @@
 """The four published reports.
 
-Each sums the sales down to its dimension's key before it looks up names, so a busy store, seller
-or product meets its dimension as a handful of rows. Joins are inner: sales without a clean
-dimension row drop out, and a repeated dimension row counts them again.
+Each starts from the sales summed by its dimension's key, so a busy store, seller or product meets
+its dimension as a handful of rows. Joins are inner: sales without a clean dimension row drop out,
+and a repeated dimension row counts them again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +17,26 @@ from pyspark.sql import functions as F
 from chainring.entities import CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS, STAFFS, STORES, Entity
 from chainring.functions.measures import amounts_as_double, ratio, sums
 from chainring.functions.money import DiscountMode, line_value
-from chainring.operators.sales import catalogue, line_sales, order_sales
+from chainring.operators.sales import catalogue, sales_by
 from chainring.plans.warehouse import NO_CORRECTIONS, Corrections, Warehouse
+from chainring.sources.scratch import materialize
 
 
-def sales_by_store_location(
-    orders: DataFrame, items: DataFrame, stores: DataFrame, revenue: Column
-) -> DataFrame:
+def sales_by_store_location(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Revenue per city and state; stores in one city merge."""
-    sales = order_sales(orders, items, "store_id", revenue=revenue)
     return (
-        sales.groupBy("store_id")
-        .agg(*sums("revenue"))
-        .join(stores, "store_id")
+        sales.join(stores, "store_id")
         .groupBy(F.col("city").alias("Cidade"), F.col("state").alias("Estado"))
         .agg(F.sum("revenue").alias("TotalVendas"))
     )
 
 
 def sales_by_category(
-    orders: DataFrame,
-    items: DataFrame,
-    products: DataFrame,
-    categories: DataFrame,
-    revenue: Column,
-    by_month: bool = False,
+    sales: DataFrame, products: DataFrame, categories: DataFrame, period: Sequence[str] = ("year",)
 ) -> DataFrame:
-    """Revenue per category name and order year, and optionally month, at the prices charged."""
-    period = {"year": F.year("order_date")} | ({"month": F.month("order_date")} if by_month else {})
-    sales = line_sales(orders.withColumns(period), items, *period, revenue=revenue)
+    """Revenue per category name and period, at the prices charged rather than the catalogue's."""
     return (
-        sales.groupBy("product_id", *period)
-        .agg(*sums("revenue"))
-        .join(catalogue(products, "category_id"), "product_id")
+        sales.join(catalogue(products, "category_id"), "product_id")
         .groupBy("category_id", *period)
         .agg(*sums("revenue"))
         .join(categories, "category_id")
@@ -57,36 +45,27 @@ def sales_by_category(
     )
 
 
-def avg_price_by_staff_month(orders: DataFrame, items: DataFrame, staffs: DataFrame) -> DataFrame:
+def avg_price_by_staff_month(sales: DataFrame, staffs: DataFrame) -> DataFrame:
     """The mean unit price per line, unweighted by quantity, for each active seller and month."""
+    names = {"order_compet": "ano_mes_venda", "staff_id": "vendedor_codigo", "first_name": "Vendedor"}
     return (
-        order_sales(orders, items, "staff_id", "order_compet")
-        .groupBy("staff_id", "order_compet")
-        .agg(*sums("price_sum", "lines"))
-        # A repeated staff row multiplies the sum and the count alike, so it can be left out.
-        .join(staffs.select("staff_id", "first_name").distinct(), "staff_id")
-        .select(
-            ratio("price_sum", "lines").alias("valor_media_venda"),
-            F.col("order_compet").alias("ano_mes_venda"),
-            F.col("staff_id").alias("vendedor_codigo"),
-            F.col("first_name").alias("Vendedor"),
-        )
+        sales.join(staffs, "staff_id")
+        .groupBy(*names)
+        .agg(ratio(F.sum("price_sum"), F.sum("lines")).alias("valor_media_venda"))
+        .select("valor_media_venda", *names)
+        .withColumnsRenamed(names)
     )
 
 
-def units_by_store_month(orders: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
+def units_by_store_month(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """The units sold per store and month."""
+    names = {"order_compet": "ano_mes_venda", "store_id": "loja_codigo", "store_name": "Loja"}
     return (
-        order_sales(orders, items, "store_id", "order_compet")
-        .groupBy("store_id", "order_compet")
-        .agg(*sums("units"))
-        .join(stores.groupBy("store_id", "store_name").count(), "store_id")
-        .select(
-            (F.col("units") * F.col("count")).alias("total_venda_mes"),
-            F.col("order_compet").alias("ano_mes_venda"),
-            F.col("store_id").alias("loja_codigo"),
-            F.col("store_name").alias("Loja"),
-        )
+        sales.join(stores, "store_id")
+        .groupBy(*names)
+        .agg(F.sum("units").alias("total_venda_mes"))
+        .select("total_venda_mes", *names)
+        .withColumnsRenamed(names)
     )
 
 
@@ -96,7 +75,8 @@ class Report:
 
     Attributes:
         name: The name of its table. Like the column names, it is what its readers rely on.
-        build: Computes it from the clean tables of ``reads``, in that order.
+        build: Computes it from summed sales and the clean tables of ``dimensions``.
+        grain: The columns that the summed sales must keep apart.
         measure: The column that it is about.
         order: Its sort columns, each with ``F.asc`` or ``F.desc``.
         discount_mode: How it reads discounts, if it sums revenue.
@@ -104,46 +84,38 @@ class Report:
 
     name: str
     build: Callable[..., DataFrame]
-    reads: tuple[Entity, ...]
+    grain: tuple[str, ...]
+    dimensions: tuple[Entity, ...]
     measure: str
     order: Mapping[str, Callable[[str], Column]]
-    discount_mode: DiscountMode | None = None
-
-    def compute(self, *tables: DataFrame, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
-        """The sorted report over the given clean tables."""
-        valuation = {}
-        if self.discount_mode:
-            mode = corrections.discount_mode or self.discount_mode
-            valuation["revenue"] = line_value(mode, corrections.null_discount_as_zero)
-        return self._sorted(amounts_as_double(self.build(*tables, **valuation)))
-
-    def publish(self, warehouse: Warehouse, corrections: Corrections = NO_CORRECTIONS) -> None:
-        """Build the report from the stored clean tables, once, and store it twice."""
-        rows = self.compute(*warehouse.clean(*self.reads), corrections=corrections)
-        warehouse.gold(self.name).overwrite(rows)
-        warehouse.gold_copy(self.name).overwrite(self.read(warehouse), merge_schema=False)
+    discount_mode: DiscountMode = DiscountMode.PER_LINE
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The stored report in its order, which a read of several files would not keep."""
-        return self._sorted(warehouse.gold(self.name).read())
+    @property
+    def reads(self) -> tuple[Entity, ...]:
+        return ORDERS, ORDER_ITEMS, *self.dimensions
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
+    def in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(*[direction(name) for name, direction in self.order.items()])
 
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The stored report in its order, which a read of several files would not keep."""
+        return self.in_order(warehouse.gold(self.name).read())
+
 
 SALES_BY_STORE_LOCATION = Report(
     "totalVendasLoja",
     sales_by_store_location,
-    reads=(ORDERS, ORDER_ITEMS, STORES),
+    grain=("store_id",),
+    dimensions=(STORES,),
     measure="TotalVendas",
     order={"TotalVendas": F.desc},
-    discount_mode=DiscountMode.PER_LINE,
 )
 
 SALES_BY_CATEGORY_YEAR = Report(
     "vendaMesAnoCategoria",
     sales_by_category,
-    reads=(ORDERS, ORDER_ITEMS, PRODUCTS, CATEGORIES),
+    grain=("product_id", "year"),
+    dimensions=(PRODUCTS, CATEGORIES),
     measure="total_sales",
     order={"year": F.asc, "Categoria": F.asc},
     discount_mode=DiscountMode.PER_UNIT,
@@ -152,7 +124,8 @@ SALES_BY_CATEGORY_YEAR = Report(
 AVG_PRICE_BY_STAFF_MONTH = Report(
     "vendasMesVendedor",
     avg_price_by_staff_month,
-    reads=(ORDERS, ORDER_ITEMS, STAFFS),
+    grain=("staff_id", "order_compet"),
+    dimensions=(STAFFS,),
     measure="valor_media_venda",
     order={"ano_mes_venda": F.asc},
 )
@@ -160,7 +133,8 @@ AVG_PRICE_BY_STAFF_MONTH = Report(
 UNITS_BY_STORE_MONTH = Report(
     "vendasMesLoja",
     units_by_store_month,
-    reads=(ORDERS, ORDER_ITEMS, STORES),
+    grain=("store_id", "order_compet"),
+    dimensions=(STORES,),
     measure="total_venda_mes",
     order={"total_venda_mes": F.desc, "Loja": F.asc},
 )
@@ -171,3 +145,43 @@ REPORTS = (
     AVG_PRICE_BY_STAFF_MONTH,
     UNITS_BY_STORE_MONTH,
 )
+
+
+class Publisher:
+    """Publishes the given reports from the stored clean tables, in any order or side by side.
+
+    Joining orders to their lines is nearly all of a report's cost. Reports that read discounts
+    alike therefore share one join, summed by all their grains together.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        reports: Sequence[Report] = REPORTS,
+        corrections: Corrections = NO_CORRECTIONS,
+    ):
+        self._warehouse, self._reports, self._corrections = warehouse, reports, corrections
+        self._shared: dict[DiscountMode, DataFrame] = {}
+        self._lock = Lock()
+
+    def publish(self, report: Report) -> None:
+        """Compute the report once, and store it as a table and as a Parquet copy."""
+        warehouse = self._warehouse
+        rows = report.build(self._sales(report.discount_mode), *warehouse.clean(*report.dimensions))
+        warehouse.gold(report.name).overwrite(report.in_order(amounts_as_double(rows)))
+        warehouse.gold_copy(report.name).overwrite(report.read(warehouse), merge_schema=False)
+
+    def _sales(self, mode: DiscountMode) -> DataFrame:
+        sharing = [report for report in self._reports if report.discount_mode == mode]
+        if len(sharing) == 1:
+            return self._summed(sharing, mode)
+        with self._lock:
+            if mode not in self._shared:
+                self._shared[mode] = materialize(self._summed(sharing, mode))
+            return self._shared[mode]
+
+    def _summed(self, reports: Sequence[Report], mode: DiscountMode) -> DataFrame:
+        corrections = self._corrections
+        revenue = line_value(corrections.discount_mode or mode, corrections.null_discount_as_zero)
+        grain = sorted({column for report in reports for column in report.grain})
+        return sales_by(*self._warehouse.clean(ORDERS, ORDER_ITEMS), *grain, revenue=revenue)

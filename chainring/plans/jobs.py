@@ -125,7 +125,7 @@ def _gold(
     side_by_side(
         spark, lambda entity: publish_clean(source.raw(entity), entity, warehouse), report.reads
     )
-    report.publish(warehouse)
+    gold.Publisher(warehouse, [report]).publish(report)
     return report.read(warehouse)
 
 

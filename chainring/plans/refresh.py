@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from chainring.entities import ENTITIES, Entity
 from chainring.operators.joins import union_all
 from chainring.plans.bronze import landed_extract
-from chainring.plans.gold import REPORTS
+from chainring.plans.gold import REPORTS, Publisher
 from chainring.plans.silver import publish_clean
-from chainring.plans.threads import submit
+from chainring.plans.threads import side_by_side, submit
 from chainring.plans.warehouse import NO_CORRECTIONS, Corrections, Warehouse
 from chainring.sources.folders import make_folder, numbered_folders
 from chainring.sources.raw import Source
@@ -76,6 +76,7 @@ def refresh(
     the latest refresh has already finished are left alone.
     """
     attempt_folder, finished = _begin_attempt(warehouse, resume)
+    publisher = Publisher(warehouse, REPORTS, corrections)
 
     def build_clean(entity: Entity) -> None:
         publish_clean(landed_extract(source, entity, warehouse), entity, warehouse, corrections)
@@ -88,7 +89,7 @@ def refresh(
     steps = [(entity.name, partial(build_clean, entity), entity.after) for entity in ENTITIES]
     for report in REPORTS:
         inputs = tuple(entity.name for entity in report.reads)
-        steps.append((report.name, partial(report.publish, warehouse, corrections), inputs))
+        steps.append((report.name, partial(publisher.publish, report), inputs))
     running: dict[str, Future] = {}
     with ThreadPoolExecutor(len(steps)) as pool:
         for name, build, needs in steps:
@@ -119,7 +120,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
     tables = [("silver", warehouse.silver(e), CONTROL_COLUMNS.get(e.name)) for e in ENTITIES]
     tables += [("gold", warehouse.gold(report.name), report.measure) for report in REPORTS]
-    return union_all(measured(*table) for table in tables)
+    return union_all(side_by_side(warehouse.spark, lambda table: measured(*table), tables))
 
 
 def _begin_attempt(warehouse: Warehouse, resume: bool) -> tuple[str, set[str]]:

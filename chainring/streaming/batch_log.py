@@ -1,30 +1,23 @@
-"""Tables that take in each batch of a stream exactly once, however often it is handed over."""
+"""A table that takes in each batch of a stream exactly once, however often it is handed over."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainring.operators.joins import spread_join
-from chainring.sources.scratch import materialize_measured
 from chainring.sources.tables import PartitionedTable, Partitioning, write_partitions
 
 
-def _stamped_table(
-    spark: SparkSession, path: str, schema: str, partitioning: Partitioning
-) -> PartitionedTable:
-    stamped = StructType.fromDDL(f"{schema}, batch_id bigint")
-    return PartitionedTable(spark, path, stamped, partitioning)
-
-
 class BatchLog:
     """Rows filed by partition and batch, so that a repeated batch overwrites its own files."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
-        self._table = _stamped_table(spark, path, schema, partitioning)
+        stamped = StructType.fromDDL(f"{schema}, batch_id bigint")
+        self._table = PartitionedTable(spark, path, stamped, partitioning)
         self.partitioning = partitioning
 
     def write(self, rows: DataFrame, batch_id: int) -> list:
@@ -53,40 +46,3 @@ def log_first_deliveries(log: BatchLog, records: DataFrame, batch_id: int) -> li
     known = log.before(batch_id, log.partitioning.values_in(records))
     unknown = spread_join(records, known, "change_id", "left_anti")
     return log.write(unknown.distinct(), batch_id)
-
-
-class RunningTotals:
-    """Sums per key. Each stored row notes the last batch it includes, so none is added twice."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        partitioning: Partitioning,
-    ):
-        self._table = _stamped_table(spark, path, schema, partitioning)
-        self._keys = keys
-
-    def add(self, increments: DataFrame, batch_id: int) -> None:
-        partitions = F.collect_set(self._table.partitioning.value)
-        increments, touched = materialize_measured(increments, partitions)
-        is_stored, already_added = F.col("batch_id").isNotNull(), F.max("batch_id") >= batch_id
-        totals = [
-            F.when(already_added, F.sum(F.when(is_stored, F.col(name))))
-            .otherwise(F.sum(name))
-            .alias(name)
-            for name in increments.columns
-            if name not in self._keys
-        ]
-        updated = (
-            self._table.read(touched)
-            .unionByName(increments, allowMissingColumns=True)
-            .groupBy(*self._keys)
-            .agg(*totals, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        )
-        self._table.replace(touched, updated)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")

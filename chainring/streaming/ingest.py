@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from chainring.entities import FEED_SCHEMA, Entity
 from chainring.operators.cleaning import clean
 from chainring.sources.tables import by_day
+from chainring.streaming.batch_log import BatchLog, log_first_deliveries
 from chainring.streaming.job import BatchwiseJob, StreamJob
-from chainring.streaming.state import BatchLog, log_first_deliveries
 
 
 class FeedIngest(BatchwiseJob):

@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from chainring.changes.feed import RECORD_ORDER, newest
 from chainring.changes.per_order import PerOrderTable
+from chainring.changes.totals import RunningTotals
 from chainring.entities import PLACED, REJECTED, SHIPPED
 from chainring.functions.parsing import parse_day
 from chainring.sources.tables import PartitionedTable, Partitioning, by_week
+from chainring.streaming.batch_log import BatchLog, log_first_deliveries
 from chainring.streaming.job import BatchwiseJob
-from chainring.streaming.state import BatchLog, RunningTotals, log_first_deliveries
 
 STATE_SCHEMA = """
     order_id bigint, change_id bigint, order_status int, store_id bigint, staff_id bigint,

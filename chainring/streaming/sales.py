@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainring.changes import monthly_units
+from chainring.changes.monthly_units import MonthlyUnits
 from chainring.entities import ORDER_ITEMS, ORDERS
 from chainring.functions.money import line_value
 from chainring.operators.cleaning import clean
-from chainring.plans.gold import units_by_store_month
 from chainring.sources.tables import PartitionedTable, Partitioning, by_id_block, by_month
+from chainring.streaming.batch_log import BatchLog
 from chainring.streaming.job import BatchwiseJob
-from chainring.streaming.state import BatchLog, RunningTotals
 
 _HEADER = "customer_id bigint, store_id bigint, order_date date"
 _LINE = "item_id int, product_id bigint, quantity int, line_value double"
@@ -33,20 +32,14 @@ class LiveMonthlyUnits(BatchwiseJob):
         partitioning: Partitioning | None = None,
     ):
         super().__init__(spark, folder)
-        self._stores = stores
         self._headers = PartitionedTable(
             spark,
             f"{folder}/headers",
             StructType.fromDDL("order_id bigint, store_id bigint, order_compet string"),
             partitioning or by_id_block("order_id"),
         )
-        self._report = RunningTotals(
-            spark,
-            f"{folder}/rows",
-            monthly_units.SCHEMA,
-            keys=["ano_mes_venda", "loja_codigo", "Loja"],
-            partitioning=Partitioning("year", F.floor(by_month("ano_mes_venda").value / 100)),
-        )
+        years = Partitioning("year", F.floor(by_month("ano_mes_venda").value / 100))
+        self._report = MonthlyUnits(spark, f"{folder}/rows", stores, years)
 
     def index_orders(self, orders: DataFrame) -> None:
         """File the clean orders by id, so that a batch of lines need not scan them all."""
@@ -55,7 +48,7 @@ class LiveMonthlyUnits(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         items = clean(batch, ORDER_ITEMS)
         orders = self._headers.read(self._headers.partitioning.values_in(items))
-        self._report.add(units_by_store_month(orders, items, self._stores), batch_id)
+        self._report.add_lines(orders, items, batch_id)
 
     def read(self) -> DataFrame:
         return self._report.read()

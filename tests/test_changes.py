@@ -76,8 +76,8 @@ def test_monthly_units_rewrite_only_the_months_that_change(spark, tmp_path):
     orders = _orders(spark, *[(order_id, str(day)) for order_id, day in days.items()])
     items = frame(spark, ORDER_ITEMS.schema, [(n, 1, 1, n, Decimal(1), None) for n in days])
     stores = frame(spark, "store_id bigint, store_name string", [(1, "North")])
-    report = MonthlyUnits(spark, str(tmp_path), items, stores)
-    report.rebuild(orders)
+    report = MonthlyUnits(spark, str(tmp_path), stores)
+    report.rebuild(orders, items)
     january = data_files(tmp_path / "month_key=202401")
     records = [
         change(1, 1, at=1, order_date="2024-01-06"),
@@ -85,7 +85,8 @@ def test_monthly_units_rewrite_only_the_months_that_change(spark, tmp_path):
         change(3, 4, at=1, shipped_date=None),
     ]
     for _ in range(2):
-        assert set(report.update(orders, frame(spark, FEED_SCHEMA, records))) == {0, 202402, 202403}
+        rewritten = report.apply_changes(orders, items, frame(spark, FEED_SCHEMA, records), 0)
+        assert set(rewritten) == {0, 202402, 202403}
         expected = [(1, "2024/01", 1, "North"), (5, "2024/03", 1, "North")]
-        assert_same_rows(report.table.read(), expected)
+        assert_same_rows(report.read(), expected)
     assert data_files(tmp_path / "month_key=202401") == january

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainring.analytics import products
-from chainring.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES
+from chainring.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from chainring.operators.joins import spread_join
-from chainring.operators.sales import line_sales, order_sales
+from chainring.operators.sales import line_sales, order_sales, sales_by
 from chainring.plans import gold
 from chainring.sources.raw import Source
 from tests.support import rows_of
@@ -36,6 +36,11 @@ def eager_skew_splitting(configure):
     )
 
 
+def _report(report, source):
+    orders, items, *dimensions = source.clean(*report.reads)
+    return report.build(sales_by(orders, items, *report.grain), *dimensions)
+
+
 def _lines(spark, order_id):
     return spark.range(0, 150_000, numPartitions=8).select(
         order_id.alias("order_id"),
@@ -52,8 +57,7 @@ def test_cleaning_an_extract_needs_no_shuffle_and_no_python(spark, tiny_shop, pl
 
 
 def test_reports_read_only_the_columns_and_rows_they_need(spark, messy_shop, plan_of):
-    tables = Source(spark, messy_shop).clean(ORDERS, ORDER_ITEMS, STORES)
-    plan = plan_of(gold.units_by_store_month(*tables), "formatted")
+    plan = plan_of(_report(gold.UNITS_BY_STORE_MONTH, Source(spark, messy_shop)), "formatted")
     read = " ".join(re.findall("ReadSchema: .*", plan))
     assert not re.search("discount|required_date|staff_id|street", read)
     assert re.search(r"PushedFilters: .*GreaterThan\(quantity,0\)", plan)
@@ -61,7 +65,7 @@ def test_reports_read_only_the_columns_and_rows_they_need(spark, messy_shop, pla
 
 @pytest.mark.parametrize("report", gold.REPORTS, ids=lambda report: report.name)
 def test_reports_force_no_broadcast(spark, messy_shop, many_tasks, plan_of, report):
-    plan = plan_of(report.compute(*Source(spark, messy_shop).clean(*report.reads)))
+    plan = plan_of(_report(report, Source(spark, messy_shop)))
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan)
 
 
