@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chainring.functions.measures import amounts_as_double, or_zero, ratio, sum_where, sums
 from chainring.functions.periods import label_of_month, month_number
-from chainring.operators.sales import dated, order_sales
+from chainring.operators.sales import dated, order_sales, sales_by
 from chainring.operators.windows import with_quantile_scores
 from chainring.sources.scratch import materialize
 
@@ -94,6 +94,25 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_value(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """For customers grouped by their first month, what one has spent on average by each month."""
+    so_far = Window.partitionBy("first_month").orderBy("month_no")
+    cohort_size = F.first("buyers").over(so_far)
+    return amounts_as_double(
+        sales_by(dated(orders), items, "customer_id", "month_no")
+        .withColumn("first_month", F.min("month_no").over(Window.partitionBy("customer_id")))
+        .groupBy("first_month", "month_no")
+        .agg(F.count("*").alias("buyers"), or_zero(F.sum("revenue")).alias("revenue"))
+        .select(
+            label_of_month(F.col("first_month")).alias("cohort"),
+            (F.col("month_no") - F.col("first_month")).alias("months_since"),
+            cohort_size.alias("cohort_size"),
+            "revenue",
+            ratio(F.sum("revenue").over(so_far), cohort_size).alias("value_per_customer"),
+        )
+    )
+
+
 def lifecycle(orders: DataFrame) -> DataFrame:
     """Per store and month, the customers who are new, retained, back after a pause, or lapsed."""
     months = Window.partitionBy("store_id", "customer_id").orderBy("month_no")

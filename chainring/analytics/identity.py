@@ -7,7 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainring.functions.measures import or_zero
+from chainring.analytics.customers import customer_totals
+from chainring.functions.measures import amounts_as_double, or_zero, sums
 from chainring.operators.graphs import connected_components
 from chainring.operators.joins import spread_join
 
@@ -47,3 +48,18 @@ def identity_groups(raw_customers: DataFrame, max_holders: int = 10) -> DataFram
     return spread_join(people, linked.groupBy("person_id").count(), "person_id", "left").select(
         "customer_id", "person_id", (or_zero("count") + 1).alias("group_size")
     )
+
+
+def person_totals(orders: DataFrame, items: DataFrame, groups: DataFrame) -> DataFrame:
+    """The dated purchases of each person's accounts, added up. An unlisted account stands alone."""
+    return amounts_as_double(
+        customer_totals(orders, items)
+        .join(groups, "customer_id", "left")
+        .groupBy(F.coalesce("person_id", "customer_id").alias("person_id"))
+        .agg(
+            F.count("*").alias("accounts"),
+            *sums("order_count"),
+            F.sum("revenue").alias("spend"),
+            F.max("last_order").alias("last_order"),
+        )
+    )

@@ -11,6 +11,7 @@ from chainring.analytics import (
     customers,
     estimates,
     identity,
+    pricing,
     products,
     sequences,
     shipping,
@@ -33,7 +34,8 @@ from chainring.plans.warehouse import Warehouse
 from chainring.sources.raw import Source
 
 SALES = (ORDERS, ORDER_ITEMS)
-STOCK_COUNT_DAY = date(2024, 12, 31)
+# The day on which the extracts were taken and the stock was counted, unless ``as_of`` is given.
+EXTRACT_DAY = date(2024, 12, 31)
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,6 +43,11 @@ def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return stores.order_totals(*Source(spark, source_dir).clean(ORDER_ITEMS))
 
 
+def net_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per store with repeats counted once and missing discounts taken as none."""
+    return stores.net_revenue(*Source(spark, source_dir).clean(*SALES, STORES))
+
+
 def sales_rollup_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per store, with subtotals per city and state and a grand total."""
     return stores.location_rollup(*Source(spark, source_dir).clean(*SALES, STORES))
@@ -51,6 +58,11 @@ def store_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return stores.monthly_growth(*Source(spark, source_dir).clean(*SALES))
 
 
+def same_store_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chain's monthly revenue against the year before, in the stores that sold in both."""
+    return stores.comparable_growth(*Source(spark, source_dir).clean(*SALES))
+
+
 def store_daily_sales_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's daily units, scored for how unusual they are after the four weeks before."""
     return stores.daily_spikes(*Source(spark, source_dir).clean(*SALES))
@@ -104,14 +116,24 @@ def category_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.seasonality(*Source(spark, source_dir).clean(*SALES, PRODUCTS))
 
 
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods of each product's usual price, showing its markdowns and increases."""
+    return pricing.price_history(*Source(spark, source_dir).clean(*SALES))
+
+
+def price_volume_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into price, volume, new and dropped."""
+    return pricing.revenue_bridge(*Source(spark, source_dir).clean(*SALES, PRODUCTS))
+
+
 def discount_depth_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each category sells at no, light, medium or deep discount."""
-    return products.discount_depth(*Source(spark, source_dir).clean(*SALES, PRODUCTS))
+    return pricing.discount_depth(*Source(spark, source_dir).clean(*SALES, PRODUCTS))
 
 
 def price_elasticity_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """How strongly monthly units respond to price, per category."""
-    return products.price_elasticity(*Source(spark, source_dir).clean(*SALES, PRODUCTS))
+    return pricing.price_elasticity(*Source(spark, source_dir).clean(*SALES, PRODUCTS))
 
 
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,6 +166,11 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.cohort_retention(*Source(spark, source_dir).clean(ORDERS))
 
 
+def cohort_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each month's new customers have spent per head as time goes on."""
+    return customers.cohort_value(*Source(spark, source_dir).clean(*SALES))
+
+
 def customer_lifecycle_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """New, retained, returned and lapsed customers per store and month."""
     return customers.lifecycle(*Source(spark, source_dir).clean(ORDERS))
@@ -154,6 +181,12 @@ def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.identity_groups(Source(spark, source_dir).raw(CUSTOMERS))
 
 
+def purchases_by_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and spend per person, over all the accounts that they hold."""
+    groups = customer_identity_groups(spark, source_dir)
+    return identity.person_totals(*Source(spark, source_dir).clean(*SALES), groups)
+
+
 def category_next_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Moves between categories from one shopping day to a customer's next."""
     return sequences.next_purchase(*Source(spark, source_dir).clean(*SALES, PRODUCTS))
@@ -184,20 +217,32 @@ def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return shipping.backlog(Source(spark, source_dir).raw(ORDERS))
 
 
+def time_to_ship_curve(spark: SparkSession, source_dir: str, as_of: date = EXTRACT_DAY) -> DataFrame:
+    """The share of each store's orders that ships within so many days, open orders included."""
+    return shipping.shipping_curve(Source(spark, source_dir).raw(ORDERS), as_of)
+
+
 def stock_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and catalogue value of the stock per store and category."""
     return stock.valuation(*Source(spark, source_dir).clean(STOCKS, PRODUCTS))
 
 
 def stock_days_of_cover(
-    spark: SparkSession, source_dir: str, as_of: date = STOCK_COUNT_DAY
+    spark: SparkSession, source_dir: str, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
     """How long each store's stock of each product lasts at the recent rate of sale."""
     return stock.days_of_cover(*Source(spark, source_dir).clean(*SALES, STOCKS), as_of)
 
 
+def stock_reorder_points(
+    spark: SparkSession, source_dir: str, as_of: date = EXTRACT_DAY
+) -> DataFrame:
+    """The stock at which each store should reorder each product, and whether it is there."""
+    return stock.reorder_points(*Source(spark, source_dir).clean(*SALES, STOCKS), as_of)
+
+
 def stock_transfer_plan(
-    spark: SparkSession, source_dir: str, as_of: date = STOCK_COUNT_DAY
+    spark: SparkSession, source_dir: str, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
     """Transfers from stores with over 90 days of a product's stock to stores with less."""
     return stock.transfer_plan(*Source(spark, source_dir).clean(*SALES, STOCKS), as_of)

@@ -136,64 +136,3 @@ def seasonality(orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
         .withColumn("peak_share", ratio(peak, "year_units"))
         .drop("year_units")
     )
-
-
-def discount_depth(
-    orders: DataFrame,
-    items: DataFrame,
-    products: DataFrame,
-    medium_percent: int = 10,
-    deep_percent: int = 25,
-) -> DataFrame:
-    """Each category's sales by band of discount. Sales without a category form their own."""
-    discount, price = F.col("discount"), F.col("list_price")
-    band = (
-        F.when(discount.isNull(), "unknown")
-        .when(discount <= 0, "none")
-        .when(discount * 100 < price * medium_percent, "light")
-        .when(discount * 100 < price * deep_percent, "medium")
-        .otherwise("deep")
-    )
-    banded = (
-        line_sales(orders, items)
-        .groupBy("product_id", band.alias("band"))
-        .agg(*sums("lines", "units", "gross_value"))
-    )
-    category_units = F.sum("units").over(Window.partitionBy("category_id"))
-    return amounts_as_double(
-        with_category(banded, products, "left")
-        .groupBy("category_id", "band")
-        .agg(F.sum("lines").alias("line_count"), *sums("units", "gross_value"))
-        .withColumn("unit_share", ratio("units", category_units))
-    )
-
-
-def price_elasticity(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category, the slope of a product's log monthly units on its log mean price.
-
-    Each product is compared only with itself in other months. The slope is null in a category
-    where no price ever moved.
-    """
-    # Whole cents divide to the very same double whenever two months have the same mean price.
-    log_price = F.log(ratio(F.sum("gross_value") * 100, F.sum("units")))
-    points, price_moved = F.count("*"), F.min("x") < F.max("x")
-    per_product = (
-        line_sales(dated(orders), items, "month_no")
-        .groupBy("product_id", "month_no")
-        .agg(log_price.alias("x"), F.log(F.sum("units")).alias("y"))
-        .groupBy("product_id")
-        .agg(
-            points.alias("points"),
-            F.when(price_moved, F.covar_pop("x", "y") * points).alias("xy"),
-            F.when(price_moved, F.var_pop("x") * points).alias("xx"),
-        )
-    )
-    return (
-        with_category(per_product, products)
-        .groupBy("category_id")
-        .agg(
-            F.count("*").alias("products"),
-            *sums("points"),
-            ratio(F.sum("xy"), F.sum("xx")).alias("elasticity"),
-        )
-    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,32 +65,58 @@ def punctuality(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def backlog(raw_orders: DataFrame) -> DataFrame:
-    """Each store's orders waiting to ship, on every day on which one opens or closes.
+def _waits(raw_orders: DataFrame) -> DataFrame:
+    """The day on which each order of a store ``opens``, and that on which it ``closes``, if any.
 
     An order closes when it first ships, but not before it opens. One that was rejected and never
-    shipped is left out. The backlog is a running sum of events, so orders are not spread over days.
+    shipped is left out.
     """
-    shipped = F.col("shipped").isNotNull()
-    closing_day = F.when(shipped, F.greatest("placed", "shipped"))
-    events = F.array(
-        F.struct(F.col("placed").alias("day"), F.lit(True).alias("opens")),
-        F.struct(closing_day.alias("day"), F.lit(False).alias("opens")),
-    )
-    days = Window.partitionBy("store_id").orderBy("day")
+    opens, shipped = F.min("order_date"), F.min("shipped_date")
     return (
         typed(raw_orders, ORDERS)
         .dropna(subset=["order_id", "store_id", "order_date"])
         .groupBy("order_id", "store_id")
         .agg(
-            F.min("order_date").alias("placed"),
-            F.min("shipped_date").alias("shipped"),
+            opens.alias("opens"),
+            F.when(shipped < opens, opens).otherwise(shipped).alias("closes"),
             F.max(F.col("order_status").eqNullSafe(REJECTED)).alias("rejected"),
         )
-        .where(shipped | ~F.col("rejected"))
-        .select("store_id", F.inline(events))
+        .where(F.col("closes").isNotNull() | ~F.col("rejected"))
+    )
+
+
+def backlog(raw_orders: DataFrame) -> DataFrame:
+    """Each store's orders waiting to ship, on every day on which one opens or closes.
+
+    The backlog is a running sum of these events, so orders are never spread over their days.
+    """
+    is_opening = F.col("event") == 0
+    days = Window.partitionBy("store_id").orderBy("day")
+    return (
+        _waits(raw_orders)
+        .select("store_id", F.posexplode(F.array("opens", "closes")).alias("event", "day"))
         .where(F.col("day").isNotNull())
         .groupBy("store_id", "day")
-        .agg(F.count_if("opens").alias("opened"), F.count_if(~F.col("opens")).alias("closed"))
+        .agg(F.count_if(is_opening).alias("opened"), F.count_if(~is_opening).alias("closed"))
         .withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(days))
     )
+
+
+def shipping_curve(raw_orders: DataFrame, as_of: date) -> DataFrame:
+    """Per store, the share of orders that ships within a number of days (Kaplan-Meier).
+
+    Spans of shipped orders alone flatter a store whose slow orders are still open. Here an open
+    order counts as ``waiting`` for as long as it had waited on ``as_of``.
+    """
+    days = F.datediff(F.least("closes", F.lit(as_of)), "opens").alias("days")
+    store = Window.partitionBy("store_id")
+    unshipped = F.product(1 - ratio("shipped", "waiting")).over(store.orderBy("days"))
+    return (
+        _waits(raw_orders)
+        .where(F.col("opens") <= as_of)
+        .groupBy("store_id", days)
+        .agg(F.count("*").alias("orders"), F.count_if(F.col("closes") <= as_of).alias("shipped"))
+        .withColumn("waiting", F.sum("orders").over(store.orderBy(F.desc("days"))))
+        .where(F.col("shipped") > 0)
+        .select("store_id", "days", "waiting", "shipped", (1 - unshipped).alias("shipped_share"))
+    )

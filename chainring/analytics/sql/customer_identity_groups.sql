@@ -1,24 +1,3 @@
-WITH RECURSIVE contacts AS (
-    SELECT * FROM (
-        SELECT customer_id,
-               translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-                   AS contact
-        FROM raw_customers
-        WHERE contains(email, '@')
-        UNION
-        SELECT customer_id, regexp_replace(phone, '\D', '', 'g') AS contact
-        FROM raw_customers
-        WHERE len(contact) >= 7
-    )
-    WHERE customer_id IS NOT NULL
-    QUALIFY count(*) OVER (PARTITION BY contact) <= 10
-),
-reached (customer_id, other) AS (
-    SELECT customer_id, customer_id FROM raw_customers WHERE customer_id IS NOT NULL
-    UNION
-    SELECT r.customer_id, b.customer_id
-    FROM reached r
-    JOIN contacts a ON a.customer_id = r.other
-    JOIN contacts b ON b.contact = a.contact
-)
-SELECT customer_id, min(other) AS person_id, count(*) AS group_size FROM reached GROUP BY ALL
+SELECT customer_id, min(other) AS person_id, count(*) AS group_size
+FROM linked_accounts
+GROUP BY ALL

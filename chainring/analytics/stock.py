@@ -14,7 +14,7 @@ from chainring.entities import IN_WORK, ORDERS, PLACED
 from chainring.functions.measures import amounts_as_double, or_zero, ratio, sum_where
 from chainring.operators.cleaning import typed
 from chainring.operators.joins import spread_join
-from chainring.operators.sales import catalogue, line_sales
+from chainring.operators.sales import catalogue, line_sales, sales_by
 from chainring.operators.windows import SlicedWindow
 
 POSITION = ["store_id", "product_id"]
@@ -30,6 +30,10 @@ def _available() -> Column:
     return F.greatest("on_hand", F.lit(0))
 
 
+def _is_recent(counted_on: date) -> Column:
+    return F.col("order_date").between(counted_on - timedelta(DEMAND_DAYS - 1), counted_on)
+
+
 def valuation(stocks: DataFrame, products: DataFrame) -> DataFrame:
     """Units and value per store and category, at each product's greatest catalogue price."""
     listed = (
@@ -57,12 +61,11 @@ def days_of_cover(
 
     Positions with recent sales but no stock rows appear too; idle ones have no cover figure.
     """
-    recent = F.col("order_date").between(counted_on - timedelta(DEMAND_DAYS - 1), counted_on)
     sold = (
         line_sales(orders, items, "store_id", "order_date")
         .groupBy(*POSITION)
         .agg(
-            F.sum(F.when(recent, F.col("units"))).alias("units_90d"),
+            F.sum(F.when(_is_recent(counted_on), F.col("units"))).alias("units_90d"),
             F.max("order_date").alias("last_sold"),
         )
     )
@@ -80,6 +83,33 @@ def days_of_cover(
     )
 
 
+def reorder_points(
+    orders: DataFrame,
+    items: DataFrame,
+    stocks: DataFrame,
+    counted_on: date,
+    lead_days: int = 7,
+    safety_factor: float = 1.65,
+) -> DataFrame:
+    """For each recently sold position, the stock below which it runs out before a delivery comes.
+
+    That is the mean demand over ``lead_days`` plus ``safety_factor`` standard deviations of it,
+    from the daily units of the 90 days up to the stock count. Days without sales count as 0.
+    """
+    units = F.col("units").cast("double")
+    mean = F.sum(units) / DEMAND_DAYS
+    variance = F.greatest(F.sum(units * units) / DEMAND_DAYS - mean * mean, F.lit(0))
+    reorder_point = lead_days * mean + safety_factor * F.sqrt(lead_days * variance)
+    return (
+        sales_by(orders.where(_is_recent(counted_on)), items, *POSITION, "order_date")
+        .groupBy(*POSITION)
+        .agg(mean.alias("daily_units"), reorder_point.alias("reorder_point"))
+        .join(_positions(stocks), POSITION, "left")
+        .select(*POSITION, _available().alias("available"), "daily_units", "reorder_point")
+        .withColumn("needs_reorder", F.col("available") < F.col("reorder_point"))
+    )
+
+
 def transfer_plan(
     orders: DataFrame, items: DataFrame, stocks: DataFrame, counted_on: date
 ) -> DataFrame:
@@ -89,14 +119,13 @@ def transfer_plan(
     and so are needs; each stretch between two ends is one transfer. Givers are never paired with
     all takers, and a window holds one row per store.
     """
-    recent = F.col("order_date").between(counted_on - timedelta(DEMAND_DAYS - 1), counted_on)
     surplus, store = F.col("surplus"), F.col("store_id")
     queue = Window.partitionBy("product_id").orderBy(F.abs(surplus).desc(), store)
     given = F.sum(F.greatest(surplus, F.lit(0))).over(queue)
     taken = F.sum(F.greatest(-surplus, F.lit(0))).over(queue)
     backwards = Window.partitionBy("product_id").orderBy(F.desc("end"))
     return (
-        days_of_cover(orders.where(recent), items, stocks, counted_on)
+        days_of_cover(orders.where(_is_recent(counted_on)), items, stocks, counted_on)
         .withColumn("surplus", _available() - F.col("units_90d"))
         .where(surplus != 0)
         .withColumn("end", F.when(surplus > 0, given).otherwise(taken))

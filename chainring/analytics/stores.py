@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainring.entities import ORDER_ITEMS
 from chainring.functions.measures import amounts_as_double, or_zero, ratio, sums
 from chainring.functions.money import gross_value, line_value
 from chainring.functions.periods import label_of_month
+from chainring.operators.joins import least_per_key
 from chainring.operators.sales import dated, order_sales, sales_by, valued
 
 
@@ -24,6 +26,24 @@ def order_totals(items: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(orders: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue per store without the distortions of the published report.
+
+    An order counts once, for the store that shipped it first, and so does a line repeated exactly.
+    A missing discount is no discount, and a store without a clean row stays, unnamed.
+    """
+    first_shipment = F.min(F.struct("shipped_date", "store_id"))
+    headers = orders.groupBy("order_id").agg(first_shipment["store_id"].alias("store_id"))
+    lines = items.select(*ORDER_ITEMS.columns).distinct()
+    return amounts_as_double(
+        order_sales(headers, lines, "store_id", revenue=line_value(null_discount_as_zero=True))
+        .groupBy("store_id")
+        .agg(F.count("*").alias("order_count"), *sums("units", "revenue"))
+        .join(least_per_key(stores, "store_id", "store_name"), "store_id", "left")
+        .select("store_id", "store_name", "order_count", "units", "revenue")
+    )
+
+
 def location_rollup(orders: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales per store, city, state and in total. Orders and customers count once at each level."""
     level = (
@@ -71,6 +91,26 @@ def monthly_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def comparable_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The chain's monthly revenue, and its yearly growth in the stores that sold in both months.
+
+    Openings and closures thus do not pass for growth or decline.
+    """
+    year_before = Window.partitionBy("store_id").orderBy("month_no").rangeBetween(-12, -12)
+    comparable = F.sum(F.when(F.col("before").isNotNull(), F.col("revenue")))
+    return amounts_as_double(
+        sales_by(dated(orders), valued(items), "store_id", "month_no")
+        .withColumn("before", F.sum("revenue").over(year_before))
+        .groupBy(label_of_month(F.col("month_no")).alias("month"))
+        .agg(
+            F.count("*").alias("stores"),
+            *sums("revenue"),
+            F.count("before").alias("comparable_stores"),
+            ratio(comparable, F.sum("before")).alias("comparable_ratio"),
+        )
+    )
+
+
 def daily_spikes(orders: DataFrame, items: DataFrame, baseline_days: int = 28) -> DataFrame:
     """Daily units per store, a rolling week, and the day's z-score against the days before.
 

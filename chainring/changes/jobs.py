@@ -1,4 +1,4 @@
-"""Jobs that bring stored tables up to date from the change log, and return the rows as stored."""
+"""Jobs over the change log. Those that keep a table return its rows as stored."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainring.changes.clean_orders import CleanOrders, current_clean_orders
 from chainring.changes.feed import landed_before, landing_batches
 from chainring.changes.monthly_units import MonthlyUnits
-from chainring.changes.status_history import StatusHistory
+from chainring.changes.status_history import StatusHistory, dwell_times, status_periods
 from chainring.changes.versions import differences, publish_version
 from chainring.entities import ORDER_ITEMS, ORDERS, STORES
 from chainring.plans.warehouse import Warehouse
@@ -53,6 +53,11 @@ def order_status_history(
     return history.read()
 
 
+def status_dwell_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long orders stay in each status at each store, to show where they get stuck."""
+    return dwell_times(status_periods(Source(spark, source_dir).feed()))
+
+
 def orders_version_diff(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, since: str = BATCH_BORDER
 ) -> DataFrame:

@@ -50,3 +50,14 @@ class StatusHistory(PerOrderTable):
 
     def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning | None = None):
         super().__init__(spark, folder, SCHEMA, status_periods, partitioning)
+
+
+def dwell_times(periods: DataFrame) -> DataFrame:
+    """Per store and status, how many hours the ended periods lasted, and how many are open."""
+    hours = (F.col("valid_to") - F.col("valid_from")).cast("decimal(20,6)").cast("double") / 3600
+    return periods.groupBy("store_id", "order_status").agg(
+        F.count("valid_to").alias("ended_periods"),
+        F.count_if(F.col("valid_to").isNull()).alias("open_periods"),
+        F.avg(hours).alias("mean_hours"),
+        F.max(hours).alias("max_hours"),
+    )

@@ -16,7 +16,7 @@ _CLEAN_TABLES = Path(__file__).parent / "operators" / "sql" / "clean_tables.sql"
 
 def over_clean_tables(statement: str) -> str:
     """Make a statement that uses the shared relations stand on its own."""
-    return f"WITH {_CLEAN_TABLES.read_text()}SELECT * FROM (\n{statement}\n)"
+    return f"WITH RECURSIVE {_CLEAN_TABLES.read_text()}SELECT * FROM (\n{statement}\n)"
 
 
 def sql_definition(job: Callable) -> str | None:

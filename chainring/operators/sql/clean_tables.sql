@@ -105,6 +105,30 @@ category_sales AS (
 basket_members AS (
     SELECT DISTINCT order_id, product_id FROM clean_items
 ),
+contacts AS (
+    SELECT * FROM (
+        SELECT customer_id,
+               translate(
+                   trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+               ) AS contact
+        FROM raw_customers
+        WHERE contains(email, '@')
+        UNION
+        SELECT customer_id, regexp_replace(phone, '\D', '', 'g') AS contact
+        FROM raw_customers
+        WHERE len(contact) >= 7
+    )
+    WHERE customer_id IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY contact) <= 10
+),
+linked_accounts (customer_id, other) AS (
+    SELECT customer_id, customer_id FROM raw_customers WHERE customer_id IS NOT NULL
+    UNION
+    SELECT r.customer_id, b.customer_id
+    FROM linked_accounts r
+    JOIN contacts a ON a.customer_id = r.other
+    JOIN contacts b ON b.contact = a.contact
+),
 location_report AS (
     SELECT city AS Cidade, state AS Estado, sum(per_line)::DOUBLE AS TotalVendas
     FROM sales JOIN clean_stores USING (store_id)

@@ -1,15 +1,21 @@
-"""An audit of dropped CSV files for the faults that binding cells by position would hide."""
+"""Finding and repairing the faults in dropped CSV files that binding cells by position hides.
+
+The input has a row per line: ``file_name``, ``entity``, ``line_no`` from 1, and ``line_text``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainring.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, Entity
+from chainring.functions.parsing import parse_cell
 from chainring.operators.joins import spread_join
 
+FILE = ["file_name", "entity"]
+
 # From a quote to the next quote that follows no backslash, or else to the end of the line.
 _QUOTED = r'(?s)".*?(?:(?<!\\)"|\z)'
 
@@ -20,28 +26,30 @@ def cell_count(line: Column) -> Column:
     return F.size(F.split(unquoted, ","))
 
 
-def file_audit(
-    lines: DataFrame, entities: Sequence[Entity] = (ORDERS, ORDER_ITEMS, CUSTOMERS)
-) -> DataFrame:
-    """Per file: whether its header is the declared one, and its counts of irregular lines.
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") == 1).select(*FILE, F.col("line_text").alias("header"))
 
-    ``lines`` has ``file_name``, ``entity``, ``line_no`` (the header being 1) and ``line_text``.
-    """
 
-    def declared(value_of) -> Column:
-        return F.coalesce(*[F.when(F.col("entity") == e.name, value_of(e)) for e in entities])
+def _by_entity(values: Mapping[str, object]) -> Column:
+    return F.coalesce(*[F.when(F.col("entity") == name, value) for name, value in values.items()])
 
-    file, text, is_header = ["file_name", "entity"], F.col("line_text"), F.col("line_no") == 1
+
+def file_audit(
+    lines: DataFrame, entities: Sequence[Entity] = (ORDERS, ORDER_ITEMS, CUSTOMERS)
+) -> DataFrame:
+    """Per file: whether its header is the declared one, and its counts of irregular lines."""
+    declared_width = _by_entity({entity.name: len(entity.columns) for entity in entities})
+    declared_header = _by_entity({entity.name: ",".join(entity.columns) for entity in entities})
     lines = lines.where(F.col("entity").isin([entity.name for entity in entities]))
-    headers = lines.where(is_header).select(*file, text.alias("header"))
+    text, is_header = F.col("line_text"), F.col("line_no") == 1
     is_blank = ~is_header & (F.trim(text) == "")
     is_data = ~is_header & ~is_blank
     return (
-        spread_join(lines, headers, file, "left")
-        .withColumn("surplus", cell_count(text) - declared(lambda e: len(e.columns)))
-        .groupBy(*file)
+        spread_join(lines, _headers(lines), FILE, "left")
+        .withColumn("surplus", cell_count(text) - declared_width)
+        .groupBy(*FILE)
         .agg(
-            F.max(is_header & (text == declared(lambda e: ",".join(e.columns)))).alias("header_ok"),
+            F.max(is_header & (text == declared_header)).alias("header_ok"),
             F.count_if(is_data).alias("data_lines"),
             F.count_if(is_blank).alias("blank_lines"),
             F.count_if(is_data & (F.col("surplus") < 0)).alias("short_lines"),
@@ -49,3 +57,35 @@ def file_audit(
             F.count_if(is_data & (text == F.col("header"))).alias("repeated_headers"),
         )
     )
+
+
+def _cells(line: str, width: int) -> Column:
+    names = [f"cell_{position}" for position in range(width)]
+    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names))
+    # As the argument of a lambda the line is parsed once, not once for each of its cells.
+    return F.transform(F.array(parsed), lambda row: F.array(*[row[name] for name in names]))[0]
+
+
+def realigned(lines: DataFrame, entity: Entity) -> DataFrame:
+    """An entity's data lines with their cells bound by the header's names instead of by position.
+
+    This rescues files with swapped or added columns. Names match whatever their case and
+    punctuation, and a column that the header lacks is null. Blank lines, repeated headers and
+    files without a header give no rows.
+    """
+    lines, text = lines.where(F.col("entity") == entity.name), F.col("line_text")
+    width = _headers(lines).agg(F.max(cell_count(F.col("header")))).first()[0] or 1
+    names = F.transform(
+        _cells("header", width), lambda name: F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
+    )
+
+    def cell(name: str) -> Column:
+        position = F.array_position("names", name.replace("_", "")).cast("int")
+        return parse_cell(F.get("cells", position - 1), entity.columns[name]).alias(name)
+
+    return (
+        spread_join(lines, _headers(lines).withColumn("names", names), FILE)
+        .where((text != F.col("header")) & (F.trim(text) != ""))
+        .withColumn("cells", _cells("line_text", width))
+        .select("file_name", "line_no", *map(cell, entity.columns))
+    )

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainring.entities import ENTITIES, ORDER_ITEMS, ORDERS, STORES
+from chainring.entities import ENTITIES, ORDER_ITEMS, ORDERS, STAFFS, STORES
 from chainring.functions.measures import amounts_as_double
 from chainring.operators.joins import union_all
 from chainring.plans.silver import publish_clean, publish_quarantine
 from chainring.plans.warehouse import Warehouse
-from chainring.quality import files, keys, lateness, prices, profile, revenue
+from chainring.quality import files, keys, lateness, orders, prices, profile, revenue
 from chainring.sources.raw import Source
 
 
@@ -39,6 +39,23 @@ def csv_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return files.file_audit(Source(spark, source_dir).csv_lines())
 
 
+def realigned_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the dropped order line files by their headers, which undoes swapped columns."""
+    return amounts_as_double(files.realigned(Source(spark, source_dir).csv_lines(), ORDER_ITEMS))
+
+
+def unparsed_value_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the formats of the dates and ZIP codes that cleaning turns into nulls."""
+    source = Source(spark, source_dir)
+    return union_all(profile.unparsed_shapes(source.raw(e), e) for e in ENTITIES if e.parsed)
+
+
+def order_consistency_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count per store the orders whose status, dates and seller contradict each other."""
+    source = Source(spark, source_dir)
+    return orders.contradictions(source.raw(ORDERS), source.raw(STAFFS))
+
+
 def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the repeated keys of all extracts, telling exact repeats from conflicting versions."""
     source = Source(spark, source_dir)

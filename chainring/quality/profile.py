@@ -1,4 +1,4 @@
-"""Per-table audits that take one scan and shuffle one row per task."""
+"""Per-table audits that take one scan each and shuffle only counts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from chainring.entities import Entity
+from chainring.functions.parsing import parse_cell
 from chainring.operators.cleaning import broken_rules, is_acceptable, typed
 
 
@@ -44,3 +45,25 @@ def rule_audit(raw: DataFrame, entity: Entity) -> DataFrame:
     )
     table_name = F.lit(entity.name).alias("table_name")
     return counts.select(table_name, F.inline("rules"), "input_rows", "kept_rows")
+
+
+def unparsed_shapes(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The dates and ZIP codes that cleaning cannot parse, counted by their ``shape``.
+
+    A shape has a 9 for each digit and an a for each word. It tells a source that writes another
+    format, which can be repaired, from one that writes nonsense.
+    """
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.when(parse_cell(F.col(name), sql_type).isNull(), F.col(name)).alias("text"),
+        )
+        for name, sql_type in entity.parsed.items()
+    ]
+    shape = F.regexp_replace(F.regexp_replace("text", "[0-9]", "9"), r"\p{L}+", "a")
+    return (
+        raw.select(F.lit(entity.name).alias("table_name"), F.inline(F.array(*cells)))
+        .where(F.col("text").isNotNull())
+        .groupBy("table_name", "column_name", shape.alias("shape"))
+        .agg(F.count("*").alias("cells"), F.min("text").alias("example"))
+    )
