@@ -217,7 +217,9 @@ def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return shipping.backlog(Source(spark, source_dir).raw(ORDERS))
 
 
-def time_to_ship_curve(spark: SparkSession, source_dir: str, as_of: date = EXTRACT_DAY) -> DataFrame:
+def time_to_ship_curve(
+    spark: SparkSession, source_dir: str, as_of: date = EXTRACT_DAY
+) -> DataFrame:
     """The share of each store's orders that ships within so many days, open orders included."""
     return shipping.shipping_curve(Source(spark, source_dir).raw(ORDERS), as_of)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainring.functions.measures import amounts_as_double, ratio, sum_where, sums
+from chainring.functions.measures import amounts_as_double, or_zero, ratio, sum_where, sums
 from chainring.functions.money import DiscountMode, line_value
 from chainring.operators.joins import least_per_key
 from chainring.operators.sales import catalogue, dated, line_sales, sales_by, valued, with_category
@@ -36,14 +36,18 @@ def custom_categories(
     products: DataFrame, rules: Sequence[tuple[str, str]] = PRICE_TIERS, default: str = "budget"
 ) -> DataFrame:
     """Label each product by the first rule whose condition is true, and give that rule's number."""
-    matches = [
-        F.when(F.expr(condition), F.struct(F.lit(label), F.lit(number)))
-        for number, (label, condition) in enumerate(rules, 1)
-    ]
-    verdict = F.coalesce(*matches, F.struct(F.lit(default), F.lit(None).cast("int")))
-    named = verdict.cast("struct<custom_category: string, rule_no: int>")
-    labelled = products.withColumn("verdict", named)
-    return amounts_as_double(labelled.select("products_id", "model_year", "list_price", "verdict.*"))
+    matches = [F.when(F.expr(condition), number) for number, (_, condition) in enumerate(rules, 1)]
+    rule_no = F.coalesce(*matches, F.lit(None).cast("int"))
+    labels = F.lit([default, *(label for label, _ in rules)])
+    return amounts_as_double(
+        products.select(
+            "products_id",
+            "model_year",
+            "list_price",
+            F.get(labels, or_zero(rule_no)).alias("custom_category"),
+            rule_no.alias("rule_no"),
+        )
+    )
 
 
 def product_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ months AS (
     FROM dated
     GROUP BY ALL
 )
-SELECT cohort, months_since, first_value(buyers) OVER so_far AS cohort_size, spent::DOUBLE AS revenue,
+SELECT cohort, months_since, first_value(buyers) OVER so_far AS cohort_size,
+       spent::DOUBLE AS revenue,
        (sum(spent) OVER so_far)::DOUBLE / first_value(buyers) OVER so_far AS value_per_customer
 FROM months
 WINDOW so_far AS (PARTITION BY cohort ORDER BY months_since)

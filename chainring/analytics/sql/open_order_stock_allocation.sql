@@ -14,7 +14,8 @@ queued AS (
     GROUP BY order_id, product_id, store_id, order_date
 )
 SELECT order_id, product_id, store_id, wanted,
-       (least(through, greatest(on_hand, 0)) - least(through - wanted, greatest(on_hand, 0)))::BIGINT
+       (least(through, greatest(on_hand, 0))
+           - least(through - wanted, greatest(on_hand, 0)))::BIGINT
            AS allocated,
        wanted - allocated AS shortfall
 FROM queued LEFT JOIN positions USING (store_id, product_id)

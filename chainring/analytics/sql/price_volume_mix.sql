@@ -6,7 +6,8 @@ WITH yearly AS (
     GROUP BY ALL
 )
 SELECT category_id, year, sum(b.revenue)::DOUBLE AS revenue_before,
-       coalesce(sum((a.revenue * b.units - b.revenue * a.units)::DOUBLE / b.units), 0) AS price_effect,
+       coalesce(sum((a.revenue * b.units - b.revenue * a.units)::DOUBLE / b.units), 0)
+           AS price_effect,
        coalesce(sum((b.revenue * (a.units - b.units))::DOUBLE / b.units), 0) AS volume_effect,
        coalesce(sum(a.revenue) FILTER (b.units IS NULL), 0)::DOUBLE AS new_products,
        coalesce(-sum(b.revenue) FILTER (a.units IS NULL), 0)::DOUBLE AS dropped_products,

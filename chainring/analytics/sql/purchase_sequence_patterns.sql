@@ -4,7 +4,8 @@ WITH purchases AS (
 twos AS (
     SELECT a.customer_id, a.category_id AS first_category, b.category_id AS second_category,
            min(b.order_date) AS completed
-    FROM purchases a JOIN purchases b ON b.customer_id = a.customer_id AND b.order_date > a.order_date
+    FROM purchases a
+    JOIN purchases b ON b.customer_id = a.customer_id AND b.order_date > a.order_date
     GROUP BY ALL
 ),
 followed AS (

@@ -3,7 +3,8 @@ SELECT store_id, product_id, coalesce(on_hand, 0) AS on_hand, coalesce(recent, 0
 FROM positions
 FULL JOIN (
     SELECT store_id, product_id, max(order_date) AS last_sold,
-           (sum(quantity) FILTER (order_date BETWEEN '2024-10-03' AND '2024-12-31'))::BIGINT AS recent
+           (sum(quantity) FILTER (order_date BETWEEN '2024-10-03' AND '2024-12-31'))::BIGINT
+               AS recent
     FROM sales
     GROUP BY ALL
 ) USING (store_id, product_id)

@@ -19,7 +19,7 @@ _GRAIN = UNITS_BY_STORE_MONTH.grain
 
 
 def _moves(orders: DataFrame, records: DataFrame) -> DataFrame:
-    """The clean ``rows`` that each order gains or loses in a store and month through the records."""
+    """How many clean ``rows`` each changed order gains or loses in a store and month."""
     changes = materialize(newest_records(records))
     leaving = spread_join(orders, changes, "order_id", "left_semi")
     return (

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from chainring.changes.feed import with_order_id
 from chainring.entities import FEED_SCHEMA
@@ -32,8 +31,8 @@ class PerOrderTable:
         partitioning: Partitioning | None = None,
     ):
         layout = partitioning or by_id_block("order_id")
-        self.rows = PartitionedTable(spark, f"{folder}/rows", StructType.fromDDL(schema), layout)
-        self._log = PartitionedTable(spark, f"{folder}/log", StructType.fromDDL(FEED_SCHEMA), layout)
+        self.rows = PartitionedTable(spark, f"{folder}/rows", schema, layout)
+        self._log = PartitionedTable(spark, f"{folder}/log", FEED_SCHEMA, layout)
         self._derive = derive
 
     def merge(self, batch: DataFrame) -> list:

@@ -8,9 +8,9 @@ WITH flagged AS (
 ),
 numbered AS (
     SELECT *,
-           (sum(opens::INTEGER) OVER (PARTITION BY order_id ORDER BY updated_at, change_id))::INTEGER
-               AS version_no
+           (sum(opens::INTEGER) OVER so_far)::INTEGER AS version_no
     FROM flagged
+    WINDOW so_far AS (PARTITION BY order_id ORDER BY updated_at, change_id)
 )
 SELECT order_id, version_no, order_status, store_id, staff_id, min(updated_at) AS valid_from,
        lead(min(updated_at)) OVER (PARTITION BY order_id ORDER BY version_no) AS valid_to,

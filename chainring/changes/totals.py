@@ -26,10 +26,9 @@ class RunningTotals:
         keys: Sequence[str],
         partitioning: Partitioning,
     ):
-        stamped = StructType.fromDDL(f"{schema}, batch_id bigint")
-        self._table = PartitionedTable(spark, path, stamped, partitioning)
+        self._table = PartitionedTable(spark, path, f"{schema}, batch_id bigint", partitioning)
         self._keys = keys
-        self._counts = [name for name in stamped.names if name not in (*keys, "batch_id")]
+        self._counts = [name for name in StructType.fromDDL(schema).names if name not in keys]
 
     def reset(self, totals: DataFrame) -> None:
         """Start again from ``totals``, ahead of any batch."""

@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from chainring.entities import ENTITIES
@@ -125,4 +126,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except RefreshError as error:
         print(f"{error}\nRepair the cause, then run again with --resume.", file=sys.stderr)
         return 1
+    except (AnalysisException, FileNotFoundError) as error:
+        print(str(error).strip().splitlines()[0], file=sys.stderr)
+        return 1
     return 0

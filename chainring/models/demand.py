@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainring.functions.measures import or_zero, ratio, sum_where
-from chainring.functions.periods import label_of_month, month_number
+from chainring.functions.periods import month_label, month_number
 from chainring.operators.sales import dated, order_sales
 from chainring.sources.scratch import materialize
 
@@ -41,39 +41,52 @@ def _chain_curve(units_by_month: Mapping[int, float], months: np.ndarray) -> np.
     return np.exp(design(months) @ coefficients)
 
 
+def _store_months(orders: DataFrame, items: DataFrame, start: date) -> DataFrame:
+    """The units ``sold`` per store and ``month``, and the ``usual`` part of them.
+
+    Months count from that of ``start``, so those of the past are negative.
+    """
+    sales = order_sales(dated(orders), items, "store_id", "month_no")
+    month = (F.col("month_no") - month_number(F.lit(start))).alias("month")
+    sizes = materialize(sales.groupBy("store_id", month, "units").count())
+    past = sizes.where(F.col("month") < 0)
+    largest_usual = past.agg(F.percentile("units", _USUAL_ORDERS, F.col("count"))).scalar()
+    return sizes.groupBy("store_id", "month").agg(
+        F.sum(F.col("units") * F.col("count")).alias("sold"),
+        F.sum(F.least("units", largest_usual) * F.col("count")).alias("usual"),
+    )
+
+
+def _store_level(past_curve: np.ndarray) -> Column:
+    """An aggregate: a store's recent units relative to the chain's curve since it first sold."""
+    month = F.when(F.col("month").between(-FITTED_MONTHS, -1), F.col("month"))
+    weighted_curve = past_curve * _MEMORY ** np.arange(FITTED_MONTHS, 0, -1)
+    curve_from_each_month = F.lit(np.cumsum(weighted_curve[::-1])[::-1].tolist())
+    expected = F.get(curve_from_each_month, F.min(month) + FITTED_MONTHS)
+    return or_zero(ratio(F.sum(F.col("usual") * F.pow(_MEMORY, -month)), expected))
+
+
 def store_forecast(orders: DataFrame, items: DataFrame, start: date, horizon: int = 6) -> DataFrame:
     """Forecast the units of each store with earlier sales, from the month of ``start`` onwards.
 
     One store's months are too noisy to show a season, so the curve is fitted to the chain's monthly
     totals, which are all that is collected. ``actual_units`` says what was really sold.
     """
-    first_month = month_number(F.lit(start))
-    month, is_past = F.col("months_ahead"), F.col("months_ahead") < 0
-    sales = order_sales(dated(orders), items, "store_id", "month_no")
-    months_ahead = (F.col("month_no") - first_month).alias("months_ahead")
-    sizes = materialize(sales.groupBy("store_id", months_ahead, "units").count())
-    usual = sizes.where(is_past).agg(F.percentile("units", _USUAL_ORDERS, F.col("count"))).first()[0]
-    fitted = month.between(-FITTED_MONTHS, -1)
-    taught = F.least("units", F.lit(usual).cast("double")) * F.col("count")
-    chain = dict(sizes.where(fitted).groupBy(month).agg(F.sum(taught)).collect())
-
-    months = np.arange(-FITTED_MONTHS, horizon)
-    curve = _chain_curve(chain, months)
-    weighted_past = (curve * _MEMORY**-months)[:FITTED_MONTHS]
-    expected_since = F.lit(np.cumsum(weighted_past[::-1])[::-1].tolist())
-    opening = F.min(F.when(fitted, month)) + FITTED_MONTHS
-    level = ratio(sum_where(fitted, taught * F.pow(_MEMORY, -month)), F.get(expected_since, opening))
+    months, month = _store_months(orders, items, start), F.col("month")
+    chain = months.where(month.between(-FITTED_MONTHS, -1)).groupBy(month).agg(F.sum("usual"))
+    curve = _chain_curve(dict(chain.collect()), np.arange(-FITTED_MONTHS, horizon))
+    level = _store_level(curve[:FITTED_MONTHS])
     forecasts = [
         F.struct(
-            label_of_month(first_month + ahead).alias("month"),
-            sum_where(month == ahead, F.col("units") * F.col("count")).alias("actual_units"),
-            (or_zero(level) * float(chain_units)).alias("forecast_units"),
+            month_label(F.add_months(F.lit(start), ahead)).alias("month"),
+            sum_where(month == ahead, F.col("sold")).alias("actual_units"),
+            (level * float(chain_units)).alias("forecast_units"),
         )
         for ahead, chain_units in enumerate(curve[FITTED_MONTHS:])
     ]
     return (
-        sizes.groupBy("store_id")
-        .agg(F.max(is_past).alias("has_past"), F.array(*forecasts).alias("forecasts"))
+        months.groupBy("store_id")
+        .agg((F.min(month) < 0).alias("has_past"), F.array(*forecasts).alias("forecasts"))
         .where("has_past")
         .select("store_id", F.inline("forecasts"))
     )

@@ -34,7 +34,7 @@ def repurchase_chances(orders: DataFrame, cutoff: date, months: int = 6) -> Data
     """For each customer known before ``cutoff``, the chance of an order in the following months.
 
     The model learns from the same question asked that many months earlier, whose answer was known
-    by the cutoff. ``repurchased`` says what really happened, to judge the model by.
+    by the cutoff. ``repurchased`` says what really happened, to check the model against.
     """
     order_days = dated(orders).select("customer_id", "order_date").distinct()
     training = _standing(order_days, F.add_months(F.lit(cutoff), -months), months)

@@ -31,7 +31,8 @@ PERIODS = {"year": F.year, "month": F.month, "month_no": month_number}
 def _counted_headers(orders: DataFrame, header: Sequence[str]) -> DataFrame:
     """The distinct values of order_id and the ``header`` columns, with their ``copies``."""
     periods = {name: period("order_date") for name, period in PERIODS.items() if name in header}
-    return orders.withColumns(periods).groupBy("order_id", *header).agg(F.count("*").alias("copies"))
+    versions = orders.withColumns(periods).groupBy("order_id", *header)
+    return versions.agg(F.count("*").alias("copies"))
 
 
 def _line_measures(revenue: Column | None) -> dict[str, Column]:
@@ -73,7 +74,7 @@ def sums_per_order(
 def order_sales(
     orders: DataFrame, items: DataFrame, *header: str, revenue: Column | None = None
 ) -> DataFrame:
-    """The measures per distinct order_id and ``header`` values, for reports that need no product."""
+    """The measures per distinct order_id and ``header`` values, where products play no part."""
     return sums_per_order(orders, items, header, _line_measures(revenue))
 
 

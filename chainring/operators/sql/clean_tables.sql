@@ -47,7 +47,8 @@ clean_categories AS (
 ),
 typed_customers AS (
     SELECT * REPLACE (
-        nullif(last_name, '') AS last_name, nullif(phone, '') AS phone, nullif(street, '') AS street,
+        nullif(last_name, '') AS last_name, nullif(phone, '') AS phone,
+        nullif(street, '') AS street,
         try_cast(regexp_extract(zip_code, '^[+-]?\d+$') AS INTEGER) AS zip_code
     )
     FROM raw_customers

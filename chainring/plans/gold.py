@@ -47,25 +47,29 @@ def sales_by_category(
 
 def avg_price_by_staff_month(sales: DataFrame, staffs: DataFrame) -> DataFrame:
     """The mean unit price per line, unweighted by quantity, for each active seller and month."""
-    names = {"order_compet": "ano_mes_venda", "staff_id": "vendedor_codigo", "first_name": "Vendedor"}
     return (
         sales.join(staffs, "staff_id")
-        .groupBy(*names)
+        .groupBy(
+            F.col("order_compet").alias("ano_mes_venda"),
+            F.col("staff_id").alias("vendedor_codigo"),
+            F.col("first_name").alias("Vendedor"),
+        )
         .agg(ratio(F.sum("price_sum"), F.sum("lines")).alias("valor_media_venda"))
-        .select("valor_media_venda", *names)
-        .withColumnsRenamed(names)
+        .select("valor_media_venda", "ano_mes_venda", "vendedor_codigo", "Vendedor")
     )
 
 
 def units_by_store_month(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """The units sold per store and month."""
-    names = {"order_compet": "ano_mes_venda", "store_id": "loja_codigo", "store_name": "Loja"}
     return (
         sales.join(stores, "store_id")
-        .groupBy(*names)
+        .groupBy(
+            F.col("order_compet").alias("ano_mes_venda"),
+            F.col("store_id").alias("loja_codigo"),
+            F.col("store_name").alias("Loja"),
+        )
         .agg(F.sum("units").alias("total_venda_mes"))
-        .select("total_venda_mes", *names)
-        .withColumnsRenamed(names)
+        .select("total_venda_mes", "ano_mes_venda", "loja_codigo", "Loja")
     )
 
 

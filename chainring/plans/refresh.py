@@ -142,7 +142,8 @@ def _begin_attempt(warehouse: Warehouse, resume: bool) -> tuple[str, set[str]]:
 
 
 def _attempt(name: str, build: Callable[[], None], before: list[Future]) -> Outcome:
-    missing = [outcome.table_name for outcome in map(Future.result, before) if not outcome.succeeded]
+    needed = [future.result() for future in before]
+    missing = [outcome.table_name for outcome in needed if not outcome.succeeded]
     if missing:
         return Outcome(name, Status.BLOCKED, f"waits for {', '.join(missing)}")
     try:

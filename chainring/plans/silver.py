@@ -20,7 +20,7 @@ def publish_clean(
 
 
 def publish_quarantine(raw: DataFrame, entity: Entity, warehouse: Warehouse) -> Table:
-    """Replace the entity's quarantine table with the rows that cleaning drops, and their reasons."""
+    """Replace the entity's quarantine table with the rows that cleaning drops, and why."""
     table = warehouse.quarantine(entity)
     table.overwrite(rejected(raw, entity))
     return table

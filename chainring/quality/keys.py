@@ -23,7 +23,7 @@ FOREIGN_KEYS = {
 
 
 def duplicate_keys(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Each key found in several rows, with its ``copies`` and the different ``versions`` of them."""
+    """Each key found in several rows, with its ``copies`` and their different ``versions``."""
     first, *rest = map(F.col, entity.key)
     return (
         raw.dropna(subset=list(entity.key))

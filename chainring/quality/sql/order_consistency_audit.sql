@@ -7,7 +7,8 @@ SELECT store_id, count(*) AS order_rows,
        count(*) FILTER (required_date < order_date) AS promised_before_ordered,
        count(staff_id) FILTER (NOT posted) AS seller_not_of_store
 FROM (
-    SELECT *, EXISTS (FROM raw_staffs WHERE staff_id = o.staff_id AND store_id = o.store_id) AS posted
+    SELECT *,
+           EXISTS (FROM raw_staffs WHERE staff_id = o.staff_id AND store_id = o.store_id) AS posted
     FROM typed_orders o
 )
 GROUP BY ALL

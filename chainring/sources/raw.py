@@ -39,7 +39,10 @@ class Source:
         """The entity's rows in its declared columns, uncleaned."""
         if self.has_snapshot(entity):
             return self._read_parquet(entity.raw_name, entity.schema)
-        return read_extract(self.spark, self.extract_path(entity), entity, self.csv_options)
+        path = self.extract_path(entity)
+        if not exists(self.spark, path):
+            raise FileNotFoundError(f"found neither {path} nor {entity.raw_name}.parquet")
+        return read_extract(self.spark, path, entity, self.csv_options)
 
     def clean(self, *entities: Entity) -> list[DataFrame]:
         """The clean rows of each entity, as plans over the raw input; nothing is stored."""

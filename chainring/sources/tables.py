@@ -125,17 +125,17 @@ def by_id_block(key: str, block_size: int = 2**16, partitions: int = 4096) -> Pa
     return Partitioning("id_block", F.pmod(block, F.lit(partitions)).cast("int"))
 
 
-@dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table that is read and rewritten by partition. It starts out empty.
 
     ``schema`` is that of the rows passed in and out; the partition column is derived from them.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partitioning: Partitioning
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, partitioning: Partitioning
+    ):
+        self.spark, self.path, self.partitioning = spark, path, partitioning
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those in the given partitions, whose folders alone are then listed."""
@@ -150,7 +150,8 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> list:
         """Add rows, and return the partitions that they went to."""
-        return write_partitions(self.arranged(rows), self.path, [self.partitioning.column], "append")
+        folders = [self.partitioning.column]
+        return write_partitions(self.arranged(rows), self.path, folders, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Clear the table and fill it with ``rows``, which must not be read from it."""

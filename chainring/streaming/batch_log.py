@@ -6,7 +6,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chainring.operators.joins import spread_join
 from chainring.sources.tables import PartitionedTable, Partitioning, write_partitions
@@ -16,8 +15,7 @@ class BatchLog:
     """Rows filed by partition and batch, so that a repeated batch overwrites its own files."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
-        stamped = StructType.fromDDL(f"{schema}, batch_id bigint")
-        self._table = PartitionedTable(spark, path, stamped, partitioning)
+        self._table = PartitionedTable(spark, path, f"{schema}, batch_id bigint", partitioning)
         self.partitioning = partitioning
 
     def write(self, rows: DataFrame, batch_id: int) -> list:

@@ -55,4 +55,4 @@ class BatchwiseJob(StreamJob):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch. After a crash Spark hands over the last one again, under its old id."""
+        """Take in one batch. After a crash the last one comes again, under its old id."""

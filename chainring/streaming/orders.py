@@ -136,8 +136,8 @@ class OverdueAlerts(BatchwiseJob):
         super().__init__(spark, folder)
         derive = partial(unmet_deadlines, allowed=allowed)
         self._unmet = PerOrderTable(spark, f"{folder}/unmet", ALERT_SCHEMA, derive, partitioning)
-        watched = self._unmet.rows
-        self._alerts = PartitionedTable(spark, f"{folder}/rows", watched.schema, watched.partitioning)
+        layout = self._unmet.rows.partitioning
+        self._alerts = PartitionedTable(spark, f"{folder}/rows", ALERT_SCHEMA, layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before, now = self._advance_clock(batch, batch_id)
@@ -152,10 +152,10 @@ class OverdueAlerts(BatchwiseJob):
 
     def _advance_clock(self, batch: DataFrame, batch_id: int) -> list[Column]:
         """Store the clock as of this batch, and return it as it was before and is now."""
-        times = batch.select(F.lit(None).alias("before"), F.col("updated_at").alias("now"))
+        times = batch.selectExpr("CAST(NULL AS timestamp_ntz) AS before", "updated_at AS now")
         if batch_id > 0:
             times = times.union(self._stored_clock(batch_id - 1).select("now", "now"))
-        clock = times.agg(*[F.max(name).cast("timestamp_ntz").alias(name) for name in times.columns])
+        clock = times.agg(F.max("before").alias("before"), F.max("now").alias("now"))
         clock.write.parquet(f"{self.folder}/clock/batch_id={batch_id}", "overwrite")
         stored = self._stored_clock(batch_id).selectExpr("string(before)", "string(now)").first()
         return [F.lit(time).cast("timestamp_ntz") for time in stored]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chainring.changes.monthly_units import MonthlyUnits
 from chainring.entities import ORDER_ITEMS, ORDERS
@@ -35,7 +34,7 @@ class LiveMonthlyUnits(BatchwiseJob):
         self._headers = PartitionedTable(
             spark,
             f"{folder}/headers",
-            StructType.fromDDL("order_id bigint, store_id bigint, order_compet string"),
+            "order_id bigint, store_id bigint, order_compet string",
             partitioning or by_id_block("order_id"),
         )
         years = Partitioning("year", F.floor(by_month("ano_mes_venda").value / 100))
@@ -55,7 +54,7 @@ class LiveMonthlyUnits(BatchwiseJob):
 
 
 def headers_and_lines(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
-    """Two streams, cleaned and made one: each row has an order_id and a ``header`` or a ``line``."""
+    """Two streams cleaned and made one, of rows with an order_id and a ``header`` or ``line``."""
     header = F.struct("customer_id", "store_id", "order_date")
     value = line_value().cast("double").alias("line_value")
     line = F.struct("item_id", "product_id", "quantity", value)

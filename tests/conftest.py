@@ -4,6 +4,7 @@ import pytest
 
 from chainring.session import build_session
 from tests import shops
+from tests.support import MANY_TASKS
 
 
 @pytest.fixture(scope="session")
@@ -41,13 +42,7 @@ def configure(spark):
 
 @pytest.fixture
 def many_tasks(configure):
-    """Plan small inputs like large ones: nothing is broadcast and no partitions are merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(MANY_TASKS)
 
 
 @pytest.fixture

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +17,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chainring.definitions import over_clean_tables
+from chainring.plans.threads import submit
 from tests.shops import SCHEMAS
 
+# Plan small inputs like large ones: nothing is broadcast and no partitions are merged.
+MANY_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -97,12 +106,40 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """The result has the columns, types and rows that DuckDB gives for the statement."""
+class Answer(NamedTuple):
+    """A result that has been computed."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[tuple]
+
+
+def answer(result: DataFrame) -> Answer:
+    return Answer(result.dtypes, rows_of(result))
+
+
+def run_selected(
+    request, jobs: Mapping[str, Callable], spark: SparkSession, folder: str
+) -> dict[str, Future[Answer]]:
+    """For a fixture: run the jobs in the parameter ``name`` of the selected tests that use it.
+
+    On small input one job leaves most cores idle, so several run side by side.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in users if test.module is request.module]
+
+    def run(name: str) -> Answer:
+        return answer(jobs[name](spark, folder))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: submit(pool, spark, run, name) for name in names}
+
+
+def assert_matches_sql(actual: Answer, statement: str, folder: str) -> None:
+    """The answer has the columns, types and rows that DuckDB gives for the statement."""
     with sql_database(folder) as database:
         columns = database.sql(f"DESCRIBE {statement}").fetchall()
-        expected = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns]
-        assert result.dtypes == expected, f"{result.dtypes} != {expected}"
         rows = database.sql(statement).fetchall()
+    dtypes = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns]
+    assert actual.dtypes == dtypes, f"{actual.dtypes} != {dtypes}"
     assert rows, "an empty answer proves nothing"
-    assert_same_rows(result, rows)
+    assert_same_rows(actual.rows, rows)

@@ -34,7 +34,12 @@ def test_customers_by_period_on_messy_rows(spark, messy_shop):
 
 
 def test_overlap_keeps_its_error_limits(spark):
-    ranges = {1: range(200_000), 2: range(150_000, 260_000), 5: range(199_000, 201_000), 9: range(3)}
+    ranges = {
+        1: range(200_000),
+        2: range(150_000, 260_000),
+        5: range(199_000, 201_000),
+        9: range(3),
+    }
     orders = spark.range(260_000).select(
         F.col("id").alias("customer_id"), F.explode(F.lit(list(ranges))).alias("store_id")
     )
@@ -54,7 +59,8 @@ def test_overlap_keeps_its_error_limits(spark):
 def test_overlap_on_messy_rows(spark, messy_shop):
     exact = """
         WITH stores AS (SELECT store_id, list(customer_id) AS ids FROM clean_orders GROUP BY ALL)
-        SELECT a.store_id, b.store_id, list_unique(a.ids || b.ids), len(list_intersect(a.ids, b.ids))
+        SELECT a.store_id, b.store_id,
+               list_unique(a.ids || b.ids), len(list_intersect(a.ids, b.ids))
         FROM stores a JOIN stores b ON a.store_id < b.store_id
     """
     result = jobs.approx_store_customer_overlap(spark, messy_shop)
@@ -72,7 +78,7 @@ def test_best_sellers_stand_out_of_a_long_tail(spark):
 
 
 def test_best_sellers_on_messy_rows(spark, messy_shop):
-    exact = "SELECT product_id, count(*), sum(count(*)) OVER () FROM clean_items GROUP BY product_id"
+    exact = "SELECT product_id, count(*), sum(count(*)) OVER () FROM clean_items GROUP BY 1"
     assert_same_rows(jobs.approx_best_sellers(spark, messy_shop), sql_rows(messy_shop, exact))
 
 

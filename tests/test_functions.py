@@ -29,7 +29,8 @@ CELLS = {
         "-1.005": Decimal("-1.01"),
         "9" * 16: Decimal("9" * 16),
         **dict.fromkeys(["0.004", "1e-999999999", "0e50"], Decimal(0)),
-        **dict.fromkeys(["9" * 16 + ".995", "1e400", "NaN", "Infinity", "$9.50", "9,50", " 1", "."]),
+        **dict.fromkeys(["9" * 16 + ".995", "1e400"]),
+        **dict.fromkeys(["NaN", "Infinity", "$9.50", "9,50", " 1", "."]),
     },
     "date": {
         "2024-02-29": date(2024, 2, 29),
@@ -83,7 +84,8 @@ def test_line_value_by_discount_mode(spark, mode, null_as_zero, expected):
 
 
 def test_discount_percentage_without_price_or_discount(spark):
-    amounts = [(Decimal(50), Decimal(5)), (Decimal(0), Decimal(5)), (None, None), (Decimal(5), None)]
+    five = Decimal(5)
+    amounts = [(Decimal(50), five), (Decimal(0), five), (None, None), (five, None)]
     lines = frame(spark, LINE, [(1, *pair) for pair in amounts])
     assert rows_of(lines.select(discount_percentage())) == [(10.0,), (0.0,), (0.0,), (None,)]
 

@@ -4,7 +4,7 @@ import pytest
 
 from chainring.definitions import sql_definition
 from chainring.registry import JOBS
-from tests.support import assert_matches_sql, data_folder
+from tests.support import MANY_TASKS, assert_matches_sql, data_folder, run_selected
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
@@ -17,18 +17,34 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_samples(request, spark):
+    return run_selected(request, JOBS, spark, data_folder("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_messy_rows(request, spark, messy_shop):
+    session = spark.newSession()
+    for name, value in {**MANY_TASKS, "spark.sql.session.timeZone": "America/New_York"}.items():
+        session.conf.set(name, value)
+    return run_selected(request, JOBS, session, messy_shop)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_shop):
+    return run_selected(request, JOBS, spark, empty_shop)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_its_definition(spark, name):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(JOBS[name](spark, folder), sql_definition(JOBS[name]), folder)
+def test_matches_its_definition(on_samples, name):
+    assert_matches_sql(on_samples[name].result(), sql_definition(JOBS[name]), data_folder("sf0.01"))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_its_definition_on_messy_rows(spark, messy_shop, many_tasks, configure, name):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(JOBS[name](spark, messy_shop), sql_definition(JOBS[name]), messy_shop)
+def test_matches_its_definition_on_messy_rows(on_messy_rows, messy_shop, name):
+    assert_matches_sql(on_messy_rows[name].result(), sql_definition(JOBS[name]), messy_shop)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_runs_on_empty_tables(spark, empty_shop, name):
-    assert len(JOBS[name](spark, empty_shop).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_runs_on_empty_tables(on_empty_tables, name):
+    assert len(on_empty_tables[name].result().rows) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -165,8 +165,9 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, shop):
     hits = baseline_hits = 0
     for customer, products in owned.items():
         allowed = [product for product in chart if product not in products]
-        assert len(offers[customer]) == len(set(offers[customer]) & set(allowed)) == len(allowed[:10])
-        hits += len(later[customer].intersection(offers[customer]))
+        offered = offers[customer]
+        assert len(offered) == len(set(offered) & set(allowed)) == len(allowed[:10])
+        hits += len(later[customer].intersection(offered))
         baseline_hits += len(later[customer].intersection(allowed[:10]))
     assert hits >= 1.2 * baseline_hits
 

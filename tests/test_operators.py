@@ -49,8 +49,9 @@ def test_ranked_numbers_a_whole_table(spark, many_tasks, rng):
     rows = [(n, rng.randint(1, 6)) for n in range(200)]
     in_order = sorted(rows, key=lambda row: (-row[1], row[0]))
     running = accumulate(value for _, value in in_order)
+    result = ranked(frame(spark, "n int, value int", rows), "value", "n")
     assert_same_rows(
-        ranked(frame(spark, "n int, value int", rows), "value", "n").select("n", "place", "running"),
+        result.select("n", "place", "running"),
         [(row[0], place, total) for place, (row, total) in enumerate(zip(in_order, running), 1)],
     )
 

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chainring.entities import BRANDS, ORDER_ITEMS
 from chainring.sources.extracts import read_extract, write_extract
@@ -88,7 +87,7 @@ def test_failed_overwrite_leaves_the_earlier_rows(spark, tmp_path):
 
 def test_replace_rewrites_and_empties_only_the_named_partitions(spark, tmp_path):
     schema = "month string, n int"
-    table = PartitionedTable(spark, str(tmp_path / "t"), StructType.fromDDL(schema), by_month("month"))
+    table = PartitionedTable(spark, str(tmp_path / "t"), schema, by_month("month"))
     assert table.read().count() == 0
     table.overwrite(frame(spark, schema, [("2024/01", 1), ("2024/02", 2), (None, 3)]))
     january = data_files(tmp_path / "t" / "month_key=202401")

@@ -75,7 +75,8 @@ def test_clean_ingest_takes_each_file_once(spark, out, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job, row = CleanIngest(spark, out, ORDERS), "1,2,4,2025-01-01,x,2025-01-03,5,"
-    for name, text in {"a": f"h\n{row}\n2,2,1,,,NULL,5,6\n", "b": f"h\n{row}\n", "c": "h\n"}.items():
+    files = {"a": f"h\n{row}\n2,2,1,,,NULL,5,6\n", "b": f"h\n{row}\n", "c": "h\n"}
+    for name, text in files.items():
         (inbox / f"{name}.csv").write_text(text)
         job.catch_up(watch_extracts(spark, str(inbox), ORDERS))
     shipped = date(2025, 1, 3)
