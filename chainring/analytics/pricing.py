@@ -49,8 +49,8 @@ def revenue_bridge(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     earlier = yearly.withColumn("year", F.col("year") + 1).toDF(*keys, "old_units", "old_revenue")
     units, revenue = F.col("units"), F.col("revenue")
     old_units, old_revenue = F.col("old_units"), F.col("old_revenue")
-    price_effect = ratio(revenue * old_units - old_revenue * units, old_units)
-    volume_effect = ratio(old_revenue * (units - old_units), old_units)
+    price, old_price = ratio(revenue, units), ratio(old_revenue, old_units)
+    price_effect, volume_effect = (price - old_price) * units, (units - old_units) * old_price
     return amounts_as_double(
         with_category(yearly.join(earlier, keys, "full"), products)
         .groupBy("category_id", "year")

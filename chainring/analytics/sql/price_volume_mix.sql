@@ -1,14 +1,14 @@
 WITH yearly AS (
     SELECT category_id, product_id, year(order_date)::INTEGER AS year,
-           sum(quantity) AS units, sum(per_unit) AS revenue
+           sum(quantity) AS units, sum(per_unit) AS revenue,
+           sum(per_unit)::DOUBLE / sum(quantity) AS price
     FROM category_sales
     WHERE discount IS NOT NULL
     GROUP BY ALL
 )
 SELECT category_id, year, sum(b.revenue)::DOUBLE AS revenue_before,
-       coalesce(sum((a.revenue * b.units - b.revenue * a.units)::DOUBLE / b.units), 0)
-           AS price_effect,
-       coalesce(sum((b.revenue * (a.units - b.units))::DOUBLE / b.units), 0) AS volume_effect,
+       coalesce(sum((a.price - b.price) * a.units), 0) AS price_effect,
+       coalesce(sum((a.units - b.units) * b.price), 0) AS volume_effect,
        coalesce(sum(a.revenue) FILTER (b.units IS NULL), 0)::DOUBLE AS new_products,
        coalesce(-sum(b.revenue) FILTER (a.units IS NULL), 0)::DOUBLE AS dropped_products,
        sum(a.revenue)::DOUBLE AS revenue

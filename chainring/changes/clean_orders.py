@@ -9,7 +9,6 @@ from chainring.changes.feed import newest_records
 from chainring.changes.per_order import PerOrderTable
 from chainring.entities import ORDERS
 from chainring.operators.cleaning import clean
-from chainring.sources.tables import Partitioning
 
 SCHEMA = """
     order_id bigint, customer_id bigint, order_status int, order_date date, shipped_date date,
@@ -28,8 +27,8 @@ class CleanOrders(PerOrderTable):
     ``change_id`` names the deciding record, and is null for rows that the log has not touched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning | None = None):
-        super().__init__(spark, folder, SCHEMA, current_clean_orders, partitioning)
+    def __init__(self, spark: SparkSession, folder: str, block_size: int | None = None):
+        super().__init__(spark, folder, SCHEMA, current_clean_orders, block_size)
 
     def start_from(self, orders: DataFrame) -> None:
         """Fill the table with the clean orders of the extract that the log continues."""

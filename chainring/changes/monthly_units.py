@@ -12,8 +12,8 @@ from chainring.operators.cleaning import clean
 from chainring.operators.joins import spread_join
 from chainring.operators.sales import sales_by
 from chainring.plans.gold import UNITS_BY_STORE_MONTH
+from chainring.sources.partitioning import Partitioning, by_month
 from chainring.sources.scratch import materialize
-from chainring.sources.tables import Partitioning, by_month
 
 _GRAIN = UNITS_BY_STORE_MONTH.grain
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chainring.changes.feed import with_order_id
 from chainring.entities import FEED_SCHEMA
 from chainring.operators.joins import spread_join
-from chainring.sources.tables import PartitionedTable, Partitioning, by_id_block
+from chainring.sources.partitioning import by_id_block
+from chainring.sources.tables import PartitionedTable
 
 
 class PerOrderTable:
@@ -28,9 +29,9 @@ class PerOrderTable:
         folder: str,
         schema: str,
         derive: Callable[[DataFrame], DataFrame],
-        partitioning: Partitioning | None = None,
+        block_size: int | None = None,
     ):
-        layout = partitioning or by_id_block("order_id")
+        layout = by_id_block("order_id", folder, block_size)
         self.rows = PartitionedTable(spark, f"{folder}/rows", schema, layout)
         self._log = PartitionedTable(spark, f"{folder}/log", FEED_SCHEMA, layout)
         self._derive = derive

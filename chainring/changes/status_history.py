@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chainring.changes.feed import RECORD_ORDER, with_order_id
 from chainring.changes.per_order import PerOrderTable
 from chainring.operators.windows import SlicedWindow
-from chainring.sources.tables import Partitioning
 
 TRACKED = ("order_status", "store_id", "staff_id")
 
@@ -48,8 +47,8 @@ def status_periods(records: DataFrame) -> DataFrame:
 class StatusHistory(PerOrderTable):
     """The stored periods. A late record may split one and renumber those after it."""
 
-    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning | None = None):
-        super().__init__(spark, folder, SCHEMA, status_periods, partitioning)
+    def __init__(self, spark: SparkSession, folder: str, block_size: int | None = None):
+        super().__init__(spark, folder, SCHEMA, status_periods, block_size)
 
 
 def dwell_times(periods: DataFrame) -> DataFrame:

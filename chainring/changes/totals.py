@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainring.sources.tables import PartitionedTable, Partitioning
+from chainring.sources.partitioning import Partitioning
+from chainring.sources.tables import PartitionedTable
 
 
 class RunningTotals:

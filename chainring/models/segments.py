@@ -30,12 +30,13 @@ def segments(
     customers, moments = materialize_measured(
         totals, F.array(*[F.array(F.avg(value), F.stddev_pop(value)) for value in logs])
     )
-    if any(mean is None for mean, _ in moments):
+    if all(spread is None or spread <= _NO_SPREAD for _, spread in moments):
         return customers.withColumn("segment", F.lit(0))
     axes = [
         (value - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
         for value, (mean, spread) in zip(logs, moments)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # Spark's default solver fails where there are fewer different points than segments.
+    learner = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, solver="row")
+    return learner.setPredictionCol("segment").fit(points).transform(points).drop("features")

@@ -9,7 +9,8 @@ from chainring.functions.money import line_value
 from chainring.operators.cleaning import typed
 from chainring.operators.joins import least_per_key, spread_join
 from chainring.plans.warehouse import Warehouse
-from chainring.sources.tables import PartitionedTable, by_month
+from chainring.sources.partitioning import by_month
+from chainring.sources.tables import PartitionedTable
 
 
 def _lookup(raw: DataFrame, entity: Entity, *attributes: str) -> DataFrame:

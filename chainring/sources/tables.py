@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainring.sources.folders import exists
+from chainring.sources.partitioning import Partitioning
 
 FILE_FORMATS = ("parquet", "orc")
 
@@ -88,43 +89,6 @@ class Table:
         _swap_partitions(named, self.folder, "table", [self.name], self.format)
 
 
-@dataclass(frozen=True, eq=False)
-class Partitioning:
-    """A partition column and the expression that fills it: never null, and of few values."""
-
-    column: str
-    value: Column
-
-    def values_in(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall into."""
-        return [row[0] for row in rows.select(self.value).distinct().collect()]
-
-
-def by_day(column: str, time: str) -> Partitioning:
-    """One partition for each day of the never-null timestamp column ``time``."""
-    return Partitioning(column, F.col(time).cast("date"))
-
-
-def by_week(time: str) -> Partitioning:
-    """One partition for each week of the never-null timestamp column ``time``."""
-    return Partitioning("week", F.trunc(F.col(time).cast("date"), "week"))
-
-
-def by_month(label: str) -> Partitioning:
-    """One partition for each yyyy/MM in the column ``label``: 202407, and 0 for undated rows."""
-    return Partitioning("month_key", F.coalesce(F.translate(label, "/", "").cast("int"), F.lit(0)))
-
-
-def by_id_block(key: str, block_size: int = 2**16, partitions: int = 4096) -> Partitioning:
-    """Deal blocks of consecutive ids out to a fixed number of partitions.
-
-    Changes cluster in recent ids, so they touch few partitions, where hashed ids would touch all.
-    Choose ``block_size`` so that one batch of changes spans far fewer blocks than ``partitions``.
-    """
-    block = F.call_function("div", F.col(key), F.lit(block_size))
-    return Partitioning("id_block", F.pmod(block, F.lit(partitions)).cast("int"))
-
-
 class PartitionedTable:
     """A Parquet table that is read and rewritten by partition. It starts out empty.
 
@@ -164,6 +128,5 @@ class PartitionedTable:
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Rows ready to write: a small partition in one task, a large one split between many."""
-        column = self.partitioning.column
-        placed = rows.select(*self.schema.names).withColumn(column, self.partitioning.value)
-        return placed.hint("rebalance", column)
+        placed = self.partitioning.assign(rows.select(*self.schema.names))
+        return placed.hint("rebalance", self.partitioning.column)

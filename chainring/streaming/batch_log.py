@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.operators.joins import spread_join
-from chainring.sources.tables import PartitionedTable, Partitioning, write_partitions
+from chainring.sources.partitioning import Partitioning
+from chainring.sources.tables import PartitionedTable, write_partitions
 
 
 class BatchLog:

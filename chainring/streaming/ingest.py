@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chainring.entities import FEED_SCHEMA, Entity
 from chainring.operators.cleaning import clean
-from chainring.sources.tables import by_day
+from chainring.sources.partitioning import by_day
 from chainring.streaming.batch_log import BatchLog, log_first_deliveries
 from chainring.streaming.job import BatchwiseJob, StreamJob
 
@@ -24,7 +24,7 @@ class FeedIngest(BatchwiseJob):
         log_first_deliveries(self._records, batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._records.read().withColumn(self._days.column, self._days.value)
+        return self._days.assign(self._records.read())
 
 
 class CleanIngest(StreamJob):

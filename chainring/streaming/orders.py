@@ -14,7 +14,8 @@ from chainring.changes.per_order import PerOrderTable
 from chainring.changes.totals import RunningTotals
 from chainring.entities import PLACED, REJECTED, SHIPPED
 from chainring.functions.parsing import parse_day
-from chainring.sources.tables import PartitionedTable, Partitioning, by_week
+from chainring.sources.partitioning import by_week
+from chainring.sources.tables import PartitionedTable
 from chainring.streaming.batch_log import BatchLog, log_first_deliveries
 from chainring.streaming.job import BatchwiseJob
 
@@ -53,9 +54,9 @@ def order_states(records: DataFrame) -> DataFrame:
 class CurrentOrders(BatchwiseJob):
     """Keep one row per order, shipped or not. A late older record counts but changes no state."""
 
-    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning | None = None):
+    def __init__(self, spark: SparkSession, folder: str, block_size: int | None = None):
         super().__init__(spark, folder)
-        self._states = PerOrderTable(spark, folder, STATE_SCHEMA, order_states, partitioning)
+        self._states = PerOrderTable(spark, folder, STATE_SCHEMA, order_states, block_size)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._states.merge(batch)
@@ -131,11 +132,11 @@ class OverdueAlerts(BatchwiseJob):
         spark: SparkSession,
         folder: str,
         allowed: timedelta = timedelta(hours=72),
-        partitioning: Partitioning | None = None,
+        block_size: int | None = None,
     ):
         super().__init__(spark, folder)
         derive = partial(unmet_deadlines, allowed=allowed)
-        self._unmet = PerOrderTable(spark, f"{folder}/unmet", ALERT_SCHEMA, derive, partitioning)
+        self._unmet = PerOrderTable(spark, f"{folder}/unmet", ALERT_SCHEMA, derive, block_size)
         layout = self._unmet.rows.partitioning
         self._alerts = PartitionedTable(spark, f"{folder}/rows", ALERT_SCHEMA, layout)
 

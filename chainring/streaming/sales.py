@@ -9,7 +9,8 @@ from chainring.changes.monthly_units import MonthlyUnits
 from chainring.entities import ORDER_ITEMS, ORDERS
 from chainring.functions.money import line_value
 from chainring.operators.cleaning import clean
-from chainring.sources.tables import PartitionedTable, Partitioning, by_id_block, by_month
+from chainring.sources.partitioning import by_id_block, by_year
+from chainring.sources.tables import PartitionedTable
 from chainring.streaming.batch_log import BatchLog
 from chainring.streaming.job import BatchwiseJob
 
@@ -24,21 +25,16 @@ class LiveMonthlyUnits(BatchwiseJob):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        stores: DataFrame,
-        partitioning: Partitioning | None = None,
+        self, spark: SparkSession, folder: str, stores: DataFrame, block_size: int | None = None
     ):
         super().__init__(spark, folder)
         self._headers = PartitionedTable(
             spark,
             f"{folder}/headers",
             "order_id bigint, store_id bigint, order_compet string",
-            partitioning or by_id_block("order_id"),
+            by_id_block("order_id", folder, block_size),
         )
-        years = Partitioning("year", F.floor(by_month("ano_mes_venda").value / 100))
-        self._report = MonthlyUnits(spark, f"{folder}/rows", stores, years)
+        self._report = MonthlyUnits(spark, f"{folder}/rows", stores, by_year("ano_mes_venda"))
 
     def index_orders(self, orders: DataFrame) -> None:
         """File the clean orders by id, so that a batch of lines need not scan them all."""
@@ -75,9 +71,9 @@ class SalesJoin(BatchwiseJob):
     The stream is that of ``headers_and_lines``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partitioning: Partitioning | None = None):
+    def __init__(self, spark: SparkSession, folder: str, block_size: int | None = None):
         super().__init__(spark, folder)
-        layout = partitioning or by_id_block("order_id")
+        layout = by_id_block("order_id", folder, block_size)
         arrivals = f"order_id bigint, header struct<{_HEADER}>, line struct<{_LINE}>"
         sales = f"order_id bigint, {_HEADER}, {_LINE}"
         self._arrivals = BatchLog(spark, f"{folder}/arrivals", arrivals, layout)

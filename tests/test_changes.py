@@ -10,7 +10,6 @@ from chainring.changes.versions import differences, order_version, publish_versi
 from chainring.entities import FEED_SCHEMA, ORDER_ITEMS, ORDERS
 from chainring.operators.cleaning import clean
 from chainring.plans.warehouse import Warehouse
-from chainring.sources.tables import by_id_block
 from tests.support import assert_same_rows, change, data_files, frame, hour
 
 
@@ -29,7 +28,7 @@ def test_upsert_is_decided_by_the_newest_record_whenever_it_comes(spark, tmp_pat
             change(6, 40, at=1),
         ],
     ]
-    table = CleanOrders(spark, str(tmp_path), by_id_block("order_id", block_size=10))
+    table = CleanOrders(spark, str(tmp_path), block_size=10)
     table.start_from(_orders(spark, *[(n, "2025-01-01") for n in (10, 20, 20, 30, 30)]))
     untouched = data_files(tmp_path / "rows" / "id_block=3")
     for position in arrival:

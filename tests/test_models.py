@@ -15,6 +15,7 @@ from chainring.models.demand import store_forecast
 from chainring.models.late_shipments import late_chances
 from chainring.models.recommendations import recommendations
 from chainring.models.repurchase import repurchase_chances
+from chainring.models.segments import segments
 from chainring.sources.raw import Source
 from tests.support import assert_same_rows, data_folder, sql_rows
 
@@ -104,6 +105,13 @@ def test_segments_are_compact(spark, shop):
     assert (distances.argmin(axis=1) == customers.segment).mean() >= 0.95
 
 
+@pytest.mark.parametrize("customers", [1, 2, 5])
+def test_segments_of_fewer_customers_than_segments(spark, messy_shop, customers):
+    orders, items = Source(spark, messy_shop).clean(ORDERS, ORDER_ITEMS)
+    rows = segments(orders.where(F.col("customer_id") <= customers), items, MIDYEAR).collect()
+    assert sorted(row.segment for row in rows) == list(range(customers))
+
+
 def test_repurchase_model_beats_a_constant_and_ranks_like_recency(spark, shop):
     scored = jobs.customer_repurchase_model(spark, shop).toPandas()
     outcome = scored.repurchased

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from chainring.entities import BRANDS, ORDER_ITEMS
 from chainring.sources.extracts import read_extract, write_extract
+from chainring.sources.partitioning import ID_PARTITIONS, by_id_block, by_month
 from chainring.sources.raw import Source
 from chainring.sources.scratch import materialize, materialize_measured, shared_folder
-from chainring.sources.tables import PartitionedTable, Table, by_id_block, by_month
+from chainring.sources.tables import PartitionedTable, Table
 from tests.support import assert_same_rows, data_files, frame
 
 
@@ -97,11 +98,25 @@ def test_replace_rewrites_and_empties_only_the_named_partitions(spark, tmp_path)
     assert table.read([0, 199901]).count() == 0
 
 
-def test_id_blocks_keep_neighbours_together_and_stay_in_range(spark):
-    layout = by_id_block("id", block_size=100, partitions=8)
+def test_id_blocks_keep_neighbours_together_and_stay_in_range(spark, tmp_path):
+    layout = by_id_block("id", str(tmp_path), block_size=100)
     assert layout.values_in(spark.range(300, 400)) == [3]
     extremes = frame(spark, "id bigint", [(-(2**63),), (-101,), (2**63 - 1,)])
-    assert set(layout.values_in(extremes)) <= set(range(8))
+    assert set(layout.values_in(extremes)) <= set(range(ID_PARTITIONS))
+
+
+@pytest.mark.parametrize("ids", ["id", "id * 1000003", "xxhash64(id)", "if(id = 0, 9e18, id)"])
+def test_id_blocks_fit_dense_sparse_random_and_stray_ids(spark, tmp_path, ids):
+    rows = spark.range(1_000_000).selectExpr(f"bigint({ids}) AS id")
+    assert 3 <= len(by_id_block("id", str(tmp_path)).values_in(rows)) <= 6
+
+
+def test_the_first_rows_fix_the_block_size_for_good(spark, tmp_path):
+    sparse = spark.range(0, 10**12, 10**9)
+    assert by_id_block("id", str(tmp_path)).values_in(sparse.limit(0)) == []
+    first = by_id_block("id", str(tmp_path)).assign(sparse)
+    assert first.select("id_block").distinct().count() <= 2
+    assert_same_rows(by_id_block("id", str(tmp_path), block_size=7).assign(sparse), first)
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):

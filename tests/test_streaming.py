@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from chainring.entities import FEED_SCHEMA, ORDER_ITEMS, ORDERS, PLACED, REJECTED, SHIPPED
 from chainring.operators.cleaning import clean
 from chainring.sources.extracts import watch_extracts
-from chainring.sources.tables import by_id_block
 from chainring.streaming.ingest import CleanIngest, FeedIngest
 from chainring.streaming.job import watch_parquet
 from chainring.streaming.orders import CurrentOrders, OverdueAlerts, StoreActivity
@@ -99,7 +98,7 @@ def test_monthly_units_add_each_batch_once(spark, out, tmp_path):
 def test_sales_join_matches_whichever_side_comes_first(spark, out, tmp_path):
     headers = Inbox(spark, tmp_path / "headers", ORDERS.schema)
     lines = Inbox(spark, tmp_path / "lines", ORDER_ITEMS.schema)
-    job = SalesJoin(spark, out, by_id_block("order_id", block_size=2))
+    job = SalesJoin(spark, out, block_size=2)
     job.catch_up(headers_and_lines(headers.deliver(header(1)), lines.deliver(line(2, 2))))
     assert job.read().count() == 0
     headers.deliver(header(2), header(3), header(1))
@@ -129,7 +128,7 @@ def test_store_activity_counts_late_records_and_no_redeliveries(spark, feed, out
 
 
 def test_alerts_are_raised_updated_and_withdrawn(spark, feed, out):
-    job = OverdueAlerts(spark, out, partitioning=by_id_block("order_id", block_size=1))
+    job = OverdueAlerts(spark, out, block_size=1)
     placings = [change(n, n, at=0, order_status=PLACED) for n in (1, 2)]
     job.catch_up(feed.deliver(*placings, change(3, None, at=72)))
     assert job.read().count() == 0
