@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.measures import ratio, sum_where
-from chainring.operators.sales import dated, line_sales, with_category
+from chainring.operators.joins import hot_keys, salted_join
+from chainring.operators.sales import dated, line_sales, product_categories
 from chainring.operators.windows import holds_median
 from chainring.sources.scratch import materialize
 
 
 def _category_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    return line_sales(dated(orders), with_category(items, products), "customer_id", "order_date")
+    sales = line_sales(dated(orders), items, "customer_id", "order_date")
+    best_sellers = hot_keys(items, "product_id")
+    return salted_join(sales, product_categories(products), "product_id", hot=best_sellers)
 
 
 def next_purchase(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

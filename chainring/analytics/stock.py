@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chainring.entities import IN_WORK, ORDERS, PLACED
 from chainring.functions.measures import amounts_as_double, or_zero, ratio, sum_where
 from chainring.operators.cleaning import typed
-from chainring.operators.joins import spread_join
+from chainring.operators.joins import salted_join, spread_join
 from chainring.operators.sales import catalogue, line_sales, sales_by
 from chainring.operators.windows import SlicedWindow
 
@@ -159,7 +159,7 @@ def _open_orders(raw_orders: DataFrame) -> DataFrame:
 def allocation(raw_orders: DataFrame, items: DataFrame, stocks: DataFrame) -> DataFrame:
     """Share each position's stock among the store's open orders: oldest first, undated last."""
     demand = (
-        spread_join(items, _open_orders(raw_orders), "order_id")
+        salted_join(items, _open_orders(raw_orders), "order_id")
         .groupBy(*POSITION, F.isnull("order_date").alias("undated"), "order_date", "order_id")
         .agg(F.sum("quantity").alias("wanted"))
     )

@@ -9,7 +9,7 @@ from chainring.changes.feed import newest_records
 from chainring.changes.totals import RunningTotals
 from chainring.entities import ORDERS
 from chainring.operators.cleaning import clean
-from chainring.operators.joins import spread_join
+from chainring.operators.joins import salted_join
 from chainring.operators.sales import sales_by
 from chainring.plans.gold import UNITS_BY_STORE_MONTH
 from chainring.sources.partitioning import Partitioning, by_month
@@ -21,7 +21,7 @@ _GRAIN = UNITS_BY_STORE_MONTH.grain
 def _moves(orders: DataFrame, records: DataFrame) -> DataFrame:
     """How many clean ``rows`` each changed order gains or loses in a store and month."""
     changes = materialize(newest_records(records))
-    leaving = spread_join(orders, changes, "order_id", "left_semi")
+    leaving = salted_join(orders, changes, "order_id", "left_semi")
     return (
         leaving.select("order_id", *_GRAIN, F.lit(-1).alias("rows"))
         .unionByName(clean(changes, ORDERS).select("order_id", *_GRAIN, F.lit(1).alias("rows")))
@@ -69,7 +69,7 @@ class MonthlyUnits:
         of orders that leave or enter a store's month are summed.
         """
         shifted = (
-            spread_join(items, materialize(_moves(orders, records)), "order_id")
+            salted_join(items, materialize(_moves(orders, records)), "order_id")
             .groupBy(*_GRAIN)
             .agg(F.sum(F.col("quantity") * F.col("rows")).alias("units"))
         )

@@ -42,7 +42,7 @@ class PerOrderTable:
         Merging a batch again changes nothing, which is also how an interrupted merge is finished.
         """
         batch = with_order_id(batch)
-        touched = self._log.append(batch)
+        touched = self._log.append(batch.distinct())
         if touched:
             changed = batch.select("order_id").distinct()
             records = spread_join(self._log.read(touched), changed, "order_id", "left_semi")

@@ -8,6 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from about this many rows on, as estimated from one row in a thousand.
+_HOT_ROWS = 20_000
+_PROBED_SHARE = 0.001
+_SALTED_KEYS = 100
+
 
 def spread_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -29,6 +34,38 @@ def spread_join(
     return rows.join(other.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` with the most rows, if they have many. This scans ``rows``."""
+    counts = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= _HOT_ROWS * _PROBED_SHARE)
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+) -> DataFrame:
+    """``spread_join`` for source rows, among which one row may be copied over and over.
+
+    Adaptive execution finds skew by bytes, and copies compress to almost none. So the rows of
+    ``hot`` keys are salted with the task that read them, and ``other`` is repeated for each salt.
+    Which keys count as hot changes the balance of the tasks, never the result.
+    """
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return spread_join(rows, other, key, how)
+    salts = shuffle_partitions(rows)
+    is_hot = F.col(key).isin(*hot)
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted = rows.withColumn("salt", own_salt), other.withColumn("salt", every_salt)
+    return spread_join(*salted, [key, "salt"], how).drop("salt")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def least_per_key(rows: DataFrame, key: str, *attributes: str) -> DataFrame:
     """One row per key with the least value of each attribute: a lookup that cannot multiply."""
     return rows.groupBy(key).agg(*[F.min(name).alias(name) for name in attributes])

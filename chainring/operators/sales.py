@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from chainring.functions.measures import sums
 from chainring.functions.money import gross_value, line_value
 from chainring.functions.periods import month_number
-from chainring.operators.joins import least_per_key, spread_join
+from chainring.operators.joins import least_per_key, salted_join, spread_join
 
 # Periods of order_date that can be named like the columns of a header.
 PERIODS = {"year": F.year, "month": F.month, "month_no": month_number}
@@ -52,7 +52,7 @@ def line_sales(
 
     ``revenue`` values one line; by default the discount comes off once per line.
     """
-    sales = spread_join(items, _counted_headers(orders, header), "order_id")
+    sales = salted_join(items, _counted_headers(orders, header), "order_id")
     weighted = {name: value * F.col("copies") for name, value in _line_measures(revenue).items()}
     return sales.withColumns(weighted).drop("copies")
 
@@ -103,10 +103,12 @@ def catalogue(products: DataFrame, *attributes: str) -> DataFrame:
     return products.select(F.col("products_id").alias("product_id"), *attributes)
 
 
-def with_category(rows: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the category_id of each row's product: the least, if it is listed under several.
-
-    Rows without a category drop out, unless ``how`` is ``left``.
-    """
+def product_categories(products: DataFrame) -> DataFrame:
+    """The category_id of each product_id that has one: the least, if it is listed under several."""
     listed = catalogue(products, "category_id").where(F.col("category_id").isNotNull())
-    return spread_join(rows, least_per_key(listed, "product_id", "category_id"), "product_id", how)
+    return least_per_key(listed, "product_id", "category_id")
+
+
+def with_category(totals: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the category to totals per product. Rows without one drop out, unless ``how`` is left."""
+    return spread_join(totals, product_categories(products), "product_id", how)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from chainring.entities import BRANDS, CATEGORIES, PRODUCTS, STORES, Entity
 from chainring.functions.money import line_value
 from chainring.operators.cleaning import typed
-from chainring.operators.joins import least_per_key, spread_join
+from chainring.operators.joins import hot_keys, least_per_key, salted_join, spread_join
 from chainring.plans.warehouse import Warehouse
 from chainring.sources.partitioning import by_month
 from chainring.sources.tables import PartitionedTable
@@ -37,7 +37,8 @@ def sales_facts(
     products = spread_join(products, brands, "brand_id", "left")
     products = spread_join(products, categories, "category_id", "left")
     headers = spread_join(orders, _lookup(raw_stores, STORES, "store_name"), "store_id", "left")
-    return spread_join(items.join(headers, "order_id"), products, "product_id", "left").select(
+    sales = salted_join(items, headers, "order_id")
+    return salted_join(sales, products, "product_id", "left", hot_keys(items, "product_id")).select(
         "order_id",
         "item_id",
         "customer_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainring.functions.measures import amounts_as_double
-from chainring.operators.joins import spread_join
+from chainring.operators.joins import salted_join
 from chainring.operators.windows import exact_medians
 
 
@@ -15,7 +15,7 @@ def price_outliers(items: DataFrame, factor: int = 3) -> DataFrame:
     price, median = F.col("list_price"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return amounts_as_double(
-        spread_join(items, exact_medians(items, "product_id", "list_price"), "product_id")
+        salted_join(items, exact_medians(items, "product_id", "list_price"), "product_id")
         .where(direction.isNotNull())
         .select(
             "order_id",

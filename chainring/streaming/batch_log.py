@@ -7,7 +7,6 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainring.operators.joins import spread_join
 from chainring.sources.partitioning import Partitioning
 from chainring.sources.tables import PartitionedTable, write_partitions
 
@@ -43,5 +42,10 @@ def log_first_deliveries(log: BatchLog, records: DataFrame, batch_id: int) -> li
     A redelivery equals its original in every column, so only its own partition is searched.
     """
     known = log.before(batch_id, log.partitioning.values_in(records))
-    unknown = spread_join(records, known, "change_id", "left_anti")
-    return log.write(unknown.distinct(), batch_id)
+    # An aggregate rather than an anti join, so that copies collapse before the shuffle.
+    deliveries = records.withColumn("known", F.lit(False)).unionByName(
+        known.select("change_id", F.lit(True).alias("known")), allowMissingColumns=True
+    )
+    content = [F.first(name, True).alias(name) for name in records.columns if name != "change_id"]
+    once = deliveries.groupBy("change_id").agg(F.max("known").alias("known"), *content)
+    return log.write(once.where(~F.col("known")), batch_id)

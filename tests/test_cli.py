@@ -4,6 +4,7 @@ import pytest
 
 from chainring.cli import main
 from chainring.registry import JOBS
+from chainring.streaming.inboxes import STREAMS
 from tests.shops import TINY_SHOP
 from tests.support import assert_same_rows
 
@@ -15,6 +16,11 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in (*JOBS, *STREAMS) if f"| `{name}` |" not in catalogue] == []
+
+
 def test_refresh_then_query_then_stream(spark, tiny_shop, tmp_path, capsys):
     warehouse, answer, live = (str(tmp_path / name) for name in ("warehouse", "answer", "live"))
     assert main(["refresh", tiny_shop, warehouse, "--discount-mode", "rate"]) == 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chainring.operators.graphs import connected_components, page_rank, shortest_paths
 from chainring.operators.itemsets import frequent_pairs, frequent_sets
-from chainring.operators.joins import spread_join
+from chainring.operators.joins import hot_keys, salted_join, spread_join
 from chainring.operators.windows import SlicedWindow, exact_medians, ranked, with_quantile_scores
 from tests.support import assert_same_rows, frame
 
@@ -21,10 +21,21 @@ def rng():
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_spread_join_gives_the_rows_of_a_plain_join(spark, how):
+def test_spread_and_salted_joins_give_the_rows_of_a_plain_join(spark, many_tasks, how):
     rows = frame(spark, "k int, a int", [(1, 1), (1, 2), (0, 3), (None, 4), (2, 5)])
     other = frame(spark, "k int, b int", [(1, 6), (1, 7), (None, 8), (3, 9)])
-    assert_same_rows(spread_join(rows, other, "k", how), rows.join(other, "k", how))
+    expected = rows.join(other, "k", how).collect()
+    assert_same_rows(spread_join(rows, other, "k", how), expected)
+    assert_same_rows(salted_join(rows, other, "k", how, hot=[1, 2, 3]), expected)
+
+
+def test_salted_join_spreads_copies_of_one_row_over_tasks(spark, many_tasks):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k")
+    rows = spark.range(0, 300_000, numPartitions=16).select(key)
+    assert hot_keys(rows, "k") == [0]
+    joined = salted_join(rows, spark.range(300_000).toDF("k"), "k")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300_000 and max(per_task) < 75_000
 
 
 def test_sliced_window_carries_sums_and_lags_across_slices(spark, many_tasks, rng):
