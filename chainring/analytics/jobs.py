@@ -30,8 +30,8 @@ from chainring.entities import (
     STOCKS,
     STORES,
 )
-from chainring.plans.warehouse import Warehouse
 from chainring.sources.raw import Source
+from chainring.sources.warehouse import Warehouse
 
 SALES = (ORDERS, ORDER_ITEMS)
 # The day on which the extracts were taken and the stock was counted, unless ``as_of`` is given.

@@ -12,8 +12,8 @@ from chainring.changes.monthly_units import MonthlyUnits
 from chainring.changes.status_history import StatusHistory, dwell_times, status_periods
 from chainring.changes.versions import differences, publish_version
 from chainring.entities import ORDER_ITEMS, ORDERS, STORES
-from chainring.plans.warehouse import Warehouse
 from chainring.sources.raw import Source
+from chainring.sources.warehouse import Warehouse
 
 BATCH_BORDER = "2025-02-15"
 

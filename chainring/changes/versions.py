@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainring.plans.warehouse import Warehouse
 from chainring.sources.folders import numbered_folders
 from chainring.sources.tables import Table
+from chainring.sources.warehouse import Warehouse
 
 COMPARED = ("customer_id", "order_status", "order_date", "shipped_date", "store_id", "staff_id")
 

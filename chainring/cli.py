@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from chainring.entities import ENTITIES
 from chainring.functions.money import DiscountMode
 from chainring.plans.adhoc import run_sql
+from chainring.plans.corrections import Corrections
 from chainring.plans.gold import REPORTS
 from chainring.plans.refresh import RefreshError, control_totals, refresh
-from chainring.plans.warehouse import Corrections, Warehouse
 from chainring.registry import JOBS
 from chainring.session import build_session
 from chainring.sources.raw import Source
+from chainring.sources.warehouse import Warehouse
 from chainring.streaming.inboxes import STREAMS
 
 

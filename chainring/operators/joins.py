@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from about this many rows on, as estimated from one row in a thousand.
-_HOT_ROWS = 20_000
+# Hot keys are found on one row in a thousand, among the keys that turn up there often enough.
 _PROBED_SHARE = 0.001
+_MIN_SIGHTINGS = 20
 _SALTED_KEYS = 100
+# Salts land on tasks by hash, so each stands for only a quarter of a task's even share of rows.
+_SALTS_PER_TASK = 4
 
 
 def spread_join(
@@ -34,31 +37,37 @@ def spread_join(
     return rows.join(other.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` with the most rows, if they have many. This scans ``rows``."""
-    counts = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= _HOT_ROWS * _PROBED_SHARE)
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The most frequent values of ``key``, each with its estimated share. This scans ``rows``."""
+    probed = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0)
+    counts = probed.rollup(key).count().where(F.col("count") >= _MIN_SIGHTINGS)
+    sightings = dict(counts.orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
+    total = sightings.pop(None, 0)
+    return {value: count / total for value, count in sightings.items()}
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", hot: Sequence | None = None
+    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", hot: Mapping | None = None
 ) -> DataFrame:
     """``spread_join`` for source rows, among which one row may be copied over and over.
 
     Adaptive execution finds skew by bytes, and copies compress to almost none. So the rows of
-    ``hot`` keys are salted with the task that read them, and ``other`` is repeated for each salt.
+    ``hot`` keys are salted with the task that read them, and their partners in ``other`` are
+    repeated for each salt. A key gets salts by its share, which makes a few per task in all.
     Which keys count as hot changes the balance of the tasks, never the result.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return spread_join(rows, other, key, how)
-    salts = shuffle_partitions(rows)
-    is_hot = F.col(key).isin(*hot)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("salt", own_salt), other.withColumn("salt", every_salt)
-    return spread_join(*salted, [key, "salt"], how).drop("salt")
+    all_salts = _SALTS_PER_TASK * shuffle_partitions(rows)
+    allotted = [F.when(F.col(key) == value, ceil(hot[value] * all_salts)) for value in hot]
+    salts = F.when(F.col(key).isin(*hot), F.coalesce(*allotted)).otherwise(1)
+    return spread_join(
+        rows.withColumn("salt", F.spark_partition_id() % salts),
+        other.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        [key, "salt"],
+        how,
+    ).drop("salt")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.entities import Entity
-from chainring.plans.warehouse import Warehouse
 from chainring.sources.extracts import read_extract, write_extract
 from chainring.sources.folders import exists, numbered_folders
 from chainring.sources.raw import Source
+from chainring.sources.warehouse import Warehouse
 
 
 def landed_extract(source: Source, entity: Entity, warehouse: Warehouse) -> DataFrame:

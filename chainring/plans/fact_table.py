@@ -8,9 +8,9 @@ from chainring.entities import BRANDS, CATEGORIES, PRODUCTS, STORES, Entity
 from chainring.functions.money import line_value
 from chainring.operators.cleaning import typed
 from chainring.operators.joins import hot_keys, least_per_key, salted_join, spread_join
-from chainring.plans.warehouse import Warehouse
 from chainring.sources.partitioning import by_month
 from chainring.sources.tables import PartitionedTable
+from chainring.sources.warehouse import Warehouse
 
 
 def _lookup(raw: DataFrame, entity: Entity, *attributes: str) -> DataFrame:

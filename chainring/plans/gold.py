@@ -18,8 +18,9 @@ from chainring.entities import CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS, STAFFS
 from chainring.functions.measures import amounts_as_double, ratio, sums
 from chainring.functions.money import DiscountMode, line_value
 from chainring.operators.sales import catalogue, sales_by
-from chainring.plans.warehouse import NO_CORRECTIONS, Corrections, Warehouse
+from chainring.plans.corrections import NO_CORRECTIONS, Corrections
 from chainring.sources.scratch import materialize
+from chainring.sources.warehouse import Warehouse
 
 
 def sales_by_store_location(sales: DataFrame, stores: DataFrame) -> DataFrame:

@@ -31,8 +31,8 @@ from chainring.plans.fact_table import publish_facts, sales_facts
 from chainring.plans.refresh import control_totals, refresh
 from chainring.plans.silver import publish_clean
 from chainring.plans.threads import side_by_side
-from chainring.plans.warehouse import Warehouse
 from chainring.sources.raw import Source
+from chainring.sources.warehouse import Warehouse
 
 CATCH_UP_RUNS = ("2025-02-01 17:00:00", "2025-02-02 17:00:00")
 
@@ -179,6 +179,6 @@ def sql_over_clean_tables(
 ) -> DataFrame:
     """Answer SQL over the clean tables; by default, revenue per customer state and brand."""
     source = Source(spark, source_dir)
-    entities = [entity for entity in ENTITIES if source.has(entity)]
+    entities = [entity for entity in ENTITIES if source.has_clean(entity)]
     tables = {entity.name: rows for entity, rows in zip(entities, source.clean(*entities))}
     return amounts_as_double(run_sql(spark, tables, statement))

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from chainring.entities import ENTITIES, Entity
 from chainring.operators.joins import union_all
 from chainring.plans.bronze import landed_extract
+from chainring.plans.corrections import NO_CORRECTIONS, Corrections
 from chainring.plans.gold import REPORTS, Publisher
 from chainring.plans.silver import publish_clean
 from chainring.plans.threads import side_by_side, submit
-from chainring.plans.warehouse import NO_CORRECTIONS, Corrections, Warehouse
 from chainring.sources.folders import make_folder, numbered_folders
 from chainring.sources.raw import Source
 from chainring.sources.tables import Table
+from chainring.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from chainring.entities import Entity
 from chainring.operators.cleaning import clean, rejected
-from chainring.plans.warehouse import NO_CORRECTIONS, Corrections, Warehouse
+from chainring.plans.corrections import NO_CORRECTIONS, Corrections
 from chainring.sources.tables import Table
+from chainring.sources.warehouse import Warehouse
 
 
 def publish_clean(

@@ -8,9 +8,9 @@ from chainring.entities import ENTITIES, ORDER_ITEMS, ORDERS, STAFFS, STORES
 from chainring.functions.measures import amounts_as_double
 from chainring.operators.joins import union_all
 from chainring.plans.silver import publish_clean, publish_quarantine
-from chainring.plans.warehouse import Warehouse
 from chainring.quality import files, keys, lateness, orders, prices, profile, revenue
 from chainring.sources.raw import Source
+from chainring.sources.warehouse import Warehouse
 
 
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from chainring.entities import FEED_SCHEMA, Entity
 from chainring.operators.cleaning import clean
 from chainring.sources.extracts import Options, read_extract
 from chainring.sources.folders import exists
+from chainring.sources.tables import Table
+from chainring.sources.warehouse import Warehouse
 
 CSV_LINES_SCHEMA = "file_name string, line_no bigint, entity string, line_text string"
 
@@ -29,9 +31,6 @@ class Source:
     def has_snapshot(self, entity: Entity) -> bool:
         return exists(self.spark, self._parquet_path(entity.raw_name))
 
-    def has(self, entity: Entity) -> bool:
-        return self.has_snapshot(entity) or exists(self.spark, self.extract_path(entity))
-
     def extract_path(self, entity: Entity) -> str:
         return f"{self.folder}/{entity.name}.csv"
 
@@ -44,9 +43,15 @@ class Source:
             raise FileNotFoundError(f"found neither {path} nor {entity.raw_name}.parquet")
         return read_extract(self.spark, path, entity, self.csv_options)
 
+    def has_clean(self, entity: Entity) -> bool:
+        return self._has_raw(entity) or self._stored(entity).exists()
+
     def clean(self, *entities: Entity) -> list[DataFrame]:
-        """The clean rows of each entity, as plans over the raw input; nothing is stored."""
-        return [clean(self.raw(entity), entity) for entity in entities]
+        """The clean rows of each entity, as plans over the raw input; nothing is stored.
+
+        A warehouse has no raw input at its top, and gives its stored Parquet tables instead.
+        """
+        return [self._clean(entity) for entity in entities]
 
     def feed(self) -> DataFrame:
         return self._read_parquet("order_feed", FEED_SCHEMA)
@@ -54,6 +59,17 @@ class Source:
     def csv_lines(self) -> DataFrame:
         return self._read_parquet("csv_lines", CSV_LINES_SCHEMA)
 
+    def _has_raw(self, entity: Entity) -> bool:
+        return self.has_snapshot(entity) or exists(self.spark, self.extract_path(entity))
+
+    def _stored(self, entity: Entity) -> Table:
+        return Warehouse(self.spark, self.folder).silver(entity)
+
+    def _clean(self, entity: Entity) -> DataFrame:
+        if not self._has_raw(entity) and self._stored(entity).exists():
+            return self._stored(entity).read()
+        return clean(self.raw(entity), entity)
+
     def _parquet_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -1,4 +1,4 @@
-"""Where the warehouse keeps its tables, and the switches that change what goes into them."""
+"""Where the warehouse keeps its tables."""
 
 from __future__ import annotations
 
@@ -7,29 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from chainring.entities import Entity
-from chainring.functions.money import DiscountMode
 from chainring.sources.scratch import scratch_folder
 from chainring.sources.tables import Table
 
 
-@dataclass(frozen=True)
-class Corrections:
-    """Departures from the established figures. Each is off by default, as it changes results.
-
-    Attributes:
-        keep_required_date: Keep the promised day in clean orders, not a copy of the shipping day.
-        discount_mode: Read discounts one way in all revenue reports, not each report's own way.
-        null_discount_as_zero: Count lines without a discount at full price, not as nothing.
-    """
-
-    keep_required_date: bool = False
-    discount_mode: DiscountMode | None = None
-    null_discount_as_zero: bool = False
-
-
-NO_CORRECTIONS = Corrections()
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The output folder. ``format`` is that of the clean, quarantine and report tables."""

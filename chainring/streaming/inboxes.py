@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from chainring.entities import FEED_SCHEMA, ORDER_ITEMS, ORDERS, STORES, Entity
-from chainring.plans.warehouse import Warehouse
 from chainring.sources.extracts import watch_extracts
+from chainring.sources.warehouse import Warehouse
 from chainring.streaming.ingest import CleanIngest, FeedIngest
 from chainring.streaming.job import FILES_PER_BATCH, StreamJob, watch_parquet
 from chainring.streaming.orders import CurrentOrders, OverdueAlerts, StoreActivity

@@ -9,7 +9,7 @@ from chainring.changes.status_history import StatusHistory
 from chainring.changes.versions import differences, order_version, publish_version
 from chainring.entities import FEED_SCHEMA, ORDER_ITEMS, ORDERS
 from chainring.operators.cleaning import clean
-from chainring.plans.warehouse import Warehouse
+from chainring.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, change, data_files, frame, hour
 
 

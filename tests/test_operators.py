@@ -26,13 +26,13 @@ def test_spread_and_salted_joins_give_the_rows_of_a_plain_join(spark, many_tasks
     other = frame(spark, "k int, b int", [(1, 6), (1, 7), (None, 8), (3, 9)])
     expected = rows.join(other, "k", how).collect()
     assert_same_rows(spread_join(rows, other, "k", how), expected)
-    assert_same_rows(salted_join(rows, other, "k", how, hot=[1, 2, 3]), expected)
+    assert_same_rows(salted_join(rows, other, "k", how, hot={1: 0.6, 2: 0.001, 3: 0.2}), expected)
 
 
 def test_salted_join_spreads_copies_of_one_row_over_tasks(spark, many_tasks):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k")
     rows = spark.range(0, 300_000, numPartitions=16).select(key)
-    assert hot_keys(rows, "k") == [0]
+    assert hot_keys(rows, "k") == pytest.approx({0: 1 / 3}, abs=0.1)
     joined = salted_join(rows, spark.range(300_000).toDF("k"), "k")
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 300_000 and max(per_task) < 75_000

@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from chainring.analytics.jobs import sales_by_product
 from chainring.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from chainring.functions.money import DiscountMode
 from chainring.operators.cleaning import clean, rejected
 from chainring.plans import gold, jobs
 from chainring.plans.bronze import WatermarkedCopy
+from chainring.plans.corrections import Corrections
 from chainring.plans.refresh import RefreshError, control_totals, refresh, refresh_log
-from chainring.plans.warehouse import Corrections, Warehouse
 from chainring.sources.raw import Source
+from chainring.sources.warehouse import Warehouse
 from tests.shops import TINY_SHOP, write_tiny_shop
 from tests.support import assert_same_rows, data_files, frame, rows_of
 
@@ -87,6 +89,13 @@ def test_clean_orders_repeat_the_shipping_day_as_required_date(refreshed):
     )
 
 
+def test_jobs_run_on_the_stored_clean_tables_too(spark, refreshed, tiny_shop):
+    for job in (sales_by_product, jobs.sql_over_clean_tables):
+        from_extracts = rows_of(job(spark, tiny_shop))
+        assert from_extracts
+        assert_same_rows(job(spark, refreshed.root), from_extracts)
+
+
 def test_a_second_refresh_replaces_all_rows_and_applies_corrections(spark, tiny_shop, tmp_path):
     source, warehouse = Source(spark, tiny_shop), Warehouse(spark, str(tmp_path / "out"), "orc")
     refresh(source, warehouse)
