@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.measures import sums
+from chainring.operators.joins import shuffle_partitions
 from chainring.operators.sales import dated, order_sales, valued
 from chainring.sources.scratch import materialize_measured
 
 # Sketches have 2**14 slots, for a standard error of about 0.8%.
 SKETCH_BITS = 14
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# Frequent-item sketches are merged in this many groups before they are merged into one.
 _MERGE_GROUPS = 64
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    """Divide the tasks into groups, so that no single task has to merge the sketches of all."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
 def monthly_customer_sketches(orders: DataFrame) -> DataFrame:
     """Per store and month, its ``order_rows`` and a HyperLogLog sketch of its ``customers``."""
     return (
@@ -67,21 +72,20 @@ def best_sellers(items: DataFrame, min_share: float = 0.005, tolerance: float =
     # A sketch errs by at most 3.5 / capacity, which keeps it within half the tolerance.
     capacity, threshold = math.ceil(8 / tolerance), min_share - tolerance / 2
     leaders = f"approx_top_k_estimate(sketch, {math.ceil(1 / threshold)})"
-    partial, total_lines = materialize_measured(
-        items.select("product_id", F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("group"))
-        .groupBy("group")
+    return (
+        _with_merge_group(items.select("product_id"))
+        .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(product_id, {capacity})").alias("sketch"),
-            F.count("*").alias("lines"),
-        ),
-        F.sum("lines"),
-    )
-    combined = partial.agg(F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"))
-    # Spark cannot combine no sketches at all.
-    return (
-        (combined if total_lines else partial)
-        .select(F.inline(F.expr(leaders)).alias("product_id", "lines_estimate"))
-        .withColumn("total_lines", F.lit(total_lines).cast("bigint"))
+            F.count("*").alias("total_lines"),
+        )
+        # Without a grouping key, Spark fails on a task that has no sketch to combine.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {capacity})").alias("sketch"),
+            *sums("total_lines"),
+        )
+        .select(F.inline(F.expr(leaders)).alias("product_id", "lines_estimate"), "total_lines")
         .where(F.col("lines_estimate") >= F.col("total_lines") * threshold)
     )
 
@@ -93,18 +97,20 @@ def customer_overlap(orders: DataFrame) -> DataFrame:
     customer's stores are ever paired, so beyond the scan the work does not grow with the orders.
     """
     sketches, stores = materialize_measured(
-        orders.groupBy("store_id")
+        _with_merge_group(orders.select("store_id", "customer_id"))
+        .groupBy("store_id", "merge_group")
         .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
+        .groupBy("store_id")
+        .agg(F.theta_union_agg("customers", SKETCH_BITS).alias("customers"))
         # This window has no partitions, but it sees only one row per store.
         .withColumn("number", F.row_number().over(Window.orderBy("store_id"))),
         F.count("*"),
     )
-    later = F.sequence(F.col("number") + 1, F.lit(stores))
-    wanted = sketches.where(F.col("number") < stores).select(
-        F.col("number").alias("number_a"), F.explode(later).alias("number_b")
-    )
     return (
-        wanted.join(sketches.toDF("store_a", "a", "number_a"), "number_a")
+        sketches.toDF("store_a", "a", "number_a")
+        .where(F.col("number_a") < stores)
+        .repartition(shuffle_partitions(sketches), "number_a")
+        .withColumn("number_b", F.explode(F.sequence(F.col("number_a") + 1, F.lit(stores))))
         .join(sketches.toDF("store_b", "b", "number_b"), "number_b")
         .select(
             "store_a",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,5 +50,12 @@ class PerOrderTable:
             self.rows.replace(touched, unchanged.unionByName(self._derive(records)))
         return touched
 
+    def compact(self, partitions: Collection) -> None:
+        """Rewrite partitions of the log in few files and without repeats, between two merges.
+
+        Every merge adds files to the partitions it touches, which slows the next merge down.
+        """
+        self._log.replace(partitions, self._log.read(partitions).distinct())
+
     def read(self) -> DataFrame:
         return self.rows.read()

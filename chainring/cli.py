@@ -36,7 +36,7 @@ def _refresh(args: Namespace) -> None:
     corrections = Corrections(
         args.keep_required_date, args.discount_mode, args.null_discount_as_zero
     )
-    refresh(source, warehouse, corrections, args.resume)
+    refresh(source, warehouse, corrections, args.resume, args.quarantine)
     control_totals(warehouse).show(truncate=False)
 
 
@@ -94,11 +94,24 @@ def _parser() -> ArgumentParser:
     rebuild.add_argument("source", help="folder of raw input")
     rebuild.add_argument("warehouse", help="folder of the stored tables")
     rebuild.add_argument("--resume", action="store_true", help="finish the latest refresh")
+    rebuild.add_argument("--quarantine", action="store_true", help="store the rejected rows too")
     rebuild.add_argument("--keep-required-date", action="store_true", help="keep the promised day")
-    rebuild.add_argument("--discount-mode", type=DiscountMode, choices=list(DiscountMode))
-    rebuild.add_argument("--null-discount-as-zero", action="store_true")
     rebuild.add_argument(
-        "--csv-option", nargs=2, metavar=("NAME", "VALUE"), action="append", default=[]
+        "--discount-mode",
+        type=DiscountMode,
+        choices=list(DiscountMode),
+        help="read discounts this way in all reports",
+    )
+    rebuild.add_argument(
+        "--null-discount-as-zero", action="store_true", help="count such lines at full price"
+    )
+    rebuild.add_argument(
+        "--csv-option",
+        nargs=2,
+        metavar=("NAME", "VALUE"),
+        action="append",
+        default=[],
+        help="an option for Spark's CSV reader; may be repeated",
     )
 
     run = command("run", _run, "run one batch job", result)

@@ -17,7 +17,7 @@ from chainring.operators.joins import union_all
 from chainring.plans.bronze import landed_extract
 from chainring.plans.corrections import NO_CORRECTIONS, Corrections
 from chainring.plans.gold import REPORTS, Publisher
-from chainring.plans.silver import publish_clean
+from chainring.plans.silver import publish_clean, publish_quarantine
 from chainring.plans.threads import side_by_side, submit
 from chainring.sources.folders import make_folder, numbered_folders
 from chainring.sources.raw import Source
@@ -69,18 +69,23 @@ def refresh(
     warehouse: Warehouse,
     corrections: Corrections = NO_CORRECTIONS,
     resume: bool = False,
+    quarantine: bool = False,
 ) -> list[Outcome]:
     """Rebuild every clean table and report, each as soon as those it depends on have succeeded.
 
     A failure blocks the tables behind it while the others carry on, and ``RefreshError`` is raised
     at the end. Failed and blocked tables keep their earlier rows. With ``resume``, the tables that
-    the latest refresh has already finished are left alone.
+    the latest refresh has already finished are left alone. With ``quarantine``, the rows that
+    cleaning drops are stored too, at the cost of a second pass over each extract.
     """
     attempt_folder, finished = _begin_attempt(warehouse, resume)
     publisher = Publisher(warehouse, REPORTS, corrections)
 
     def build_clean(entity: Entity) -> None:
-        publish_clean(landed_extract(source, entity, warehouse), entity, warehouse, corrections)
+        extract = landed_extract(source, entity, warehouse)
+        if quarantine:
+            publish_quarantine(extract, entity, warehouse)
+        publish_clean(extract, entity, warehouse, corrections)
 
     def run(name: str, build: Callable[[], None], before: list[Future]) -> Outcome:
         outcome = Outcome(name, Status.KEPT) if name in finished else _attempt(name, build, before)

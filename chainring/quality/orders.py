@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainring.entities import IN_WORK, ORDERS, PLACED, REJECTED, SHIPPED
+from chainring.functions.measures import sum_where, sums
 from chainring.operators.cleaning import typed
-from chainring.operators.joins import spread_join
 
 
 def contradictions(raw_orders: DataFrame, raw_staffs: DataFrame) -> DataFrame:
@@ -24,14 +24,22 @@ def contradictions(raw_orders: DataFrame, raw_staffs: DataFrame) -> DataFrame:
         "rejected_but_shipped": (status == REJECTED) & has_shipped,
         "shipped_before_ordered": F.col("shipped_date") < F.col("order_date"),
         "promised_before_ordered": F.col("required_date") < F.col("order_date"),
-        "seller_not_of_store": F.col("staff_id").isNotNull() & F.col("posted").isNull(),
     }
-    postings = raw_staffs.select("staff_id", "store_id", F.lit(True).alias("posted")).distinct()
-    return (
-        spread_join(typed(raw_orders, ORDERS), postings, ["staff_id", "store_id"], "left")
-        .groupBy("store_id")
+    per_seller = (
+        typed(raw_orders, ORDERS)
+        .groupBy("store_id", "staff_id")
         .agg(
             F.count("*").alias("order_rows"),
             *[F.count_if(found).alias(name) for name, found in findings.items()],
         )
     )
+    postings = raw_staffs.select("store_id", "staff_id", F.lit(True).alias("posted")).distinct()
+    is_stranger = F.col("staff_id").isNotNull() & F.col("posted").isNull()
+    return (
+        per_seller.join(postings, ["store_id", "staff_id"], "left")
+        .groupBy("store_id")
+        .agg(
+            *sums("order_rows", *findings),
+            sum_where(is_stranger, F.col("order_rows")).alias("seller_not_of_store"),
+        )
+    )

@@ -9,7 +9,7 @@ from chainring.entities import ORDER_ITEMS, ORDERS
 from chainring.functions.measures import amounts_as_double, or_zero, ratio, sum_where
 from chainring.functions.money import DiscountMode, gross_value, line_value
 from chainring.operators.cleaning import is_acceptable, typed
-from chainring.operators.joins import spread_join
+from chainring.operators.joins import salted_join
 from chainring.operators.sales import sums_per_order
 
 
@@ -17,7 +17,7 @@ def _times_reported(raw_orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Per order id, how often the store report counts a line; null if no header is clean."""
     listings = stores.groupBy("store_id").agg(F.count("*").alias("listings"))
     return (
-        spread_join(typed(raw_orders, ORDERS), listings, "store_id", "left")
+        salted_join(typed(raw_orders, ORDERS), listings, "store_id", "left")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("headers"),

@@ -30,11 +30,16 @@ raw_ids (target, id) AS (
     UNION SELECT 'categories', category_id FROM raw_categories
 )
 SELECT reference,
-       count(*) - count(p.id) AS null_rows,
+       count(p.target) - count(p.id) AS null_rows,
        count(c.id) AS matched_rows,
        count(r.id) - count(c.id) AS target_rejected_rows,
        count(p.id) - count(r.id) AS target_unknown_rows
-FROM pointers p
+FROM unnest([
+    'order_items.order_id', 'order_items.product_id', 'orders.customer_id', 'orders.store_id',
+    'orders.staff_id', 'products.brand_id', 'products.category_id', 'stocks.store_id',
+    'stocks.product_id', 'staffs.store_id', 'staffs.manager_id'
+]) audited (reference)
+LEFT JOIN pointers p USING (reference)
 LEFT JOIN clean_ids c ON c.target = p.target AND c.id = p.id
 LEFT JOIN raw_ids r ON r.target = p.target AND r.id = p.id
 GROUP BY ALL

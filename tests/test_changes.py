@@ -53,6 +53,16 @@ def test_a_late_record_splits_a_stored_period(spark, tmp_path):
     )
 
 
+def test_compacting_shrinks_the_log_and_forgets_no_deletion(spark, tmp_path):
+    table = CleanOrders(spark, str(tmp_path))
+    deletion = frame(spark, FEED_SCHEMA, [change(2, 7, at=2, shipped_date=None)])
+    table.compact({*table.merge(deletion), *table.merge(deletion)})
+    (log_file,) = data_files(tmp_path / "log")
+    assert spark.read.parquet(str(log_file)).count() == 1
+    table.merge(frame(spark, FEED_SCHEMA, [change(1, 7, at=1)]))
+    assert table.read().count() == 0
+
+
 def test_versions_stay_readable_and_differ_after_parsing(spark, tmp_path):
     first = [change(1, 1, at=1), change(2, 2, at=1), change(3, 3, at=1, order_date="NULL")]
     later = [

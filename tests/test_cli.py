@@ -23,7 +23,10 @@ def test_every_job_is_documented():
 
 def test_refresh_then_query_then_stream(spark, tiny_shop, tmp_path, capsys):
     warehouse, answer, live = (str(tmp_path / name) for name in ("warehouse", "answer", "live"))
-    assert main(["refresh", tiny_shop, warehouse, "--discount-mode", "rate"]) == 0
+    assert main(["refresh", tiny_shop, warehouse, "--discount-mode", "rate", "--quarantine"]) == 0
+    rejected = spark.read.parquet(f"{warehouse}/quarantine/table=staffs")
+    reasons = [(2, "not_active"), (4, "first_name_missing")]
+    assert_same_rows(rejected.select("staff_id", "reasons"), reasons)
     assert "vendasMesLoja" in capsys.readouterr().out
     statement = "SELECT Cidade, TotalVendas FROM totalVendasLoja"
     assert main(["sql", warehouse, statement, "--save", answer]) == 0

@@ -77,7 +77,7 @@ def test_best_sellers_stand_out_of_a_long_tail(spark):
     assert {row.total_lines for row in rows} == {500_000}
 
 
-def test_best_sellers_on_messy_rows(spark, messy_shop):
+def test_best_sellers_on_messy_rows_with_idle_tasks(spark, messy_shop, many_tasks):
     exact = "SELECT product_id, count(*), sum(count(*)) OVER () FROM clean_items GROUP BY 1"
     assert_same_rows(jobs.approx_best_sellers(spark, messy_shop), sql_rows(messy_shop, exact))
 

@@ -4,7 +4,7 @@ import pytest
 
 from chainring.definitions import sql_definition
 from chainring.registry import JOBS
-from tests.support import MANY_TASKS, assert_matches_sql, data_folder, run_selected
+from tests.support import MANY_TASKS, answer, assert_matches_sql, data_folder, run_selected
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
@@ -48,3 +48,12 @@ def test_matches_its_definition_on_messy_rows(on_messy_rows, messy_shop, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_runs_on_empty_tables(on_empty_tables, name):
     assert len(on_empty_tables[name].result().rows) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.mark.parametrize("name", ["product_abc_classes", "product_copurchase_rank"])
+def test_survives_the_loss_of_all_shuffle_output(spark, messy_shop, many_tasks, name):
+    result = JOBS[name](spark, messy_shop)
+    result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(answer(result), sql_definition(JOBS[name]), messy_shop)
