@@ -74,8 +74,8 @@ def store_month_incremental_refresh(
     """Store the monthly units per store, then rewrite just the months that the log changes."""
     source = Source(spark, source_dir)
     orders, items, stores = source.clean(ORDERS, ORDER_ITEMS, STORES)
-    path = Warehouse.at(spark, output_dir).folder("changes", "monthly_units")
-    report = MonthlyUnits(spark, path, stores)
+    folder = Warehouse.at(spark, output_dir).folder("changes", "monthly_units")
+    report = MonthlyUnits(spark, folder, stores)
     report.rebuild(orders, items)
     report.apply_changes(orders, items, source.feed(), batch_id=0)
     return report.read()

@@ -40,14 +40,14 @@ class MonthlyUnits:
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        folder: str,
         stores: DataFrame,
         partitioning: Partitioning | None = None,
     ):
         self._stores = stores
         self._totals = RunningTotals(
             spark,
-            path,
+            folder,
             "total_venda_mes bigint, ano_mes_venda string, loja_codigo bigint, Loja string",
             keys=["ano_mes_venda", "loja_codigo", "Loja"],
             partitioning=partitioning or by_month("ano_mes_venda"),

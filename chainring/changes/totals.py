@@ -22,12 +22,14 @@ class RunningTotals:
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        folder: str,
         schema: str,
         keys: Sequence[str],
         partitioning: Partitioning,
     ):
-        self._table = PartitionedTable(spark, path, f"{schema}, batch_id bigint", partitioning)
+        stamped = f"{schema}, batch_id bigint"
+        self._table = PartitionedTable(spark, f"{folder}/rows", stamped, partitioning)
+        self._increments_path = f"{folder}/latest_increments"
         self._keys = keys
         self._counts = [name for name in StructType.fromDDL(schema).names if name not in keys]
 
@@ -37,13 +39,11 @@ class RunningTotals:
 
     def add(self, increments: DataFrame, batch_id: int) -> list:
         """Add a batch's increments, and return the partitions rewritten. Batch ids must rise."""
-        increments.persist()
-        try:
-            touched = self._table.partitioning.values_in(increments)
-            both = self._table.read(touched).unionByName(increments, allowMissingColumns=True)
-            self._table.replace(touched, self._summed(both, batch_id))
-        finally:
-            increments.unpersist()
+        increments.write.parquet(self._increments_path, "overwrite")
+        increments = self._table.spark.read.schema(increments.schema).parquet(self._increments_path)
+        touched = self._table.partitioning.values_in(increments)
+        both = self._table.read(touched).unionByName(increments, allowMissingColumns=True)
+        self._table.replace(touched, self._summed(both, batch_id))
         return touched
 
     def read(self) -> DataFrame:

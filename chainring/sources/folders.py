@@ -32,10 +32,15 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def numbered_folders(spark: SparkSession, parent: str, column: str) -> list[int]:
-    """The numbers of the folders in ``parent`` that are named ``<column>=<number>``, ascending."""
+def partition_values(spark: SparkSession, parent: str, column: str) -> set[str]:
+    """The values of the folders in ``parent`` that are named ``<column>=<value>``."""
     file_system, location = _locate(spark, parent)
     if not file_system.exists(location):
-        return []
+        return set()
     names = (entry.getPath().getName().partition("=") for entry in file_system.listStatus(location))
-    return sorted(int(number) for name, _, number in names if name == column)
+    return {value for name, _, value in names if name == column}
+
+
+def numbered_folders(spark: SparkSession, parent: str, column: str) -> list[int]:
+    """``partition_values`` that are whole numbers, ascending."""
+    return sorted(map(int, partition_values(spark, parent, column)))

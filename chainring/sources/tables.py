@@ -2,7 +2,8 @@
 
 Both rest on Spark's dynamic partition overwrite, which writes new files aside and swaps them in
 when the job commits. A write that fails therefore leaves the earlier rows in place, and a write
-may read the rows it replaces. The swap is not a transaction: a table takes one writer at a time.
+may read the rows it replaces. The swap is not a transaction: a table takes one writer at a time,
+and an application that dies in mid-swap can leave a partition behind in Spark's staging folder.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainring.sources.folders import exists
+from chainring.sources.folders import exists, partition_values
 from chainring.sources.partitioning import Partitioning
 
 FILE_FORMATS = ("parquet", "orc")
@@ -41,11 +42,11 @@ def write_partitions(
 
 
 def _swap_partitions(
-    rows: DataFrame, folder: str, column: str, values: Collection, file_format: str = "parquet"
+    rows: DataFrame, folder: str, column: str, values: set[str], file_format: str = "parquet"
 ) -> None:
     """Replace the partitions that ``rows`` fall into, and empty the others among ``values``."""
     written = write_partitions(rows, folder, [column], "overwrite", file_format)
-    for value in set(values) - set(written):
+    for value in values - set(map(str, written)):
         nothing = _no_rows(rows.sparkSession, rows.drop(column).schema)
         nothing.write.save(f"{folder}/{column}={value}", file_format, "overwrite")
 
@@ -87,7 +88,7 @@ class Table:
             stored_columns = _no_rows(rows.sparkSession, self.read().schema)
             rows = stored_columns.unionByName(rows, allowMissingColumns=True)
         named = rows.select("*", F.lit(self.name).alias("table"))
-        _swap_partitions(named, self.folder, "table", [self.name], self.format)
+        _swap_partitions(named, self.folder, "table", {self.name}, self.format)
 
 
 class PartitionedTable:
@@ -119,15 +120,20 @@ class PartitionedTable:
         return write_partitions(self.arranged(rows), self.path, folders, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Clear the table and fill it with ``rows``, which must not be read from it."""
-        writer = self.arranged(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, "overwrite", self.partitioning.column)
+        """Make ``rows`` the content of the whole table."""
+        self._swap(self._stored_partitions(), rows)
 
     def replace(self, partitions: Collection, rows: DataFrame) -> None:
         """Make ``rows`` the content of the given partitions, leaving all other files untouched."""
-        _swap_partitions(self.arranged(rows), self.path, self.partitioning.column, partitions)
+        self._swap(self._stored_partitions() & set(map(str, partitions)), rows)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Rows ready to write: a small partition in one task, a large one split between many."""
         placed = self.partitioning.assign(rows.select(*self.schema.names))
         return placed.hint("rebalance", self.partitioning.column)
+
+    def _stored_partitions(self) -> set[str]:
+        return partition_values(self.spark, self.path, self.partitioning.column)
+
+    def _swap(self, outdated: set[str], rows: DataFrame) -> None:
+        _swap_partitions(self.arranged(rows), self.path, self.partitioning.column, outdated)

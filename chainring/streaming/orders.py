@@ -75,7 +75,7 @@ class StoreActivity(BatchwiseJob):
         self._seen = BatchLog(spark, f"{folder}/seen", _COUNTED_SCHEMA, by_week("landed_at"))
         self._counts = RunningTotals(
             spark,
-            f"{folder}/rows",
+            folder,
             ACTIVITY_SCHEMA,
             keys=["store_id", "window_start"],
             partitioning=by_week("window_start"),

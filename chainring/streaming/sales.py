@@ -34,7 +34,7 @@ class LiveMonthlyUnits(BatchwiseJob):
             "order_id bigint, store_id bigint, order_compet string",
             by_id_block("order_id", folder, block_size),
         )
-        self._report = MonthlyUnits(spark, f"{folder}/rows", stores, by_year("ano_mes_venda"))
+        self._report = MonthlyUnits(spark, folder, stores, by_year("ano_mes_venda"))
 
     def index_orders(self, orders: DataFrame) -> None:
         """File the clean orders by id, so that a batch of lines need not scan them all."""

@@ -87,7 +87,7 @@ def test_monthly_units_rewrite_only_the_months_that_change(spark, tmp_path):
     stores = frame(spark, "store_id bigint, store_name string", [(1, "North")])
     report = MonthlyUnits(spark, str(tmp_path), stores)
     report.rebuild(orders, items)
-    january = data_files(tmp_path / "month_key=202401")
+    january = data_files(tmp_path / "rows" / "month_key=202401")
     records = [
         change(1, 1, at=1, order_date="2024-01-06"),
         change(2, 2, at=1, order_date="2024-03-09"),
@@ -98,4 +98,4 @@ def test_monthly_units_rewrite_only_the_months_that_change(spark, tmp_path):
         assert set(rewritten) == {0, 202402, 202403}
         expected = [(1, "2024/01", 1, "North"), (5, "2024/03", 1, "North")]
         assert_same_rows(report.read(), expected)
-    assert data_files(tmp_path / "month_key=202401") == january
+    assert data_files(tmp_path / "rows" / "month_key=202401") == january

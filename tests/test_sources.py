@@ -98,6 +98,17 @@ def test_replace_rewrites_and_empties_only_the_named_partitions(spark, tmp_path)
     assert table.read([0, 199901]).count() == 0
 
 
+def test_a_partitioned_table_is_overwritten_whole_or_not_at_all(spark, tmp_path):
+    schema = "month string, n int"
+    table = PartitionedTable(spark, str(tmp_path), schema, by_month("month"))
+    table.overwrite(frame(spark, schema, [("2024/01", 1), (None, 2)]))
+    with pytest.raises(Exception, match="broken input"):
+        table.overwrite(table.read().withColumn("n", F.raise_error("broken input").cast("int")))
+    assert_same_rows(table.read(), [("2024/01", 1), (None, 2)])
+    table.overwrite(frame(spark, schema, [("2024/02", 3)]))
+    assert_same_rows(table.read(), [("2024/02", 3)])
+
+
 def test_id_blocks_keep_neighbours_together_and_stay_in_range(spark, tmp_path):
     layout = by_id_block("id", str(tmp_path), block_size=100)
     assert layout.values_in(spark.range(300, 400)) == [3]
