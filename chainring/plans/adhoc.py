@@ -6,18 +6,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Repeated rows multiply sales. Counting them first gives the same figures without the extra rows.
 REVENUE_BY_STATE_AND_BRAND = """
-    SELECT c.state,
-           b.brand_name,
-           sum(i.quantity) AS units,
-           count(DISTINCT c.customer_id) AS customers,
-           sum(i.quantity * (i.list_price - i.discount)) AS revenue
-    FROM orders o
-    JOIN customers c ON c.customer_id = o.customer_id
-    JOIN order_items i ON i.order_id = o.order_id
-    JOIN products p ON p.products_id = i.product_id
-    JOIN brands b ON b.brand_id = p.brand_id
-    GROUP BY c.state, b.brand_name
+    WITH headers AS (
+        SELECT order_id, customer_id, count(*) AS copies FROM orders GROUP BY ALL
+    ),
+    buyers AS (
+        SELECT customer_id, state, count(*) AS copies FROM customers GROUP BY ALL
+    ),
+    branded AS (
+        SELECT products_id AS product_id, brand_name, count(*) AS copies
+        FROM products JOIN brands USING (brand_id)
+        GROUP BY ALL
+    ),
+    sales AS (
+        SELECT state, brand_name, customer_id, list_price - discount AS unit_value,
+               quantity * headers.copies * buyers.copies * branded.copies AS units
+        FROM headers
+        JOIN buyers USING (customer_id)
+        JOIN order_items USING (order_id)
+        JOIN branded USING (product_id)
+    )
+    SELECT state, brand_name, sum(units) AS units, count(DISTINCT customer_id) AS customers,
+           sum(units * unit_value) AS revenue
+    FROM sales
+    GROUP BY state, brand_name
 """
 
 

@@ -3,10 +3,11 @@ from pathlib import Path
 import pytest
 
 from chainring.cli import main
+from chainring.entities import FEED_SCHEMA, PLACED
 from chainring.registry import JOBS
 from chainring.streaming.inboxes import STREAMS
 from tests.shops import TINY_SHOP
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, change, frame
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -39,6 +40,32 @@ def test_refresh_then_query_then_stream(spark, tiny_shop, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(live), spark.table("vendasMesLoja"))
 
 
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        ("raw_feed", 2),
+        ("clean_orders", 4),
+        ("sales", 6),
+        ("current_orders", 2),
+        ("store_activity", 8),
+        ("overdue_alerts", 1),
+    ],
+)
+def test_streams_start_on_an_empty_inbox_and_take_up_later_files(spark, tmp_path, job, rows):
+    inbox = tmp_path / "inbox"
+    for name in ("orders", "order_items", "order_feed"):
+        (inbox / name).mkdir(parents=True)
+    command = ["stream", job, str(inbox), str(tmp_path / "warehouse"), "--save"]
+    assert main([*command, str(tmp_path / "before")]) == 0
+    for name in ("orders", "order_items"):
+        (inbox / name / "drop.csv").write_text(TINY_SHOP[name])
+    records = [change(1, 1, at=0, order_status=PLACED), change(2, 2, at=100)]
+    frame(spark, FEED_SCHEMA, records).write.parquet(str(inbox / "order_feed"), "append")
+    assert main([*command, str(tmp_path / "after")]) == 0
+    counts = [spark.read.parquet(str(tmp_path / name)).count() for name in ("before", "after")]
+    assert counts == [0, rows]
+
+
 def test_a_failed_refresh_exits_with_its_reasons(tmp_path, capsys):
     assert main(["refresh", str(tmp_path / "nowhere"), str(tmp_path / "warehouse")]) == 1
     assert "orders blocked: waits for customers, stores, staffs" in capsys.readouterr().err
