@@ -70,6 +70,20 @@ def salted_join(
     ).drop("salt")
 
 
+def lookup_join(
+    rows: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``spread_join`` that splits every key between tasks, without first finding the hot ones.
+
+    Rows are salted with a hash of ``spread_by``, a column that varies within a key. A partner is
+    repeated only for the salts that its key really has, so rare keys cost nothing extra.
+    ``rows`` are read twice.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
+    partners = spread_join(salted.select(key, "salt").distinct(), other, key)
+    return salted.join(partners, [key, "salt"], how).drop("salt")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -44,3 +44,14 @@ def partition_values(spark: SparkSession, parent: str, column: str) -> set[str]:
 def numbered_folders(spark: SparkSession, parent: str, column: str) -> list[int]:
     """``partition_values`` that are whole numbers, ascending."""
     return sorted(map(int, partition_values(spark, parent, column)))
+
+
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files in ``folder`` whose names end in ``old`` the ending ``new``."""
+    file_system, location = _locate(spark, folder)
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().getName()
+        if name.endswith(old):
+            _, renamed = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(entry.getPath(), renamed):
+                raise OSError(f"cannot rename {name} in {folder}")
