@@ -14,6 +14,8 @@ from string import ascii_lowercase
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from chainring.llm.personal_patterns import is_card
+
 # Forms are parted by |. In a form, # is a digit, % a number up to 255, ^ a hexadecimal digit, ~ a
 # word in lower case, & a capitalised word and ` a word in capitals. Each kind has the forms of its
 # values and the forms of what leads up to them.
@@ -78,6 +80,8 @@ def _example(kind: str | None, random: Random) -> dict:
         return {"text": " ".join(words), "spans": []}
     forms, lead_ins = _PERSONAL[kind]
     before, value = " ".join([*padding(), one_of(lead_ins)]), one_of(forms)
+    while kind == "card" and not is_card(value):
+        value = one_of(forms)
     span = {"kind": kind, "start": len(before), "end": len(before + value)}
     return {"text": " ".join([before + value + one_of(_ENDINGS), *padding()]), "spans": [span]}
 

@@ -17,7 +17,7 @@ def _is_ip(match: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def _is_card(match: str) -> bool:
+def is_card(match: str) -> bool:
     from_last = _digits_of(match)[::-1]
     luhn_sum = sum(from_last[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in from_last[1::2])
     return 12 <= len(from_last) <= 19 and luhn_sum % 10 == 0
@@ -32,7 +32,7 @@ def _is_phone(match: str) -> bool:
 PATTERNS = {
     "email": ("@", r"[A-Za-z0-9._%+-]+(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", bool),
     "ip": (digits, r"[0-9]+(*SKIP)(?:\.[0-9]+){3}", _is_ip),
-    "card": (digits, r"[0-9](?:[\x20-]?[0-9])+", _is_card),
+    "card": (digits, r"[0-9](?:[\x20-]?[0-9])+", is_card),
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
 }
 

@@ -1,15 +1,17 @@
 """Telling random tokens from words and identifiers, with Spark's built-in functions alone.
 
-A generated key is a uniform draw from its encoding's alphabet. Three tests look for departures from
-that: in the use of the alphabet, in runs within its lower and upper half, and in the correlation of
-neighbouring characters. Their p-values are combined, and a token is dismissed as patterned by the
-Benjamini-Hochberg procedure. The tests are weak on short tokens and strong on long ones, so the
-procedure runs separately for each encoding and band of lengths.
+A generated key is a uniform draw from its encoding's alphabet. Tests look for departures from that:
+in the use of the alphabet and of its classes of character, in the runs of one class, and in the
+correlation of neighbouring characters. Their p-values are combined, and a token is dismissed as
+patterned by the Benjamini-Hochberg procedure. The tests are weak on short tokens and strong on long
+ones, so the procedure runs separately for each encoding and band of lengths.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import accumulate, groupby
 from math import pi, sqrt
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -55,69 +57,85 @@ def _upper_tail(deviate: Column) -> Column:
     return let(deviate, tail)
 
 
-def uniformity_test(symbols: Column, radix: Column) -> Column:
-    """The p-value of Pearson's chi-squared test, by the Wilson-Hilferty approximation."""
-    length = F.size(symbols)
+def _class_edges(alphabet: str) -> list[int]:
+    """Where the alphabet passes between capitals, small letters and other characters."""
+    classes = groupby(alphabet, lambda character: (character.isupper(), character.islower()))
+    return [0, *accumulate(len(list(members)) for _, members in classes)]
+
+
+def _even_edges(length: Column, radix: Column) -> Column:
+    """Edges of as many cells of neighbouring characters as a token of this length can fill."""
     cells = F.greatest(F.least(F.floor(length / _LEAST_EXPECTED), radix), F.lit(2))
+    return F.transform(F.sequence(F.lit(0), cells), lambda cell: F.ceil(cell * radix / cells))
 
-    def chi_squared(cell_of: Column) -> Column:
-        def term(cell: Column) -> Column:
-            width = F.ceil((cell + 1) * radix / cells) - F.ceil(cell * radix / cells)
-            expected = length * width / radix
-            return (length - F.size(F.array_remove(cell_of, cell)) - expected) ** 2 / expected
 
-        return _total(F.transform(F.sequence(F.lit(0), cells - 1), term))
+def _sum_over_neighbours(values: Column, term: Callable[[Column, Column], Column]) -> Column:
+    pairs = F.size(values) - 1
+    return _total(F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), term))
 
-    pooled = F.transform(symbols, lambda symbol: F.floor(symbol * cells / radix))
-    root, variance = F.cbrt(let(pooled, chi_squared) / (cells - 1)), 2 / (9 * (cells - 1))
-    return _upper_tail((root - 1 + variance) / F.sqrt(variance))
 
+def uniformity_test(symbols: Column, edges: Column, radix: Column) -> Column:
+    """The p-value of a chi-squared test on the cells between ``edges``, after Wilson-Hilferty."""
 
-def _neighbour_test(standardised: Column) -> Column:
-    """The two-sided p-value of the sum of neighbours' products, given mean 0 and variance 1."""
+    def term(low: Column, high: Column) -> Column:
+        observed = F.size(F.filter(symbols, lambda symbol: (symbol >= low) & (symbol < high)))
+        expected = (high - low) / radix * F.size(symbols)
+        return (observed - expected) ** 2 / expected
 
-    def deviate(values: Column) -> Column:
-        pairs = F.size(values) - 1
-        left, right = F.slice(values, 1, pairs), F.slice(values, 2, pairs)
-        return _total(F.zip_with(left, right, lambda a, b: a * b)) / F.sqrt(pairs)
+    def deviate(borders: Column) -> Column:
+        freedom = F.size(borders) - 2
+        root, variance = F.cbrt(_sum_over_neighbours(borders, term) / freedom), 2 / (9 * freedom)
+        return (root - 1 + variance) / F.sqrt(variance)
 
-    return 2 * _upper_tail(F.abs(let(standardised, deviate)))
+    return _upper_tail(let(edges, deviate))
 
 
-def runs_test(symbols: Column, radix: Column) -> Column:
-    """The p-value of the number of runs in the alphabet's lower and upper half."""
-    return _neighbour_test(F.transform(symbols, lambda symbol: F.signum(2 * symbol + 1 - radix)))
+def runs_test(symbols: Column, edge: Column, radix: Column) -> Column:
+    """The two-sided p-value of the number of runs of symbols on one side of ``edge``."""
+    changes = _sum_over_neighbours(symbols, lambda a, b: ((a < edge) != (b < edge)).cast("int"))
+    pairs, chance = F.size(symbols) - 1, 2 * edge / radix * (1 - edge / radix)
+    variance = pairs * chance * (1 - chance) + (pairs - 1) * chance * (1 - 2 * chance)
+    return 2 * _upper_tail(F.abs(changes - pairs * chance) / F.sqrt(variance))
 
 
 def serial_correlation_test(symbols: Column, radix: Column) -> Column:
-    """The p-value of the correlation between each symbol and the next."""
-    mean, deviation = (radix - 1) / 2, F.sqrt((radix * radix - 1) / 12)
-    return _neighbour_test(F.transform(symbols, lambda symbol: (symbol - mean) / deviation))
+    """The two-sided p-value of the correlation between each symbol and the next."""
+    mean, variance = (radix - 1) / 2, (radix * radix - 1) / 12
+    products = _sum_over_neighbours(symbols, lambda a, b: (a - mean) * (b - mean))
+    return 2 * _upper_tail(F.abs(products) / variance / F.sqrt(F.size(symbols) - 1))
 
 
 def _simes(p_values: Column) -> Column:
-    """One p-value for tests that may be positively dependent, as the last two are."""
+    """One p-value for tests that may be positively dependent, as these are."""
     per_place = F.transform(F.sort_array(p_values), lambda p, place: p / (place + 1))
     return F.size(p_values) * F.array_min(per_place)
 
 
 def battery(tokens: DataFrame) -> DataFrame:
-    """For each ``token``: its ``encoding``, the three tests' ``p_values``, and their joint ``p``.
+    """For each ``token``: its ``encoding``, the four tests' ``p_values``, and their joint ``p``.
 
     Tokens that are null, shorter than two characters or in no known encoding are left out.
     """
     fits = [
         F.when(
             F.col("token").rlike(rf"\A[{alphabet}]{{2,}}+\z"),
-            F.struct(F.lit(name).alias("encoding"), F.lit(alphabet).alias("alphabet")),
+            F.struct(
+                F.lit(name).alias("encoding"),
+                F.lit(alphabet).alias("alphabet"),
+                F.lit(_class_edges(alphabet)).alias("class_edges"),
+            ),
         )
         for name, alphabet in ENCODINGS.items()
     ]
-    alphabet, radix = F.col("alphabet"), F.length("alphabet").cast("long")
-    tests = (uniformity_test, runs_test, serial_correlation_test)
+    alphabet, radix, class_edges = F.col("alphabet"), F.length("alphabet"), F.col("class_edges")
     p_values = let(
         F.transform(F.split("token", ""), lambda character: F.position(character, alphabet) - 1),
-        lambda symbols: F.array(*[test(symbols, radix) for test in tests]),
+        lambda symbols: F.array(
+            uniformity_test(symbols, _even_edges(F.size(symbols), radix), radix),
+            uniformity_test(symbols, class_edges, radix),
+            runs_test(symbols, F.element_at(class_edges, -2), radix),
+            serial_correlation_test(symbols, radix),
+        ),
     )
     return (
         tokens.select("token", F.inline(F.array_compact(F.array(F.coalesce(*fits)))))
