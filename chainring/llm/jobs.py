@@ -143,3 +143,20 @@ def personal_data(spark: SparkSession, folder: str, examples: DataFrame | None =
     found = find_personal_data(read_table(spark, folder, "documents"), tagger)
     base = F.filter("spans", lambda span: ~span.learned)
     return _span_report(found, base, list(personal_patterns.PATTERNS))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        archived_pages,
+        benchmark_contamination,
+        near_duplicates,
+        nearest_embeddings,
+        leaked_secrets,
+        repeated_passages,
+        quality_scores,
+        toxicity_scores,
+        token_round_trip,
+        personal_data,
+    )
+}
