@@ -2,87 +2,107 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainring.functions.measures import or_zero, ratio, sum_where
+from chainring.functions.measures import or_zero, ratio, sum_where, sums
 from chainring.functions.periods import month_label, month_number
 from chainring.operators.sales import dated, order_sales
-from chainring.sources.scratch import materialize
+from chainring.sources.scratch import materialize_measured
 
-# Trend and season are fitted to this many months before the forecast.
-FITTED_MONTHS = 36
-# The weight of a month in a store's level, relative to the month after it.
-_MEMORY = 0.85
-# Fleet orders cannot be foreseen, so an order teaches no more units than this quantile of orders.
-_USUAL_ORDERS = 0.999
+# The weight of a month relative to the month after it: in a store's level, and in all else.
+_SHORT_MEMORY, _LONG_MEMORY = 0.85, 0.98
+# Orders begin to count as bulk at about this many times the mean order's units.
+_BULK_ORDER = 10
 
 
-def _chain_curve(units_by_month: Mapping[int, float], months: np.ndarray) -> np.ndarray:
-    """Fit steady growth and two yearly harmonics to the chain's totals; evaluate at ``months``."""
+def _chain_curve(known: np.ndarray, units: np.ndarray, months: np.ndarray) -> np.ndarray:
+    """Fit growth and two yearly harmonics to the chain's totals, and evaluate at ``months``.
+
+    Growth levels off over the years, so that a stray date can neither tilt nor overflow it.
+    """
+    if not len(known):
+        return np.ones(len(months))
 
     def design(month: np.ndarray) -> np.ndarray:
-        angle = month * (2 * np.pi / 12)
+        angle, trend = month * (2 * np.pi / 12), 5 * np.arcsinh((month - known.max()) / 60)
         waves = [wave(angle * multiple) for multiple in (1, 2) for wave in (np.sin, np.cos)]
-        return np.column_stack([np.ones(len(month)), month / 12, *waves])
+        return np.column_stack([np.ones(len(month)), trend, *waves])
 
-    if not units_by_month:
-        return np.ones(len(months))
-    units = np.array(list(units_by_month.values()))
-    inputs = design(np.array(list(units_by_month)))
+    inputs, recency = design(known), _LONG_MEMORY ** (known.max() - known)
     # Busy months weigh more, and the penalty keeps the curve flat where the history is short.
-    weighted = inputs.T * (units / units.mean())
+    weighted = inputs.T * (recency * units / np.average(units, weights=recency))
     penalty = np.diag([0.0, *[0.3] * (inputs.shape[1] - 1)])
     coefficients = np.linalg.solve(weighted @ inputs + penalty, weighted @ np.log(units))
     return np.exp(design(months) @ coefficients)
 
 
 def _store_months(orders: DataFrame, items: DataFrame, start: date) -> DataFrame:
-    """The units ``sold`` per store and ``month``, and the ``usual`` part of them.
+    """The units ``sold`` per store and ``month``, and their ``steady`` and ``bulk`` parts.
 
-    Months count from that of ``start``, so those of the past are negative.
+    An ordinary order is nearly all steady, and a fleet order mostly bulk. Months count from that
+    of ``start``, so those of the past are negative.
     """
     sales = order_sales(dated(orders), items, "store_id", "month_no")
     month = (F.col("month_no") - month_number(F.lit(start))).alias("month")
-    sizes = materialize(sales.groupBy("store_id", month, "units").count())
-    past = sizes.where(F.col("month") < 0)
-    largest_usual = past.agg(F.percentile("units", _USUAL_ORDERS, F.col("count"))).scalar()
+    units, count, is_past = F.col("units"), F.col("count"), F.col("month") < 0
+    sizes, mean_order = materialize_measured(
+        sales.groupBy("store_id", month, "units").count(),
+        ratio(sum_where(is_past, units * count), sum_where(is_past, count)),
+    )
+    scale = _BULK_ORDER * (mean_order or 1)
+    steady = scale * F.asinh(units / scale)
     return sizes.groupBy("store_id", "month").agg(
-        F.sum(F.col("units") * F.col("count")).alias("sold"),
-        F.sum(F.least("units", largest_usual) * F.col("count")).alias("usual"),
+        F.sum(units * count).alias("sold"),
+        F.sum(steady * count).alias("steady"),
+        F.sum(F.greatest(units - steady, F.lit(0)) * count).alias("bulk"),
     )
 
 
-def _store_level(past_curve: np.ndarray) -> Column:
-    """An aggregate: a store's recent units relative to the chain's curve since it first sold."""
-    month = F.when(F.col("month").between(-FITTED_MONTHS, -1), F.col("month"))
-    weighted_curve = past_curve * _MEMORY ** np.arange(FITTED_MONTHS, 0, -1)
-    curve_from_each_month = F.lit(np.cumsum(weighted_curve[::-1])[::-1].tolist())
-    expected = F.get(curve_from_each_month, F.min(month) + FITTED_MONTHS)
-    return or_zero(ratio(F.sum(F.col("usual") * F.pow(_MEMORY, -month)), expected))
+def _remembered(units: str, memory: float) -> Column:
+    """An aggregate: all past ``units``, each month counting ``memory`` times the one after it."""
+    return F.sum(F.when(F.col("month") < 0, F.col(units) * F.pow(memory, -F.col("month"))))
+
+
+def _store_level(known: np.ndarray, past_curve: np.ndarray) -> Column:
+    """An aggregate: a store's steady units relative to the chain's curve since it first sold."""
+    weighted_curve = past_curve * _SHORT_MEMORY ** np.arange(len(past_curve), 0, -1)
+    since = np.cumsum(weighted_curve[::-1])[-1 - known]
+    expected = F.map_from_arrays(F.lit([0, *known.tolist()]), F.lit([0.0, *since.tolist()]))
+    return or_zero(ratio(_remembered("steady", _SHORT_MEMORY), expected[F.min("month")]))
+
+
+def _bulk_share(recency: np.ndarray, steady: np.ndarray, bulk: np.ndarray) -> Column:
+    """An aggregate: bulk units per steady one. They are rare, so the chain's count in as well."""
+    own_bulk, own_steady = (_remembered(name, _LONG_MEMORY) for name in ("bulk", "steady"))
+    return or_zero(ratio(own_bulk + float(recency @ bulk), own_steady + float(recency @ steady)))
 
 
 def store_forecast(orders: DataFrame, items: DataFrame, start: date, horizon: int = 6) -> DataFrame:
     """Forecast the units of each store with earlier sales, from the month of ``start`` onwards.
 
-    One store's months are too noisy to show a season, so the curve is fitted to the chain's monthly
-    totals, which are all that is collected. ``actual_units`` says what was really sold.
+    All history counts, with weights that fade. One store's months are too noisy to show a season,
+    so the curve is fitted to the chain's monthly totals, which are all that is collected. A fleet
+    order says little about next month, so bulk units are added back at their long-run share.
+    ``actual_units`` says what was really sold.
     """
     months, month = _store_months(orders, items, start), F.col("month")
-    chain = months.where(month.between(-FITTED_MONTHS, -1)).groupBy(month).agg(F.sum("usual"))
-    curve = _chain_curve(dict(chain.collect()), np.arange(-FITTED_MONTHS, horizon))
-    level = _store_level(curve[:FITTED_MONTHS])
+    chain = months.where(month < 0).groupBy(month).agg(*sums("steady", "bulk")).collect()
+    known, steady, bulk = np.array(sorted(chain)).reshape(-1, 3).T
+    known = known.astype(int)
+    curve = _chain_curve(known, steady, np.arange(known.min(initial=0), horizon))
+    uplift = 1 + _bulk_share(_LONG_MEMORY**-known, steady, bulk)
+    level = _store_level(known, curve[:-horizon]) * uplift
     forecasts = [
         F.struct(
             month_label(F.add_months(F.lit(start), ahead)).alias("month"),
             sum_where(month == ahead, F.col("sold")).alias("actual_units"),
             (level * float(chain_units)).alias("forecast_units"),
         )
-        for ahead, chain_units in enumerate(curve[FITTED_MONTHS:])
+        for ahead, chain_units in enumerate(curve[-horizon:])
     ]
     return (
         months.groupBy("store_id")

@@ -17,13 +17,12 @@ from chainring.sources.scratch import materialize_measured
 
 # A store's pace starts out as if it had shipped this many orders at the pace of the chain.
 _PRIOR_ORDERS = 10
-# Longer spans are mistyped dates rather than slow shipping, and count as this many days.
-_LONGEST_SPAN = 60
 
 
 def _log_days_until(day: str) -> Column:
-    days = F.least(F.datediff(day, "order_date"), F.lit(_LONGEST_SPAN))
-    return F.log1p(F.greatest(days, F.lit(0)))
+    """A signed logarithm: it keeps all spans apart, yet a mistyped century does not swamp them."""
+    days = F.datediff(day, "order_date")
+    return F.signum(days) * F.log1p(F.abs(days))
 
 
 def late_chances(raw_orders: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:

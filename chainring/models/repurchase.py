@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from chainring.models.logistic import learn_probability
 from chainring.operators.sales import dated
+from chainring.sources.scratch import materialize
 
+# Keen customers come back early, so days beyond the horizon learned from add only this much each.
+_LATER_DAYS = 0.2
 
-def _standing(order_days: DataFrame, cutoff: Column, months: int) -> DataFrame:
+
+def _standing(order_days: DataFrame, cutoff: Column, horizon: int) -> DataFrame:
     """What was known of each customer before ``cutoff``, and whether they ordered again in time."""
     day = F.col("order_date")
     age = F.when(day < cutoff, F.datediff(cutoff, day))
     return (
-        order_days.where(day < F.add_months(cutoff, months))
+        order_days.where(day < F.date_add(cutoff, horizon))
         .groupBy("customer_id")
         .agg(
             F.date_sub(cutoff, F.min(age)).alias("last_order"),
@@ -30,19 +34,30 @@ def _standing(order_days: DataFrame, cutoff: Column, months: int) -> DataFrame:
     )
 
 
+def _horizons(order_days: DataFrame, cutoff: Column, months: int) -> tuple[int, int]:
+    """The days asked about, and as many of them as leave half of the past visits to learn from."""
+    asked = F.datediff(F.add_months(cutoff, months), cutoff)
+    ages = order_days.groupBy(F.datediff(cutoff, "order_date").alias("age")).count()
+    median_age = F.percentile("age", 0.5, F.col("count")).cast("int")
+    return ages.where(F.col("age") > 0).agg(asked, F.least(asked, median_age)).first()
+
+
 def repurchase_chances(orders: DataFrame, cutoff: date, months: int = 6) -> DataFrame:
     """For each customer known before ``cutoff``, the chance of an order in the following months.
 
-    The model learns from the same question asked that many months earlier, whose answer was known
-    by the cutoff. ``repurchased`` says what really happened, to check the model against.
+    The model learns from the same question asked earlier, whose answer was known by the cutoff.
+    A short history can only answer it for a shorter horizon, and the chance is then scaled up.
+    ``repurchased`` says what really happened, to check the model against.
     """
-    order_days = dated(orders).select("customer_id", "order_date").distinct()
-    training = _standing(order_days, F.add_months(F.lit(cutoff), -months), months)
+    order_days = materialize(dated(orders).select("customer_id", "order_date").distinct())
+    asked, learned = _horizons(order_days, F.lit(cutoff), months)
+    training = _standing(order_days, F.date_sub(F.lit(cutoff), learned), learned)
     features = [
         *map(F.log1p, ("recency", "tenure", "visits", "visits_in_year")),
         F.col("recency") / F.col("tenure"),
     ]
-    probability = learn_probability(training, features, "repurchased")
-    return _standing(order_days, F.lit(cutoff), months).select(
+    staying_away = 1 - learn_probability(training, features, "repurchased")
+    probability = 1 - staying_away ** (1 + _LATER_DAYS * (asked - learned) / learned)
+    return _standing(order_days, F.lit(cutoff), asked).select(
         "customer_id", "last_order", "repurchased", probability.alias("probability")
     )

@@ -1,7 +1,8 @@
 """Each model against simple baselines on data it has not seen, and for leaks from that data."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from chainring.models.recommendations import recommendations
 from chainring.models.repurchase import repurchase_chances
 from chainring.models.segments import segments
 from chainring.sources.raw import Source
-from tests.support import assert_same_rows, data_folder, sql_rows
+from tests.support import assert_same_rows, data_folder, frame, sql_rows
 
 MIDYEAR = date(2024, 7, 1)
 
@@ -120,6 +121,16 @@ def test_repurchase_model_beats_a_constant_and_ranks_like_recency(spark, shop):
     assert _area_under_curve(scored.probability, outcome) >= by_recency - 0.03
 
 
+@pytest.mark.parametrize("first_day", ["2024-01-01", "2024-04-01"])
+def test_repurchase_model_learns_from_a_short_history(spark, first_day):
+    (orders,) = Source(spark, data_folder("sf0.1")).clean(ORDERS)
+    scored = repurchase_chances(orders.where(F.col("order_date") >= first_day), MIDYEAR).toPandas()
+    outcome = scored.repurchased
+    assert _squared_error(scored.probability, outcome) < _squared_error(outcome.mean(), outcome)
+    by_recency = _area_under_curve(pd.to_datetime(scored.last_order), outcome)
+    assert _area_under_curve(scored.probability, outcome) >= by_recency - 0.03
+
+
 def test_repurchase_model_does_not_see_later_orders(spark, messy_shop):
     (orders,) = Source(spark, messy_shop).clean(ORDERS)
     blind = repurchase_chances(orders.where(F.col("order_date") < MIDYEAR), MIDYEAR)
@@ -134,6 +145,16 @@ def test_late_shipment_model_beats_the_past_late_share(spark, shop):
     assert _squared_error(scored.probability, scored.is_late) <= 0.8 * constant
 
 
+def test_longer_promises_are_ever_less_likely_to_be_broken(spark, shop):
+    source, day = Source(spark, shop), date(2024, 3, 1)
+    promised = {-days: str(day + timedelta(days)) for days in (60, 90, 300)}
+    added = [(n, 1, 4, str(day), required, "2024-03-02", 1, 1) for n, required in promised.items()]
+    raw = source.raw(ORDERS).union(frame(spark, ORDERS.schema, added))
+    scored = late_chances(raw, *source.clean(ORDER_ITEMS), date(2024, 1, 1)).where("order_id < 0")
+    chances = dict(scored.select("order_id", "probability").collect())
+    assert chances[-60] > chances[-90] > chances[-300]
+
+
 def test_late_shipment_model_does_not_see_how_scored_orders_shipped(spark):
     source, cutoff = Source(spark, data_folder("sf0.001")), date(2024, 1, 1)
     raw, (items,) = source.raw(ORDERS), source.clean(ORDER_ITEMS)
@@ -158,6 +179,34 @@ def test_forecast_beats_the_last_month_and_the_yearly_mean(spark, scale):
         assert error < (baseline - forecast.actual_units).abs().sum()
 
 
+def _mean_forecast(spark, sales: list[tuple[int, date, int]]) -> dict[int, float]:
+    headers = [(n, store, day) for n, (store, day, _) in enumerate(sales)]
+    lines = [(n, 1, 1, units, Decimal(1), None) for n, (_, _, units) in enumerate(sales)]
+    orders = frame(spark, "order_id bigint, store_id bigint, order_date date", headers)
+    forecast = store_forecast(orders, frame(spark, ORDER_ITEMS.schema, lines), MIDYEAR, horizon=12)
+    return dict(forecast.groupBy("store_id").avg("forecast_units").collect())
+
+
+STEADY_SALES = [(1, date(2022 + n // 12, n % 12 + 1, 5), 2) for n in range(30)] * 50
+
+
+def test_old_sales_reach_the_forecast_and_stray_dates_do_not_wreck_it(spark):
+    old = [(2, date(2020, month, 5), 2) for month in range(1, 13)] * 50
+    strays = [(1, date(1900, 1, 1), 3), (3, date(1, 1, 1), 7)]
+    forecast = _mean_forecast(spark, STEADY_SALES + old + strays)
+    assert forecast[1] == pytest.approx(100, rel=0.05)
+    assert 0 < forecast[2] < 1 and forecast[3] == 0
+    assert 0 <= _mean_forecast(spark, strays)[1] < 1
+
+
+def test_all_units_of_a_fleet_order_reach_the_forecast(spark):
+    forecasts = [
+        _mean_forecast(spark, [*STEADY_SALES, (1, date(2023, 4, 9), units)])[1]
+        for units in (3000, 6000)
+    ]
+    assert forecasts == pytest.approx([200, 300], rel=0.2)
+
+
 def test_forecast_does_not_see_later_sales(spark, messy_shop):
     orders, items = Source(spark, messy_shop).clean(ORDERS, ORDER_ITEMS)
     blind = store_forecast(orders.where(F.col("order_date") < MIDYEAR), items, MIDYEAR)
@@ -180,11 +229,26 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, shop):
     assert hits >= 1.2 * baseline_hits
 
 
+@pytest.mark.parametrize("sample", [0, 7, 13])
+def test_recommendations_beat_the_best_sellers_on_sparse_purchases(spark, sample):
+    folder, sampled = data_folder("sf0.1"), f"customer_id % 18 = {sample}"
+    owned = _purchases(folder, f"order_date < '2024-07-01' AND {sampled}")
+    later = _purchases(folder, f"order_date >= '2024-07-01' AND {sampled}")
+    orders, items = Source(spark, folder).clean(ORDERS, ORDER_ITEMS)
+    offers = _offers(recommendations(orders.where(sampled), items, MIDYEAR))
+    chart, hits, baseline_hits = _most_bought_first(owned), 0, 0
+    for customer, products in owned.items():
+        hits += len(later[customer].intersection(offers[customer]))
+        best_sellers = [product for product in chart if product not in products][:10]
+        baseline_hits += len(later[customer].intersection(best_sellers))
+    assert hits >= 1.2 * baseline_hits > 0
+
+
 def test_without_rules_the_offers_are_exactly_the_best_sellers_left(spark, messy_shop):
     owned = _purchases(messy_shop, "order_date < '2024-07-01'")
     chart = _most_bought_first(owned)
     tables = Source(spark, messy_shop).clean(ORDERS, ORDER_ITEMS)
-    offers = _offers(recommendations(*tables, MIDYEAR, places=3, min_confidence=1))
+    offers = _offers(recommendations(*tables, MIDYEAR, places=3, offers_per_product=0))
     for customer, products in owned.items():
         assert offers[customer] == [product for product in chart if product not in products][:3]
 
