@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Spark's cast would also accept padding, missing zeros and a time after the day.
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-_BELOW_ANY_DECIMAL = 1e-40
+_BELOW_ANY_DECIMAL, _ABOVE_ANY_DECIMAL = 1e-40, 1e40
 
 
 def _is_bare_numeral(text: Column) -> Column:
@@ -34,10 +34,10 @@ def parse_integer(text: Column, sql_type: str = "bigint") -> Column:
 
 def parse_amount(text: Column, sql_type: str) -> Column:
     """A plain or scientific number as the decimal ``sql_type``, halves going away from zero."""
-    # Even try_cast raises on 1e-999999999, because it expands the power of ten.
-    has_exponent = text.contains("e") | text.contains("E")
-    vanishes = has_exponent & (F.abs(text.try_cast("double")) < _BELOW_ANY_DECIMAL)
-    return F.when(_is_bare_numeral(text), F.when(vanishes, "0").otherwise(text).try_cast(sql_type))
+    # Even try_cast raises on 1e-999999999 and 1e2147483647, because it expands the power of ten.
+    size = F.when(text.contains("e") | text.contains("E"), F.abs(text.try_cast("double")))
+    tame = F.when(size < _BELOW_ANY_DECIMAL, "0").when(size > _ABOVE_ANY_DECIMAL, None)
+    return F.when(_is_bare_numeral(text), tame.otherwise(text).try_cast(sql_type))
 
 
 def parse_day(text: Column) -> Column:

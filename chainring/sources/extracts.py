@@ -19,14 +19,55 @@ Options = Mapping[str, str | bool | int]
 
 # Files whose cells may span lines cannot be split between tasks, so written files stay modest.
 ROWS_PER_FILE = 1_000_000
+_ROW_IDS_PER_TASK = 2**33
+
+
+def _text_cells(entity: Entity) -> str:
+    # Spark's own conversion is too lenient for money: it reads "9,50" as 950.
+    return ", ".join(f"{name} string" for name in entity.columns)
+
+
+def _settings(options: Options | None) -> dict[str, str]:
+    return {"header": "true"} | {name.lower(): str(it) for name, it in (options or {}).items()}
 
 
 def _scan(
     reader: DataFrameReader | DataStreamReader, path: str, entity: Entity, options: Options | None
 ) -> DataFrame:
-    # Spark's own conversion is too lenient for money: it reads "9,50" as 950.
-    text_cells = ", ".join(f"{name} string" for name in entity.columns)
-    return reader.schema(text_cells).options(**{"header": True, **(options or {})}).csv(path)
+    return reader.schema(_text_cells(entity)).options(**_settings(options)).csv(path)
+
+
+def _lines(spark: SparkSession, path: str, settings: dict[str, str]) -> DataFrame:
+    """Each line's ``file_path`` and ``text``, and whether it ``is_first`` in its file.
+
+    Spark can tell a task's first row but not a file's, so each split gets a task of its own. That
+    takes a setting, which a session made for this scan keeps away from all other reads.
+    """
+    scanning = spark.newSession()
+    for name, value in spark.conf.getAll.items() - scanning.conf.getAll.items():
+        scanning.conf.set(name, value)
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    scanning.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+    scanning.conf.unset("spark.sql.files.maxPartitionNum")
+    opens_task = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK == 0
+    is_first = opens_task & (F.col("_metadata.file_block_start") == 0)
+    lines = scanning.read.options(**settings).text(path)
+    in_own_session = spark.sql("SELECT '' AS file_path, '' AS text, false AS is_first LIMIT 0")
+    return in_own_session.union(lines.select("_metadata.file_path", "value", is_first))
+
+
+def _scan_by_line(
+    spark: SparkSession, path: str, entity: Entity, settings: dict[str, str]
+) -> DataFrame:
+    """Spark's CSV reader would skip lines of tabs, and take line 2 for the header if 1 is blank."""
+    text, has_header = F.col("text"), settings["header"].lower() == "true"
+    if charset := settings.get("encoding") or settings.get("charset"):
+        text = F.decode(text.cast("binary"), charset)
+    skipped = (F.col("is_first") & F.lit(has_header)) | (F.trim(text) == "")
+    if "comment" in settings:
+        skipped |= text.startswith(settings["comment"])
+    cells = F.inline(F.array(F.from_csv(text, _text_cells(entity), settings)))
+    return _lines(spark, path, settings).where(~skipped).select("file_path", cells)
 
 
 def _typed_cells(entity: Entity) -> Column:
@@ -41,19 +82,28 @@ def read_extract(
     entity: Entity,
     options: Options | None = None,
     with_file_path: bool = False,
+    regular: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, into the entity's declared columns.
 
-    ``options`` go to Spark's CSV reader. ``with_file_path`` adds the file that a row came from.
+    Line 1 is the header, and each other line gives a row unless it is empty or all spaces. Files
+    are read faster if they are known to be ``regular``: without a blank line 1 or lines of tabs.
+    Files whose cells may span lines are taken to be so.
+
+    ``options`` go to Spark's CSV parser. ``with_file_path`` adds the file that a row came from.
     """
-    origin = [F.col("_metadata.file_path")] if with_file_path else []
-    return _scan(spark.read, path, entity, options).select(*origin, _typed_cells(entity))
+    settings = _settings(options)
+    if regular or settings.get("multiline", "").lower() == "true":
+        rows = _scan(spark.read, path, entity, options).select("_metadata.file_path", "*")
+    else:
+        rows = _scan_by_line(spark, path, entity, settings)
+    return rows.select(*(["file_path"] if with_file_path else []), _typed_cells(entity))
 
 
 def watch_extracts(
     spark: SparkSession, folder: str, entity: Entity, options: Options | None = None
 ) -> DataFrame:
-    """The rows of the CSV files that appear in ``folder``, as a stream."""
+    """The rows of the regular CSV files that appear in ``folder``, as a stream."""
     return _scan(spark.readStream, folder, entity, options).select(_typed_cells(entity))
 
 
