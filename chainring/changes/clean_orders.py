@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.changes.feed import newest_records
-from chainring.changes.per_order import PerOrderTable
+from chainring.changes.per_order import SeededTable
 from chainring.entities import ORDERS
 from chainring.operators.cleaning import clean
 
@@ -21,7 +21,7 @@ def current_clean_orders(records: DataFrame) -> DataFrame:
     return clean(newest_records(records), ORDERS).drop("required_date")
 
 
-class CleanOrders(PerOrderTable):
+class CleanOrders(SeededTable):
     """An order's newest record replaces its rows if it is clean, and deletes them if it is not.
 
     ``change_id`` names the deciding record, and is null for rows that the log has not touched.
@@ -30,6 +30,5 @@ class CleanOrders(PerOrderTable):
     def __init__(self, spark: SparkSession, folder: str, block_size: int | None = None):
         super().__init__(spark, folder, SCHEMA, current_clean_orders, block_size)
 
-    def start_from(self, orders: DataFrame) -> None:
-        """Fill the table with the clean orders of the extract that the log continues."""
-        self.rows.overwrite(orders.withColumn("change_id", F.lit(None).cast("bigint")))
+    def start_from(self, rows: DataFrame) -> None:
+        super().start_from(rows.withColumn("change_id", F.lit(None).cast("bigint")))

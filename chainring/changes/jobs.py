@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainring.changes.clean_orders import CleanOrders, current_clean_orders
 from chainring.changes.feed import landed_before, landing_batches
 from chainring.changes.monthly_units import MonthlyUnits
-from chainring.changes.status_history import StatusHistory, dwell_times, status_periods
+from chainring.changes.status_history import StatusHistory, dwell_times
 from chainring.changes.versions import differences, publish_version
 from chainring.entities import ORDER_ITEMS, ORDERS, STORES
 from chainring.sources.raw import Source
@@ -55,7 +55,7 @@ def order_status_history(
 
 def status_dwell_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long orders stay in each status at each store, to show where they get stuck."""
-    return dwell_times(status_periods(Source(spark, source_dir).feed()))
+    return dwell_times(Source(spark, source_dir).feed())
 
 
 def orders_version_diff(

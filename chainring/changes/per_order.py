@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainring.changes.feed import with_order_id
 from chainring.entities import FEED_SCHEMA
+from chainring.operators.copies import COPIES, counted
 from chainring.operators.joins import spread_join
 from chainring.sources.partitioning import by_id_block
 from chainring.sources.tables import PartitionedTable
@@ -46,10 +48,19 @@ class PerOrderTable:
         if touched:
             changed = batch.select("order_id").distinct()
             records = spread_join(self._log.read(touched), changed, "order_id", "left_semi")
-            unchanged = spread_join(self.rows.read(touched), changed, "order_id", "left_anti")
-            self.rows.replace(touched, unchanged.unionByName(self._derive(records)))
+            merged = self._merged(self.rows.read(touched), changed, self._derive(records))
+            self.rows.replace(touched, merged)
         return touched
 
+    def partitions_of(self, batch: DataFrame) -> list:
+        return self.rows.partitioning.values_in(with_order_id(batch))
+
+    def preview(self, batch: DataFrame) -> DataFrame:
+        """The rows that the batch's orders will have once it is merged."""
+        logged, changed = self._log.read(self.partitions_of(batch)), batch.select("order_id")
+        earlier = spread_join(logged, changed.distinct(), "order_id", "left_semi")
+        return self._derive(earlier.unionByName(with_order_id(batch)))
+
     def compact(self, partitions: Collection) -> None:
         """Rewrite partitions of the log in few files and without repeats, between two merges.
 
@@ -59,3 +70,18 @@ class PerOrderTable:
 
     def read(self) -> DataFrame:
         return self.rows.read()
+
+    def _merged(self, stored: DataFrame, changed: DataFrame, derived: DataFrame) -> DataFrame:
+        unchanged = spread_join(stored, changed, "order_id", "left_anti")
+        return unchanged.unionByName(derived.select(*stored.columns))
+
+
+class SeededTable(PerOrderTable):
+    """A ``PerOrderTable`` that starts from source rows, any of which may be copied many times."""
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill the table with the rows of the extract that the log continues."""
+        self.rows.overwrite(counted(rows))
+
+    def _merged(self, stored: DataFrame, changed: DataFrame, derived: DataFrame) -> DataFrame:
+        return super()._merged(counted(stored), changed, derived.withColumn(COPIES, F.lit(1)))

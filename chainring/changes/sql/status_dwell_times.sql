@@ -1,8 +1,8 @@
 WITH openings AS (
     SELECT * FROM records
     WHERE order_id IS NOT NULL
-    QUALIFY [order_status, store_id, staff_id] IS DISTINCT FROM
-        lag([order_status, store_id, staff_id])
+    QUALIFY [order_status, store_id] IS DISTINCT FROM
+        lag([order_status, store_id])
         OVER (PARTITION BY order_id ORDER BY updated_at, change_id)
 ),
 periods AS (

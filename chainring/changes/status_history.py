@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.changes.feed import RECORD_ORDER, with_order_id
 from chainring.changes.per_order import PerOrderTable
 from chainring.operators.windows import SlicedWindow
+from chainring.sources.scratch import materialize
 
 TRACKED = ("order_status", "store_id", "staff_id")
 
@@ -17,17 +20,16 @@ SCHEMA = """
 """
 
 
-def status_periods(records: DataFrame) -> DataFrame:
-    """One row per run of an order's consecutive records that agree in the tracked columns.
+def status_periods(records: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
+    """One row per run of an order's consecutive records that agree in the ``tracked`` columns.
 
     A period lasts until the next one starts, and the last has no ``valid_to``.
     """
-    window, state = SlicedWindow(["order_id"], RECORD_ORDER), F.struct(*TRACKED)
-    distinct = with_order_id(records).select("order_id", *RECORD_ORDER, *TRACKED).distinct()
+    window, state = SlicedWindow(["order_id"], RECORD_ORDER), F.struct(*tracked)
+    distinct = with_order_id(records).select("order_id", *RECORD_ORDER, *tracked).distinct()
     opens_period = ~state.eqNullSafe(F.col("previous"))
-    numbered = window.running_sum(
-        window.lag(window.slice(distinct), state), opens_period.cast("int")
-    )
+    lagged = materialize(window.lag(window.slice(distinct), state))
+    numbered = window.running_sum(lagged, opens_period.cast("int"))
     # The record that opens a period also goes to the period before, to end it.
     number = F.col("running").cast("int")
     periods = F.when(opens_period & (number > 1), F.array(number, number - 1))
@@ -36,7 +38,7 @@ def status_periods(records: DataFrame) -> DataFrame:
         numbered.withColumn("version_no", F.explode(periods.otherwise(F.array(number))))
         .groupBy("order_id", "version_no")
         .agg(
-            *[F.max(F.when(is_member, F.col(name))).alias(name) for name in TRACKED],
+            *[F.max(F.when(is_member, F.col(name))).alias(name) for name in tracked],
             F.min("updated_at").alias("valid_from"),
             F.max(F.when(~is_member, F.col("updated_at"))).alias("valid_to"),
             F.count_if(is_member).alias("record_count"),
@@ -51,8 +53,12 @@ class StatusHistory(PerOrderTable):
         super().__init__(spark, folder, SCHEMA, status_periods, block_size)
 
 
-def dwell_times(periods: DataFrame) -> DataFrame:
-    """Per store and status, how many hours the ended periods lasted, and how many are open."""
+def dwell_times(records: DataFrame) -> DataFrame:
+    """Per store and status, how many hours the ended stays lasted, and how many are open.
+
+    A stay ends when the order changes its status or its store. A change of seller does not end it.
+    """
+    periods = status_periods(records, ("order_status", "store_id"))
     hours = (F.col("valid_to") - F.col("valid_from")).cast("decimal(20,6)").cast("double") / 3600
     return periods.groupBy("store_id", "order_status").agg(
         F.count("valid_to").alias("ended_periods"),

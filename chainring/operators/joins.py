@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from math import ceil
@@ -15,6 +16,7 @@ _MIN_SIGHTINGS = 20
 _SALTED_KEYS = 100
 # Salts land on tasks by hash, so each stands for only a quarter of a task's even share of rows.
 _SALTS_PER_TASK = 4
+_RECENT_HOT_KEYS: deque[tuple[tuple, dict]] = deque(maxlen=64)
 
 
 def spread_join(
@@ -38,12 +40,20 @@ def spread_join(
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict:
-    """The most frequent values of ``key``, each with its estimated share. This scans ``rows``."""
-    probed = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0)
-    counts = probed.rollup(key).count().where(F.col("count") >= _MIN_SIGHTINGS)
-    sightings = dict(counts.orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
-    total = sightings.pop(None, 0)
-    return {value: count / total for value, count in sightings.items()}
+    """The most frequent values of ``key``, each with its estimated share.
+
+    This scans the column, once for as long as the plan and the files behind it stay the same.
+    """
+    keys = rows.select(key).dropna()
+    table = keys.semanticHash(), hash(frozenset(keys.inputFiles()))
+    if (shares := dict(_RECENT_HOT_KEYS.copy()).get(table)) is None:
+        counts = keys.sample(_PROBED_SHARE, seed=0).rollup(key).count()
+        often = counts.where(F.col("count") >= _MIN_SIGHTINGS)
+        sightings = dict(often.orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
+        total = sightings.pop(None, 0)
+        shares = {value: count / total for value, count in sightings.items()}
+        _RECENT_HOT_KEYS.append((table, shares))
+    return shares
 
 
 def salted_join(
@@ -54,7 +64,8 @@ def salted_join(
     Adaptive execution finds skew by bytes, and copies compress to almost none. So the rows of
     ``hot`` keys are salted with the task that read them, and their partners in ``other`` are
     repeated for each salt. A key gets salts by its share, which makes a few per task in all.
-    Which keys count as hot changes the balance of the tasks, never the result.
+    Which keys count as hot changes the balance of the tasks, never the result. A row number
+    would split a key within one task too, but could move rows when a lost task runs again.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:

@@ -19,12 +19,17 @@ REVENUE_BY_STATE_AND_BRAND = """
         FROM products JOIN brands USING (brand_id)
         GROUP BY ALL
     ),
+    lines AS (
+        SELECT order_id, product_id, list_price - discount AS unit_value, sum(quantity) AS quantity
+        FROM order_items
+        GROUP BY ALL
+    ),
     sales AS (
-        SELECT state, brand_name, customer_id, list_price - discount AS unit_value,
+        SELECT state, brand_name, customer_id, unit_value,
                quantity * headers.copies * buyers.copies * branded.copies AS units
         FROM headers
         JOIN buyers USING (customer_id)
-        JOIN order_items USING (order_id)
+        JOIN lines USING (order_id)
         JOIN branded USING (product_id)
     )
     SELECT state, brand_name, sum(units) AS units, count(DISTINCT customer_id) AS customers,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,11 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainring.functions.measures import or_zero
+from chainring.operators.joins import shuffle_partitions
 from chainring.sources.folders import make_folder, numbered_folders
 
-ID_PARTITIONS = 4096
-_SMALLEST_BLOCK = 2**16
-
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -55,29 +52,28 @@ def by_id_block(key: str, folder: str, block_size: int | None = None) -> Partiti
     """Deal blocks of consecutive values of the never-null ``key`` out to the partitions in turn.
 
     Changes cluster in recent ids, so they touch few partitions, where hashed ids would touch all.
-    Unless it is given, the block size is fitted to the first rows seen. Either way it is noted in
-    ``folder`` and holds from then on, since stored rows could not be found under another.
+    Where an id goes never depends on the rows seen. Unless ``block_size`` is given, blocks widen
+    with the square root of the id, and the number of partitions follows the session's parallelism.
+    Both choices are noted in ``folder`` at first use and hold from then on.
     """
 
     def value_for(rows: DataFrame) -> Column:
-        noted = numbered_folders(rows.sparkSession, folder, "block_size")
-        size = noted[0] if noted else block_size or _fitted_block_size(rows, key)
-        if size and not noted:
-            make_folder(rows.sparkSession, f"{folder}/block_size={size}")
-        block = F.call_function("div", F.col(key), F.lit(size or _SMALLEST_BLOCK))
-        return F.pmod(block, F.lit(ID_PARTITIONS)).cast("int")
+        def noted(name: str, proposed: int) -> int:
+            earlier = numbered_folders(rows.sparkSession, folder, name)
+            if not earlier:
+                make_folder(rows.sparkSession, f"{folder}/{name}={proposed}")
+            return earlier[0] if earlier else proposed
+
+        # An odd number, so that ids spaced by a power of two still reach all partitions.
+        partitions = noted("partitions", 2 * shuffle_partitions(rows) + 1)
+        size = noted("block_size", block_size or 0)
+        block = F.call_function("div", F.col(key), F.lit(size) if size else _growing_width(key))
+        return F.pmod(block, F.lit(partitions)).cast("int")
 
     return Partitioning("id_block", value_for)
 
 
-def _fitted_block_size(rows: DataFrame, key: str) -> int | None:
-    """A size that suits these ids however sparse they are, or None without any.
-
-    Both the number of blocks and the rows in each grow with the square root of the row count: a
-    million rows fill 4 blocks and a trillion nearly all partitions. Stray ids are disregarded.
-    """
-    count, ends = rows.agg(F.count(key), F.percentile_approx(key, [0.001, 0.999])).first()
-    if not count:
-        return None
-    blocks = math.ceil(math.sqrt(count / _SMALLEST_BLOCK))
-    return min(max((ends[1] - ends[0]) // blocks, _SMALLEST_BLOCK), 2**62)
+def _growing_width(key: str) -> Column:
+    """16,384 for ids up to a million, doubling with each fourfold id up to 16.8 million."""
+    bits = F.floor(F.log2(F.abs(F.col(key).cast("double")) + 1) / 2) + 5
+    return F.pow(2, F.least(F.greatest(bits, F.lit(14)), F.lit(24))).cast("bigint")

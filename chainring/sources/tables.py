@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainring.operators.copies import COPIES, repeated
 from chainring.sources.folders import exists, partition_values
 from chainring.sources.partitioning import Partitioning
 
@@ -95,6 +96,7 @@ class PartitionedTable:
     """A Parquet table that is read and rewritten by partition. It starts out empty.
 
     ``schema`` is that of the rows passed in and out; the partition column is derived from them.
+    Rows passed in may have a count of ``copies``, and are then stored that often.
     """
 
     def __init__(
@@ -111,8 +113,8 @@ class PartitionedTable:
         folders = [folder for folder in folders if exists(self.spark, folder)]
         if not folders:
             return _no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders)
 
     def append(self, rows: DataFrame) -> list:
         """Add rows, and return the partitions that they went to."""
@@ -121,19 +123,23 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the whole table."""
-        self._swap(self._stored_partitions(), rows)
+        self._swap(self.stored_partitions(), rows)
 
     def replace(self, partitions: Collection, rows: DataFrame) -> None:
         """Make ``rows`` the content of the given partitions, leaving all other files untouched."""
-        self._swap(self._stored_partitions() & set(map(str, partitions)), rows)
+        self._swap(self.stored_partitions() & set(map(str, partitions)), rows)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Rows ready to write: a small partition in one task, a large one split between many."""
-        placed = self.partitioning.assign(rows.select(*self.schema.names))
-        return placed.hint("rebalance", self.partitioning.column)
+        counts = [COPIES] if COPIES in rows.columns and COPIES not in self.schema.names else []
+        placed = self.partitioning.assign(rows.select(*self.schema.names, *counts))
+        return repeated(placed, self._by_partition) if counts else self._by_partition(placed)
 
-    def _stored_partitions(self) -> set[str]:
+    def stored_partitions(self) -> set[str]:
         return partition_values(self.spark, self.path, self.partitioning.column)
 
+    def _by_partition(self, placed: DataFrame) -> DataFrame:
+        return placed.hint("rebalance", self.partitioning.column)
+
     def _swap(self, outdated: set[str], rows: DataFrame) -> None:
         _swap_partitions(self.arranged(rows), self.path, self.partitioning.column, outdated)

@@ -7,12 +7,18 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainring.sources.folders import partition_values
 from chainring.sources.partitioning import Partitioning
 from chainring.sources.tables import PartitionedTable, write_partitions
 
+BATCHES_BETWEEN_COMPACTIONS = 32
+
 
 class BatchLog:
-    """Rows filed by partition and batch, so that a repeated batch overwrites its own files."""
+    """Rows filed by partition and batch, so that a repeated batch overwrites its own files.
+
+    Every so many batches, the folders of earlier ones are merged into their partitions.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
         self._table = PartitionedTable(spark, path, f"{schema}, batch_id bigint", partitioning)
@@ -20,9 +26,23 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> list:
         """File a batch's rows, and return the partitions that they went to."""
-        stamped = self._table.arranged(rows.withColumn("batch_id", F.lit(batch_id)))
-        folders = [self.partitioning.column, "batch_id"]
-        return write_partitions(stamped, self._table.path, folders, "overwrite")
+        stamped = self._table.arranged(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        filed, folders = stamped.withColumn("batch", F.lit(batch_id)), [self.partitioning.column]
+        return write_partitions(filed, self._table.path, [*folders, "batch"], "overwrite")
+
+    def begin(self, batch_id: int) -> None:
+        """Compact the log if that is due. Call it before a batch reads or writes anything here."""
+        if batch_id % BATCHES_BETWEEN_COMPACTIONS:
+            return
+        table = self._table
+        folder = f"{table.path}/{self.partitioning.column}"
+        scattered = [
+            value
+            for value in table.stored_partitions()
+            if len(partition_values(table.spark, f"{folder}={value}", "batch")) > 1
+        ]
+        if scattered:
+            table.replace(scattered, table.read(scattered).where(F.col("batch_id") < batch_id))
 
     def before(self, batch_id: int, partitions: Collection) -> DataFrame:
         """What earlier batches wrote to the given partitions."""
@@ -41,6 +61,7 @@ def log_first_deliveries(log: BatchLog, records: DataFrame, batch_id: int) -> li
 
     A redelivery equals its original in every column, so only its own partition is searched.
     """
+    log.begin(batch_id)
     known = log.before(batch_id, log.partitioning.values_in(records))
     # An aggregate rather than an anti join, so that copies collapse before the shuffle.
     deliveries = records.withColumn("known", F.lit(False)).unionByName(

@@ -42,7 +42,7 @@ def monthly_units(warehouse: Warehouse, inbox: str) -> Wired:
     """Orders and stores are the warehouse's clean tables as they stand at the start."""
     orders, stores = warehouse.clean(ORDERS, STORES)
     job = LiveMonthlyUnits(warehouse.spark, warehouse.folder("streams", "monthly_units"), stores)
-    job.index_orders(orders)
+    job.index_stored_orders(orders)
     return job, _extracts(warehouse, inbox, ORDER_ITEMS)
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainring.changes.feed import RECORD_ORDER, newest
+from chainring.changes.feed import RECORD_ORDER, newest, with_order_id
 from chainring.changes.per_order import PerOrderTable
 from chainring.changes.totals import RunningTotals
 from chainring.entities import PLACED, REJECTED, SHIPPED
@@ -123,7 +123,8 @@ class OverdueAlerts(BatchwiseJob):
     """Keep an alert for each placed order that was not closed in time.
 
     The clock is the latest change time read, so an order falls due without a record of its own.
-    A late record that shows the order closed in time withdraws its alert.
+    A late record that shows the order closed in time withdraws its alert. A calendar of pending
+    deadlines says which partitions the clock affects, so that a batch reads no others.
     """
 
     def __init__(
@@ -138,27 +139,49 @@ class OverdueAlerts(BatchwiseJob):
         self._unmet = PerOrderTable(spark, f"{folder}/unmet", ALERT_SCHEMA, derive, block_size)
         layout = self._unmet.rows.partitioning
         self._alerts = PartitionedTable(spark, f"{folder}/rows", ALERT_SCHEMA, layout)
+        self._allowed = allowed
+        self._calendar = PartitionedTable(
+            spark, f"{folder}/calendar", "id_block int, deadline timestamp_ntz", by_week("deadline")
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         before, now = self._advance_clock(batch, batch_id)
-        watched, due = self._unmet.rows, F.col("deadline") < now
-        changed = self._unmet.merge(batch)
-        newly_due = watched.read().where(due & (F.col("deadline") >= before))
-        touched = {*changed, *watched.partitioning.values_in(newly_due)}
-        self._alerts.replace(touched, watched.read(touched).where(due))
+        touched = {*self._unmet.merge(batch), *self._falling_due(before, now)}
+        due = F.col("deadline") < F.lit(now).cast("timestamp_ntz")
+        self._note_deadlines(batch, due)
+        self._alerts.replace(touched, self._unmet.rows.read(touched).where(due))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def _advance_clock(self, batch: DataFrame, batch_id: int) -> list[Column]:
+    def _note_deadlines(self, batch: DataFrame, due: Column) -> None:
+        """Note for each partition the hours in which its orders may yet fall due."""
+        placings = with_order_id(batch).where(F.col("order_status") == PLACED)
+        deadlines = placings.withColumn("deadline", F.col("updated_at") + F.lit(self._allowed))
+        hour = F.concat(F.substring(F.col("deadline").cast("string"), 1, 13), F.lit(":00:00"))
+        pending = self._alerts.partitioning.assign(deadlines.where(~due))
+        self._calendar.append(
+            pending.select("id_block", hour.cast("timestamp_ntz").alias("deadline")).distinct()
+        )
+
+    def _falling_due(self, before: str | None, now: str | None) -> list:
+        """The partitions with a deadline in the hours that the clock has just gone through."""
+        if before is None:
+            return []
+        first_week = str(date.fromisoformat(before[:10]) - timedelta(days=6))
+        weeks = [week for week in self._calendar.stored_partitions() if first_week <= week <= now]
+        passed = F.col("deadline").cast("string").between(before[:13], now)
+        blocks = self._calendar.read(weeks).where(passed).select("id_block").distinct()
+        return [row.id_block for row in blocks.collect()]
+
+    def _advance_clock(self, batch: DataFrame, batch_id: int) -> tuple[str | None, str | None]:
         """Store the clock as of this batch, and return it as it was before and is now."""
         times = batch.selectExpr("CAST(NULL AS timestamp_ntz) AS before", "updated_at AS now")
         if batch_id > 0:
             times = times.union(self._stored_clock(batch_id - 1).select("now", "now"))
         clock = times.agg(F.max("before").alias("before"), F.max("now").alias("now"))
         clock.write.parquet(f"{self.folder}/clock/batch_id={batch_id}", "overwrite")
-        stored = self._stored_clock(batch_id).selectExpr("string(before)", "string(now)").first()
-        return [F.lit(time).cast("timestamp_ntz") for time in stored]
+        return self._stored_clock(batch_id).selectExpr("string(before)", "string(now)").first()
 
     def _stored_clock(self, batch_id: int) -> DataFrame:
         reader = self.spark.read.schema("before timestamp_ntz, now timestamp_ntz")

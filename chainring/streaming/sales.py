@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from chainring.changes.monthly_units import MonthlyUnits
 from chainring.entities import ORDER_ITEMS, ORDERS
 from chainring.functions.money import line_value
 from chainring.operators.cleaning import clean
+from chainring.operators.copies import COPIES, counted
+from chainring.operators.joins import spread_join
+from chainring.sources.folders import exists, make_folder
 from chainring.sources.partitioning import by_id_block, by_year
 from chainring.sources.tables import PartitionedTable
 from chainring.streaming.batch_log import BatchLog
@@ -38,7 +43,14 @@ class LiveMonthlyUnits(BatchwiseJob):
 
     def index_orders(self, orders: DataFrame) -> None:
         """File the clean orders by id, so that a batch of lines need not scan them all."""
-        self._headers.overwrite(orders)
+        self._headers.overwrite(counted(orders.select(*self._headers.schema.names)))
+
+    def index_stored_orders(self, orders: DataFrame) -> None:
+        """``index_orders`` for a stored table, unless these very files were indexed before."""
+        files = sha256(repr(sorted(orders.inputFiles())).encode()).hexdigest()
+        if not exists(self.spark, f"{self.folder}/indexed={files}"):
+            self.index_orders(orders)
+            make_folder(self.spark, f"{self.folder}/indexed={files}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         items = clean(batch, ORDER_ITEMS)
@@ -60,29 +72,36 @@ def headers_and_lines(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
 
 
 def _matches(with_headers: DataFrame, with_lines: DataFrame) -> DataFrame:
-    headers = with_headers.where(F.col("header").isNotNull()).select("order_id", "header.*")
-    lines = with_lines.where(F.col("line").isNotNull()).select("order_id", "line.*")
-    return headers.join(lines, "order_id")
+    def side(arrivals: DataFrame, name: str) -> DataFrame:
+        copies = F.col(COPIES).alias(f"{name}s")
+        return arrivals.where(F.col(name).isNotNull()).select("order_id", f"{name}.*", copies)
+
+    sales = spread_join(side(with_lines, "line"), side(with_headers, "header"), "order_id")
+    return sales.withColumn(COPIES, F.col("headers") * F.col("lines")).drop("headers", "lines")
 
 
 class SalesJoin(BatchwiseJob):
     """Append each sale once both its header and its line have come, in whichever order.
 
-    The stream is that of ``headers_and_lines``.
+    The stream is that of ``headers_and_lines``. Copies of a row wait and join as one counted row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, block_size: int | None = None):
         super().__init__(spark, folder)
         layout = by_id_block("order_id", folder, block_size)
-        arrivals = f"order_id bigint, header struct<{_HEADER}>, line struct<{_LINE}>"
+        arrivals = f"order_id bigint, header struct<{_HEADER}>, line struct<{_LINE}>, copies long"
         sales = f"order_id bigint, {_HEADER}, {_LINE}"
         self._arrivals = BatchLog(spark, f"{folder}/arrivals", arrivals, layout)
         self._sales = BatchLog(spark, f"{folder}/rows", sales, layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._arrivals.before(batch_id, self._arrivals.write(batch, batch_id))
-        of_new_headers = _matches(batch, earlier.unionByName(batch))
-        self._sales.write(of_new_headers.unionByName(_matches(earlier, batch)), batch_id)
+        for log in (self._arrivals, self._sales):
+            log.begin(batch_id)
+        touched = self._arrivals.write(counted(batch), batch_id)
+        new = self._arrivals.of(batch_id, touched)
+        earlier = self._arrivals.before(batch_id, touched)
+        of_new_headers = _matches(new, earlier.unionByName(new))
+        self._sales.write(of_new_headers.unionByName(_matches(earlier, new)), batch_id)
 
     def read(self) -> DataFrame:
         return self._sales.read()

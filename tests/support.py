@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
@@ -106,6 +108,30 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+@contextmanager
+def largest_shuffle_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function for afterwards: the most shuffled rows that a task of the block has read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    tracker, scheduler = context.statusTracker(), context._jsc.sc()
+
+    def largest() -> int:
+        scheduler.listenerBus().waitUntilEmpty()
+        jobs, most = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)), 0
+        for stage in {stage for job in jobs for stage in job.stageIds}:
+            tasks = scheduler.statusStore().taskList(stage, 0, 10_000).iterator()
+            while tasks.hasNext():
+                read = tasks.next().taskMetrics().get().shuffleReadMetrics()
+                most = max(most, read.recordsRead())
+        assert most, "nothing was shuffled"
+        return most
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield largest
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 class Answer(NamedTuple):
     """A result that has been computed."""
 

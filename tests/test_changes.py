@@ -2,10 +2,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainring.changes.clean_orders import CleanOrders, current_clean_orders
 from chainring.changes.monthly_units import MonthlyUnits
-from chainring.changes.status_history import StatusHistory
+from chainring.changes.status_history import StatusHistory, dwell_times
 from chainring.changes.versions import differences, order_version, publish_version
 from chainring.entities import FEED_SCHEMA, ORDER_ITEMS, ORDERS
 from chainring.operators.cleaning import clean
@@ -40,6 +41,32 @@ def test_upsert_is_decided_by_the_newest_record_whenever_it_comes(spark, tmp_pat
     assert data_files(tmp_path / "rows" / "id_block=3") == untouched
 
 
+def test_a_merge_of_one_order_rewrites_one_of_many_partitions(spark, tmp_path):
+    table = CleanOrders(spark, str(tmp_path))
+    first = frame(spark, FEED_SCHEMA, [change(-1, 5, at=1), change(-2, 999_999_999, at=1)])
+    table.merge(first)
+    ids = F.explode(F.sequence(F.lit(10), F.lit(999_000_000), F.lit(50_000)))
+    many = first.limit(1).withColumn("order_id", ids)
+    table.merge(many.withColumn("change_id", F.col("order_id")))
+    before = data_files(tmp_path / "rows")
+    assert len(table.merge(frame(spark, FEED_SCHEMA, [change(-3, 5, at=2)]))) == 1
+    assert len(before) > 10 and len(before - data_files(tmp_path / "rows")) == 1
+
+
+def test_a_change_of_seller_does_not_end_a_stay(spark):
+    placed = [change(n, 7, at=10 * n, order_status=1, staff_id=n) for n in (0, 1, 1)]
+    moved = [change(3, 8, at=0, order_status=None), change(4, 8, at=0, store_id=2)]
+    assert_same_rows(
+        dwell_times(frame(spark, FEED_SCHEMA, [*placed, change(2, 7, at=20), *moved])),
+        [
+            (1, 1, 1, 0, 20.0, 20.0),
+            (1, 4, 0, 1, None, None),
+            (1, None, 1, 0, 0.0, 0.0),
+            (2, 4, 0, 1, None, None),
+        ],
+    )
+
+
 def test_a_late_record_splits_a_stored_period(spark, tmp_path):
     history = StatusHistory(spark, str(tmp_path))
     columns = ["version_no", "order_status", "valid_from", "valid_to", "record_count"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chainring.operators.graphs import connected_components, page_rank, shortest_paths
 from chainring.operators.itemsets import frequent_pairs, frequent_sets
-from chainring.operators.joins import hot_keys, salted_join, spread_join
+from chainring.operators.joins import hot_keys, lookup_join, salted_join, spread_join
 from chainring.operators.windows import SlicedWindow, exact_medians, ranked, with_quantile_scores
 from tests.support import assert_same_rows, frame
 
@@ -26,6 +26,7 @@ def test_spread_and_salted_joins_give_the_rows_of_a_plain_join(spark, many_tasks
     other = frame(spark, "k int, b int", [(1, 6), (1, 7), (None, 8), (3, 9)])
     expected = rows.join(other, "k", how).collect()
     assert_same_rows(spread_join(rows, other, "k", how), expected)
+    assert_same_rows(lookup_join(rows, other, "k", "a", how), expected)
     assert_same_rows(salted_join(rows, other, "k", how, hot={1: 0.6, 2: 0.001, 3: 0.2}), expected)
 
 

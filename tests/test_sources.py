@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chainring.entities import BRANDS, ORDER_ITEMS
 from chainring.sources.extracts import read_extract, write_extract
-from chainring.sources.partitioning import ID_PARTITIONS, by_id_block, by_month
+from chainring.sources.partitioning import by_id_block, by_month
 from chainring.sources.raw import Source
 from chainring.sources.scratch import materialize, materialize_measured, shared_folder
 from chainring.sources.tables import PartitionedTable, Table
@@ -30,6 +30,27 @@ def test_bad_cells_become_null_and_no_line_is_lost(spark, tmp_path):
     )
 
 
+def test_a_huge_exponent_is_a_malformed_amount(spark, tmp_path):
+    # Deliberately absurd prices, made up for the test.
+    prices = ["1e2147483647", "12e2147483646", "-1E99999999999", "0e2147483647", "1e2"]
+    (tmp_path / "lines.csv").write_text("h\n" + "".join(f"1,1,1,1,{price}\n" for price in prices))
+    amounts = read_extract(spark, str(tmp_path), ORDER_ITEMS).select("list_price")
+    assert_same_rows(amounts, [(None,)] * 3 + [(Decimal("0.00"),), (Decimal("100.00"),)])
+
+
+@pytest.mark.parametrize("split_bytes", ["4", "128m"])
+def test_only_line_one_and_lines_of_spaces_give_no_row(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    files = {"a": "\n1,x\n2,y\n", "b": "id\n\t\n3,z\n  \n \t\n", "c": "\t\n\n4,w\n", "d": "\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    rows = read_extract(spark, str(tmp_path), BRANDS, with_file_path=True).collect()
+    assert_same_rows(
+        [(Path(path).name, *cells) for path, *cells in rows],
+        [("a", 1, "x"), ("a", 2, "y"), ("b", 3, "z"), ("c", 4, "w"), *[("b", None, None)] * 2],
+    )
+
+
 def test_each_file_has_its_own_header_and_path(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,name\n1,"Say \\"hi\\", twice"\n')
     (tmp_path / "b.csv").write_text('name,id\n2,""\n')
@@ -47,6 +68,14 @@ def test_reader_options_pass_through(spark, tmp_path):
     assert_same_rows(source.raw(BRANDS), [(1, None)])
 
 
+def test_other_encodings_comments_and_files_without_a_header(spark, tmp_path):
+    (tmp_path / "brands.csv").write_bytes("1,Café\n#note\n2,b".encode("latin-1"))
+    options = {"encoding": "ISO-8859-1", "comment": "#", "header": False}
+    rows = read_extract(spark, str(tmp_path), BRANDS, options)
+    assert_same_rows(rows, [(1, "Café"), (2, "b")])
+    assert rows.sparkSession is spark
+
+
 def test_any_text_survives_the_way_through_an_extract(spark, tmp_path):
     rng = random.Random(1)
     alphabet = "a \"\\,\n\r\t#\0\ufeffé'\u2028"
@@ -113,20 +142,22 @@ def test_id_blocks_keep_neighbours_together_and_stay_in_range(spark, tmp_path):
     layout = by_id_block("id", str(tmp_path), block_size=100)
     assert layout.values_in(spark.range(300, 400)) == [3]
     extremes = frame(spark, "id bigint", [(-(2**63),), (-101,), (2**63 - 1,)])
-    assert set(layout.values_in(extremes)) <= set(range(ID_PARTITIONS))
+    assert set(layout.values_in(extremes)) <= set(range(17))
 
 
 @pytest.mark.parametrize("ids", ["id", "id * 1000003", "xxhash64(id)", "if(id = 0, 9e18, id)"])
-def test_id_blocks_fit_dense_sparse_random_and_stray_ids(spark, tmp_path, ids):
+def test_id_blocks_spread_rows_whatever_came_first(spark, tmp_path, ids):
+    layout = by_id_block("id", str(tmp_path))
+    layout.values_in(frame(spark, "id bigint", [(5,), (999_999_999,)]))
     rows = spark.range(1_000_000).selectExpr(f"bigint({ids}) AS id")
-    assert 3 <= len(by_id_block("id", str(tmp_path)).values_in(rows)) <= 6
+    sizes = dict(layout.assign(rows).groupBy("id_block").count().collect())
+    assert len(sizes) == 17 and max(sizes.values()) < 100_000
 
 
-def test_the_first_rows_fix_the_block_size_for_good(spark, tmp_path):
+def test_the_layout_of_a_table_holds_under_other_settings(spark, configure, tmp_path):
     sparse = spark.range(0, 10**12, 10**9)
-    assert by_id_block("id", str(tmp_path)).values_in(sparse.limit(0)) == []
-    first = by_id_block("id", str(tmp_path)).assign(sparse)
-    assert first.select("id_block").distinct().count() <= 2
+    first = by_id_block("id", str(tmp_path)).assign(sparse).collect()
+    configure({"spark.sql.shuffle.partitions": "3"})
     assert_same_rows(by_id_block("id", str(tmp_path), block_size=7).assign(sparse), first)
 
 

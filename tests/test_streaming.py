@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from chainring.entities import FEED_SCHEMA, ORDER_ITEMS, ORDERS, PLACED, REJECTED, SHIPPED
 from chainring.operators.cleaning import clean
 from chainring.sources.extracts import watch_extracts
+from chainring.streaming import batch_log
 from chainring.streaming.ingest import CleanIngest, FeedIngest
 from chainring.streaming.job import watch_parquet
 from chainring.streaming.orders import CurrentOrders, OverdueAlerts, StoreActivity
 from chainring.streaming.sales import LiveMonthlyUnits, SalesJoin, headers_and_lines
-from tests.support import assert_same_rows, change, frame, hour
+from tests.support import assert_same_rows, change, data_files, frame, hour
 
 
 class Inbox:
@@ -136,3 +137,36 @@ def test_alerts_are_raised_updated_and_withdrawn(spark, feed, out):
     assert_same_rows(job.read(), [(1, 1, hour(72), None), (2, 1, hour(72), None)])
     job.catch_up(feed.deliver(change(5, 1, at=72), change(6, 2, at=72.5, order_status=REJECTED)))
     assert_same_rows(job.read(), [(2, 1, hour(72), hour(72.5))])
+
+
+def test_alerts_touch_only_the_partitions_that_change_or_fall_due(spark, out, tmp_path):
+    job = OverdueAlerts(spark, out, block_size=1)
+    placings = [change(n, n, at, order_status=PLACED) for n, at in ((1, 0), (2, 400.5), (3, 450))]
+    job.process(frame(spark, FEED_SCHEMA, placings), 0)
+    for block in (1, 3):
+        for path in data_files(tmp_path / "out" / "unmet" / "rows" / f"id_block={block}"):
+            path.write_text("corrupted for the test, so that reading it would fail")
+    job.process(frame(spark, FEED_SCHEMA, [change(9, None, at=472.75)]), 1)
+    assert_same_rows(job.read().select("order_id"), [(1,), (2,)])
+
+
+def test_logs_are_compacted_without_losing_or_doubling_a_batch(spark, out, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    job = SalesJoin(spark, out)
+    for batch_id in (0, 1, 2, 2):
+        headers = frame(spark, ORDERS.schema, [header(1)])
+        lines = frame(spark, ORDER_ITEMS.schema, [line(1, batch_id + 1)])
+        job.process(headers_and_lines(headers, lines), batch_id)
+    assert_same_rows(job.read().select("quantity"), [(1,), (2,), (3,)] * 3)
+    assert {folder.name for folder in (tmp_path / "out").rglob("batch=*")} == {"batch=2"}
+
+
+def test_stored_orders_are_indexed_again_only_when_they_change(spark, out, tmp_path):
+    job, silver = LiveMonthlyUnits(spark, out, stores=None), str(tmp_path / "silver")
+    orders, indexes = clean(frame(spark, ORDERS.schema, [header(1)]), ORDERS), []
+    for rewritten in (True, False, True):
+        if rewritten:
+            orders.write.parquet(silver, "overwrite")
+        job.index_stored_orders(spark.read.parquet(silver))
+        indexes.append(data_files(tmp_path / "out" / "headers"))
+    assert indexes[0] == indexes[1] != indexes[2]
