@@ -17,6 +17,7 @@ from chainring.plans.adhoc import run_sql
 from chainring.plans.corrections import Corrections
 from chainring.plans.gold import REPORTS
 from chainring.plans.refresh import RefreshError, control_totals, refresh
+from chainring.plans.update import update
 from chainring.registry import JOBS
 from chainring.session import build_session
 from chainring.sources.raw import Source
@@ -40,6 +41,12 @@ def _refresh(args: Namespace) -> None:
     control_totals(warehouse).show(truncate=False)
 
 
+def _update(args: Namespace) -> None:
+    spark = build_session()
+    warehouse = Warehouse.at(spark, args.warehouse)
+    print(f"merged the change log up to run {update(Source(spark, args.source), warehouse)}")
+
+
 def _run(args: Namespace) -> None:
     job = JOBS[args.job]
     given = {"--warehouse": ("output_dir", args.warehouse), "--as-of": ("as_of", args.as_of)}
@@ -54,14 +61,16 @@ def _run(args: Namespace) -> None:
 
 
 def _sql(args: Namespace) -> None:
-    warehouse = Warehouse(build_session(), args.warehouse, args.format)
-    stored = [*map(warehouse.silver, ENTITIES), *(warehouse.gold(r.name) for r in REPORTS)]
-    tables = {table.name: table.read() for table in stored if table.exists()}
+    warehouse = Warehouse.at(build_session(), args.warehouse)
+    entities = [entity for entity in ENTITIES if warehouse.silver(entity).exists()]
+    reports = [warehouse.gold(report.name) for report in REPORTS]
+    tables = {entity.name: rows for entity, rows in zip(entities, warehouse.clean(*entities))}
+    tables |= {report.name: report.read() for report in reports if report.exists()}
     _deliver(run_sql(warehouse.spark, tables, args.statement), args)
 
 
 def _stream(args: Namespace) -> None:
-    job, stream = STREAMS[args.job](Warehouse(build_session(), args.warehouse), args.inbox)
+    job, stream = STREAMS[args.job](Warehouse.at(build_session(), args.warehouse), args.inbox)
     job.start(stream, args.every).awaitTermination()
     _deliver(job.read(), args)
 
@@ -77,8 +86,6 @@ def _parser() -> ArgumentParser:
     result = ArgumentParser(add_help=False)
     result.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     result.add_argument("--rows", type=int, default=20, help="rows to print if it is not saved")
-    stored = ArgumentParser(add_help=False)
-    stored.add_argument("--format", default="parquet", help="parquet, orc or, if installed, delta")
 
     parser = ArgumentParser(prog="chainring", description="A retail sales warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -90,9 +97,10 @@ def _parser() -> ArgumentParser:
 
     command("list", _list, "list the batch jobs")
 
-    rebuild = command("refresh", _refresh, "rebuild all clean tables and reports", stored)
+    rebuild = command("refresh", _refresh, "rebuild all clean tables and reports")
     rebuild.add_argument("source", help="folder of raw input")
     rebuild.add_argument("warehouse", help="folder of the stored tables")
+    rebuild.add_argument("--format", default="parquet", help="parquet, orc or, if installed, delta")
     rebuild.add_argument("--resume", action="store_true", help="finish the latest refresh")
     rebuild.add_argument("--quarantine", action="store_true", help="store the rejected rows too")
     rebuild.add_argument("--keep-required-date", action="store_true", help="keep the promised day")
@@ -114,13 +122,17 @@ def _parser() -> ArgumentParser:
         help="an option for Spark's CSV reader; may be repeated",
     )
 
+    daily = command("update", _update, "bring clean orders and reports up to the change log")
+    daily.add_argument("source", help="folder with order_feed.parquet")
+    daily.add_argument("warehouse", help="folder of a refreshed warehouse")
+
     run = command("run", _run, "run one batch job", result)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'list' shows")
-    run.add_argument("source", help="folder of raw input")
+    run.add_argument("source", help="folder of raw input, or a refreshed warehouse")
     run.add_argument("--warehouse", help="where a job that stores tables keeps them")
     run.add_argument("--as-of", type=date.fromisoformat, help="the day of a stock count or model")
 
-    sql = command("sql", _sql, "query the stored clean tables and reports", stored, result)
+    sql = command("sql", _sql, "query the stored clean tables and reports", result)
     sql.add_argument("warehouse", help="folder of the stored tables")
     sql.add_argument("statement")
 

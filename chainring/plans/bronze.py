@@ -24,7 +24,7 @@ def landed_extract(source: Source, entity: Entity, warehouse: Warehouse) -> Data
         return source.raw(entity)
     path = warehouse.folder("bronze", f"{entity.name}.csv")
     options = write_extract(source.raw(entity), path, entity)
-    return read_extract(warehouse.spark, path, entity, options)
+    return read_extract(warehouse.spark, path, entity, options, regular=True)
 
 
 @dataclass(frozen=True)
@@ -75,3 +75,8 @@ class WatermarkedCopy:
             if greatest is not None:
                 return greatest
         return None
+
+
+def feed_copy(warehouse: Warehouse) -> WatermarkedCopy:
+    """The warehouse's raw copy of the order change log."""
+    return WatermarkedCopy(warehouse.spark, warehouse.folder("bronze", "order_feed"), "landed_at")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from chainring.functions.money import DiscountMode
+from pyspark.sql import Column
+
+from chainring.functions.money import DiscountMode, line_value
+from chainring.sources.folders import make_folder, partition_values
+from chainring.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -21,5 +25,22 @@ class Corrections:
     discount_mode: DiscountMode | None = None
     null_discount_as_zero: bool = False
 
+    def line_value(self, mode: DiscountMode) -> Column:
+        """The value of a line in a report that by itself reads discounts in the given way."""
+        return line_value(self.discount_mode or mode, self.null_discount_as_zero)
+
+    def note_in(self, warehouse: Warehouse) -> None:
+        """Record the switches of a refresh, for the reports and updates that follow it."""
+        for switch in fields(self):
+            if value := getattr(self, switch.name):
+                make_folder(warehouse.spark, f"{warehouse.updates_folder()}/{switch.name}={value}")
+
+    @classmethod
+    def noted_in(cls, warehouse: Warehouse) -> Corrections:
+        """The switches of the warehouse's latest refresh."""
+        spark, folder = warehouse.spark, warehouse.updates_folder()
+        kept, modes, zero = (partition_values(spark, folder, switch.name) for switch in fields(cls))
+        return cls(bool(kept), DiscountMode(*modes) if modes else None, bool(zero))
+
 
 NO_CORRECTIONS = Corrections()

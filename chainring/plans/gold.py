@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chainring.entities import CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS, STAFFS, STORES, Entity
 from chainring.functions.measures import amounts_as_double, ratio, sums
-from chainring.functions.money import DiscountMode, line_value
+from chainring.functions.money import DiscountMode
 from chainring.operators.sales import catalogue, sales_by
 from chainring.plans.corrections import NO_CORRECTIONS, Corrections
 from chainring.sources.scratch import materialize
@@ -102,6 +102,11 @@ class Report:
     def in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(*[direction(name) for name, direction in self.order.items()])
 
+    def store(self, rows: DataFrame, warehouse: Warehouse) -> None:
+        """Compute the rows once, and store them as a table and as a Parquet copy."""
+        warehouse.gold(self.name).overwrite(self.in_order(amounts_as_double(rows)))
+        warehouse.gold_copy(self.name).overwrite(self.read(warehouse), merge_schema=False)
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored report in its order, which a read of several files would not keep."""
         return self.in_order(warehouse.gold(self.name).read())
@@ -169,12 +174,11 @@ class Publisher:
         self._shared: dict[DiscountMode, DataFrame] = {}
         self._lock = Lock()
 
-    def publish(self, report: Report) -> None:
-        """Compute the report once, and store it as a table and as a Parquet copy."""
+    def publish(self, report: Report, into: Warehouse | None = None) -> None:
+        """Store the report in the warehouse of the clean tables, or ``into`` another."""
         warehouse = self._warehouse
         rows = report.build(self._sales(report.discount_mode), *warehouse.clean(*report.dimensions))
-        warehouse.gold(report.name).overwrite(report.in_order(amounts_as_double(rows)))
-        warehouse.gold_copy(report.name).overwrite(report.read(warehouse), merge_schema=False)
+        report.store(rows, into or warehouse)
 
     def _sales(self, mode: DiscountMode) -> DataFrame:
         sharing = [report for report in self._reports if report.discount_mode == mode]
@@ -186,7 +190,6 @@ class Publisher:
             return self._shared[mode]
 
     def _summed(self, reports: Sequence[Report], mode: DiscountMode) -> DataFrame:
-        corrections = self._corrections
-        revenue = line_value(corrections.discount_mode or mode, corrections.null_discount_as_zero)
+        revenue = self._corrections.line_value(mode)
         grain = sorted({column for report in reports for column in report.grain})
         return sales_by(*self._warehouse.clean(ORDERS, ORDER_ITEMS), *grain, revenue=revenue)

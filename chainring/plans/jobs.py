@@ -26,7 +26,8 @@ from chainring.entities import (
 from chainring.functions.measures import amounts_as_double
 from chainring.plans import gold
 from chainring.plans.adhoc import REVENUE_BY_STATE_AND_BRAND, run_sql
-from chainring.plans.bronze import WatermarkedCopy, landed_extract
+from chainring.plans.bronze import feed_copy, landed_extract
+from chainring.plans.corrections import Corrections
 from chainring.plans.fact_table import publish_facts, sales_facts
 from chainring.plans.refresh import control_totals, refresh
 from chainring.plans.silver import publish_clean
@@ -48,8 +49,7 @@ def bronze_watermark_copy(
     Each catch-up run sees the log as it stood at its time. The next run takes all the rest, and a
     closing run takes whatever landed in the meantime, which is normally nothing.
     """
-    source, warehouse = Source(spark, source_dir), Warehouse.at(spark, output_dir)
-    bronze = WatermarkedCopy(spark, warehouse.folder("bronze", "order_feed"), "landed_at")
+    source, bronze = Source(spark, source_dir), feed_copy(Warehouse.at(spark, output_dir))
     for run_time in catch_up_runs:
         bronze.run(source.feed().where(F.col("landed_at") <= F.lit(run_time).cast("timestamp_ntz")))
     bronze.run(source.feed())
@@ -121,12 +121,22 @@ def silver_order_items(
 def _gold(
     report: gold.Report, spark: SparkSession, source_dir: str, output_dir: str | None
 ) -> DataFrame:
-    source, warehouse = Source(spark, source_dir), Warehouse.at(spark, output_dir)
-    side_by_side(
-        spark, lambda entity: publish_clean(source.raw(entity), entity, warehouse), report.reads
-    )
-    gold.Publisher(warehouse, [report]).publish(report)
-    return report.read(warehouse)
+    """Publish a report on ``source_dir``, never touching the clean tables of any warehouse.
+
+    A warehouse is read as it stands, and by default receives the report. Raw input is first cleaned
+    into scratch tables.
+    """
+    source = Source(spark, source_dir)
+    if all(map(source.has_only_stored, report.reads)):
+        tables = Warehouse.at(spark, source_dir)
+    else:
+        tables = Warehouse.at(spark, None)
+        side_by_side(
+            spark, lambda entity: publish_clean(source.raw(entity), entity, tables), report.reads
+        )
+    target = Warehouse.at(spark, output_dir) if output_dir else tables
+    gold.Publisher(tables, [report], Corrections.noted_in(tables)).publish(report, target)
+    return report.read(target)
 
 
 def gold_sales_by_store_location(

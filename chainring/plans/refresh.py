@@ -79,6 +79,7 @@ def refresh(
     cleaning drops are stored too, at the cost of a second pass over each extract.
     """
     attempt_folder, finished = _begin_attempt(warehouse, resume)
+    corrections.note_in(warehouse)
     publisher = Publisher(warehouse, REPORTS, corrections)
 
     def build_clean(entity: Entity) -> None:

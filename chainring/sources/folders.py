@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,3 +56,10 @@ def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
             _, renamed = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
             if not file_system.rename(entry.getPath(), renamed):
                 raise OSError(f"cannot rename {name} in {folder}")
+
+
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything below ``folder`` fits the glob ``pattern``."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    return bool(file_system.globStatus(location))

@@ -10,7 +10,6 @@ from chainring.entities import FEED_SCHEMA, Entity
 from chainring.operators.cleaning import clean
 from chainring.sources.extracts import Options, read_extract
 from chainring.sources.folders import exists
-from chainring.sources.tables import Table
 from chainring.sources.warehouse import Warehouse
 
 CSV_LINES_SCHEMA = "file_name string, line_no bigint, entity string, line_text string"
@@ -44,12 +43,12 @@ class Source:
         return read_extract(self.spark, path, entity, self.csv_options)
 
     def has_clean(self, entity: Entity) -> bool:
-        return self._has_raw(entity) or self._stored(entity).exists()
+        return self.has_raw(entity) or self.has_only_stored(entity)
 
     def clean(self, *entities: Entity) -> list[DataFrame]:
         """The clean rows of each entity, as plans over the raw input; nothing is stored.
 
-        A warehouse has no raw input at its top, and gives its stored Parquet tables instead.
+        A warehouse has no raw input at its top, and gives its stored tables instead.
         """
         return [self._clean(entity) for entity in entities]
 
@@ -59,15 +58,17 @@ class Source:
     def csv_lines(self) -> DataFrame:
         return self._read_parquet("csv_lines", CSV_LINES_SCHEMA)
 
-    def _has_raw(self, entity: Entity) -> bool:
+    def has_raw(self, entity: Entity) -> bool:
         return self.has_snapshot(entity) or exists(self.spark, self.extract_path(entity))
 
-    def _stored(self, entity: Entity) -> Table:
-        return Warehouse(self.spark, self.folder).silver(entity)
+    def has_only_stored(self, entity: Entity) -> bool:
+        """Whether the folder is a warehouse with the entity's clean table, and no raw input."""
+        stored = Warehouse(self.spark, self.folder).silver(entity)
+        return not self.has_raw(entity) and stored.exists()
 
     def _clean(self, entity: Entity) -> DataFrame:
-        if not self._has_raw(entity) and self._stored(entity).exists():
-            return self._stored(entity).read()
+        if self.has_only_stored(entity):
+            return Warehouse.at(self.spark, self.folder).clean(entity)[0]
         return clean(self.raw(entity), entity)
 
     def _parquet_path(self, name: str) -> str:

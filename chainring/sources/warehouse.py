@@ -6,10 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainring.entities import Entity
+from chainring.entities import ORDERS, Entity
+from chainring.sources.folders import any_match, exists, numbered_folders
 from chainring.sources.scratch import scratch_folder
 from chainring.sources.tables import Table
 
+# What gives away the format of stored clean tables, unless they are Parquet.
+_FORMAT_SIGNS = {"delta": "silver/*/_delta_log", "orc": "silver/*/*.orc"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -21,8 +25,11 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
-        """The warehouse in ``root``, or else a new one that lasts as long as the application."""
-        return cls(spark, root or scratch_folder(spark))
+        """The warehouse in ``root`` in the format it has, or one that ends with the application."""
+        if not root:
+            return cls(spark, scratch_folder(spark))
+        formats = (name for name, sign in _FORMAT_SIGNS.items() if any_match(spark, root, sign))
+        return cls(spark, root, next(formats, "parquet"))
 
     def folder(self, *names: str) -> str:
         return "/".join([self.root, *names])
@@ -41,5 +48,20 @@ class Warehouse:
         return Table(self.spark, self.folder("gold_parquet"), name, "parquet")
 
     def clean(self, *entities: Entity) -> list[DataFrame]:
-        """The stored clean rows of each entity."""
-        return [self.silver(entity).read() for entity in entities]
+        """The stored clean rows of each entity, with all updates since the latest refresh."""
+        return [self._current(entity) for entity in entities]
+
+    def updates_folder(self) -> str:
+        """Where daily updates keep their tables. Each attempt at a refresh starts them afresh."""
+        latest = []
+        for level in ("refresh_no", "attempt_no"):
+            numbers = numbered_folders(self.spark, self.folder("refresh_log", *latest), level)
+            latest.append(f"{level}={max(numbers, default=0)}")
+        return self.folder("updates", *latest)
+
+    def _current(self, entity: Entity) -> DataFrame:
+        refreshed = self.silver(entity).read()
+        if entity.name == ORDERS.name and exists(self.spark, f"{self.updates_folder()}/merged=0"):
+            reader = self.spark.read.schema(refreshed.schema).option("recursiveFileLookup", True)
+            return reader.parquet(f"{self.updates_folder()}/orders/rows")
+        return refreshed
