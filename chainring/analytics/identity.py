@@ -7,10 +7,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainring.analytics.customers import customer_totals
-from chainring.functions.measures import amounts_as_double, or_zero, sums
+from chainring.functions.measures import amounts_as_double, or_zero
 from chainring.operators.graphs import connected_components
 from chainring.operators.joins import spread_join
+from chainring.operators.sales import order_sales
 
 MIN_PHONE_DIGITS = 7
 
@@ -51,15 +51,18 @@ def identity_groups(raw_customers: DataFrame, max_holders: int = 10) -> DataFram
 
 
 def person_totals(orders: DataFrame, items: DataFrame, groups: DataFrame) -> DataFrame:
-    """The dated purchases of each person's accounts, added up. An unlisted account stands alone."""
+    """The purchases of each person's accounts, added up. An unlisted account stands alone.
+
+    Undated orders count too. An order listed under two of a person's accounts is one order.
+    """
+    sales = order_sales(orders, items, "customer_id", "order_date")
     return amounts_as_double(
-        customer_totals(orders, items)
-        .join(groups, "customer_id", "left")
+        spread_join(sales, groups, "customer_id", "left")
         .groupBy(F.coalesce("person_id", "customer_id").alias("person_id"))
         .agg(
-            F.count("*").alias("accounts"),
-            *sums("order_count"),
+            F.count_distinct("customer_id").alias("accounts"),
+            F.count_distinct("order_id").alias("order_count"),
             F.sum("revenue").alias("spend"),
-            F.max("last_order").alias("last_order"),
+            F.max("order_date").alias("last_order"),
         )
     )

@@ -9,6 +9,7 @@ from chainring.functions.measures import amounts_as_double, or_zero, ratio, sum_
 from chainring.functions.money import DiscountMode, line_value
 from chainring.functions.periods import label_of_month
 from chainring.operators.sales import dated, line_sales, sales_by, valued, with_category
+from chainring.sources.scratch import materialize_measured
 
 
 def price_history(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -42,10 +43,14 @@ def revenue_bridge(orders: DataFrame, items: DataFrame, products: DataFrame) ->
 
     For a product sold in both years, the change in units at the old mean price is volume, and the
     rest is price. With new and dropped products they lead from ``revenue_before`` to ``revenue``.
+    A category that sold in only one of the two years has 0 for the other. The first year with any
+    sales has nothing to compare with, and gets no rows.
     """
     keys, per_unit = ["product_id", "year"], line_value(DiscountMode.PER_UNIT)
     yearly = sales_by(dated(orders), valued(items), *keys, revenue=per_unit)
-    yearly = yearly.select(*keys, "units", "revenue")
+    yearly, (first_year, last_year) = materialize_measured(
+        yearly.select(*keys, "units", "revenue"), F.array(F.min("year"), F.max("year"))
+    )
     earlier = yearly.withColumn("year", F.col("year") + 1).toDF(*keys, "old_units", "old_revenue")
     units, revenue = F.col("units"), F.col("revenue")
     old_units, old_revenue = F.col("old_units"), F.col("old_revenue")
@@ -53,16 +58,16 @@ def revenue_bridge(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     price_effect, volume_effect = (price - old_price) * units, (units - old_units) * old_price
     return amounts_as_double(
         with_category(yearly.join(earlier, keys, "full"), products)
+        .where((F.col("year") > F.lit(first_year)) & (F.col("year") <= F.lit(last_year)))
         .groupBy("category_id", "year")
         .agg(
-            F.sum(old_revenue).alias("revenue_before"),
+            or_zero(F.sum(old_revenue)).alias("revenue_before"),
             or_zero(F.sum(price_effect)).alias("price_effect"),
             or_zero(F.sum(volume_effect)).alias("volume_effect"),
             sum_where(old_units.isNull(), revenue).alias("new_products"),
             sum_where(units.isNull(), -old_revenue).alias("dropped_products"),
-            *sums("revenue"),
+            or_zero(F.sum(revenue)).alias("revenue"),
         )
-        .dropna(subset=["revenue_before", "revenue"])
     )
 
 

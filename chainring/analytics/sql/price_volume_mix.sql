@@ -6,13 +6,14 @@ WITH yearly AS (
     WHERE discount IS NOT NULL
     GROUP BY ALL
 )
-SELECT category_id, year, sum(b.revenue)::DOUBLE AS revenue_before,
+SELECT category_id, year, coalesce(sum(b.revenue), 0)::DOUBLE AS revenue_before,
        coalesce(sum((a.price - b.price) * a.units), 0) AS price_effect,
        coalesce(sum((a.units - b.units) * b.price), 0) AS volume_effect,
        coalesce(sum(a.revenue) FILTER (b.units IS NULL), 0)::DOUBLE AS new_products,
        coalesce(-sum(b.revenue) FILTER (a.units IS NULL), 0)::DOUBLE AS dropped_products,
-       sum(a.revenue)::DOUBLE AS revenue
+       coalesce(sum(a.revenue), 0)::DOUBLE AS revenue
 FROM yearly a
 FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM yearly) b USING (category_id, product_id, year)
+WHERE year > (SELECT year(min(order_date)) FROM sales WHERE discount IS NOT NULL)
+  AND year <= (SELECT year(max(order_date)) FROM sales WHERE discount IS NOT NULL)
 GROUP BY ALL
-HAVING count(a.units) > 0 AND count(b.units) > 0

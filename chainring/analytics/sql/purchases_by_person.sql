@@ -1,8 +1,7 @@
 SELECT coalesce(least_id, customer_id) AS person_id, count(DISTINCT customer_id) AS accounts,
-       count(DISTINCT (customer_id, order_id)) AS order_count, sum(per_line)::DOUBLE AS spend,
+       count(DISTINCT order_id) AS order_count, sum(per_line)::DOUBLE AS spend,
        max(order_date) AS last_order
 FROM sales
 LEFT JOIN (SELECT customer_id, min(other) AS least_id FROM linked_accounts GROUP BY ALL)
     USING (customer_id)
-WHERE order_date IS NOT NULL
 GROUP BY ALL

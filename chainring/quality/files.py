@@ -70,22 +70,35 @@ def realigned(lines: DataFrame, entity: Entity) -> DataFrame:
     """An entity's data lines with their cells bound by the header's names instead of by position.
 
     This rescues files with swapped or added columns. Names match whatever their case and
-    punctuation, and a column that the header lacks is null. Blank lines, repeated headers and
-    files without a header give no rows.
+    punctuation. A column that the header does not name keeps its declared position, unless the
+    header puts another declared column there; then it is null. ``bound_by`` says whether a file's
+    columns went by ``name``, by ``position``, as in a file without a line 1, or by ``both``.
+    Blank lines and repeated headers give no rows.
     """
     lines, text = lines.where(F.col("entity") == entity.name), F.col("line_text")
-    width = _headers(lines).agg(F.max(cell_count(F.col("header")))).first()[0] or 1
+    declared = [name.replace("_", "") for name in entity.columns]
+    widest = _headers(lines).agg(F.max(cell_count(F.col("header")))).first()[0]
+    width = max(widest or 0, len(declared))
     names = F.transform(
         _cells("header", width), lambda name: F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
     )
 
-    def cell(name: str) -> Column:
-        position = F.array_position("names", name.replace("_", "")).cast("int")
-        return parse_cell(F.get("cells", position - 1), entity.columns[name]).alias(name)
+    def cell(place: int, name: str) -> Column:
+        named = F.nullif(F.array_position("names", declared[place]).cast("int"), F.lit(0)) - 1
+        is_taken = F.get("names", place).isin(declared).eqNullSafe(True)
+        position = F.coalesce(named, F.when(~is_taken, place))
+        return parse_cell(F.get("cells", position), entity.columns[name]).alias(name)
 
+    matched = F.array_size(F.array_intersect("names", F.lit(declared)))
+    bound_by = F.when(matched == len(declared), "name").when(matched > 0, "both")
     return (
-        spread_join(lines, _headers(lines).withColumn("names", names), FILE)
-        .where((text != F.col("header")) & (F.trim(text) != ""))
+        spread_join(lines, _headers(lines).withColumn("names", names), FILE, "left")
+        .where(~text.eqNullSafe(F.col("header")) & (F.trim(text) != ""))
         .withColumn("cells", _cells("line_text", width))
-        .select("file_name", "line_no", *map(cell, entity.columns))
+        .select(
+            "file_name",
+            "line_no",
+            *[cell(place, name) for place, name in enumerate(entity.columns)],
+            bound_by.otherwise("position").alias("bound_by"),
+        )
     )
