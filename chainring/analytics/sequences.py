@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainring.functions.measures import ratio, sum_where
-from chainring.operators.joins import hot_keys, salted_join
+from chainring.operators.joins import hot_keys, salted_join, spread_join
 from chainring.operators.sales import dated, line_sales, product_categories
 from chainring.operators.windows import holds_median
 from chainring.sources.scratch import materialize
@@ -57,7 +57,7 @@ def sequence_patterns(
         .groupBy("customer_id", "category_id")
         .agg(F.sort_array(F.collect_set("order_date")).alias("days"))
     )
-    customers = habits.agg(F.count_distinct("customer_id")).scalar()
+    customers = habits.agg(F.count_distinct("customer_id")).first()[0]
     span = F.struct(
         "category_id", F.array_min("days").alias("first"), F.array_max("days").alias("last")
     )
@@ -66,22 +66,36 @@ def sequence_patterns(
         "spans", lambda s: (s["first"] < day) & (day_before.isNull() | (s["first"] >= day_before))
     )
     bought_later = F.filter("spans", lambda s: s["last"] > day)
-    # The null stands for the sequence that ends after two categories.
-    thirds = F.array_append(bought_later["category_id"], F.lit(None).cast("bigint"))
-    return (
-        habits.withColumn("spans", F.collect_list(span).over(Window.partitionBy("customer_id")))
+    first, second, third = "first_category", "second_category", "third_category"
+
+    def frequent(rows: DataFrame, *steps: str) -> DataFrame:
+        counts = rows.groupBy(*steps).agg(F.count("*").alias("customers"))
+        return counts.where(F.col("customers") * 100 >= customers * min_percent)
+
+    middles = materialize(
+        spread_join(habits, frequent(habits, "category_id"), "category_id", "left_semi")
+        .withColumn("spans", F.collect_list(span).over(Window.partitionBy("customer_id")))
         .select("*", F.posexplode("days").alias("position", "day"))
         .select(
             newly_begun["category_id"].alias("firsts"),
-            F.col("category_id").alias("second_category"),
-            thirds.alias("thirds"),
+            F.col("category_id").alias(second),
+            bought_later["category_id"].alias("thirds"),
         )
-        .withColumn("first_category", F.explode("firsts"))
-        .withColumn("third_category", F.explode("thirds"))
-        .groupBy("first_category", "second_category", "third_category")
-        .agg(F.count("*").alias("customers"))
-        .where(F.col("customers") * 100 >= customers * min_percent)
-        .withColumn("support", ratio("customers", customers))
+    )
+    pairs = materialize(frequent(middles.withColumn(first, F.explode("firsts")), first, second))
+    # Three categories can only be frequent if the first two and the last two are.
+    leading = pairs.groupBy(second).agg(F.collect_list(first).alias("leading"))
+    following = pairs.groupBy(first).agg(F.collect_list(second)).toDF(second, "following")
+    triples = (
+        spread_join(middles, leading.join(following, second), second)
+        .withColumn("thirds", F.array_intersect("thirds", "following"))
+        .withColumn(first, F.explode(F.array_intersect("firsts", "leading")))
+        .withColumn(third, F.explode("thirds"))
+    )
+    return (
+        frequent(triples, first, second, third)
+        .unionByName(pairs, allowMissingColumns=True)
+        .withColumn("support", ratio("customers", F.lit(customers)))
     )
 
 

@@ -11,6 +11,7 @@ from chainring.functions.money import gross_value, line_value
 from chainring.functions.periods import label_of_month
 from chainring.operators.joins import least_per_key
 from chainring.operators.sales import dated, order_sales, sales_by, valued
+from chainring.sources.scratch import materialize
 
 
 def order_totals(items: DataFrame) -> DataFrame:
@@ -44,26 +45,44 @@ def net_revenue(orders: DataFrame, items: DataFrame, stores: DataFrame) -> DataF
     )
 
 
+def _enclosing_areas(store: Column) -> Column:
+    """A store's place, and its city, state and the whole chain with the finer fields null."""
+    fields = ("state", "city", "store_id")
+    return F.array(
+        *[
+            F.struct(
+                F.lit(level).alias("level"),
+                *[F.when(F.lit(it in fields[:depth]), store[it]).alias(it) for it in fields],
+            )
+            for depth, level in enumerate(("total", "state", "city", "store"))
+        ]
+    )
+
+
 def location_rollup(orders: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
-    """Sales per store, city, state and in total. Orders and customers count once at each level."""
-    level = (
-        F.when(F.grouping("state") == 1, "total")
-        .when(F.grouping("city") == 1, "state")
-        .when(F.grouping("store_id") == 1, "city")
-        .otherwise("store")
+    """Sales per store, city, state and in total. Orders and customers count once at each level.
+
+    Each order and customer is shuffled once, with its stores, rather than once for each level.
+    """
+    sales = materialize(
+        order_sales(orders, items, "store_id", "customer_id")
+        .join(stores.select("state", "city", "store_id"), "store_id")
+        .withColumn("store", F.struct("state", "city", "store_id"))
+        .select("store", "order_id", "customer_id", "units", "revenue")
     )
-    place = ["state", "city", "store_id"]
+
+    def distinct(key: str, name: str) -> DataFrame:
+        visited = sales.groupBy(key).agg(F.collect_set("store").alias("stores"))
+        return visited.select("stores", F.lit(1).alias(name))
+
+    totals = sales.groupBy(F.array("store").alias("stores")).agg(*sums("units", "revenue"))
+    areas = F.array_distinct(F.flatten(F.transform("stores", _enclosing_areas)))
     return amounts_as_double(
-        order_sales(orders, items, "store_id", "customer_id")
-        .join(stores.select(*place), "store_id")
-        .rollup(*place)
-        .agg(
-            level.alias("level"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("customers"),
-            *sums("units", "revenue"),
-        )
-        .select("level", *place, "units", "order_count", "customers", "revenue")
+        totals.unionByName(distinct("order_id", "order_count"), allowMissingColumns=True)
+        .unionByName(distinct("customer_id", "customers"), allowMissingColumns=True)
+        .select("*", F.inline(areas))
+        .groupBy("level", "state", "city", "store_id")
+        .agg(*sums("units", "order_count", "customers", "revenue"))
     )
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainring.functions.measures import ratio
-from chainring.operators.joins import spread_join
+from chainring.functions.measures import or_zero, ratio
+from chainring.operators.joins import shuffle_partitions, spread_join
 from chainring.sources.scratch import materialize, materialize_measured
 
 _ITERATIONS_PER_PLAN = 5
+_ARCS_PER_SALT = 100_000
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -79,7 +80,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over undirected edges ``a``, ``b``, ``weight``, each listed once.
 
-    Returns ``node``, its number of ``neighbours`` and its ``score``. The scores add up to 1.
+    Returns ``node``, its number of ``neighbours`` and its ``score``. The scores add up to 1. The
+    edges are partitioned once, those of a hub over several tasks, and only scores move after that.
     """
     directions = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
@@ -87,21 +89,34 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     arcs = edges.select(F.inline(directions), "weight")
     degrees = [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
-    nodes, node_count = materialize_measured(arcs.groupBy("node").agg(*degrees), F.count("*"))
-    shares = materialize(
-        spread_join(arcs, nodes, "node").select(
-            "node", "neighbour", ratio("weight", "strength").alias("share")
-        )
+    nodes, (node_count, arc_count) = materialize_measured(
+        arcs.groupBy("node").agg(*degrees), F.array(F.count("*"), or_zero(F.sum("neighbours")))
+    )
+    salts = F.ceil(F.col("neighbours") / _ARCS_PER_SALT)
+    salt = F.pmod(F.xxhash64("neighbour"), salts).alias("salt")
+    tasks = min(arc_count // _ARCS_PER_SALT + 1, shuffle_partitions(edges))
+    shares = (
+        spread_join(arcs, nodes, "node")
+        .select("node", salt, "neighbour", ratio("weight", "strength").alias("share"))
+        .repartition(tasks, "node", "salt")
+        .sortWithinPartitions("node", "salt")
+        .persist()
     )
     even = 1 / max(node_count, 1)
-    received = F.sum(F.col("score") * F.col("share"))
-    scores = nodes.select("node", F.lit(even).alias("score"))
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
-        scores = (
-            spread_join(shares, scores, "node")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(((1 - damping) * even + damping * received).alias("score"))
-        )
-    return nodes.join(scores, "node").select("node", "neighbours", "score")
+    score = (1 - damping) * even + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.select("node", "neighbours", F.lit(even).alias("score"))
+    try:
+        # Only a filled cache tells the planner how it is partitioned.
+        shares.count()
+        for done in range(1, iterations + 1):
+            offers = scores.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            scores = (
+                shares.join(offers, ["node", "salt"])
+                .groupBy(F.col("neighbour").alias("node"))
+                .agg(F.count("*").alias("neighbours"), score.alias("score"))
+            )
+            if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
+                scores = materialize(scores)
+    finally:
+        shares.unpersist()
+    return scores

@@ -4,6 +4,7 @@ import pytest
 
 from chainring.changes.clean_orders import CleanOrders
 from chainring.entities import FEED_SCHEMA, ORDER_ITEMS, ORDERS
+from chainring.operators import graphs
 from chainring.operators.cleaning import clean
 from chainring.plans.adhoc import REVENUE_BY_STATE_AND_BRAND, run_sql
 from chainring.streaming.sales import SalesJoin, headers_and_lines
@@ -66,3 +67,19 @@ def test_the_example_statement_on_copied_lines(spark, headers, lines):
         (total,) = run_sql(spark, tables, REVENUE_BY_STATE_AND_BRAND).collect()
     assert total.units == ROWS
     assert largest() < 5 * ROWS / TASKS
+
+
+def test_page_rank_moves_only_scores_between_iterations(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_ARCS_PER_SALT", 50)
+    plans = []
+
+    def noting_the_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(graphs, "materialize", noting_the_plan)
+    star = spark.range(1, 400).selectExpr("0L AS a", "id AS b", "1 AS weight")
+    hub = graphs.page_rank(star, iterations=1, damping=0.5).where("node = 0").first()
+    assert hub.score == pytest.approx(0.5) and hub.neighbours == 399
+    between_join_and_edges = plans[0].split("Join", 1)[1].split("InMemoryTableScan")[0]
+    assert "Exchange" not in between_join_and_edges
