@@ -105,7 +105,9 @@ class ChainModel:
 
         best = minimise(objective, np.zeros((cuts[-1] + label_count) * label_count), steps)
         *weights, transitions = np.split(best.astype(np.float32).reshape(-1, label_count), cuts)
-        return cls(known, weights, transitions)
+        # Scores relative to label 0 rank paths alike, and keep sums along a long line precise.
+        relative = [table - table[:, :1] for table in weights]
+        return cls(known, relative, transitions - transitions[0, 0])
 
     def scores(self, templates: Iterable[np.ndarray]) -> np.ndarray:
         """The score of each label (column) for each token (row). Unknown features add nothing."""

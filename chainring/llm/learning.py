@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainring.llm.batches import offsets
+from chainring.sources.scratch import materialize_measured
 
 SLOT_BITS = 21
 SLOTS = 1 << SLOT_BITS
@@ -26,6 +27,13 @@ class SampleBound:
     rows: int = 20_000
     text_bytes: int = 32 << 20
 
+    def lowest_lots(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows with the least hashes in ``lot``. Only a shortlist is ever sorted."""
+        stored, distinct = materialize_measured(rows, F.approx_count_distinct("lot"))
+        share = min((2 * self.rows + 100) / max(distinct, 1), 1)
+        shortlist = stored.where(F.col("lot") <= int(share * 2**64) - 2**63 - 1)
+        return shortlist.distinct().orderBy("lot").limit(self.rows)
+
     def draw(self, labelled: DataFrame) -> pa.Table:
         """As many distinct rows as fit, chosen and ordered by a hash of their content.
 
@@ -35,7 +43,7 @@ class SampleBound:
         size = F.coalesce(F.octet_length("text"), F.lit(0))
         lots = labelled.select("*", F.xxhash64(*labelled.columns).alias("lot"), size.alias("size"))
         lots = lots.where(F.col("size") <= self.text_bytes // 4)
-        first = lots.select("lot", "size").distinct().orderBy("lot").take(self.rows)
+        first = self.lowest_lots(lots.select("lot", "size")).collect()
         fitting = np.searchsorted(np.cumsum([row.size for row in first]), self.text_bytes, "right")
         chosen = F.col("lot") <= first[fitting - 1].lot if fitting else F.lit(False)
         sample = lots.where(chosen).dropDuplicates(["lot"]).toArrow()

@@ -43,10 +43,6 @@ _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (1.330274429, -1.821255978, 1.781477937, -0.356563782, 0.319381530)
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def _upper_tail(deviate: Column) -> Column:
     def tail(z: Column) -> Column:
         t = 1 / (1 + _TAIL_SCALE * F.abs(z))
@@ -70,8 +66,23 @@ def _even_edges(length: Column, radix: Column) -> Column:
 
 
 def _sum_over_neighbours(values: Column, term: Callable[[Column, Column], Column]) -> Column:
-    pairs = F.size(values) - 1
-    return _total(F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), term))
+    return F.aggregate(
+        F.sequence(F.lit(1), F.size(values) - 1),
+        F.lit(0.0),
+        lambda total, place: total + term(values[place - 1], values[place]),
+    )
+
+
+def _symbols(token: Column, alphabet: Column) -> Column:
+    """Each character's place in the alphabet. Going by bytes keeps huge tokens light on memory."""
+
+    def places(data: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.length(data)),
+            lambda at: F.position(F.substring(data, at, 1).cast("string"), alphabet) - 1,
+        )
+
+    return let(token.cast("binary"), places)
 
 
 def uniformity_test(symbols: Column, edges: Column, radix: Column) -> Column:
@@ -129,7 +140,7 @@ def battery(tokens: DataFrame) -> DataFrame:
     ]
     alphabet, radix, class_edges = F.col("alphabet"), F.length("alphabet"), F.col("class_edges")
     p_values = let(
-        F.transform(F.split("token", ""), lambda character: F.position(character, alphabet) - 1),
+        _symbols(F.col("token"), alphabet),
         lambda symbols: F.array(
             uniformity_test(symbols, _even_edges(F.size(symbols), radix), radix),
             uniformity_test(symbols, class_edges, radix),

@@ -124,7 +124,7 @@ class ToxicityClassifier:
         """
         known = labels.select("doc_id", F.col("toxic").cast("double")).dropna()
         targets = known.groupBy("doc_id").agg(F.avg("toxic").alias("target"))
-        few_targets = targets.orderBy(F.xxhash64("doc_id")).limit(sample.rows)
+        few_targets = sample.lowest_lots(targets.withColumn("lot", F.xxhash64("doc_id")))
         labelled = docs.select("doc_id", "text").join(F.broadcast(few_targets), "doc_id")
         rows = sample.draw(labelled.select("text", "target"))
         texts, toxic = rows["text"].combine_chunks(), rows["target"].to_numpy()
