@@ -133,9 +133,13 @@ class _Parser:
         )
 
     def _parse_against(self, blocks: DataFrame, leads: DataFrame, slack: int) -> DataFrame:
+        # The blocks are aliased rather than renamed, so that both joins read one shuffle of them.
+        is_source = [F.col(f"source_{name}") == F.col(f"source.{name}") for name in _BLOCK]
         sources = F.collect_list(F.struct(*_SOURCE, "source_words", "positions"))
         references = (
-            leads.join(blocks.toDF(*_SOURCE, "source_words"), _SOURCE)
+            leads.alias("lead")
+            .join(blocks.alias("source"), is_source)
+            .select("lead.*", F.col("source.words").alias("source_words"))
             .groupBy(*_BLOCK)
             .agg(F.sort_array(sources).alias("sources"))
         )
