@@ -128,6 +128,7 @@ class _Parser:
             .withColumn("block", blocks_around(F.col("position")))
             .withColumn("source_block", blocks_around(F.col("first.position")))
             .withColumns({f"source_{name}": F.col("first")[name] for name in _DOCUMENT})
+            .where(F.array(*_SOURCE) <= F.array(*_BLOCK))
             .groupBy(*_BLOCK, *_SOURCE)
             .agg(F.collect_list("position").alias("positions"))
         )

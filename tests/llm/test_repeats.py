@@ -1,3 +1,4 @@
+from itertools import product
 from random import Random
 
 import pytest
@@ -40,6 +41,16 @@ def test_removal_is_exact_where_seeds_mislead(spark, many_tasks, vocabulary, win
             assert words[row.doc_id][start:end] == words[source][at : at + end - start]
 
 
+def test_a_refrain_that_starts_just_before_a_block_border_keeps_its_first_turn(spark):
+    refrains = product(range(20, 33), ["a b", "a b c", "a b c d e"])
+    rows = [
+        (n, " ".join(f"{word}-{n}" for word in [*range(lead), *refrain.split() * 20]))
+        for n, (lead, refrain) in enumerate(refrains)
+    ]
+    result = remove_repeats(documents(spark, rows), block_words=32).collect()
+    assert_same_rows(_outcomes(result), brute_force.without_repeats(rows))
+
+
 def test_colliding_hashes_cost_passes_but_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(repeats, "xxh64_intdigest", lambda data: 2 * int(data[2:].hex(), 16))
     rows = _babble(1, "ab", docs=8, longest=12)
