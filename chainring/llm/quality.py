@@ -34,6 +34,7 @@ _LOWER, _UPPER, _DIGIT, _STOP, _PAUSE, _SYMBOL = range(1, 7)
 _CHARACTERS = byte_classes(
     rb"[a-z\x80-\xFF]", rb"[A-Z]", rb"[0-9]", rb"[.?]", rb"""[,;:'"()-]""", rb"[^\x20\x09-\x0D]"
 )
+_LONGEST_WORD = 40
 _WEIGHT_SPREAD = 6.0
 # A feature gets a weight if its values in the sample add up to this much.
 _LEAST_MASS = 0.5
@@ -94,8 +95,8 @@ def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
     words = Words.of(texts)
     owners, hashes, kinds = words.owners, words.hashes(fold_case=True), words.classes(_CHARACTERS)
     first, last = kinds[words.starts], kinds[words.ends - 1]
-    word_count = np.maximum(words.counts, 1)
-    visible = np.bincount(owners, words.ends - words.starts, len(texts))
+    word_count, sizes = np.maximum(words.counts, 1), words.ends - words.starts
+    visible = np.bincount(owners, sizes, len(texts))
 
     def of_bytes(chosen: np.ndarray) -> np.ndarray:
         return np.add.reduceat(chosen, words.text_starts[:-1]) / np.maximum(visible, 1)
@@ -116,7 +117,7 @@ def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
         "upper_share": of_bytes(kinds == _UPPER),
         "symbol_share": of_bytes(kinds == _SYMBOL),
         "symbol_endings": of_words(last == _SYMBOL),
-        "plain_words": of_words((first <= _UPPER) & (last != _SYMBOL)),
+        "plain_words": of_words((first <= _UPPER) & (last != _SYMBOL) & (sizes <= _LONGEST_WORD)),
         "sentence_ends": of_words(last == _STOP),
         "stop_words": of_words(stop_words.to_numpy(zero_copy_only=False)),
         "stutters": of_words(echoes == 1),
