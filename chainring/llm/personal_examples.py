@@ -47,8 +47,13 @@ _LOOK_ALIKES = (
     "|$#,###.##|## ~|### ~ ~|#### & &|## & ####|page ##|###-###|order ########|id ################"
     '|ISBN ###-#-##-######-#|~ = "^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^"|"~"|~_~|~.~()|www.~.com|@~'
     "|https://~.org/~/###|~*** ~$$$|~ / ~|[~]|~ at ~|call ~|name ~|dear ~|the street|card ~"
+    "|How To & At The &|St & &|& & & & & & & &"
 )
+# These have the shape of a title and a name, so that only the title's word can tell them apart.
+_NEAR_NAMES = "&. &|&. & ~|~. &. &|&. & &|& &|&: &|~ is &"
 _PLAIN = "~|~|~|~|~|~,|~. &|the|of|and|to|in|is|at|on|by|from|de|la|der|und"
+# Some lines repeat one word, as keyword spam does. Telling words must not add up to a span there.
+_STUFFING, _STUFFED_SHARE = "~|~.|~,|~.~|to|at|by|is|on|st|road|name|dear", 0.1
 _ENDINGS = "||||.|,|!|;|)|!!|***"
 
 
@@ -75,8 +80,11 @@ def _example(kind: str | None, random: Random) -> dict:
         sources = random.choices([_PLAIN, _LOOK_ALIKES], [2, 1], k=random.randrange(5))
         return list(map(one_of, sources))
 
+    if kind is None and random.random() < _STUFFED_SHARE:
+        return {"text": " ".join([one_of(_STUFFING).title()] * random.randint(4, 24)), "spans": []}
     if kind is None:
-        words = [*padding(), one_of(_LOOK_ALIKES) + one_of(_ENDINGS), *padding()]
+        decoy = one_of(random.choice([_LOOK_ALIKES, _LOOK_ALIKES, _NEAR_NAMES]))
+        words = [*padding(), decoy + one_of(_ENDINGS), *padding()]
         return {"text": " ".join(words), "spans": []}
     forms, lead_ins = _PERSONAL[kind]
     before, value = " ".join([*padding(), one_of(lead_ins)]), one_of(forms)
@@ -86,7 +94,7 @@ def _example(kind: str | None, random: Random) -> dict:
     return {"text": " ".join([before + value + one_of(_ENDINGS), *padding()]), "spans": [span]}
 
 
-def starter_examples(spark: SparkSession, per_kind: int = 150, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, per_kind: int = 200, seed: int = 0) -> DataFrame:
     """Lines with one item of each kind, and as many with none: ``text`` and ``spans``."""
     random = Random(seed)
     kinds = [*_PERSONAL, *[None] * len(_PERSONAL)] * per_kind

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from chainring.llm.batches import map_texts, text_pieces
 from chainring.llm.label_model import LabelModel
