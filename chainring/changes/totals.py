@@ -16,7 +16,7 @@ class RunningTotals:
     """Counts per key. All columns of ``schema`` but the ``keys`` are counts.
 
     Each stored row notes the last batch that it includes, so a batch that is added again after a
-    crash reaches only the rows that it missed. A row goes once none of its counts is positive.
+    crash reaches only the rows that it missed. A row goes once its first count is not positive.
     """
 
     def __init__(
@@ -60,5 +60,5 @@ class RunningTotals:
         return (
             rows.groupBy(*self._keys)
             .agg(*totals, F.lit(batch_id).cast("bigint").alias("batch_id"))
-            .where(F.array_max(F.array(*self._counts)) > 0)
+            .where(F.col(self._counts[0]) > 0)
         )
