@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Small enough for the arrays made from a piece of text to stay in the processor's cache.
 PIECE_BYTES = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def offsets(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -59,6 +60,20 @@ def with_columns(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.
     return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | columns)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python workers 4 MB at a time, unless the session has a limit of its own.
+
+    Both sides keep buffers as large as their largest batch, which adds up over several operators.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Python workers outlive their tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 

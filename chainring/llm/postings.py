@@ -22,7 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainring.llm.batches import bounded_slices, lists, offsets, ranges, text_slices, utf8
+from chainring.llm.batches import (
+    bounded_slices,
+    lists,
+    offsets,
+    ranges,
+    release_memory,
+    text_pieces,
+    text_slices,
+)
 from chainring.llm.documents import KEY_TYPE, document_key
 from chainring.llm.words import Words, byte_classes
 from chainring.operators.joins import spread_join
@@ -52,29 +60,34 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(folded, F.lit(f"{_TERM_CHARACTER}+"), 0)
 
 
-def _inverted(words: Words) -> dict[str, pa.Array]:
-    coded = words.strings().dictionary_encode()
+def _inverted(words: pa.ChunkedArray) -> dict[str, pa.Array]:
+    coded = words.dictionary_encode().combine_chunks()
     entries = coded.indices.to_numpy().astype(np.int64)
     frequencies = np.bincount(entries)
     entries <<= 32
-    entries |= np.arange(len(entries))
+    entries |= np.arange(len(entries), dtype=np.int32)
     entries.sort()
     positions, bounds = entries.astype("<u4"), offsets(frequencies)
     gaps = positions - np.roll(positions, 1)
     gaps[bounds[:-1]] = positions[bounds[:-1]]
     buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(gaps)]
     return {
-        "term": coded.dictionary.cast(pa.binary()).view(pa.string()),
+        "term": coded.dictionary.view(pa.string()),
         "frequency": pa.array(frequencies),
         "gaps": pa.Array.from_buffers(pa.binary(), len(frequencies), buffers),
     }
 
 
 def _segment_rows(docs: pa.RecordBatch, segment: int) -> pa.Table:
-    words = Words.of([text.lower() for text in utf8(docs["text"])], _TERM_BYTES)
-    entries = pa.StructArray.from_arrays([docs["key"], words.counts], ["key", "n_words"])
+    strings, counts = [], []
+    for texts in text_pieces(docs["text"]):
+        words = Words.of([text.lower() for text in texts], _TERM_BYTES)
+        strings.append(words.strings())
+        counts.append(words.counts)
+    entries = pa.StructArray.from_arrays([docs["key"], np.concatenate(counts)], ["key", "n_words"])
     directory = pa.table({"term": [_DIRECTORY], "documents": lists(entries, [0, len(docs)])})
-    rows = pa.concat_tables([pa.table(_inverted(words)), directory], promote_options="default")
+    postings = pa.table(_inverted(pa.chunked_array(strings)))
+    rows = pa.concat_tables([postings, directory], promote_options="default")
     return rows.add_column(0, "segment", [np.full(len(rows), segment)])
 
 
@@ -83,6 +96,7 @@ def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator
     for batch in batches:
         for part in text_slices(batch["text"], segment_bytes):
             yield from _segment_rows(batch[part], next(numbers)).to_batches()
+            release_memory()
 
 
 class _PostingLists:

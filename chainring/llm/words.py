@@ -91,10 +91,10 @@ class Words:
         """The class of every byte of ``data``."""
         return np.frombuffer(self.data.translate(table), np.uint8)
 
-    def strings(self) -> pa.LargeBinaryArray:
+    def strings(self) -> pa.BinaryArray:
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
-        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
         return words_and_gaps.take(np.arange(0, len(edges) - 1, 2))
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:

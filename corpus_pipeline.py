@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainring.llm import bpe
+from chainring.llm.batches import prefer_small_batches
 from chainring.llm.decontamination import drop_contaminated
 from chainring.llm.jobs import default_vocabulary, read_table
 from chainring.llm.quality import drop_low_quality
@@ -21,16 +22,19 @@ from chainring.sources.scratch import materialize
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted to these documents rejects, null and blank texts included."""
+    prefer_small_batches(spark)
     return drop_low_quality(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id of each group of near copies; repeated rows become one."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have a twentieth or more of their words in benchmark passages."""
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -41,6 +45,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, ``token_ids`` and ``n_tokens`` for each row. Null text has no tokens."""
+    prefer_small_batches(spark)
     encoded = bpe.encode(docs, default_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
