@@ -45,7 +45,8 @@ def _lines(spark: SparkSession, path: str, settings: dict[str, str]) -> DataFram
     """
     scanning = spark.newSession()
     for name, value in spark.conf.getAll.items() - scanning.conf.getAll.items():
-        scanning.conf.set(name, value)
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            scanning.conf.set(name, value)
     split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
     scanning.conf.set("spark.sql.files.openCostInBytes", split_bytes)
     scanning.conf.unset("spark.sql.files.maxPartitionNum")

@@ -30,8 +30,8 @@ def test_realigning_follows_renamed_swapped_added_and_missing_columns(spark):
     assert_same_rows(
         files.realigned(lines, ORDER_ITEMS).drop("file_name"),
         [
-            (2, 7, None, None, 2, Decimal("9.99"), Decimal("0.5000")),
-            (5, None, None, None, None, None, Decimal("1.0000")),
+            (2, 7, None, None, 2, Decimal("9.99"), Decimal("0.5000"), "both"),
+            (5, None, None, None, None, None, Decimal("1.0000"), "both"),
         ],
     )
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainring.entities import BRANDS, ORDER_ITEMS
+from chainring.session import build_session
 from chainring.sources.extracts import read_extract, write_extract
 from chainring.sources.partitioning import by_id_block, by_month
 from chainring.sources.raw import Source
@@ -76,6 +77,12 @@ def test_other_encodings_comments_and_files_without_a_header(spark, tmp_path):
     assert rows.sparkSession is spark
 
 
+def test_reading_bears_launch_settings_given_to_a_running_session(spark, tmp_path):
+    build_session(settings={"spark.executor.memory": "1g"})
+    (tmp_path / "brands.csv").write_text("id,name\n1,a")
+    assert_same_rows(read_extract(spark, str(tmp_path), BRANDS), [(1, "a")])
+
+
 def test_any_text_survives_the_way_through_an_extract(spark, tmp_path):
     rng = random.Random(1)
     alphabet = "a \"\\,\n\r\t#\0\ufeffé'\u2028"
