@@ -12,6 +12,7 @@ import base64
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import count, repeat
 from pathlib import Path
 
@@ -22,12 +23,12 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainring.llm.batches import bounded_slices, lists, offsets, text_slices, utf8
+from chainring.llm.batches import bounded_slices, lists, offsets, text_slices, utf8, with_columns
 
 # How text is cut into words for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARD_BYTES = 8 << 20
-_IDS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 18
 _NONE = -1
 
 
@@ -106,9 +107,10 @@ class _MergeReplay:
         self.due = np.full(len(data), _NONE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.agenda: list[int] = []
-        paired = np.flatnonzero((self.tokens[:-1] != _NONE) & (self.tokens[1:] != _NONE))
-        byte_pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        self._post(paired, vocabulary.byte_merges[byte_pairs[paired]])
+        is_paired = (self.tokens[:-1] != _NONE) & (self.tokens[1:] != _NONE)
+        for start in range(0, len(data), _IDS_AT_ONCE):
+            at = start + np.flatnonzero(is_paired[start : start + _IDS_AT_ONCE])
+            self._post(at, vocabulary.byte_merges[data[at].astype(np.int32) << 8 | data[at + 1]])
 
     def run(self) -> pa.ListArray:
         """The ids of each word. Index entries that other merges outdated are skipped when due."""
@@ -167,25 +169,55 @@ class _MergeReplay:
 
     def _sets_off_earlier_merge(self, rank: int, at: np.ndarray) -> bool:
         """Whether a merge of lower rank could fall due, and so come before the word's next one."""
-        left, right = self.tokens[self.before[at]], self.tokens[self.after[self.after[at]]]
-        ranks = self._ranks_around(rank, np.append(left, rank), right)
+        left, beyond = self.tokens[self.before[at]], self.after[self.after[at]]
+        left[1:][at[1:] == beyond[:-1]] = rank
+        ranks = self._ranks_around(rank, left, self.tokens[beyond])
         return bool(((ranks != _NONE) & (ranks < rank)).any())
 
 
-def encode_shard(texts: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
-    """The ids of each text. Bytes that are not valid UTF-8 are encoded as they are."""
-    split = regex.compile(vocabulary.pattern).findall
+def _distinct_words(texts: list[bytes], pattern: str) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct words, and each text as the numbers of its words."""
+    split = regex.compile(pattern).findall
     numbers = defaultdict(count().__next__)
     numbered = [
         np.fromiter(map(numbers.__getitem__, split(text.decode(errors="surrogateescape"))), "i4")
         for text in texts
     ]
-    words = [word.encode(errors="surrogateescape") for word in numbers]
+    return [word.encode(errors="surrogateescape") for word in numbers], numbered
+
+
+def encode_shard(texts: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
+    """The ids of each text. Bytes that are not valid UTF-8 are encoded as they are."""
+    words, numbered = _distinct_words(texts, vocabulary.pattern)
     in_reading_order = _MergeReplay(words, vocabulary).run().take(np.concatenate(numbered))
     text_bounds = offsets([len(text) for text in numbered])
     return lists(in_reading_order.values, in_reading_order.offsets.to_numpy()[text_bounds])
 
 
+def decode_shard(token_ids: pa.ListArray, spellings: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes that each list of ids spells; null if the list or any id is null or unknown."""
+    sizes, decoded = token_ids.value_lengths().fill_null(0).to_numpy(), []
+    for part in bounded_slices(sizes, _IDS_AT_ONCE):
+        ids = token_ids[part].flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
+        tokens = spellings.take(pc.if_else(known, ids, None))
+        decoded.append(pc.binary_join(lists(tokens, offsets(sizes[part])), b""))
+    return pc.if_else(token_ids.is_valid(), pa.concat_arrays(decoded), None)
+
+
+def _encoded(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, shard_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard in text_slices(batch["text"], shard_bytes):
+            token_ids = encode_shard(utf8(batch["text"][shard]), vocabulary)
+            yield pa.record_batch({"doc_id": batch["doc_id"][shard], "token_ids": token_ids})
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text")
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """For each row of ``docs``: ``doc_id`` and the ``token_ids`` of its whole text.
 
@@ -195,39 +227,37 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = SHARD_BYT
     Null and empty texts have no ids. Null and repeated ids pass through, other columns are ignored,
     and no documents give no rows.
     """
+    encoded = partial(_encoded, vocabulary=vocabulary, shard_bytes=shard_bytes)
+    return _texts(docs).mapInArrow(encoded, "doc_id long, token_ids array<int>")
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in text_slices(batch["text"], shard_bytes):
-                token_ids = encode_shard(utf8(batch["text"][shard]), vocabulary)
-                yield pa.record_batch({"doc_id": batch["doc_id"][shard], "token_ids": token_ids})
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(encoded, "doc_id long, token_ids array<int>")
-
-
-def _joined(table: pa.Array, token_ids: Column | str) -> Column:
-    """The entries of ``table`` at the ids, one after the other."""
 
-    def join(sequences: pa.Array) -> pa.Array:
-        sizes = sequences.value_lengths().fill_null(0).to_numpy()
-        joined = []
-        for part in bounded_slices(sizes, _IDS_AT_ONCE):
-            ids = sequences[part].flatten()
-            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(table)))
-            entries = table.take(pc.if_else(known, ids, None))
-            joined.append(pc.binary_join(lists(entries, offsets(sizes[part])), b""))
-        return pc.if_else(sequences.is_valid(), pa.concat_arrays(joined), None)
+def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """The bytes that the ids spell; null for a null list, or one with a null or unknown id."""
+    spellings = vocabulary.spellings()
 
-    return F.arrow_udf(join, "binary")(token_ids)
+    def decoded(ids: pa.Array) -> pa.Array:
+        return decode_shard(ids, spellings)
 
+    return F.arrow_udf(decoded, "binary")(token_ids)
 
-def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that the ids spell; null for a null list, or one with a null or unknown id."""
-    return _joined(vocabulary.spellings(), token_ids)
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, which needs half the Python workers of two.
 
-def packed(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the form that training loaders map."""
-    ids = range(vocabulary.size)
-    return _joined(pa.array([number.to_bytes(4, "little") for number in ids]), token_ids)
+    Returns ``doc_id``, the ``decoded`` bytes, and ``packed_ids``: little-endian unsigned 32-bit
+    integers, the form that training loaders map into memory.
+    """
+    spellings = vocabulary.spellings()
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _encoded(batches, vocabulary, shard_bytes):
+            packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in shard["token_ids"]]
+            yield with_columns(
+                shard.select(["doc_id"]),
+                decoded=decode_shard(shard["token_ids"], spellings),
+                packed_ids=pa.array(packed),
+            )
+
+    return _texts(docs).mapInArrow(there_and_back, "doc_id long, decoded binary, packed_ids binary")

@@ -129,11 +129,11 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of what those decode to."""
     vocabulary = default_vocabulary(tokenizer_dir)
-    return bpe.encode(read_table(spark, folder, "documents"), vocabulary).select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids", vocabulary), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -62,7 +62,14 @@ def test_unknown_and_null_ids_decode_to_null(spark):
     rows = [([300, 99],), ([],), (None,), ([299],), ([301],), ([-1],), ([97, None],)]
     ids = frame(spark, "ids array<int>", rows)
     assert_same_rows(ids.select(bpe.decode("ids", vocabulary)), [(b"abc",), (b"",), *[(None,)] * 5])
-    assert ids.select(bpe.packed("ids", vocabulary)).first()[0] == b"\x2c\1\0\0\x63\0\0\0"
+
+
+def test_a_round_trip_packs_the_ids(spark):
+    vocabulary = bpe.Vocabulary(BYTES | {b"ab": 300})
+    assert_same_rows(
+        bpe.round_trip(documents(spark, [(1, "abc"), (None, None)]), vocabulary),
+        [(1, b"abc", b"\x2c\1\0\0\x63\0\0\0"), (None, b"", b"")],
+    )
 
 
 def test_a_vocabulary_must_cover_all_bytes():
