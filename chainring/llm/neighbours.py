@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from chainring.sources.scratch import materialize, materialize_measured
 
 SHARD_ROWS = 16_384
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 16_384
 PROJECTIONS = 128
 
 # A window reaches this many times the search radius to either side.
@@ -34,7 +34,8 @@ _HALF_WIDTH = 1.5
 # The most that the radius grows in a step, its least value, and the greatest possible distance.
 _GROWTH, _LEAST_RADIUS, _DIAMETER = 1.5, 0.05, 2.0
 _PROBES = 16
-_QUERIES_AT_ONCE = 8
+# The queries whose searches are under way together, and those whose collisions are counted at once.
+_QUERIES_IN_FLIGHT, _QUERIES_AT_ONCE = 1024, 8
 _SHARD_SCHEMA = "dimension int, shard long, ids binary, vectors binary, sorted binary, ranks binary"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -158,7 +159,8 @@ def _search_shard(shard: pa.Table, queries: pa.Table, wanted: int, confidence: f
     if not len(shard) or not len(queries):
         return _FOUND.empty_table()
     search = _ShardSearch(shard.to_pylist()[0], wanted, confidence)
-    places, scores = zip(*search.nearest(_matrix(queries)))
+    parts = np.array_split(_matrix(queries), ceil(len(queries) / _QUERIES_IN_FLIGHT))
+    places, scores = zip(*(found for part in parts for found in search.nearest(part)))
     query_ids = np.repeat(queries["vec_id"].to_numpy(), list(map(len, places)))
     columns = [query_ids, search.ids[np.concatenate(places)], np.concatenate(scores)]
     return pa.table(columns, schema=_FOUND)
