@@ -12,8 +12,9 @@ from tests.llm.corpus import AWKWARD, documents
 from tests.support import assert_same_rows, frame
 
 HEX = "3f9a1c7be20d48f6a5c3917e0b"
-KEY = "q7Zr2LxV9bN4tKw8HcY1sDf6GjP3mA"
+KEY = "".join(Random(1).choices(ENCODINGS["base62"], k=30))
 PATTERNED = [
+    "q7Zr2LxV9bN4tKw8HcY1sDf6GjP3mA",  # Every third character is a small letter.
     "getUserAccountById2Handler",
     "internationalization2024version",
     "aaaaaaaaaa1111111111",
