@@ -9,6 +9,7 @@ from chainring.changes.feed import newest_records
 from chainring.changes.per_order import SeededTable
 from chainring.entities import ORDERS
 from chainring.operators.cleaning import clean
+from chainring.operators.joins import salted_join
 
 SCHEMA = """
     order_id bigint, customer_id bigint, order_status int, order_date date, shipped_date date,
@@ -21,6 +22,13 @@ def current_clean_orders(records: DataFrame) -> DataFrame:
     return clean(newest_records(records), ORDERS).drop("required_date")
 
 
+def with_changes(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows that ``CleanOrders`` would hold after these records, in the given columns."""
+    changed = records.select("order_id").distinct()
+    untouched = salted_join(orders, changed, "order_id", "left_anti")
+    return untouched.unionByName(clean(newest_records(records), ORDERS).select(*orders.columns))
+
+
 class CleanOrders(SeededTable):
     """An order's newest record replaces its rows if it is clean, and deletes them if it is not.
 

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainring.changes.clean_orders import CleanOrders, current_clean_orders
+from chainring.changes.clean_orders import CleanOrders, current_clean_orders, with_changes
 from chainring.changes.feed import landed_before, landing_batches
 from chainring.changes.monthly_units import MonthlyUnits
+from chainring.changes.restatement import restatement
 from chainring.changes.status_history import StatusHistory, dwell_times
 from chainring.changes.versions import differences, publish_version
 from chainring.entities import ORDER_ITEMS, ORDERS, STORES
@@ -79,3 +80,10 @@ def store_month_incremental_refresh(
     report.rebuild(orders, items)
     report.apply_changes(orders, items, source.feed(), batch_id=0)
     return report.read()
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Explain how the log's corrections change each store's published monthly revenue."""
+    source = Source(spark, source_dir)
+    orders, items = source.clean(ORDERS, ORDER_ITEMS)
+    return restatement(orders, with_changes(orders, source.feed()), items)
