@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from chainring.entities import Entity
 from chainring.functions.parsing import parse_cell
+from chainring.sources.folders import MARK_SUCCESS
 
 Options = Mapping[str, str | bool | int]
 
@@ -22,7 +23,8 @@ ROWS_PER_FILE = 1_000_000
 _ROW_IDS_PER_TASK = 2**33
 
 
-def _text_cells(entity: Entity) -> str:
+def text_cells(entity: Entity) -> str:
+    """The schema of the entity's cells before they are converted, as DDL text."""
     # Spark's own conversion is too lenient for money: it reads "9,50" as 950.
     return ", ".join(f"{name} string" for name in entity.columns)
 
@@ -34,10 +36,10 @@ def _settings(options: Options | None) -> dict[str, str]:
 def _scan(
     reader: DataFrameReader | DataStreamReader, path: str, entity: Entity, options: Options | None
 ) -> DataFrame:
-    return reader.schema(_text_cells(entity)).options(**_settings(options)).csv(path)
+    return reader.schema(text_cells(entity)).options(**_settings(options)).csv(path)
 
 
-def _lines(spark: SparkSession, path: str, settings: dict[str, str]) -> DataFrame:
+def _lines(spark: SparkSession, path: str | list[str], settings: dict[str, str]) -> DataFrame:
     """Each line's ``file_path`` and ``text``, and whether it ``is_first`` in its file.
 
     Spark can tell a task's first row but not a file's, so each split gets a task of its own. That
@@ -57,21 +59,26 @@ def _lines(spark: SparkSession, path: str, settings: dict[str, str]) -> DataFram
     return in_own_session.union(lines.select("_metadata.file_path", "value", is_first))
 
 
-def _scan_by_line(
-    spark: SparkSession, path: str, entity: Entity, settings: dict[str, str]
+def read_cells(
+    spark: SparkSession, path: str | list[str], entity: Entity, options: Options | None = None
 ) -> DataFrame:
-    """Spark's CSV reader would skip lines of tabs, and take line 2 for the header if 1 is blank."""
+    """Each data line's ``file_path`` and declared cells, as text, read line by line.
+
+    Spark's CSV reader would skip lines of tabs, and take line 2 for the header if 1 is blank.
+    """
+    settings = _settings(options)
     text, has_header = F.col("text"), settings["header"].lower() == "true"
     if charset := settings.get("encoding") or settings.get("charset"):
         text = F.decode(text.cast("binary"), charset)
     skipped = (F.col("is_first") & F.lit(has_header)) | (F.trim(text) == "")
     if "comment" in settings:
         skipped |= text.startswith(settings["comment"])
-    cells = F.inline(F.array(F.from_csv(text, _text_cells(entity), settings)))
+    cells = F.inline(F.array(F.from_csv(text, text_cells(entity), settings)))
     return _lines(spark, path, settings).where(~skipped).select("file_path", cells)
 
 
-def _typed_cells(entity: Entity) -> Column:
+def typed_cells(entity: Entity) -> Column:
+    """Selects the entity's text cells as its declared columns."""
     cells = [parse_cell(F.col(name), kind).alias(name) for name, kind in entity.columns.items()]
     # Spark pushes filters through a plain projection, and would then convert each cell twice.
     return F.inline(F.array(F.struct(*cells)))
@@ -97,15 +104,15 @@ def read_extract(
     if regular or settings.get("multiline", "").lower() == "true":
         rows = _scan(spark.read, path, entity, options).select("_metadata.file_path", "*")
     else:
-        rows = _scan_by_line(spark, path, entity, settings)
-    return rows.select(*(["file_path"] if with_file_path else []), _typed_cells(entity))
+        rows = read_cells(spark, path, entity, options)
+    return rows.select(*(["file_path"] if with_file_path else []), typed_cells(entity))
 
 
 def watch_extracts(
     spark: SparkSession, folder: str, entity: Entity, options: Options | None = None
 ) -> DataFrame:
     """The rows of the regular CSV files that appear in ``folder``, as a stream."""
-    return _scan(spark.readStream, folder, entity, options).select(_typed_cells(entity))
+    return _scan(spark.readStream, folder, entity, options).select(typed_cells(entity))
 
 
 def write_extract(rows: DataFrame, path: str, entity: Entity) -> Options:
@@ -113,7 +120,12 @@ def write_extract(rows: DataFrame, path: str, entity: Entity) -> Options:
     (
         rows.select(*entity.columns)
         .write.mode("overwrite")
-        .option("maxRecordsPerFile", ROWS_PER_FILE)
+        .options(maxRecordsPerFile=ROWS_PER_FILE, **MARK_SUCCESS)
         .csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
+    return written_options(entity)
+
+
+def written_options(entity: Entity) -> Options:
+    """The options for reading what ``write_extract`` wrote."""
     return {"multiLine": "string" in entity.columns.values()}

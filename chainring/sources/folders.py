@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Writer options that have Spark mark a complete folder with a file named _SUCCESS.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,12 +36,29 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names from the root of the file system down to the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
 def partition_values(spark: SparkSession, parent: str, column: str) -> set[str]:
     """The values of the folders in ``parent`` that are named ``<column>=<value>``."""
-    file_system, location = _locate(spark, parent)
-    if not file_system.exists(location):
-        return set()
-    names = (entry.getPath().getName().partition("=") for entry in file_system.listStatus(location))
+    names = (name.partition("=") for name in entry_names(spark, parent))
     return {value for name, _, value in names if name == column}
 
 
@@ -58,8 +78,21 @@ def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
                 raise OSError(f"cannot rename {name} in {folder}")
 
 
+def move_data_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the files that Spark wrote in ``folder`` to ``target``. Their names are unique."""
+    for name in entry_names(spark, folder):
+        if name.startswith("part-"):
+            file_system, written = _locate(spark, f"{folder}/{name}")
+            if not file_system.rename(written, _locate(spark, f"{target}/{name}")[1]):
+                raise OSError(f"cannot move {name} from {folder} to {target}")
+
+
+def as_glob(path: str) -> str:
+    """The glob pattern that fits just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether anything below ``folder`` fits the glob ``pattern``."""
-    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    file_system, location = _locate(spark, f"{as_glob(folder)}/{pattern}")
     return bool(file_system.globStatus(location))

@@ -16,10 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainring.operators.copies import COPIES, repeated
-from chainring.sources.folders import exists, partition_values
+from chainring.sources.folders import (
+    MARK_SUCCESS,
+    any_match,
+    exists,
+    move_data_files,
+    partition_values,
+)
 from chainring.sources.partitioning import Partitioning
 
 FILE_FORMATS = ("parquet", "orc")
+MAX_ROWS_PER_FILE = 10_000_000
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -36,7 +43,7 @@ def write_partitions(
     written = Observation()
     (
         rows.observe(written, F.collect_set(columns[0]).alias("values"))
-        .write.option("partitionOverwriteMode", "dynamic")
+        .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=MAX_ROWS_PER_FILE)
         .save(folder, file_format, mode, partitionBy=list(columns))
     )
     return list(written.get["values"])
@@ -91,6 +98,33 @@ class Table:
         named = rows.select("*", F.lit(self.name).alias("table"))
         _swap_partitions(named, self.folder, "table", {self.name}, self.format)
 
+    def append(self, rows: DataFrame, staging: str) -> None:
+        """Add rows, once for each ``staging`` folder, however often the call is repeated.
+
+        They are written there in full and then moved in, so a repeat finishes an interrupted move.
+        """
+        if self.format not in FILE_FORMATS:
+            once = rows.write.options(txnAppId=staging, txnVersion=1)
+            once.save(self.path, self.format, "append")
+            return
+        if not self._has_files():
+            self.overwrite(_no_rows(self.spark, rows.schema), merge_schema=False)
+        if not exists(self.spark, f"{staging}/_SUCCESS"):
+            stored = _no_rows(self.spark, self.read().schema)
+            aligned = stored.unionByName(rows, allowMissingColumns=True).select(*stored.columns)
+            aligned.write.options(**MARK_SUCCESS).save(staging, self.format, "overwrite")
+        move_data_files(self.spark, staging, self.path)
+
+    def has_rows(self) -> bool:
+        return self._has_files() and not self.read().isEmpty()
+
+    def clear(self) -> None:
+        """Leave the table with its columns and no rows."""
+        self.overwrite(_no_rows(self.spark, self.read().schema), merge_schema=False)
+
+    def _has_files(self) -> bool:
+        return any_match(self.spark, self.path, "part-*")
+
 
 class PartitionedTable:
     """A Parquet table that is read and rewritten by partition. It starts out empty.

@@ -40,6 +40,10 @@ class Warehouse:
     def quarantine(self, entity: Entity) -> Table:
         return Table(self.spark, self.folder("quarantine"), entity.name, self.format)
 
+    def held(self, entity: Entity) -> Table:
+        """All rows of the dropped files that were held back, as text."""
+        return Table(self.spark, self.folder("quarantine"), f"held_{entity.name}", self.format)
+
     def gold(self, name: str) -> Table:
         return Table(self.spark, self.folder("gold"), name, self.format)
 
@@ -51,6 +55,15 @@ class Warehouse:
         """The stored clean rows of each entity, with all updates since the latest refresh."""
         return [self._current(entity) for entity in entities]
 
+    def require(self, *entities: Entity) -> None:
+        """Raise ``FileNotFoundError`` unless all these clean tables are stored."""
+        if missing := [entity.name for entity in entities if not self.silver(entity).exists()]:
+            raise FileNotFoundError(f"{self.root} lacks the clean {', '.join(missing)}")
+
+    def follows_change_log(self) -> bool:
+        """Whether daily updates have taken over the clean orders since the latest refresh."""
+        return exists(self.spark, f"{self.updates_folder()}/merged=0")
+
     def updates_folder(self) -> str:
         """Where daily updates keep their tables. Each attempt at a refresh starts them afresh."""
         latest = []
@@ -61,7 +74,7 @@ class Warehouse:
 
     def _current(self, entity: Entity) -> DataFrame:
         refreshed = self.silver(entity).read()
-        if entity.name == ORDERS.name and exists(self.spark, f"{self.updates_folder()}/merged=0"):
+        if entity.name == ORDERS.name and self.follows_change_log():
             reader = self.spark.read.schema(refreshed.schema).option("recursiveFileLookup", True)
             return reader.parquet(f"{self.updates_folder()}/orders/rows")
         return refreshed
