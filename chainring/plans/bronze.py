@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainring.entities import Entity
-from chainring.sources.extracts import read_extract, write_extract
-from chainring.sources.folders import exists, numbered_folders
+from chainring.entities import FEED_SCHEMA, Entity
+from chainring.sources.extracts import read_extract, write_extract, written_options
+from chainring.sources.folders import MARK_SUCCESS, exists, numbered_folders
+from chainring.sources.partitioning import by_day
 from chainring.sources.raw import Source
+from chainring.sources.tables import PartitionedTable, write_partitions
 from chainring.sources.warehouse import Warehouse
 
+_DAY = "landed_date"
+
+
+def extract_path(warehouse: Warehouse, entity: Entity) -> str:
+    return warehouse.folder("bronze", f"{entity.name}.csv")
+
+
+def stored_extract(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """The rows of the entity's extract in the raw layer."""
+    path, options = extract_path(warehouse, entity), written_options(entity)
+    return read_extract(warehouse.spark, path, entity, options, regular=True)
+
+
+def land(raw: DataFrame, entity: Entity, warehouse: Warehouse) -> DataFrame:
+    """Store raw rows as the entity's extract in the raw layer, and read them back."""
+    write_extract(raw, extract_path(warehouse, entity), entity)
+    return stored_extract(warehouse, entity)
+
 
 def landed_extract(source: Source, entity: Entity, warehouse: Warehouse) -> DataFrame:
     """The entity's rows as read from its CSV extract.
@@ -20,63 +40,77 @@ def landed_extract(source: Source, entity: Entity, warehouse: Warehouse) -> Data
     The extract is the record of what a clean table was built from. A source that delivers a
     snapshot instead gets its extract written to the raw layer first.
     """
-    if not source.has_snapshot(entity):
-        return source.raw(entity)
-    path = warehouse.folder("bronze", f"{entity.name}.csv")
-    options = write_extract(source.raw(entity), path, entity)
-    return read_extract(warehouse.spark, path, entity, options, regular=True)
+    raw = source.raw(entity)
+    return land(raw, entity, warehouse) if source.has_snapshot(entity) else raw
 
 
-@dataclass(frozen=True)
 class WatermarkedCopy:
-    """A raw table that grows by the source rows beyond the greatest ``mark`` it holds.
+    """A raw table, stored by day, that grows by the rows beyond the greatest ``mark`` so far.
 
-    ``mark`` must never be null and must rise in the order in which rows become visible, as a
-    landing time does; a change time would lose late rows. Each run writes a folder of its own,
-    which counts once Spark has marked it complete. The folder of an interrupted run is ignored,
-    and the next run writes it again.
+    ``mark`` is a timestamp_ntz that is never null and rises in the order in which rows become
+    visible, as a landing time does; a change time would lose late rows. A run adds a folder to each
+    of its ``days``, and counts once it has stored its watermark. The folders of an interrupted run
+    are ignored, and the next run writes them again.
     """
 
-    spark: SparkSession
-    path: str
-    mark: str
+    def __init__(self, spark: SparkSession, path: str, schema: str, mark: str):
+        self.spark, self.path, self.mark = spark, path, mark
+        numbered = f"{schema}, run_no int"
+        self.days = PartitionedTable(spark, f"{path}/rows", numbered, by_day(_DAY, mark))
 
     def run(self, source_rows: DataFrame) -> int:
         """Append the new rows among ``source_rows`` and return the number of this run."""
-        finished = self._finished_runs()
-        watermark = self._watermark(finished)
-        if watermark is not None:
-            mark_type = source_rows.schema[self.mark].dataType
-            source_rows = source_rows.where(F.col(self.mark) > F.lit(watermark).cast(mark_type))
-        run_no = max(finished, default=0) + 1
-        writer = source_rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._run_folder(run_no), "overwrite")
+        run_no = self._last_run() + 1
+        watermark = self._watermark(run_no - 1)
+        reached = F.lit(watermark).cast("timestamp_ntz")
+        new = source_rows.where(F.col(self.mark) > reached) if watermark else source_rows
+        filed = self.days.arranged(new.withColumn("run_no", F.lit(run_no)))
+        filed = filed.withColumn("run", F.lit(run_no))
+        days = set(map(str, write_partitions(filed, self.days.path, [_DAY, "run"], "overwrite")))
+        for day in self._days_from(watermark) - days:
+            if run_no in self.runs_in(day):
+                leftover = f"{self.days.path}/{_DAY}={day}/run={run_no}"
+                self.days.read([]).write.parquet(leftover, "overwrite")
+        last_day = self.days.read(sorted(days)[-1:])
+        greatest = last_day.agg(F.greatest(F.max(self.mark), reached).alias("watermark"))
+        greatest.write.options(**MARK_SUCCESS).parquet(self._run_folder(run_no), "overwrite")
         return run_no
 
-    def read(self) -> DataFrame:
-        """The rows of all finished runs, each with the ``run_no`` that appended it."""
-        folders = [self._run_folder(run_no) for run_no in self._finished_runs()]
-        if not folders:
+    def read(self, after: int = 0) -> DataFrame:
+        """The rows of finished runs beyond ``after``, each with the ``run_no`` that added it."""
+        if not self._last_run():
             raise FileNotFoundError(f"no run has finished in {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        days = self._days_from(self._watermark(after)) if after else None
+        return self.read_days(days).where(F.col("run_no") > after)
+
+    def read_days(self, days: Collection[str] | None) -> DataFrame:
+        """The rows of finished runs in the given days, or in all."""
+        return self.days.read(days).where(F.col("run_no") <= self._last_run())
+
+    def runs_in(self, day: str) -> list[int]:
+        """The runs that have a folder of their own in a day; none once the day is compacted."""
+        return numbered_folders(self.spark, f"{self.days.path}/{_DAY}={day}", "run")
 
     def _run_folder(self, run_no: int) -> str:
-        return f"{self.path}/run_no={run_no}"
+        return f"{self.path}/watermarks/run_no={run_no}"
+
+    def _last_run(self) -> int:
+        started = reversed(numbered_folders(self.spark, f"{self.path}/watermarks", "run_no"))
+        finished = (n for n in started if exists(self.spark, f"{self._run_folder(n)}/_SUCCESS"))
+        return next(finished, 0)
 
-    def _finished_runs(self) -> list[int]:
-        started = numbered_folders(self.spark, self.path, "run_no")
-        return [n for n in started if exists(self.spark, f"{self._run_folder(n)}/_SUCCESS")]
+    def _watermark(self, run_no: int) -> str | None:
+        if not run_no:
+            return None
+        stored = self.spark.read.schema("watermark timestamp_ntz").parquet(self._run_folder(run_no))
+        return stored.select(F.col("watermark").cast("string")).first()[0]
 
-    def _watermark(self, finished: list[int]) -> str | None:
-        # Marks rise from run to run, so only the last run that appended anything is scanned.
-        for run_no in reversed(finished):
-            stored = self.spark.read.parquet(self._run_folder(run_no))
-            greatest = stored.agg(F.max(self.mark).cast("string")).first()[0]
-            if greatest is not None:
-                return greatest
-        return None
+    def _days_from(self, watermark: str | None) -> set[str]:
+        first_day = (watermark or "").partition(" ")[0]
+        return {day for day in self.days.stored_partitions() if day >= first_day}
 
 
 def feed_copy(warehouse: Warehouse) -> WatermarkedCopy:
     """The warehouse's raw copy of the order change log."""
-    return WatermarkedCopy(warehouse.spark, warehouse.folder("bronze", "order_feed"), "landed_at")
+    folder = warehouse.folder("bronze", "order_feed")
+    return WatermarkedCopy(warehouse.spark, folder, FEED_SCHEMA, "landed_at")

@@ -11,7 +11,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from chainring.entities import CUSTOMERS, ENTITIES, FEED_SCHEMA, ORDER_ITEMS, ORDERS
+from chainring.entities import CUSTOMERS, ENTITIES, FEED_SCHEMA, ORDER_ITEMS, ORDERS, Entity
+from chainring.sources.inbox import Inbox
 from chainring.sources.raw import CSV_LINES_SCHEMA
 
 TINY_SHOP = {
@@ -114,6 +115,12 @@ def write_tiny_shop(folder: Path) -> str:
     return str(folder)
 
 
+def drop_file(inbox: Inbox, entity: Entity, name: str, *lines: str) -> None:
+    path = Path(inbox.folder, entity.name, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([",".join(entity.columns), *lines]))
+
+
 def write_snapshots(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write all raw tables as Parquet; those missing from ``tables`` are empty."""
     for table, ddl in SCHEMAS.items():

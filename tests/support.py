@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,6 +70,20 @@ def change(change_id: int, order_id: int | None, at: float, **columns) -> tuple:
     return change_id, order_id, *(record | columns).values()
 
 
+@contextmanager
+def crash_after(owner, name: str) -> Iterator[None]:
+    """Have the block fail just after it has called the function ``name`` of a class or module."""
+    step = getattr(owner, name)
+
+    def crashing(*arguments, **options):
+        step(*arguments, **options)
+        raise RuntimeError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(owner, name, crashing)
+        yield
+
+
 def sql_database(folder: str):
     """An in-process DuckDB with a view for each raw table in the folder."""
     database = duckdb.connect()

@@ -10,14 +10,13 @@ from chainring.analytics.jobs import sales_by_product
 from chainring.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from chainring.functions.money import DiscountMode
 from chainring.operators.cleaning import clean, rejected
-from chainring.plans import gold, jobs
-from chainring.plans.bronze import WatermarkedCopy
+from chainring.plans import bronze, gold, jobs
 from chainring.plans.corrections import Corrections
 from chainring.plans.refresh import RefreshError, control_totals, refresh, refresh_log
 from chainring.sources.raw import Source
 from chainring.sources.warehouse import Warehouse
 from tests.shops import TINY_SHOP, write_tiny_shop
-from tests.support import assert_same_rows, data_files, frame, rows_of
+from tests.support import assert_same_rows, crash_after, data_files, frame, hour, rows_of
 
 REPORT_ROWS = {
     "totalVendasLoja": [("Austin", "TX", 349.25), ("Salem", "MA", 299.25)],
@@ -152,21 +151,27 @@ def test_sql_sees_the_clean_tables_by_name(spark, tiny_shop):
 
 
 def test_watermark_copy_appends_only_what_is_new(spark, tmp_path):
-    bronze = WatermarkedCopy(spark, str(tmp_path), "mark")
-    rows = frame(spark, "mark int", [(1,), (2,), (2,), (10,)])
-    for visible in (0, 2, 2, 10, 10):
-        bronze.run(rows.where(F.col("mark") <= visible))
-    assert_same_rows(bronze.read(), [(1, 2), (2, 2), (2, 2), (10, 4)])
+    copy, rows = _copy_and_rows(spark, tmp_path, 1, 2, 2, 100)
+    for visible in (0, 2, 2, 100, 100):
+        copy.run(rows.where(F.col("hour") <= visible))
+    assert_same_rows(copy.read().drop("mark"), [(1, 2), (2, 2), (2, 2), (100, 4)])
+    assert_same_rows(copy.read(after=3).drop("mark"), [(100, 4)])
 
 
 def test_watermark_copy_redoes_an_interrupted_run(spark, tmp_path):
-    bronze = WatermarkedCopy(spark, str(tmp_path), "mark")
-    rows = frame(spark, "mark int", [(1,), (2,), (3,)])
-    bronze.run(rows.where("mark = 1"))
-    # The second run got as far as its newest row, which must not count as the watermark.
-    unfinished = rows.where("mark = 3").write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(str(tmp_path / "run_no=2"))
-    assert_same_rows(bronze.read(), [(1, 1)])
-    assert bronze.run(rows) == 2
-    assert_same_rows(bronze.read(), [(1, 1), (2, 2), (3, 2)])
+    copy, rows = _copy_and_rows(spark, tmp_path, 1, 2, 3, 50)
+    copy.run(rows.where("hour = 1"))
+    # The second run got as far as its newest rows, which must not count as the watermark.
+    with crash_after(bronze, "write_partitions"):
+        copy.run(rows.where("hour >= 3"))
+    assert_same_rows(copy.read().drop("mark"), [(1, 1)])
+    assert copy.run(rows.where("hour <= 3")) == 2
+    assert_same_rows(copy.read().drop("mark"), [(1, 1), (2, 2), (3, 2)])
+    copy.run(rows)
+    assert_same_rows(copy.read().drop("mark"), [(1, 1), (2, 2), (3, 2), (50, 3)])
+
+
+def _copy_and_rows(spark, folder, *hours: int):
+    schema = "hour int, mark timestamp_ntz"
+    rows = frame(spark, schema, [(number, hour(number)) for number in hours])
+    return bronze.WatermarkedCopy(spark, str(folder), schema, "mark"), rows
