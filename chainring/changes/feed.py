@@ -37,6 +37,10 @@ def landed_before(time: str) -> Column:
     return F.col("landed_at") < F.lit(time).cast("timestamp_ntz")
 
 
+def landed_by(time: str) -> Column:
+    return F.col("landed_at") <= F.lit(time).cast("timestamp_ntz")
+
+
 def landing_batches(feed: DataFrame, borders: Sequence[str]) -> list[DataFrame]:
     """The whole log, cut at the given ascending landing times."""
     batches = []

@@ -1,7 +1,7 @@
-"""The daily update: from the change log through the raw layer and clean orders to the reports.
+"""The daily update: from order changes and line files through all layers to the reports.
 
 It continues the warehouse's latest refresh. Only the partitions of changed orders are rewritten,
-and only their lines are summed again. The reports are then built from stored sums.
+and only their lines and the new ones are summed. The reports are then built from stored sums.
 """
 
 from __future__ import annotations
@@ -9,20 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainring.changes.feed import newest_records
+from chainring.changes.feed import landed_by, newest_records
 from chainring.changes.per_order import SeededTable
 from chainring.changes.totals import RunningTotals
-from chainring.entities import ORDER_ITEMS, ORDERS
+from chainring.entities import ENTITIES, ORDER_ITEMS, ORDERS
 from chainring.functions.measures import or_zero
 from chainring.functions.money import DiscountMode
 from chainring.operators.cleaning import clean
 from chainring.operators.copies import COPIES, counted
-from chainring.operators.joins import salted_join, spread_join
-from chainring.plans.bronze import feed_copy
+from chainring.operators.joins import salted_join, spread_join, union_all
+from chainring.plans.bronze import WatermarkedCopy, feed_copy
 from chainring.plans.corrections import Corrections
 from chainring.plans.gold import REPORTS
+from chainring.plans.loads import FileLoads
 from chainring.plans.threads import side_by_side
 from chainring.sources.folders import make_folder, numbered_folders
+from chainring.sources.inbox import Inbox
 from chainring.sources.partitioning import by_year
 from chainring.sources.raw import Source
 from chainring.sources.scratch import materialize
@@ -37,6 +39,9 @@ _SUMS = {
     "revenue": "decimal(38,6)",
 }
 
+# Headers with their ``copies``, and the lines to pair them with.
+_Sales = tuple[DataFrame, DataFrame]
+
 
 class _SalesSums:
     """Stored monthly sums behind the reports that read discounts in one way."""
@@ -51,7 +56,7 @@ class _SalesSums:
         folder, layout = f"{warehouse.updates_folder()}/{mode}", by_year("order_compet")
         self.totals = RunningTotals(warehouse.spark, folder, schema, self._keys, layout)
 
-    def of(self, headers: DataFrame) -> DataFrame:
+    def of(self, headers: DataFrame, items: DataFrame) -> DataFrame:
         """The sums over the lines of headers with ``copies``, which are negative for those gone."""
         per_line = {
             "lines": F.lit(1),
@@ -61,7 +66,6 @@ class _SalesSums:
             "revenue": or_zero(self._revenue),
         }
         sums = [F.sum(per_line[it] * F.col(COPIES)).cast(_SUMS[it]).alias(it) for it in _SUMS]
-        (items,) = self._warehouse.clean(ORDER_ITEMS)
         return salted_join(items, headers, "order_id").groupBy(*self._keys).agg(*sums)
 
     def publish(self) -> None:
@@ -73,12 +77,20 @@ class _SalesSums:
             report.store(report.build(sales, *dimensions), self._warehouse)
 
 
+def _negated(headers: DataFrame) -> DataFrame:
+    return headers.withColumn(COPIES, -F.col(COPIES))
+
+
+def _stored_headers(orders: SeededTable, rows: DataFrame) -> DataFrame:
+    """The stored headers of the orders that ``rows`` name, with their ``copies``."""
+    stored = orders.rows.read(orders.partitions_of(rows)).select(*_HEADER)
+    return spread_join(counted(stored), rows.select("order_id").distinct(), "order_id")
+
+
 def _moves(orders: SeededTable, batch: DataFrame) -> DataFrame:
     """How many ``copies`` of each header a merge of the batch will add or take away."""
-    stored = orders.rows.read(orders.partitions_of(batch)).select(*_HEADER)
-    before = spread_join(counted(stored), batch.select("order_id").distinct(), "order_id")
     return materialize(
-        before.withColumn(COPIES, -F.col(COPIES))
+        _negated(_stored_headers(orders, batch))
         .unionByName(orders.preview(batch).select(*_HEADER, F.lit(1).alias(COPIES)))
         .groupBy(*_HEADER)
         .agg(F.sum(COPIES).alias(COPIES))
@@ -86,43 +98,111 @@ def _moves(orders: SeededTable, batch: DataFrame) -> DataFrame:
     )
 
 
-def update(source: Source, warehouse: Warehouse) -> int:
-    """Copy the log's new records, merge them into the clean orders and republish all reports.
+class _Steps:
+    """Carries what the raw layer gained into the clean orders and the sums.
 
-    The corrections of the refresh stay in force. Returns the number of the copy's run. Each step is
-    noted when it is done, so after a failure the next update carries on from there.
+    A step is named after the last run of the log's copy that it takes in, and notes the last load
+    of line files that it takes in. Step 0 is the state in which the first update found the tables.
     """
-    spark, folder = warehouse.spark, warehouse.updates_folder()
-    refreshed, corrections = warehouse.silver(ORDERS).read(), Corrections.noted_in(warehouse)
-    orders = SeededTable(
-        spark,
-        f"{folder}/orders",
-        refreshed.schema.toDDL(),
-        lambda records: clean(newest_records(records), ORDERS, corrections.keep_required_date),
-    )
-    modes = dict.fromkeys(report.discount_mode for report in REPORTS)
-    all_sums = [_SalesSums(warehouse, mode, corrections) for mode in modes]
-
-    def done(step: str) -> int:
-        return max(numbered_folders(spark, folder, step), default=-1)
-
-    if done("merged") < 0:
-        orders.start_from(refreshed)
-        headers = counted(refreshed.select(*_HEADER))
-        side_by_side(spark, lambda sums: sums.totals.reset(sums.of(headers)), all_sums)
-        make_folder(spark, f"{folder}/merged=0")
-    bronze = feed_copy(warehouse)
-    latest = bronze.run(source.feed())
-    while (merged := done("merged")) < latest:
-        is_summed = done("summed") > merged
-        until = done("begun") if done("begun") > merged else latest
-        make_folder(spark, f"{folder}/begun={until}")
-        batch = bronze.read().where(F.col("run_no").between(merged + 1, until)).drop("run_no")
-        if not is_summed:
-            moves = _moves(orders, batch)
-            side_by_side(spark, lambda sums: sums.totals.add(sums.of(moves), until), all_sums)
-            make_folder(spark, f"{folder}/summed={until}")
-        orders.merge(batch)
-        make_folder(spark, f"{folder}/merged={until}")
-    side_by_side(spark, _SalesSums.publish, all_sums)
+
+    def __init__(self, warehouse: Warehouse, lines: FileLoads):
+        self._warehouse, self._spark, self._lines = warehouse, warehouse.spark, lines
+        self._folder, self._last_load = warehouse.updates_folder(), lines.finish()
+        self._refreshed = warehouse.silver(ORDERS).read()
+        corrections = Corrections.noted_in(warehouse)
+        self._orders = SeededTable(
+            self._spark,
+            f"{self._folder}/orders",
+            self._refreshed.schema.toDDL(),
+            lambda records: clean(newest_records(records), ORDERS, corrections.keep_required_date),
+        )
+        modes = dict.fromkeys(report.discount_mode for report in REPORTS)
+        self._sums = [_SalesSums(warehouse, mode, corrections) for mode in modes]
+
+    def catch_up(self, log: WatermarkedCopy, latest: int) -> None:
+        """Finish an interrupted step, then take in everything up to the log's run ``latest``."""
+        if self._done("merged") < 0:
+            self._start()
+        while (merged := self._done("merged")) < latest:
+            step = self._done("begun") if self._done("begun") > merged else latest
+            last_load = self._last_load_of(step, default=self._last_load)
+            self._note(f"begun={step}/load_no={last_load}")
+            batch = log.read(after=merged).where(F.col("run_no") <= step).drop("run_no")
+            has_records = not batch.isEmpty()
+            if self._done("summed") < step:
+                sales = self._sales_of_new_lines(self._last_load_of(merged, default=0), last_load)
+                if has_records:
+                    sales += self._moved_sales(batch, last_load)
+                self._add(sales, step)
+                self._note(f"summed={step}")
+            if has_records:
+                self._orders.merge(batch)
+            self._note(f"merged={step}")
+
+    def publish(self) -> None:
+        side_by_side(self._spark, _SalesSums.publish, self._sums)
+
+    def _start(self) -> None:
+        self._orders.start_from(self._refreshed)
+        sales = counted(self._refreshed.select(*_HEADER)), *self._warehouse.clean(ORDER_ITEMS)
+        side_by_side(self._spark, lambda sums: sums.totals.reset(sums.of(*sales)), self._sums)
+        self._note(f"begun=0/load_no={self._last_load}")
+        self._note("merged=0")
+
+    def _sales_of_new_lines(self, summed_load: int, last_load: int) -> list[_Sales]:
+        """New lines count under their orders as stored; moves then take them along."""
+        if summed_load == last_load:
+            return []
+        lines = materialize(self._lines.clean_rows(range(summed_load + 1, last_load + 1)))
+        return [(materialize(_stored_headers(self._orders, lines)), lines)]
+
+    def _moved_sales(self, batch: DataFrame, last_load: int) -> list[_Sales]:
+        """Moves shift all lines, less those loaded after this step was interrupted."""
+        moves = _moves(self._orders, batch)
+        sales = [(moves, *self._warehouse.clean(ORDER_ITEMS))]
+        if later := range(last_load + 1, self._last_load + 1):
+            sales.append((_negated(moves), self._lines.clean_rows(later)))
+        return sales
+
+    def _add(self, sales: list[_Sales], step: int) -> None:
+        def add(sums: _SalesSums) -> None:
+            sums.totals.add(union_all(sums.of(*pair) for pair in sales), step)
+
+        if sales:
+            side_by_side(self._spark, add, self._sums)
+
+    def _done(self, stage: str) -> int:
+        return max(numbered_folders(self._spark, self._folder, stage), default=-1)
+
+    def _last_load_of(self, step: int, default: int) -> int:
+        noted = numbered_folders(self._spark, f"{self._folder}/begun={step}", "load_no")
+        return max(noted, default=default)
+
+    def _note(self, progress: str) -> None:
+        make_folder(self._spark, f"{self._folder}/{progress}")
+
+
+def update(
+    source: Source,
+    warehouse: Warehouse,
+    inbox: Inbox | None = None,
+    run_time: str | None = None,
+    max_bad_share: float = 1.0,
+) -> int:
+    """Advance a refreshed warehouse by one run, and return the number of the copy's run.
+
+    The log's new records, up to ``run_time`` if given, and the inbox's new order line files go to
+    the raw layer, from there into the clean tables, and then into all reports. A sale counts
+    whether its line or its order arrives first. Line files are held back only if ``max_bad_share``
+    is lowered. The corrections of the refresh stay in force. Each stage is noted when it is done,
+    so after a failure the next update carries on from there.
+    """
+    warehouse.require(*(entity for entity in ENTITIES if any(entity in it.reads for it in REPORTS)))
+    log, lines = feed_copy(warehouse), FileLoads(warehouse, ORDER_ITEMS)
+    latest = log.run(source.feed().where(landed_by(run_time)) if run_time else source.feed())
+    if inbox:
+        lines.run(inbox, max_bad_share)
+    steps = _Steps(warehouse, lines)
+    steps.catch_up(log, latest)
+    steps.publish()
     return latest
