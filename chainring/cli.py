@@ -11,15 +11,21 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from chainring.entities import ENTITIES
+from chainring.entities import ENTITIES, ORDERS
 from chainring.functions.money import DiscountMode
 from chainring.plans.adhoc import run_sql
+from chainring.plans.bronze import feed_copy
+from chainring.plans.compaction import compact
 from chainring.plans.corrections import Corrections
-from chainring.plans.gold import REPORTS
+from chainring.plans.erasure import erase_inactive
+from chainring.plans.gold import REPORTS, run_report
+from chainring.plans.loads import MAX_BAD_SHARE, load_files
+from chainring.plans.migration import MigrationError, migrate, stored_column_totals
 from chainring.plans.refresh import RefreshError, control_totals, refresh
 from chainring.plans.update import update
 from chainring.registry import JOBS
 from chainring.session import build_session
+from chainring.sources.inbox import Inbox
 from chainring.sources.raw import Source
 from chainring.sources.warehouse import Warehouse
 from chainring.streaming.inboxes import STREAMS
@@ -43,8 +49,37 @@ def _refresh(args: Namespace) -> None:
 
 def _update(args: Namespace) -> None:
     spark = build_session()
-    warehouse = Warehouse.at(spark, args.warehouse)
-    print(f"merged the change log up to run {update(Source(spark, args.source), warehouse)}")
+    source, warehouse = Source(spark, args.source), Warehouse.at(spark, args.warehouse)
+    inbox = Inbox(spark, args.inbox) if args.inbox else None
+    run_no = update(source, warehouse, inbox, args.until, args.max_bad_share)
+    print(f"merged the change log up to run {run_no}")
+
+
+def _report(args: Namespace) -> None:
+    _deliver(run_report(Warehouse.at(build_session(), args.warehouse), args.report), args)
+
+
+def _load(args: Namespace) -> None:
+    warehouse = Warehouse.at(build_session(), args.warehouse)
+    _deliver(load_files(Inbox(warehouse.spark, args.inbox), warehouse, args.max_bad_share), args)
+
+
+def _compact(args: Namespace) -> None:
+    days = compact(feed_copy(Warehouse.at(build_session(), args.warehouse)), args.before)
+    print(f"rewrote {len(days)} days of the change log")
+
+
+def _erase(args: Namespace) -> None:
+    warehouse = Warehouse.at(build_session(), args.warehouse)
+    orders = Source(warehouse.spark, args.source).raw(ORDERS) if args.source else None
+    erase_inactive(warehouse, args.inactive_since, orders)
+
+
+def _migrate(args: Namespace) -> None:
+    spark = build_session()
+    target = Warehouse(spark, args.target, args.format)
+    migrate(Warehouse.at(spark, args.warehouse), target)
+    _deliver(stored_column_totals(target), args)
 
 
 def _run(args: Namespace) -> None:
@@ -122,9 +157,35 @@ def _parser() -> ArgumentParser:
         help="an option for Spark's CSV reader; may be repeated",
     )
 
-    daily = command("update", _update, "bring clean orders and reports up to the change log")
+    daily = command("update", _update, "carry order changes and line files into the reports")
     daily.add_argument("source", help="folder with order_feed.parquet")
     daily.add_argument("warehouse", help="folder of a refreshed warehouse")
+    daily.add_argument("--inbox", help="folder with new CSV files in its subfolder order_items")
+    daily.add_argument("--until", metavar="TIME", help="leave out the records that landed later")
+    gate = {"type": float, "help": "hold back the files with a greater share of bad rows"}
+    daily.add_argument("--max-bad-share", default=1.0, **gate)
+
+    stored = ArgumentParser(add_help=False)
+    stored.add_argument("warehouse", help="folder of the stored tables")
+    day = {"type": date.fromisoformat, "required": True, "metavar": "DAY"}
+
+    report = command("report", _report, "publish one report from the stored tables", stored, result)
+    report.add_argument("report", choices=[it.name for it in REPORTS])
+
+    load = command("load", _load, "load sound CSV files and hold back the rest", stored, result)
+    load.add_argument("inbox", help="folder with the subfolders orders, order_items, customers")
+    load.add_argument("--max-bad-share", default=MAX_BAD_SHARE, **gate)
+
+    shrink = command("compact", _compact, "drop superseded records from the change log", stored)
+    shrink.add_argument("--before", help="the first day to leave as it is", **day)
+
+    erase = command("erase", _erase, "erase the personal details of inactive customers", stored)
+    erase.add_argument("--inactive-since", help="an order from this day on protects", **day)
+    erase.add_argument("--source", help="folder of raw input, if the orders come as CSV")
+
+    move = command("migrate", _migrate, "copy the warehouse into another format", stored, result)
+    move.add_argument("target", help="folder of the new warehouse")
+    move.add_argument("--format", required=True, help="parquet, orc or, if installed, delta")
 
     run = command("run", _run, "run one batch job", result)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name that 'list' shows")
@@ -152,7 +213,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except RefreshError as error:
         print(f"{error}\nRepair the cause, then run again with --resume.", file=sys.stderr)
         return 1
-    except (AnalysisException, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, MigrationError) as error:
         print(str(error).strip().splitlines()[0], file=sys.stderr)
         return 1
     return 0

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chainring.entities import CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS, STAFFS, STORES, Entity
 from chainring.functions.measures import amounts_as_double, ratio, sums
 from chainring.functions.money import DiscountMode
+from chainring.operators.joins import union_all
 from chainring.operators.sales import catalogue, sales_by
 from chainring.plans.corrections import NO_CORRECTIONS, Corrections
 from chainring.sources.scratch import materialize
@@ -193,3 +194,43 @@ class Publisher:
         revenue = self._corrections.line_value(mode)
         grain = sorted({column for report in reports for column in report.grain})
         return sales_by(*self._warehouse.clean(ORDERS, ORDER_ITEMS), *grain, revenue=revenue)
+
+
+def run_report(warehouse: Warehouse, name: str, into: Warehouse | None = None) -> DataFrame:
+    """Publish one report from the clean tables as they are stored, and return its stored rows.
+
+    Nothing else is written, and nothing at all if a clean table that it needs is missing.
+    """
+    reports = {report.name: report for report in REPORTS}
+    if name not in reports:
+        raise ValueError(f"{name} is none of the reports {', '.join(reports)}")
+    report = reports[name]
+    warehouse.require(*report.reads)
+    Publisher(warehouse, [report], Corrections.noted_in(warehouse)).publish(report, into)
+    return report.read(into or warehouse)
+
+
+# The layout that all reports can share: each column's type, and the report columns that fill it.
+_COMMON_LAYOUT = {
+    "label": ("string", ("Cidade", "Categoria", "Vendedor", "Loja")),
+    "state": ("string", ("Estado",)),
+    "code": ("bigint", ("vendedor_codigo", "loja_codigo")),
+    "period": ("string", ("ano_mes_venda", "year")),
+}
+
+
+def stored_reports(warehouse: Warehouse) -> DataFrame:
+    """The stored rows of all four reports in one table. Columns that a report lacks are null."""
+
+    def laid_out(report: Report) -> DataFrame:
+        rows = warehouse.gold(report.name).read()
+        common = [
+            next((rows[it] for it in sources if it in rows.columns), F.lit(None))
+            .cast(sql_type)
+            .alias(name)
+            for name, (sql_type, sources) in _COMMON_LAYOUT.items()
+        ]
+        measure = rows[report.measure].cast("double").alias("measure")
+        return rows.select(F.lit(report.name).alias("report"), *common, measure)
+
+    return union_all(map(laid_out, REPORTS))

@@ -6,10 +6,12 @@ Without ``output_dir`` the tables go to a scratch folder that lasts as long as t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainring.changes.feed import landed_by
 from chainring.entities import (
     BRANDS,
     CATEGORIES,
@@ -24,11 +26,14 @@ from chainring.entities import (
     Entity,
 )
 from chainring.functions.measures import amounts_as_double
+from chainring.operators.joins import union_all
 from chainring.plans import gold
 from chainring.plans.adhoc import REVENUE_BY_STATE_AND_BRAND, run_sql
-from chainring.plans.bronze import feed_copy, landed_extract
-from chainring.plans.corrections import Corrections
+from chainring.plans.bronze import feed_copy, land, landed_extract, stored_extract
+from chainring.plans.compaction import compact
+from chainring.plans.erasure import PERSONAL_DETAILS, erase_inactive
 from chainring.plans.fact_table import publish_facts, sales_facts
+from chainring.plans.migration import migrate, stored_column_totals
 from chainring.plans.refresh import control_totals, refresh
 from chainring.plans.silver import publish_clean
 from chainring.plans.threads import side_by_side
@@ -51,12 +56,30 @@ def bronze_watermark_copy(
     """
     source, bronze = Source(spark, source_dir), feed_copy(Warehouse.at(spark, output_dir))
     for run_time in catch_up_runs:
-        bronze.run(source.feed().where(F.col("landed_at") <= F.lit(run_time).cast("timestamp_ntz")))
+        bronze.run(source.feed().where(landed_by(run_time)))
     bronze.run(source.feed())
     bronze.run(source.feed())
     return bronze.read()
 
 
+def bronze_log_compaction(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    horizon: date = date(2025, 3, 1),
+) -> DataFrame:
+    """Copy the change log, then keep only each order's newest record in the days before a horizon.
+
+    A closing compaction confirms the result, and normally finds nothing to rewrite.
+    """
+    warehouse = Warehouse.at(spark, output_dir)
+    bronze_watermark_copy(spark, source_dir, warehouse.root)
+    log = feed_copy(warehouse)
+    compact(log, horizon)
+    compact(log, horizon)
+    return log.days.partitioning.assign(log.read().drop("run_no"))
+
+
 def _silver(
     entity: Entity, spark: SparkSession, source_dir: str, output_dir: str | None
 ) -> DataFrame:
@@ -118,6 +141,16 @@ def silver_order_items(
     return _silver(ORDER_ITEMS, spark, source_dir, output_dir)
 
 
+def _clean_tables(spark: SparkSession, source_dir: str, entities: Sequence[Entity]) -> Warehouse:
+    """The warehouse in ``source_dir``, or else a scratch one with its raw input cleaned."""
+    source = Source(spark, source_dir)
+    if all(map(source.has_only_stored, entities)):
+        return Warehouse.at(spark, source_dir)
+    tables = Warehouse.at(spark, None)
+    side_by_side(spark, lambda entity: publish_clean(source.raw(entity), entity, tables), entities)
+    return tables
+
+
 def _gold(
     report: gold.Report, spark: SparkSession, source_dir: str, output_dir: str | None
 ) -> DataFrame:
@@ -126,17 +159,8 @@ def _gold(
     A warehouse is read as it stands, and by default receives the report. Raw input is first cleaned
     into scratch tables.
     """
-    source = Source(spark, source_dir)
-    if all(map(source.has_only_stored, report.reads)):
-        tables = Warehouse.at(spark, source_dir)
-    else:
-        tables = Warehouse.at(spark, None)
-        side_by_side(
-            spark, lambda entity: publish_clean(source.raw(entity), entity, tables), report.reads
-        )
-    target = Warehouse.at(spark, output_dir) if output_dir else tables
-    gold.Publisher(tables, [report], Corrections.noted_in(tables)).publish(report, target)
-    return report.read(target)
+    target = Warehouse.at(spark, output_dir) if output_dir else None
+    return gold.run_report(_clean_tables(spark, source_dir, report.reads), report.name, target)
 
 
 def gold_sales_by_store_location(
@@ -174,6 +198,34 @@ def full_refresh(spark: SparkSession, source_dir: str, output_dir: str | None =
     return control_totals(warehouse)
 
 
+def warehouse_format_migration(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, table_format: str = "orc"
+) -> DataFrame:
+    """Copy the clean tables to another format, publish the reports there and total each column."""
+    target = Warehouse(spark, Warehouse.at(spark, output_dir).root, table_format)
+    migrate(_clean_tables(spark, source_dir, ENTITIES), target)
+    return stored_column_totals(target)
+
+
+def inactive_customer_erasure(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    limit: date = date(2023, 1, 1),
+) -> DataFrame:
+    """Store raw and clean customers, then erase the details of those long without an order."""
+    source, warehouse = Source(spark, source_dir), Warehouse.at(spark, output_dir)
+    customers, _ = side_by_side(
+        spark, lambda entity: land(source.raw(entity), entity, warehouse), [CUSTOMERS, ORDERS]
+    )
+    silver = publish_clean(customers, CUSTOMERS, warehouse)
+    feed_copy(warehouse).run(source.feed())
+    erase_inactive(warehouse, limit)
+    layers = {"bronze": stored_extract(warehouse, CUSTOMERS), "silver": silver.read()}
+    shown = ["customer_id", *PERSONAL_DETAILS, "city", "state"]
+    return union_all(rows.select(F.lit(it).alias("layer"), *shown) for it, rows in layers.items())
+
+
 def sales_fact_table(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -78,7 +78,7 @@ def refresh(
     the latest refresh has already finished are left alone. With ``quarantine``, the rows that
     cleaning drops are stored too, at the cost of a second pass over each extract.
     """
-    attempt_folder, finished = _begin_attempt(warehouse, resume)
+    attempt_folder, finished = begin_attempt(warehouse, resume)
     corrections.note_in(warehouse)
     publisher = Publisher(warehouse, REPORTS, corrections)
 
@@ -130,7 +130,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return union_all(side_by_side(warehouse.spark, lambda table: measured(*table), tables))
 
 
-def _begin_attempt(warehouse: Warehouse, resume: bool) -> tuple[str, set[str]]:
+def begin_attempt(warehouse: Warehouse, resume: bool) -> tuple[str, set[str]]:
     """Open the next attempt's log folder, and name the tables that it need not build."""
     spark, log = warehouse.spark, warehouse.folder("refresh_log")
     refresh_no = max(numbered_folders(spark, log, "refresh_no"), default=0)

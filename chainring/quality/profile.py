@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, StructField
 
 from chainring.entities import Entity
 from chainring.functions.parsing import parse_cell
@@ -32,6 +32,37 @@ def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     return summaries.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
 
 
+def _summand(field: StructField) -> Column:
+    value = F.col(field.name)
+    match field.dataType:
+        case StringType():
+            return F.length(value)
+        case DateType():
+            return F.unix_date(value)
+        case IntegralType():
+            return value.cast("decimal(38,0)")
+    return value
+
+
+def column_totals(rows: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: the table's rows, the column's nulls and its ``control_total``.
+
+    That sums numbers as they are, dates as days since 1970 and text as its length in code points.
+    It is null if there is nothing to sum.
+    """
+    totals = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(field.name)).alias("null_count"),
+            F.sum(_summand(field)).cast("double").alias("control_total"),
+        )
+        for field in rows.schema
+    ]
+    summaries = rows.agg(F.array(*totals).alias("columns"))
+    return summaries.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+
+
 def rule_audit(raw: DataFrame, entity: Entity) -> DataFrame:
     """One row per cleaning rule: the rows that break it, and the table's input and kept rows."""
     failures = [

@@ -11,6 +11,7 @@ DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 # These describe tables, rules or keys, and do so whether or not there are any rows.
 ROWS_WITHOUT_INPUT = {
     "full_refresh": 13,
+    "warehouse_format_migration": 69,
     "raw_column_profile": 52,
     "cleaning_rule_audit": 37,
     "orphan_reference_audit": 11,

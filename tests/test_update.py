@@ -3,20 +3,20 @@
 from datetime import date
 from pathlib import Path
 
-import pytest
-
 from chainring.changes.per_order import PerOrderTable
 from chainring.changes.totals import RunningTotals
 from chainring.cli import main
-from chainring.entities import FEED_SCHEMA, ORDERS
+from chainring.entities import FEED_SCHEMA, ORDER_ITEMS, ORDERS
 from chainring.functions.money import DiscountMode
 from chainring.plans import gold, jobs
 from chainring.plans.corrections import Corrections
 from chainring.plans.refresh import refresh
 from chainring.plans.update import update
+from chainring.sources.inbox import Inbox
 from chainring.sources.raw import Source
 from chainring.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, change, data_files, frame, hour, rows_of
+from tests.shops import drop_file
+from tests.support import assert_same_rows, change, crash_after, data_files, frame, hour, rows_of
 
 
 def _land(spark, folder: str, *records: tuple) -> None:
@@ -47,21 +47,36 @@ def test_each_day_of_the_log_reaches_the_reports(spark, tiny_shop, tmp_path, mon
     outdated = change(2, 1, at=4, store_id=3, landed_at=hour(30))
     _land(spark, tiny_shop, outdated, change(3, 3, at=31, shipped_date=None))
     for kind, name in ((RunningTotals, "add"), (PerOrderTable, "merge")):
-
-        def crashing(*arguments, step=getattr(kind, name)):
-            step(*arguments)
-            raise RuntimeError("power cut")
-
-        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
-            patch.setattr(kind, name, crashing)
+        with crash_after(kind, name):
             update(source, warehouse)
     update(source, warehouse)
     assert rows_of(gold.UNITS_BY_STORE_MONTH.read(warehouse)) == moved[1:]
     assert data_files(Path(warehouse.folder("silver"))) == silver
     (orders,) = warehouse.clean(ORDERS)
     assert orders.where("order_id = 1").first().required_date == date(2025, 1, 5)
+    _assert_as_if_rebuilt(warehouse)
+
+
+def test_a_sale_counts_once_whichever_side_arrives_first(spark, tiny_shop, tmp_path):
+    source, warehouse = Source(spark, tiny_shop), Warehouse(spark, str(tmp_path / "out"), "orc")
+    inbox = Inbox(spark, str(tmp_path / "inbox"))
+    refresh(source, warehouse)
+    _land(spark, tiny_shop, change(1, 10, at=1))
+    drop_file(inbox, ORDER_ITEMS, "1.csv", "11,1,1,1,5,0")
+    assert main(["update", tiny_shop, warehouse.root, "--inbox", inbox.folder]) == 0
+
+    _land(spark, tiny_shop, change(2, 11, at=30))
+    drop_file(inbox, ORDER_ITEMS, "2.csv", "10,1,1,10,5,0", "10,1,1,10,5,0", "11,2,1,300,5,0")
+    with crash_after(PerOrderTable, "preview"):
+        update(source, warehouse, inbox)
+    drop_file(inbox, ORDER_ITEMS, "3.csv", "11,3,1,4000,5,0")
+    update(source, warehouse, inbox)
+    assert rows_of(gold.UNITS_BY_STORE_MONTH.read(warehouse))[0] == (4321, "2025/01", 1, "North")
+    _assert_as_if_rebuilt(warehouse)
+
 
-    rebuilt, publisher = Warehouse(spark, str(tmp_path / "rebuilt")), gold.Publisher(warehouse)
+def _assert_as_if_rebuilt(warehouse: Warehouse) -> None:
+    rebuilt, publisher = Warehouse.at(warehouse.spark, None), gold.Publisher(warehouse)
     for report in gold.REPORTS:
         publisher.publish(report, rebuilt)
         assert_same_rows(report.read(warehouse), report.read(rebuilt))
