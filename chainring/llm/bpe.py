@@ -19,11 +19,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainring.llm.batches import bounded_slices, lists, offsets, text_slices, utf8, with_columns
+from chainring.llm.splitting import split_texts
 
 # How text is cut into words for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -177,11 +177,9 @@ class _MergeReplay:
 
 def _distinct_words(texts: list[bytes], pattern: str) -> tuple[list[bytes], list[np.ndarray]]:
     """The distinct words, and each text as the numbers of its words."""
-    split = regex.compile(pattern).findall
     numbers = defaultdict(count().__next__)
     numbered = [
-        np.fromiter(map(numbers.__getitem__, split(text.decode(errors="surrogateescape"))), "i4")
-        for text in texts
+        np.fromiter(map(numbers.__getitem__, words), "i4") for words in split_texts(texts, pattern)
     ]
     return [word.encode(errors="surrogateescape") for word in numbers], numbered
 

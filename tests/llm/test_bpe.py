@@ -1,5 +1,6 @@
 from random import Random
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -35,6 +36,16 @@ def test_ids_are_those_of_the_library(vocabulary, expected_ids, texts):
     assert ids.to_pylist() == list(map(expected_ids, texts))
 
 
+def test_every_code_point_is_cut_as_the_library_cuts_it():
+    # These merges show whether a character stays in one word with a letter, digit or mark after it.
+    probes = [bytes([byte]) + after for byte in range(256) for after in (b"a", b"1", b"!")]
+    vocabulary = bpe.Vocabulary(BYTES | {token: rank for rank, token in enumerate(probes, 256)})
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    text = "".join("{0}a{0}1{0}!".format(chr(code)) for code in codes)
+    (ids,) = bpe.encode_shard([text.encode()], vocabulary)
+    assert np.array_equal(ids.values, library_encoder(vocabulary)(text))
+
+
 @pytest.mark.parametrize("seed", range(25))
 def test_any_order_of_ranks_is_replayed_exactly(seed):
     random = Random(seed)
