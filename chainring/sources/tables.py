@@ -61,7 +61,7 @@ def _swap_partitions(
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is always replaced whole, stored in ``<folder>/table=<name>``.
+    """A table that is replaced whole or appended to, stored in ``<folder>/table=<name>``.
 
     The folder is named like a partition so that Spark can swap it in as one.
     ``format`` is a file format, or a table format such as ``delta`` if its connector is installed.
