@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainring.functions.measures import amounts_as_double, or_zero, sum_where, sums
+from chainring.functions.measures import amounts_as_double, or_zero, sums
 from chainring.functions.periods import label_of_month
-from chainring.operators.graphs import shortest_paths
-from chainring.operators.joins import spread_join
+from chainring.operators.graphs import roll_up
 from chainring.operators.sales import dated, order_sales, sales_by, valued
+from chainring.sources.scratch import materialize
 
 
 def monthly_ranking(orders: DataFrame, items: DataFrame, raw_staffs: DataFrame) -> DataFrame:
@@ -48,19 +48,21 @@ def team_revenue(orders: DataFrame, items: DataFrame, raw_staffs: DataFrame) ->
     """
     people = raw_staffs.where(F.col("staff_id").isNotNull())
     links = people.select(F.col("staff_id").alias("source"), F.col("manager_id").alias("target"))
-    selves = links.select("source", F.col("source").alias("target"), F.lit(0).alias("distance"))
-    members = shortest_paths(links).unionByName(selves.distinct())
-    sold = sales_by(orders, items, "staff_id").withColumnRenamed("staff_id", "source")
+    sold = sales_by(orders, items, "staff_id")
+    own = materialize(
+        people.select("staff_id")
+        .distinct()
+        .join(sold, "staff_id", "left")
+        .select(F.col("staff_id").alias("node"), or_zero("revenue").alias("amount"))
+    )
     return amounts_as_double(
-        spread_join(members, sold, "source", "left")
-        .groupBy(F.col("target").alias("staff_id"))
-        .agg(
-            F.count("*").alias("team_size"),
-            F.max("distance").alias("levels_below"),
-            sum_where(F.col("distance") == 0, F.col("revenue")).alias("own_revenue"),
-            or_zero(F.sum("revenue")).alias("team_revenue"),
-            (F.min("distance") == 0).alias("is_on_staff"),
+        roll_up(own, links)
+        .join(own, "node")
+        .select(
+            F.col("node").alias("staff_id"),
+            F.col("members").alias("team_size"),
+            F.col("height").alias("levels_below"),
+            F.col("amount").alias("own_revenue"),
+            F.col("total").alias("team_revenue"),
         )
-        .where("is_on_staff")
-        .drop("is_on_staff")
     )

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainring.functions.measures import or_zero, ratio
-from chainring.operators.joins import shuffle_partitions, spread_join
-from chainring.sources.scratch import materialize, materialize_measured
+from chainring.functions.measures import or_zero, ratio, sums
+from chainring.operators.joins import shuffle_partitions, spread_join, union_all
+from chainring.sources.scratch import LoopState, materialize, materialize_measured
 
 _ITERATIONS_PER_PLAN = 5
 _ARCS_PER_SALT = 100_000
+_TOTALS = ("node", "members", "total", "height")
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -44,10 +45,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = [F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")]
     links = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
-    links, unsettled = materialize_measured(links, F.count("*"))
+    state = LoopState()
+    links, unsettled = state.advance(links, F.count("*"))
     while unsettled:
         contracted = _contract(links.select("high", "low"))
-        links, unsettled = materialize_measured(contracted, F.count_if("moved"))
+        links, unsettled = state.advance(contracted, F.count_if("moved"))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -59,7 +61,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     proper = F.col("source") != F.col("target")
     steps = edges.where(proper).select("source", "target", F.lit(1).alias("distance")).distinct()
-    paths, longest = materialize_measured(steps, F.max("distance"))
+    state = LoopState()
+    paths, longest = state.advance(steps, F.max("distance"))
     covered = 1
     while longest == covered:
         first_legs = paths.where(F.col("distance") == covered)
@@ -70,13 +73,82 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         )
         longer = joined.select("source", "target", (F.col("distance") + covered).alias("distance"))
         routes = paths.unionByName(longer.where(proper)).groupBy("source", "target")
-        paths, longest = materialize_measured(
+        paths, longest = state.advance(
             routes.agg(F.min("distance").alias("distance")), F.max("distance")
         )
         covered *= 2
     return paths
 
 
+def _merged(parts: list[DataFrame], *others: Column) -> DataFrame:
+    totals = [*sums("members", "total"), F.max("height").alias("height")]
+    return union_all(parts).groupBy("node").agg(*totals, *others)
+
+
+def _lifted(totals: DataFrame, paths: DataFrame) -> DataFrame:
+    """The totals of each path's source, as a contribution to its target."""
+    return spread_join(paths.withColumnRenamed("source", "node"), totals, "node").select(
+        F.col("target").alias("node"),
+        "members",
+        "total",
+        (F.col("height") + F.col("distance")).alias("height"),
+    )
+
+
+def _folded(nodes: DataFrame) -> DataFrame:
+    """Totals along each node's one link, ``jump``, by pointer jumping: a row per node and pass.
+
+    A pass hands each node's totals to the ancestor that it points at, then doubles the pointer's
+    span. The nodes that never stop receiving lie on a loop, and are marked as ``tangled``.
+    """
+    state, span, earlier = LoopState(), 1, None
+    nodes, receivers = state.advance(nodes.withColumn("received", F.lit(True)), F.count("*"))
+    while receivers not in (0, earlier):
+        senders = nodes.where(F.col("jump").isNotNull())
+        onward = senders.select(F.col("node").alias("jump"), F.col("jump").alias("onward"))
+        kept = {"jump": F.col("onward"), "received": F.lit(False)}
+        sent = {"node": F.col("jump"), "height": F.col("height") + span, "received": F.lit(True)}
+        parts = [
+            nodes.where(F.col("jump").isNull()).withColumn("received", F.lit(False)),
+            spread_join(senders, onward, "jump", "left").withColumns(kept).drop("onward"),
+            senders.withColumns(sent).withColumn("jump", F.lit(None)),
+        ]
+        merged = _merged(parts, *[F.max(it).alias(it) for it in ("jump", "tangled", "received")])
+        earlier, span = receivers, 2 * span
+        nodes, receivers = state.advance(merged, F.count_if("received"))
+    return nodes.withColumn("tangled", F.col("tangled") | F.col("received"))
+
+
+def roll_up(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Totals over each of the distinct ``nodes`` and all that reach it, each counted once.
+
+    ``nodes`` have ``node`` and ``amount``, and should be stored. ``edges`` lead from ``source`` to
+    ``target``; those with an unknown end are ignored. Returns ``node``, its number of ``members``,
+    the ``total`` of their amounts, and as ``height`` the longest of their shortest ways to it.
+
+    Branches that are plain trees cost a row per node, however deep. Paths are listed only between
+    the tangled nodes: those on a loop, and those at or above a node with several targets.
+    """
+    links = edges.where(F.col("source") != F.col("target")).select("source", "target").distinct()
+    for end in ("source", "target"):
+        links = spread_join(links, nodes.select(F.col("node").alias(end)), end, "left_semi")
+    links = materialize(spread_join(links, links.groupBy("source").count(), "source"))
+    single, forks = links.where(F.col("count") == 1), links.where(F.col("count") > 1)
+    fork_ends = forks.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    own = nodes.select("node", F.lit(1), "amount", F.lit(0)).toDF(*_TOTALS)
+    folded = _folded(
+        own.join(single.select("source", "target").toDF("node", "jump"), "node", "left")
+        .join(fork_ends.withColumn("tangled", F.lit(True)), "node", "left")
+        .fillna(False, ["tangled"])
+    )
+    branches = folded.where("NOT tangled").select(*_TOTALS)
+    tangle = folded.where("tangled").select("node")
+    hanging = _lifted(branches, single.withColumn("distance", F.lit(1)))
+    bundles = _merged([own, hanging]).join(tangle, "node", "left_semi")
+    paths = shortest_paths(spread_join(links, tangle.toDF("source"), "source", "left_semi"))
+    return _merged([branches, bundles, _lifted(bundles, paths)])
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over undirected edges ``a``, ``b``, ``weight``, each listed once.
 
@@ -105,6 +177,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     even = 1 / max(node_count, 1)
     score = (1 - damping) * even + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select("node", "neighbours", F.lit(even).alias("score"))
+    state = LoopState()
     try:
         # Only a filled cache tells the planner how it is partitioned.
         shares.count()
@@ -116,7 +189,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
                 .agg(F.count("*").alias("neighbours"), score.alias("score"))
             )
             if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
-                scores = materialize(scores)
+                scores, _ = state.advance(scores, F.count("*"))
     finally:
         shares.unpersist()
     return scores

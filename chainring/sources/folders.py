@@ -27,13 +27,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
-def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder of a new, random name in ``parent``. It goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    make_folder(spark, path)
-    file_system, own_folder = _locate(spark, path)
-    file_system.deleteOnExit(own_folder)
-    return path
+class TransientFolder:
+    """A folder of a new, random name in ``parent``. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        make_folder(spark, self.path)
+        self._file_system, self._own_folder = _locate(spark, self.path)
+        self._file_system.deleteOnExit(self._own_folder)
+
+    def release(self) -> None:
+        """Free its space now rather than at the end."""
+        self._file_system.delete(self._own_folder, True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from chainring.sources.folders import make_transient_folder
+from chainring.sources.folders import TransientFolder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,9 +26,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> TransientFolder:
+    return TransientFolder(spark, shared_folder(spark), "chainring")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    return make_transient_folder(spark, shared_folder(spark), "chainring")
+    return _new_folder(spark).path
+
+
+def _stored(rows: DataFrame, folder: TransientFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _measured(rows: DataFrame, measure: Column, folder: TransientFolder) -> tuple[DataFrame, Any]:
+    observation = Observation()
+    stored = _stored(rows.observe(observation, measure.alias("measure")), folder)
+    return stored, observation.get["measure"]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,17 +53,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache the table survives lost executors, and its size on disk tells Spark whether
     it is small enough to broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, _new_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """``materialize``, together with the value of one aggregate taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    return _measured(rows, measure, _new_folder(rows.sparkSession))
+
+
+class LoopState:
+    """The one table that a loop carries from pass to pass. At most two versions take up space."""
+
+    def __init__(self) -> None:
+        self._folder: TransientFolder | None = None
+
+    def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """``materialize_measured``, after which the version before can no longer be read."""
+        folder = _new_folder(rows.sparkSession)
+        result = _measured(rows, measure, folder)
+        if self._folder:
+            self._folder.release()
+        self._folder = folder
+        return result
 
 
 @contextmanager

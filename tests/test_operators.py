@@ -8,10 +8,12 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from chainring.operators.graphs import connected_components, page_rank, shortest_paths
+from chainring.operators.graphs import connected_components, page_rank, roll_up, shortest_paths
 from chainring.operators.itemsets import frequent_pairs, frequent_sets
 from chainring.operators.joins import hot_keys, lookup_join, salted_join, spread_join
 from chainring.operators.windows import SlicedWindow, exact_medians, ranked, with_quantile_scores
+from chainring.sources.folders import exists
+from chainring.sources.scratch import LoopState
 from tests.support import assert_same_rows, frame
 
 
@@ -106,6 +108,41 @@ def test_shortest_paths_with_loops_and_shortcuts(spark, rng):
     assert_same_rows(shortest_paths(frame(spark, "source int, target int", edges)), expected)
 
 
+def test_roll_up_counts_each_member_once_through_loops_and_forks(spark, rng):
+    amounts = {node: rng.randint(-5, 50) for node in range(130)}
+    forest = [(node, rng.randrange(max(node - 6, 0), node)) for node in range(1, 80)]
+    loop_with_tail = [*pairwise(range(80, 100)), (99, 93)]
+    loop_with_exit = [*pairwise(range(100, 110)), (109, 104), (106, 40)]
+    odd = [(60, 3), (60, 3), (30, 70), (120, 120), (121, None), (121, 999), (122, 123), (123, 122)]
+    edges = forest + loop_with_tail + loop_with_exit + odd
+    expected = []
+    for node in amounts:
+        team, frontier, height = set(), {node}, -1
+        while frontier:
+            team, height = team | frontier, height + 1
+            frontier = {a for a, b in edges if b in frontier} - team
+        expected.append((node, len(team), sum(amounts[it] for it in team), height))
+    nodes = frame(spark, "node int, amount int", list(amounts.items()))
+    assert_same_rows(roll_up(nodes, frame(spark, "source int, target int", edges)), expected)
+
+
+def test_roll_up_handles_a_chain_too_deep_for_listing_its_paths(spark):
+    depth = 60_000
+    nodes = spark.range(depth).select(F.col("id").alias("node"), F.lit(2).alias("amount"))
+    totals = roll_up(nodes, nodes.selectExpr("node AS source", "node + 1 AS target"))
+    right = "members = node + 1 AND total = 2 * members AND height = node"
+    assert totals.where(right).count() == depth
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    state = LoopState()
+    first, _ = state.advance(spark.range(3), F.count("*"))
+    first_files = first.inputFiles()
+    second, count = state.advance(first.union(first), F.count("*"))
+    assert count == second.count() == 6
+    assert first_files and not any(exists(spark, path) for path in first_files)
+
+
 def test_page_rank(spark):
     edges = [(1, 2, 5), (1, 3, 1), (2, 3, 2), (3, 4, 7), (8, 9, 3)]
     arcs = edges + [(b, a, weight) for a, b, weight in edges]
