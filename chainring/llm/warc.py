@@ -11,6 +11,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +21,11 @@ from pyspark.sql import functions as F
 from chainring.llm.batches import PIECE_BYTES, arrow_schema, text_slices
 from chainring.llm.warc_format import (
     EMPTY_SKIPPABLE_FRAME,
+    FRAME_MAGIC,
     MAX_RECORD_BYTES,
     Record,
     archive_bytes,
-    parse_archive,
+    parse_stream,
     record_bytes,
     sha1_base32,
 )
@@ -32,6 +35,17 @@ from chainring.sources.scratch import materialize
 
 FILE_BYTES = 32 << 20
 _SUFFIX = ".warc.zst"
+# Options that have the text reader hand over a file's stored bytes, cut before each frame. The
+# pass-through codec stops Hadoop from decompressing the file, and keeps it in order in one task.
+_FRAME_BY_FRAME = {
+    "pathGlobFilter": f"*{_SUFFIX}",
+    "lineSep": FRAME_MAGIC.decode("iso-8859-1"),
+    "encoding": "iso-8859-1",
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".zst",
+    # The same setting as the shaded Hadoop client that ships with Spark spells it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
+}
 _RECORDS = """
     archive string, offset long, error string, record_type string, url string,
     fields map<string, string>, http_head binary, payload binary,
@@ -181,11 +195,18 @@ def _record_row(archive: str, record: Record) -> dict:
 def _records(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema, max_record_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    rows = (
-        _record_row(path.as_py(), record)
+    pieces = (
+        piece
         for batch in batches
-        for path, content in zip(batch["path"], batch["content"])
-        for record in parse_archive(content.as_py(), max_record_bytes)
+        for part in text_slices(batch["value"])
+        for piece in batch[part].to_pylist()
+    )
+    rows = (
+        _record_row(path, record)
+        for (path, size), of_file in groupby(pieces, itemgetter("file_path", "file_size"))
+        for record in parse_stream(
+            (piece["value"] + FRAME_MAGIC for piece in of_file), size, max_record_bytes
+        )
     )
     for group in _filling(rows, lambda row: 1024 + len(row.get("payload", b"")), 4 * PIECE_BYTES):
         yield pa.RecordBatch.from_pylist(group, schema)
@@ -202,8 +223,9 @@ def read_archives(
 
     Frame checksums, the version, mandatory fields, lengths and digests are all checked. A record
     that fails, or exceeds ``max_record_bytes``, gives a row with only its place and an ``error``,
-    and never stops the job. A task holds one compressed file at a time, which Spark limits to 2 GB.
+    and never stops the job. Each file streams through one task, so it may be of any size.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{_SUFFIX}")
+    pieces = spark.read.options(**_FRAME_BY_FRAME).text(folder)
+    columns = ["_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary")]
     parse = partial(_records, schema=arrow_schema(_RECORDS), max_record_bytes=max_record_bytes)
-    return files.select("path", "content").mapInArrow(parse, _RECORDS)
+    return pieces.select(*columns).mapInArrow(parse, _RECORDS)

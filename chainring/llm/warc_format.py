@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from zstandard import (
@@ -21,7 +21,7 @@ from zstandard import (
 )
 
 # The magic numbers of a compressed frame, a dictionary's frame and any skippable frame.
-_FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
+FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 _DICTIONARY_FRAME_MAGIC = b"\x5d\x2a\x4d\x18"
 _SKIPPABLE_MAGIC = re.compile(rb"[\x50-\x5f]\x2a\x4d\x18")
 EMPTY_SKIPPABLE_FRAME = b"\x50\x2a\x4d\x18\0\0\0\0"
@@ -82,33 +82,73 @@ def archive_bytes(records: Sequence[bytes], level: int) -> bytes:
     return b"".join([head, *map(compressor.compress, records)])
 
 
-def _skippable_end(data: bytes, start: int) -> int:
-    end = start + 8 + int.from_bytes(data[start + 4 : start + 8], "little")
-    if end > len(data):
+class _Cursor:
+    """A place in a file of ``size`` bytes that arrives in chunks. What lies behind it is let go."""
+
+    def __init__(self, chunks: Iterable[bytes], size: int):
+        self.offset, self._size = 0, size
+        self._chunks, self._held = iter(chunks), bytearray()
+
+    @property
+    def remaining(self) -> int:
+        return self._size - self.offset
+
+    def peek(self, count: int, ahead: int = 0) -> bytes:
+        """Up to ``count`` bytes, starting so many ``ahead`` of the place."""
+        end = min(ahead + count, self.remaining)
+        while len(self._held) < end:
+            self._held += self._next_chunk()
+        return bytes(self._held[ahead:end])
+
+    def skip(self, count: int) -> None:
+        self.offset += count
+        while count > len(self._held):
+            count -= len(self._held)
+            self._held = bytearray(self._next_chunk())
+        del self._held[:count]
+
+    def skip_to_next(self, marker: bytes) -> None:
+        """Move on by at least a byte, to where ``marker`` starts or else to the end."""
+        self.skip(1)
+        while (ahead := self.peek(_INPUT_STEP)) and not ahead.startswith(marker):
+            found = ahead.find(marker)
+            self.skip(found if found > 0 else max(len(ahead) - len(marker), 1))
+
+    def _next_chunk(self) -> bytes:
+        if (chunk := next(self._chunks, None)) is None:
+            raise OSError(f"an archive ended before its listed size of {self._size} bytes")
+        return chunk
+
+
+def _skippable_size(cursor: _Cursor) -> int:
+    size = 8 + int.from_bytes(cursor.peek(4, ahead=4), "little")
+    if size > cursor.remaining:
         raise WarcError("a skippable frame is cut short")
-    return end
+    return size
 
 
-def _inflate(codec: ZstdDecompressor, data: bytes, start: int, limit: int) -> tuple[bytes, int]:
-    """The content of the frame at ``start`` and its end. The decoder checks size and checksum."""
-    decoder, content, at = codec.decompressobj(), bytearray(), start
+def _inflate(codec: ZstdDecompressor, cursor: _Cursor, limit: int) -> tuple[bytes, int]:
+    """The content and stored size of the frame at the cursor. The decoder checks its checksum."""
+    decoder, content, fed = codec.decompressobj(), bytearray(), 0
     while not decoder.eof:
-        if at == len(data):
+        if not (step := cursor.peek(_INPUT_STEP, ahead=fed)):
             raise WarcError("the frame is cut short")
-        step = data[at : at + _INPUT_STEP]
         content += decoder.decompress(step)
-        at += len(step)
+        fed += len(step)
         if len(content) > limit:
             raise WarcError(f"the frame holds more than {limit} bytes")
-    return bytes(content), at - len(decoder.unused_data)
+    return bytes(content), fed - len(decoder.unused_data)
 
 
-def _decompressor(data: bytes) -> ZstdDecompressor:
-    if not data.startswith(_DICTIONARY_FRAME_MAGIC):
+def _decompressor(cursor: _Cursor) -> ZstdDecompressor:
+    if cursor.peek(4) != _DICTIONARY_FRAME_MAGIC:
         return ZstdDecompressor()
-    dictionary = data[8 : _skippable_end(data, 0)]
-    if dictionary.startswith(_FRAME_MAGIC):
-        dictionary, _ = _inflate(ZstdDecompressor(), dictionary, 0, _MAX_DICTIONARY_BYTES)
+    if (size := _skippable_size(cursor) - 8) > _MAX_DICTIONARY_BYTES:
+        raise WarcError(f"it takes more than {_MAX_DICTIONARY_BYTES} bytes")
+    dictionary = cursor.peek(size, ahead=8)
+    if dictionary.startswith(FRAME_MAGIC):
+        packed = _Cursor([dictionary], size)
+        dictionary, _ = _inflate(ZstdDecompressor(), packed, _MAX_DICTIONARY_BYTES)
     return ZstdDecompressor(ZstdCompressionDict(dictionary))
 
 
@@ -150,22 +190,35 @@ def _parse_record(offset: int, content: bytes) -> Record:
     return Record(offset, fields, http_head, payload)
 
 
-def parse_archive(data: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
-    """The records of a file. After a broken frame, reading goes on at the next frame's magic."""
+def parse_stream(
+    chunks: Iterable[bytes], size: int, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[Record]:
+    """The records in the first ``size`` bytes of ``chunks``, which may be cut anywhere.
+
+    One frame is held at a time. After a broken one, reading goes on at the next frame's magic.
+    """
+    cursor = _Cursor(chunks, size)
     try:
-        codec = _decompressor(data)
+        codec = _decompressor(cursor)
     except (WarcError, ZstdError) as error:
         yield Record(0, error=f"the dictionary is unreadable: {error}")
         return
-    start = 0
-    while 0 <= start < len(data):
-        end = None
+    while cursor.remaining:
+        frame_size = None
         try:
-            if _SKIPPABLE_MAGIC.match(data, start):
-                end = _skippable_end(data, start)
+            if _SKIPPABLE_MAGIC.match(cursor.peek(4)):
+                frame_size = _skippable_size(cursor)
             else:
-                content, end = _inflate(codec, data, start, max_record_bytes)
-                yield _parse_record(start, content)
+                content, frame_size = _inflate(codec, cursor, max_record_bytes)
+                yield _parse_record(cursor.offset, content)
         except (WarcError, ZstdError) as error:
-            yield Record(start, error=str(error))
-        start = end or data.find(_FRAME_MAGIC, start + 1)
+            yield Record(cursor.offset, error=str(error))
+        if frame_size:
+            cursor.skip(frame_size)
+        else:
+            cursor.skip_to_next(FRAME_MAGIC)
+
+
+def parse_archive(data: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
+    """The records of a file that is already in memory."""
+    return parse_stream([data], len(data), max_record_bytes)

@@ -1,10 +1,19 @@
+import random
+import tracemalloc
 from datetime import UTC, datetime
+from itertools import repeat
 
 import pytest
 import zstandard
 
 from chainring.llm.warc import read_archives, write_archives
-from chainring.llm.warc_format import archive_bytes, parse_archive, record_bytes
+from chainring.llm.warc_format import (
+    FRAME_MAGIC,
+    archive_bytes,
+    parse_archive,
+    parse_stream,
+    record_bytes,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import AWKWARD, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
@@ -81,6 +90,40 @@ def test_damage_costs_only_the_records_that_it_hits():
     assert "more than" in _errors(zstandard.compress(bytes(10**6)), max_record_bytes=1000)[0]
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 3, 1000])
+def test_a_stream_gives_the_same_records_wherever_it_is_cut(chunk_bytes):
+    # A deliberately corrupted archive, made up for the test.
+    data = archive_bytes(RECORDS, level=3)
+    at = list(parse_archive(data))[5].offset
+    data = data[:at] + bytes(4095) + data[at:-3]
+    chunks = [data[start : start + chunk_bytes] for start in range(0, len(data), chunk_bytes)]
+    records = list(parse_stream(chunks, len(data)))
+    assert records == list(parse_archive(data))
+    assert [number for number, record in enumerate(records) if record.error] == [5, 40]
+
+
+def test_a_long_stream_is_read_in_little_memory():
+    packed = zstandard.compress(record_bytes(FIELDS, random.Random(1).randbytes(100_000)))
+    tracemalloc.start()
+    sound = sum(not it.error for it in parse_stream(repeat(packed), 500 * len(packed)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sound == 500 and peak < 20 * len(packed)
+
+
+def test_files_larger_than_a_split_and_payloads_that_look_like_frames(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "10000"})
+    noise = random.Random(2).randbytes
+    payloads = [noise(3000) + 2 * FRAME_MAGIC + noise(size) for size in range(3000, 9000, 100)]
+    data = b"".join(zstandard.compress(record_bytes(FIELDS, payload)) for payload in payloads)
+    assert data.count(FRAME_MAGIC) > len(payloads)
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.warc.zst").write_bytes(data)
+    rows = read_archives(spark, str(tmp_path)).select("offset", "payload").collect()
+    expected = zip((record.offset for record in parse_archive(data)), payloads)
+    assert sorted(map(tuple, rows)) == sorted(2 * list(expected))
+
+
 @pytest.mark.parametrize(
     ("old", "new", "complaint"),
     [
