@@ -101,11 +101,12 @@ def customer_overlap(orders: DataFrame) -> DataFrame:
         .groupBy("store_id", "merge_group")
         .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
         .groupBy("store_id")
-        .agg(F.theta_union_agg("customers", SKETCH_BITS).alias("customers"))
-        # This window has no partitions, but it sees only one row per store.
-        .withColumn("number", F.row_number().over(Window.orderBy("store_id"))),
+        .agg(F.theta_union_agg("customers", SKETCH_BITS).alias("customers")),
         F.count("*"),
     )
+    # This window has no partitions, but it sees only the stores' ids and none of their sketches.
+    number = F.row_number().over(Window.orderBy("store_id")).alias("number")
+    sketches = sketches.join(sketches.select("store_id", number), "store_id")
     return (
         sketches.toDF("store_a", "a", "number_a")
         .where(F.col("number_a") < stores)

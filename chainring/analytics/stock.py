@@ -159,7 +159,7 @@ def _open_orders(raw_orders: DataFrame) -> DataFrame:
 def allocation(raw_orders: DataFrame, items: DataFrame, stocks: DataFrame) -> DataFrame:
     """Share each position's stock among the store's open orders: oldest first, undated last."""
     demand = (
-        salted_join(items, _open_orders(raw_orders), "order_id")
+        salted_join(items, _open_orders(raw_orders), "order_id", spread_by="product_id")
         .groupBy(*POSITION, F.isnull("order_date").alias("undated"), "order_date", "order_id")
         .agg(F.sum("quantity").alias("wanted"))
     )

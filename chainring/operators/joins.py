@@ -57,15 +57,22 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, key: str, how: str = "inner", hot: Mapping | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: Mapping | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """``spread_join`` for source rows, among which one row may be copied over and over.
 
     Adaptive execution finds skew by bytes, and copies compress to almost none. So the rows of
     ``hot`` keys are salted with the task that read them, and their partners in ``other`` are
     repeated for each salt. A key gets salts by its share, which makes a few per task in all.
-    Which keys count as hot changes the balance of the tasks, never the result. A row number
-    would split a key within one task too, but could move rows when a lost task runs again.
+    Which keys count as hot changes the balance of the tasks, never the result.
+
+    ``spread_by``, a column that varies within a key, also splits the rows that one task read. A row
+    number would too, but could move rows when a lost task runs again.
     """
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
@@ -73,8 +80,9 @@ def salted_join(
     all_salts = _SALTS_PER_TASK * shuffle_partitions(rows)
     allotted = [F.when(F.col(key) == value, ceil(hot[value] * all_salts)) for value in hot]
     salts = F.when(F.col(key).isin(*hot), F.coalesce(*allotted)).otherwise(1)
+    shift = F.hash(spread_by).cast("long") if spread_by else 0
     return spread_join(
-        rows.withColumn("salt", F.spark_partition_id() % salts),
+        rows.withColumn("salt", F.pmod(F.spark_partition_id() + shift, salts)),
         other.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
         [key, "salt"],
         how,

@@ -52,7 +52,7 @@ def line_sales(
 
     ``revenue`` values one line; by default the discount comes off once per line.
     """
-    sales = salted_join(items, _counted_headers(orders, header), "order_id")
+    sales = salted_join(items, _counted_headers(orders, header), "order_id", spread_by="product_id")
     weighted = {name: value * F.col("copies") for name, value in _line_measures(revenue).items()}
     return sales.withColumns(weighted).drop("copies")
 

@@ -37,8 +37,9 @@ def sales_facts(
     products = spread_join(products, brands, "brand_id", "left")
     products = spread_join(products, categories, "category_id", "left")
     headers = spread_join(orders, _lookup(raw_stores, STORES, "store_name"), "store_id", "left")
-    sales = salted_join(items, headers, "order_id")
-    return salted_join(sales, products, "product_id", "left", hot_keys(items, "product_id")).select(
+    sales = salted_join(items, headers, "order_id", spread_by="item_id")
+    hot = hot_keys(items, "product_id")
+    return salted_join(sales, products, "product_id", "left", hot, spread_by="order_id").select(
         "order_id",
         "item_id",
         "customer_id",

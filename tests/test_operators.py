@@ -41,6 +41,13 @@ def test_salted_join_spreads_copies_of_one_row_over_tasks(spark, many_tasks):
     assert sum(per_task) == 300_000 and max(per_task) < 75_000
 
 
+def test_salted_join_spreads_a_hot_key_that_one_task_reads(spark, many_tasks):
+    rows = spark.range(0, 40_000, numPartitions=1).withColumn("k", F.floor(F.col("id") / 39_000))
+    joined = salted_join(rows, spark.range(10).toDF("k"), "k", hot={0: 0.97}, spread_by="id")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000 and max(per_task) < 15_000
+
+
 def test_sliced_window_carries_sums_and_lags_across_slices(spark, many_tasks, rng):
     groups = {"hot": 300, "a": 1, "z": 40, "m": 7}
     amounts = {key: [rng.randint(-5, 9) for _ in range(size)] for key, size in groups.items()}
