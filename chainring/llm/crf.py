@@ -1,13 +1,15 @@
 """A linear-chain conditional random field that handles many sequences at once.
 
 Tokens are rearranged step by step: the first token of every sequence, then every second token, and
-so on, longest sequence first. Each step of the recurrences is then one array operation.
+so on, longest sequence first. Each step of the recurrences is then one array operation. For
+decoding, long sequences are first cut where that provably leaves their best path unchanged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,10 @@ import pyarrow.compute as pc
 from chainring.llm.batches import offsets, ranges
 from chainring.llm.learning import minimise
 
+# The tokens between attempts to cut a sequence, and those examined on either side of an attempt.
+CUT_SPACING = 256
+_CUT_CONTEXT = 8
+
 
 class _Steps:
     """The step-by-step ``order`` of the tokens of sequences with the given non-zero lengths.
@@ -60,6 +66,42 @@ def _expectations(
     return np.log(scales).sum() + peaks.sum(), forward * backward, moved * moves
 
 
+def _best_via(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Chain two stretches, each given as scores by entry label, exit label and stretch number."""
+    return reduce(np.maximum, (first[:, via, None] + second[via] for via in range(len(second))))
+
+
+def _forced_labels(
+    scores: np.ndarray, transitions: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those ``places`` where one label is best whatever lies beyond their context, and it."""
+    moves, each = transitions[:, :, None], np.arange(len(places))
+
+    def across(starts: np.ndarray) -> np.ndarray:
+        tokens = (scores[starts + step].T[:, None] + moves for step in range(_CUT_CONTEXT))
+        return reduce(_best_via, tokens, moves)
+
+    arriving, leaving = across(places - _CUT_CONTEXT) + scores[places].T, across(places + 1)
+    labels = (arriving[0] + leaving[:, 0]).argmax(axis=0)
+    through_label = arriving[:, labels, each][:, None] + leaving[labels, :, each].T
+    forced = (through_label == _best_via(arriving, leaving)).all(axis=(0, 1))
+    return places[forced], labels[forced]
+
+
+def _cut(
+    scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray, spacing: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and lengths of shorter sequences whose best paths, end to end, are the best paths."""
+    bounds, attempts = offsets(lengths), np.maximum(lengths - _CUT_CONTEXT - 2, 0) // spacing
+    tried = np.repeat(bounds[:-1], attempts) + spacing * ranges(1, attempts)
+    places, labels = _forced_labels(scores, transitions, tried)
+    pinned = scores.copy()
+    pinned[places] = -np.inf
+    pinned[places, labels] = 0
+    pinned[places + 1] += transitions[labels]
+    return pinned, np.diff(np.union1d(bounds, places + 1))
+
+
 @dataclass(frozen=True)
 class ChainModel:
     """A fitted field. Each template gives every token one feature, named by a 64-bit number.
@@ -117,8 +159,16 @@ class ChainModel:
             total += weights.take(rows, axis=0)
         return total
 
-    def viterbi(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The label of each token on its sequence's best path. Ties go to the lower label."""
+    def viterbi(
+        self, scores: np.ndarray, lengths: np.ndarray, cut_spacing: int = CUT_SPACING
+    ) -> np.ndarray:
+        """The label of each token on its sequence's best path. Ties go to the lower label.
+
+        Cuts are tried every ``cut_spacing`` tokens. Where none is safe, the sequence stays whole.
+        """
+        if cut_spacing <= _CUT_CONTEXT:
+            raise ValueError(f"cuts must be more than {_CUT_CONTEXT} tokens apart")
+        scores, lengths = _cut(scores, self.transitions, lengths, cut_spacing)
         chain = _Steps(lengths)
         best = np.ascontiguousarray(scores.take(chain.order, axis=0).T)
         for before, now in chain.links():

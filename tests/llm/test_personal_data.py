@@ -36,6 +36,35 @@ def test_viterbi_finds_the_best_path_of_each_sequence():
     assert ChainModel([], [], transitions).viterbi(scores, lengths).tolist() == expected
 
 
+def _plain_viterbi(scores, transitions):
+    best, pointers = scores[0], []
+    for row in scores[1:]:
+        options = best[:, None] + transitions
+        pointers.append(options.argmax(axis=0))
+        best = options.max(axis=0) + row
+    path = [best.argmax()]
+    for earlier in reversed(pointers):
+        path.append(earlier[path[-1]])
+    return path[::-1]
+
+
+@pytest.mark.parametrize("evidence", [0.05, 1, 5])
+@pytest.mark.parametrize("cut_spacing", [9, 16, 256])
+def test_cutting_long_sequences_changes_no_label(evidence, cut_spacing):
+    random, lengths = np.random.default_rng(5), np.array([3000, *range(1, 40), 700])
+    model = ChainModel([], [], random.normal(size=(4, 4)) + 2 * np.eye(4))
+    scores = evidence * random.normal(size=(lengths.sum(), 4))
+    sequences = np.split(scores, np.cumsum(lengths)[:-1])
+    expected = [label for rows in sequences for label in _plain_viterbi(rows, model.transitions)]
+    assert model.viterbi(scores, lengths, cut_spacing).tolist() == expected
+
+
+def test_the_last_token_can_decide_a_whole_long_sequence():
+    scores = np.tile([0.001, 0], (2000, 1))
+    scores[-1, 1] = 5
+    assert ChainModel([], [], 10 * np.eye(2)).viterbi(scores, np.array([2000])).all()
+
+
 def test_the_field_learns_what_only_transitions_can_tell():
     lengths, opening = np.full(20, 6), np.tile([1, 0, 0, 0, 0, 0], 20)
     model = ChainModel.fit([opening], np.tile([0, 1, 2], 40), lengths, label_count=3)
