@@ -244,11 +244,13 @@ def test_recommendations_beat_the_best_sellers_on_sparse_purchases(spark, sample
     assert hits >= 1.2 * baseline_hits > 0
 
 
-def test_without_rules_the_offers_are_exactly_the_best_sellers_left(spark, messy_shop):
+def test_without_rules_the_offers_are_exactly_the_best_sellers_left(spark, messy_shop, monkeypatch):
+    no_rules = frame(spark, "product_id bigint, offer bigint, confidence double, rank int", [])
+    monkeypatch.setattr("chainring.models.recommendations._rules", lambda sales: no_rules)
     owned = _purchases(messy_shop, "order_date < '2024-07-01'")
     chart = _most_bought_first(owned)
     tables = Source(spark, messy_shop).clean(ORDERS, ORDER_ITEMS)
-    offers = _offers(recommendations(*tables, MIDYEAR, places=3, offers_per_product=0))
+    offers = _offers(recommendations(*tables, MIDYEAR, places=3))
     for customer, products in owned.items():
         assert offers[customer] == [product for product in chart if product not in products][:3]
 
