@@ -1,7 +1,7 @@
 """Finding and redacting credentials, with Spark's built-in functions alone.
 
-Three patterns find secrets of known shapes. Beyond those, any long token of letters and digits is
-reported if the tests in ``randomness`` cannot tell it from a random one.
+Three patterns find secrets of known shapes. Beyond those, a long token, or a long part of one
+that fits no encoding, is reported if the tests in ``randomness`` cannot tell it from a random one.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ MARKER = "[SECRET]"
 
 _SHORTEST_ASSIGNED = 6
 _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+# The stretches of a candidate that fit an encoding: base64, base64url, or one without separators.
+_PARTS = [r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}", r"[A-Za-z0-9]{20,}"]
 _KINDS = [*PATTERNS, RANDOM]
 
 
@@ -42,36 +44,60 @@ def _matches_and_gaps(pattern: str) -> Column:
     return let(F.regexp_extract_all("text", F.lit(pattern), 0), paired)
 
 
-def _located_matches(docs: DataFrame) -> DataFrame:
+def _located(texts: DataFrame, patterns: list[str]) -> DataFrame:
     """A row for each match: ``key``, the ``kind``'s number, ``token``, ``start`` and ``end``."""
-    kind, token = F.col("kind"), F.col("token")
-    by_kind = F.array(*map(_matches_and_gaps, [*PATTERNS.values(), _CANDIDATE]))
+    length = F.length("token")
+    by_kind = F.array(*map(_matches_and_gaps, patterns))
     in_order = Window.partitionBy("key", "kind").orderBy("number")
-    assigned = F.regexp_extract(token, PATTERNS["assign"], 2)
-    qualifies = (
-        F.when(kind == _KINDS.index("assign"), F.length(assigned) >= _SHORTEST_ASSIGNED)
-        .when(kind == _KINDS.index(RANDOM), token.rlike("[0-9]") & token.rlike("[A-Za-z]"))
-        .otherwise(True)
-    )
     return (
-        docs.select(document_key(docs), "text")
-        .select("key", F.posexplode(by_kind).alias("kind", "matches"))
+        texts.select("key", F.posexplode(by_kind).alias("kind", "matches"))
         .select("key", "kind", F.posexplode_outer("matches").alias("number", "match"))
         .where(F.col("number").isNotNull())
         .select("key", "kind", "number", "match.*")
         .distinct()
-        .withColumn("end", F.sum(F.col("gap") + F.length(token)).over(in_order))
-        .select("key", "kind", "token", (F.col("end") - F.length(token)).alias("start"), "end")
-        .where(qualifies)
+        .withColumn("end", F.sum(F.col("gap") + length).over(in_order))
+        .select("key", "kind", "token", (F.col("end") - length).alias("start"), "end")
+    )
+
+
+def _mixes_classes(token: Column) -> Column:
+    """Whether it has two of digits, capitals and small letters, which a plain word has not."""
+    return sum(token.rlike(members).cast("int") for members in ("[0-9]", "[A-Z]", "[a-z]")) >= 2
+
+
+def _located_matches(docs: DataFrame) -> DataFrame:
+    kind, token = F.col("kind"), F.col("token")
+    assigned = F.regexp_extract(token, PATTERNS["assign"], 2)
+    qualifies = (
+        F.when(kind == _KINDS.index("assign"), F.length(assigned) >= _SHORTEST_ASSIGNED)
+        .when(kind == _KINDS.index(RANDOM), _mixes_classes(token))
+        .otherwise(True)
+    )
+    texts = docs.select(document_key(docs), "text")
+    return _located(texts, [*PATTERNS.values(), _CANDIDATE]).where(qualifies)
+
+
+def _in_one_encoding(candidates: DataFrame) -> DataFrame:
+    """The candidates, with each that mixes two encodings' separators replaced by its parts.
+
+    A separator may border a key or belong to it, so the parts under each reading are kept.
+    """
+    token = F.col("token")
+    is_mixed = token.rlike("[+/]") & token.rlike("[_-]")
+    mixed = candidates.where(is_mixed).select(
+        F.struct("key", "kind", "start").alias("key"), token.alias("text")
     )
+    edges = [(F.col("key.start") + F.col(edge)).alias(edge) for edge in ("start", "end")]
+    parts = _located(mixed, _PARTS).select("key.key", "key.kind", "token", *edges)
+    return candidates.where(~is_mixed).unionByName(parts.where(_mixes_classes(token)).distinct())
 
 
 def _spans_by_document(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
     matches = materialize(_located_matches(docs))
     is_candidate = F.col("kind") == _KINDS.index(RANDOM)
-    candidates = matches.where(is_candidate)
+    candidates = materialize(_in_one_encoding(matches.where(is_candidate)))
     passed = random_tokens(candidates, false_discovery_rate).select("token")
-    in_order = Window.partitionBy("key").orderBy("start", "kind")
+    in_order = Window.partitionBy("key").orderBy("start", "kind", F.desc("end"))
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = F.transform(
         F.sort_array(F.collect_list(F.struct("start", "kind", "end"))),
@@ -93,8 +119,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     """For each row of ``docs``: ``doc_id`` and the ``spans`` of the secrets in its whole text.
 
     Each kind's matches are leftmost and do not overlap; an assigned value needs six characters.
-    A ``random`` span is a token of 20 characters or more, with a letter and a digit, that lies in
-    no other span. Spans are sorted by start, and ties in the order of ``PATTERNS``.
+    A ``random`` span is a token of 20 characters or more, with two of digits, capitals and small
+    letters, that lies in no other span. A token that fits no encoding is judged by its parts, which
+    may overlap. Spans are sorted by start, and ties in the order of ``PATTERNS``.
 
     Null and empty texts have no spans. Null ids are fine, repeated rows each get a row, other
     columns are ignored, and no documents give no rows.

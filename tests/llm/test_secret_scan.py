@@ -2,6 +2,7 @@
 
 from math import erfc, sqrt
 from random import Random
+from string import ascii_letters
 
 import pytest
 
@@ -61,6 +62,27 @@ def test_redaction_merges_overlaps_and_keeps_all_else(spark):
     )
 
 
+def test_keys_in_paths_and_keys_without_digits_are_masked(spark):
+    # Made-up keys: in base64 and in base64url with a separator inside, and one without a digit.
+    plus, dash = (KEY[:15] + separator + KEY[15:] for separator in "+-")
+    letters = "".join(Random(2).choices(ascii_letters, k=20))
+    words = "internationalization getUserAccountHandler my_docs/release-notes/version-2/index"
+    redactions = {
+        f"😀 api/v2-x/y_{KEY}-a/b twice a-b/{KEY}": "😀 api/v2-x/#/b twice a-#",
+        f"api-v2/{KEY}": "api-#",
+        f"key_{plus}_old": "key_#_old",
+        f"key_{plus}_{plus}": "key_#",  # From plus to plus is base64url, and overlaps both keys.
+        f"api/{dash}/get": "api/#/get",
+        f"api/{dash}/list": "api/#",  # The 20 characters after the dash could be a key in base64.
+        f"bare {letters}.": "bare #.",
+        words: words,
+    }
+    assert_same_rows(
+        redact_secrets(documents(spark, list(enumerate(redactions))), marker="#"),
+        documents(spark, list(enumerate(redactions.values()))),
+    )
+
+
 def test_the_four_tests_on_a_worked_token(spark):
     tokens = frame(spark, "token string", [("0f" * 13,), ("no encoding",), ("a",), (None,)])
     (row,) = battery(tokens).collect()
