@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainring.operators.joins import spread_join
+from chainring.operators.joins import salted_join, spread_join
 from chainring.sources.scratch import materialize
 
 
@@ -39,12 +39,15 @@ def proposed_categories(products: DataFrame, new_from_year: int) -> DataFrame:
 
     A trait votes for a category with the square of that category's share among its products, so
     that one telling word outweighs many vague ones.
+
+    Every table here grows with the catalogue, yet compresses so well that Spark would take it for
+    small and broadcast it through the driver. So all joins are marked as merge joins.
     """
     labels = products.groupBy("products_id").agg(
         F.min("category_id").alias("known_category"), F.max("model_year").alias("year")
     )
     teaches = F.col("known_category").isNotNull() & (F.col("year") < new_from_year).eqNullSafe(True)
-    traits = materialize(spread_join(_traits(products), labels, "products_id"))
+    traits = materialize(spread_join(_traits(products), labels.hint("merge"), "products_id"))
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("trait")) + 1)
     votes = (
         traits.where(teaches)
@@ -53,10 +56,10 @@ def proposed_categories(products: DataFrame, new_from_year: int) -> DataFrame:
         .select("trait", "category", (share * share).cast("decimal(18,15)").alias("vote"))
     )
     winners = (
-        spread_join(traits.where(~teaches), votes, "trait")
+        salted_join(traits.where(~teaches), votes.hint("merge"), "trait", spread_by="products_id")
         .groupBy("products_id", "category")
         .agg(F.sum("vote").alias("vote"))
         .groupBy("products_id")
         .agg(F.max(F.struct("vote", "category"))["category"].alias("predicted_category"))
     )
-    return labels.where(~teaches).drop("year").join(winners, "products_id", "left")
+    return labels.where(~teaches).drop("year").join(winners.hint("merge"), "products_id", "left")

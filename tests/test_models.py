@@ -270,3 +270,12 @@ def test_proposals_ignore_the_known_category_and_the_case_of_names(spark):
         proposed_categories(altered, 2024).drop("known_category"),
         proposed_categories(products, 2024).drop("known_category"),
     )
+
+
+def test_proposals_broadcast_no_table(spark, monkeypatch):
+    monkeypatch.setattr("chainring.models.categories.materialize", lambda rows: rows)
+    names = ("road bike", "rain jacket")
+    rows = [(n, names[n % 2], 1, n % 2, 2020 + n % 5, Decimal(10)) for n in range(10)]
+    proposals = proposed_categories(frame(spark, PRODUCTS.schema, rows), 2024)
+    assert_same_rows(proposals, [(4, 0, 0), (9, 1, 1)])
+    assert "Broadcast" not in proposals._jdf.queryExecution().executedPlan().toString()
