@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,9 @@ class RunningTotals:
 
     Each stored row notes the last batch that it includes, so a batch that is added again after a
     crash reaches only the rows that it missed. A row goes once its first count is not positive.
+
+    ``coarser`` maps keys to the values that they are summed under. Rows stored under finer
+    values are folded together when a batch next touches their partition.
     """
 
     def __init__(
@@ -26,11 +29,12 @@ class RunningTotals:
         schema: str,
         keys: Sequence[str],
         partitioning: Partitioning,
+        coarser: Mapping[str, Column] | None = None,
     ):
         stamped = f"{schema}, batch_id bigint"
         self._table = PartitionedTable(spark, f"{folder}/rows", stamped, partitioning)
         self._increments_path = f"{folder}/latest_increments"
-        self._keys = keys
+        self._keys, self._coarser = keys, dict(coarser or {})
         self._counts = [name for name in StructType.fromDDL(schema).names if name not in keys]
 
     def reset(self, totals: DataFrame) -> None:
@@ -58,7 +62,8 @@ class RunningTotals:
             for name in self._counts
         ]
         return (
-            rows.groupBy(*self._keys)
+            rows.withColumns(self._coarser)
+            .groupBy(*self._keys)
             .agg(*totals, F.lit(batch_id).cast("bigint").alias("batch_id"))
             .where(F.col(self._counts[0]) > 0)
         )

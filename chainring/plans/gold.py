@@ -83,6 +83,7 @@ class Report:
         name: The name of its table. Like the column names, it is what its readers rely on.
         build: Computes it from summed sales and the clean tables of ``dimensions``.
         grain: The columns that the summed sales must keep apart.
+        summed: The measures of the summed sales that it reads.
         measure: The column that it is about.
         order: Its sort columns, each with ``F.asc`` or ``F.desc``.
         discount_mode: How it reads discounts, if it sums revenue.
@@ -91,6 +92,7 @@ class Report:
     name: str
     build: Callable[..., DataFrame]
     grain: tuple[str, ...]
+    summed: tuple[str, ...]
     dimensions: tuple[Entity, ...]
     measure: str
     order: Mapping[str, Callable[[str], Column]]
@@ -117,6 +119,7 @@ SALES_BY_STORE_LOCATION = Report(
     "totalVendasLoja",
     sales_by_store_location,
     grain=("store_id",),
+    summed=("revenue",),
     dimensions=(STORES,),
     measure="TotalVendas",
     order={"TotalVendas": F.desc},
@@ -126,6 +129,7 @@ SALES_BY_CATEGORY_YEAR = Report(
     "vendaMesAnoCategoria",
     sales_by_category,
     grain=("product_id", "year"),
+    summed=("revenue",),
     dimensions=(PRODUCTS, CATEGORIES),
     measure="total_sales",
     order={"year": F.asc, "Categoria": F.asc},
@@ -136,6 +140,7 @@ AVG_PRICE_BY_STAFF_MONTH = Report(
     "vendasMesVendedor",
     avg_price_by_staff_month,
     grain=("staff_id", "order_compet"),
+    summed=("price_sum", "lines"),
     dimensions=(STAFFS,),
     measure="valor_media_venda",
     order={"ano_mes_venda": F.asc},
@@ -145,6 +150,7 @@ UNITS_BY_STORE_MONTH = Report(
     "vendasMesLoja",
     units_by_store_month,
     grain=("store_id", "order_compet"),
+    summed=("units",),
     dimensions=(STORES,),
     measure="total_venda_mes",
     order={"total_venda_mes": F.desc, "Loja": F.asc},
@@ -193,7 +199,8 @@ class Publisher:
     def _summed(self, reports: Sequence[Report], mode: DiscountMode) -> DataFrame:
         revenue = self._corrections.line_value(mode)
         grain = sorted({column for report in reports for column in report.grain})
-        return sales_by(*self._warehouse.clean(ORDERS, ORDER_ITEMS), *grain, revenue=revenue)
+        sales = sales_by(*self._warehouse.clean(ORDERS, ORDER_ITEMS), *grain, revenue=revenue)
+        return sales.select(*grain, *sorted({name for report in reports for name in report.summed}))
 
 
 def run_report(warehouse: Warehouse, name: str, into: Warehouse | None = None) -> DataFrame:

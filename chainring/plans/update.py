@@ -31,6 +31,7 @@ from chainring.sources.scratch import materialize
 from chainring.sources.warehouse import Warehouse
 
 _HEADER = ("order_id", "store_id", "staff_id", "order_compet")
+_LINE = ("order_id", "product_id", "quantity", "list_price", "discount")
 _SUMS = {
     "lines": "bigint",
     "valued_lines": "bigint",
@@ -39,12 +40,13 @@ _SUMS = {
     "revenue": "decimal(38,6)",
 }
 
-# Headers with their ``copies``, and the lines to pair them with.
-_Sales = tuple[DataFrame, DataFrame]
-
 
 class _SalesSums:
-    """Stored monthly sums behind the reports that read discounts in one way."""
+    """Stored sums behind the reports that read discounts in one way.
+
+    Unless a report needs months, ``order_compet`` holds just the year: by month, a large catalogue
+    has nearly as many sums as sales.
+    """
 
     def __init__(self, warehouse: Warehouse, mode: DiscountMode, corrections: Corrections):
         self._warehouse, self._revenue = warehouse, corrections.line_value(mode)
@@ -52,12 +54,18 @@ class _SalesSums:
         grain = {column for report in self._reports for column in report.grain}
         ids = dict.fromkeys(sorted(grain - {"year", "order_compet"}), "bigint")
         self._keys = [*ids, "order_compet"]
-        schema = ", ".join(map(" ".join, (ids | {"order_compet": "string"} | _SUMS).items()))
+        self._year = F.substring_index("order_compet", "/", 1)
+        self._coarser = {} if "order_compet" in grain else {"order_compet": self._year}
+        read = {"lines", "valued_lines", "revenue"}.union(*(it.summed for it in self._reports))
+        self._types = {name: sql_type for name, sql_type in _SUMS.items() if name in read}
+        schema = ", ".join(map(" ".join, (ids | {"order_compet": "string"} | self._types).items()))
         folder, layout = f"{warehouse.updates_folder()}/{mode}", by_year("order_compet")
-        self.totals = RunningTotals(warehouse.spark, folder, schema, self._keys, layout)
+        self.totals = RunningTotals(
+            warehouse.spark, folder, schema, self._keys, layout, self._coarser
+        )
 
-    def of(self, headers: DataFrame, items: DataFrame) -> DataFrame:
-        """The sums over the lines of headers with ``copies``, which are negative for those gone."""
+    def of(self, sales: DataFrame) -> DataFrame:
+        """The sums over sales with ``copies``, which are negative for those gone."""
         per_line = {
             "lines": F.lit(1),
             "valued_lines": self._revenue.isNotNull().cast("int"),
@@ -65,11 +73,11 @@ class _SalesSums:
             "price_sum": F.col("list_price"),
             "revenue": or_zero(self._revenue),
         }
-        sums = [F.sum(per_line[it] * F.col(COPIES)).cast(_SUMS[it]).alias(it) for it in _SUMS]
-        return salted_join(items, headers, "order_id").groupBy(*self._keys).agg(*sums)
+        sums = [F.sum(per_line[it] * F.col(COPIES)).cast(_SUMS[it]).alias(it) for it in self._types]
+        return sales.withColumns(self._coarser).groupBy(*self._keys).agg(*sums)
 
     def publish(self) -> None:
-        year = F.substring_index("order_compet", "/", 1).cast("int")
+        year = self._year.cast("int")
         revenue = F.when(F.col("valued_lines") > 0, F.col("revenue"))
         sales = self.totals.read().withColumns({"year": year, "revenue": revenue})
         for report in self._reports:
@@ -77,20 +85,25 @@ class _SalesSums:
             report.store(report.build(sales, *dimensions), self._warehouse)
 
 
+def _sales(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Each line under each header of its order, with the header's ``copies``."""
+    return salted_join(items.select(*_LINE), headers, "order_id").drop("order_id")
+
+
 def _negated(headers: DataFrame) -> DataFrame:
     return headers.withColumn(COPIES, -F.col(COPIES))
 
 
-def _stored_headers(orders: SeededTable, rows: DataFrame) -> DataFrame:
+def _stored_headers(orders: SeededTable, rows: DataFrame, partitions: list) -> DataFrame:
     """The stored headers of the orders that ``rows`` name, with their ``copies``."""
-    stored = orders.rows.read(orders.partitions_of(rows)).select(*_HEADER)
+    stored = orders.rows.read(partitions).select(*_HEADER)
     return spread_join(counted(stored), rows.select("order_id").distinct(), "order_id")
 
 
-def _moves(orders: SeededTable, batch: DataFrame) -> DataFrame:
+def _moves(orders: SeededTable, batch: DataFrame, partitions: list) -> DataFrame:
     """How many ``copies`` of each header a merge of the batch will add or take away."""
     return materialize(
-        _negated(_stored_headers(orders, batch))
+        _negated(_stored_headers(orders, batch, partitions))
         .unionByName(orders.preview(batch).select(*_HEADER, F.lit(1).alias(COPIES)))
         .groupBy(*_HEADER)
         .agg(F.sum(COPIES).alias(COPIES))
@@ -144,32 +157,38 @@ class _Steps:
 
     def _start(self) -> None:
         self._orders.start_from(self._refreshed)
-        sales = counted(self._refreshed.select(*_HEADER)), *self._warehouse.clean(ORDER_ITEMS)
-        side_by_side(self._spark, lambda sums: sums.totals.reset(sums.of(*sales)), self._sums)
+        headers = counted(self._refreshed.select(*_HEADER))
+        sales = _sales(headers, *self._warehouse.clean(ORDER_ITEMS))
+        side_by_side(self._spark, lambda sums: sums.totals.reset(sums.of(sales)), self._sums)
         self._note(f"begun=0/load_no={self._last_load}")
         self._note("merged=0")
 
-    def _sales_of_new_lines(self, summed_load: int, last_load: int) -> list[_Sales]:
+    def _sales_of_new_lines(self, summed_load: int, last_load: int) -> list[DataFrame]:
         """New lines count under their orders as stored; moves then take them along."""
         if summed_load == last_load:
             return []
         lines = materialize(self._lines.clean_rows(range(summed_load + 1, last_load + 1)))
-        return [(materialize(_stored_headers(self._orders, lines)), lines)]
-
-    def _moved_sales(self, batch: DataFrame, last_load: int) -> list[_Sales]:
-        """Moves shift all lines, less those loaded after this step was interrupted."""
-        moves = _moves(self._orders, batch)
-        sales = [(moves, *self._warehouse.clean(ORDER_ITEMS))]
+        headers = _stored_headers(self._orders, lines, self._orders.partitions_of(lines))
+        return [_sales(headers, lines)]
+
+    def _moved_sales(self, batch: DataFrame, last_load: int) -> list[DataFrame]:
+        """Moves shift all lines, less those loaded after this step was interrupted.
+
+        Only the lines of orders in the batch's partitions can move, so no others are shuffled.
+        """
+        touched, (items,) = self._orders.partitions_of(batch), self._warehouse.clean(ORDER_ITEMS)
+        can_move = self._orders.rows.partitioning.value_for(items).isin(touched)
+        moves = _moves(self._orders, batch, touched)
+        sales = [_sales(moves, items.where(can_move))]
         if later := range(last_load + 1, self._last_load + 1):
-            sales.append((_negated(moves), self._lines.clean_rows(later)))
+            sales.append(_sales(_negated(moves), self._lines.clean_rows(later)))
         return sales
 
-    def _add(self, sales: list[_Sales], step: int) -> None:
-        def add(sums: _SalesSums) -> None:
-            sums.totals.add(union_all(sums.of(*pair) for pair in sales), step)
-
+    def _add(self, sales: list[DataFrame], step: int) -> None:
+        """Lines are joined to their headers once, for all the sums."""
         if sales:
-            side_by_side(self._spark, add, self._sums)
+            joined = materialize(union_all(sales))
+            side_by_side(self._spark, lambda it: it.totals.add(it.of(joined), step), self._sums)
 
     def _done(self, stage: str) -> int:
         return max(numbered_folders(self._spark, self._folder, stage), default=-1)

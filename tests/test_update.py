@@ -75,6 +75,31 @@ def test_a_sale_counts_once_whichever_side_arrives_first(spark, tiny_shop, tmp_p
     _assert_as_if_rebuilt(warehouse)
 
 
+def test_product_sums_are_kept_by_year_and_absorb_monthly_ones(spark, tiny_shop, tmp_path):
+    source, warehouse = Source(spark, tiny_shop), Warehouse(spark, str(tmp_path / "out"))
+    refresh(source, warehouse)
+    _land(spark, tiny_shop, change(1, 2, at=5, order_date="2016-03-05"))
+    update(source, warehouse)
+    folder = f"{warehouse.updates_folder()}/{DiscountMode.PER_UNIT}/rows/year=2016"
+
+    def stored():
+        return spark.read.parquet(folder).select("product_id", "order_compet", "lines")
+
+    assert_same_rows(stored(), [(1, "2016", 2), (2, "2016", 1)])
+
+    monthly = """
+        SELECT product_id, order_compet, 1L AS lines, 1L AS valued_lines, units,
+               CAST(revenue AS decimal(38,6)) AS revenue, 1L AS batch_id
+        FROM VALUES (1L, '2016/01', 2L, 199.5), (1L, '2016/03', 1L, 100), (2L, '2016/01', 1L, 49.5)
+        AS sums(product_id, order_compet, units, revenue)
+    """
+    spark.sql(monthly).write.parquet(folder, "overwrite")
+    _land(spark, tiny_shop, change(2, 1, at=30, shipped_date=None))
+    update(source, warehouse)
+    assert_same_rows(stored(), [(1, "2016", 1)])
+    _assert_as_if_rebuilt(warehouse)
+
+
 def _assert_as_if_rebuilt(warehouse: Warehouse) -> None:
     rebuilt, publisher = Warehouse.at(warehouse.spark, None), gold.Publisher(warehouse)
     for report in gold.REPORTS:
